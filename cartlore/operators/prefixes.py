@@ -1,0 +1,61 @@
+"""A recommendation after every step of an ordered basket, without building its prefixes."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartlore.operators.containment import containment_join
+from cartlore.plans.materialize import checkpoint
+
+
+def recommend_at_each_step(firsts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``step`` (from 1) and ``rec`` to rows of ``[basket_id, item_id, scanned_at, scan_id]``.
+
+    ``firsts`` has each item of a basket once. ``rec`` is the best item for the basket as it stood
+    after that scan, or null.
+
+    A rule applies from the step that completes its antecedent until the step before its
+    consequent is scanned. That stretch is filed under the aligned blocks of 1, 2, 4, ... steps
+    that make it up, and a step takes the best rule of the blocks around it. A basket of n items
+    thus costs each matching rule about log n rows instead of n.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("scanned_at", "scan_id", "item_id")))
+    baskets = checkpoint(firsts.groupBy("basket_id").agg(in_order.alias("scans")))
+    depth = F.ceil(F.log2(F.size("scans") + 0.5)).cast("int").alias("depth")
+    ordered = baskets.select("basket_id", depth, F.col("scans.item_id").alias("items"))
+    patterns = rules.select("antecedent", "consequent", "confidence")
+    matches = containment_join(ordered, patterns, "antecedent", probe="consequent")
+
+    end = F.when(F.col("probe_at") > 0, F.col("probe_at") - 1).otherwise(F.expr("1 << depth"))
+    rule = F.struct((-F.col("confidence")).alias("doubt"), "consequent")
+    blocks = (
+        matches.withColumns({"start": F.col("completed_at") - 1, "end": end})
+        .select("basket_id", rule.alias("rule"), F.explode(_blocks_between()).alias("block"))
+        .groupBy("basket_id", "block")
+        .agg(F.min("rule").alias("rule"))
+    )
+    steps = baskets.select("basket_id", depth, F.posexplode("scans").alias("index", "scan"))
+    return (
+        steps.withColumn("block", F.explode(_blocks_around()))
+        .join(blocks, ["basket_id", "block"], "left")
+        .groupBy("basket_id", (F.col("index") + 1).alias("step"), "scan")
+        .agg(F.min("rule")["consequent"].alias("rec"))
+        .select("basket_id", "step", "scan.*", "rec")
+    )
+
+
+def _blocks_around() -> Column:
+    """The blocks that hold ``index``, numbered like a binary heap with 2 ** ``depth`` leaves."""
+    return F.expr("transform(sequence(0, depth), level -> ((1 << depth) + index) >> level)")
+
+
+def _blocks_between() -> Column:
+    """The fewest blocks that make up the indexes from ``start`` up to but excluding ``end``."""
+    first = "(((1 << depth) + start - 1) >> level) + 1"
+    last = "(((1 << depth) + end) >> level) - 1"
+    return F.expr(
+        f"""flatten(transform(sequence(0, depth), level -> filter(
+            array({first}, {last}),
+            (block, side) -> {first} <= {last} AND block % 2 != side)))"""
+    )
