@@ -13,40 +13,39 @@ from pyspark.sql import functions as F
 from cartlore.functions.sets import item_set, set_text, size_band
 from cartlore.jobs.text_run import BASKET_INPUT
 from cartlore.operators.baskets import assemble_scans, gather_sets
-from cartlore.operators.counting import Scopes, fold_equal, item_counts, weighted
+from cartlore.operators.counting import census_of, fold_equal, item_counts, weighted
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.rule_book import review_rules
-from cartlore.plans.materialize import cached, checkpoint, union_all
+from cartlore.plans.materialize import checkpoint, union_all
 from cartlore.sources.screening import screened
 from cartlore.sources.sinks import write_ordered_text, write_table
 from cartlore.sources.tables import as_tallies
-from cartlore.sources.text import invalid_lines, parse_lines, with_index, with_places
-
-_POSITION = ("idx", "file_name", "byte_offset")
+from cartlore.sources.text import parsed_lines
 
 
 def load_basket_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Write the valid lines as the table ``baskets``, with how many tokens were ``n_repeats``."""
     n_repeats = (F.col("n_tokens") - F.size("items")).alias("n_repeats")
-    with screened(lines, f"{output}/quarantine", strict) as screen:
-        valid = with_index(with_places(screen.parsed)).where(F.col("items").isNotNull())
-        return write_table(valid.select(*_POSITION, "items", n_repeats), f"{output}/baskets")
+    with screened(lines, f"{output}/quarantine", strict) as parsed:
+        valid = parsed.indexed().where("items IS NOT NULL")
+        baskets = valid.select("idx", "file_name", "items", n_repeats)
+        return write_table(baskets, f"{output}/baskets")
 
 
 def load_profile_lines(lines: DataFrame, output: str) -> DataFrame:
     """Write every line as a row of ``profiles``; an invalid one has null ``items`` and ``band``."""
     band = size_band(F.array_size("items")).alias("band")
-    with cached(parse_lines(lines)) as parsed:
-        placed = with_index(with_places(parsed))
-        return write_table(placed.select(*_POSITION, "items", band), f"{output}/profiles")
+    with parsed_lines(lines) as parsed:
+        profiles = parsed.indexed().select("idx", "file_name", "items", band)
+        return write_table(profiles, f"{output}/profiles")
 
 
 def check_lines(inputs: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Write the invalid lines of the named inputs, with place and cause, to ``quarantine``."""
     reports = []
     for name, lines in inputs.items():
-        with cached(parse_lines(lines).drop("items")) as parsed:
-            reports.append(checkpoint(invalid_lines(parsed).withColumn("input_name", F.lit(name))))
+        with parsed_lines(lines) as parsed:
+            reports.append(checkpoint(parsed.invalid().withColumn("input_name", F.lit(name))))
     return write_table(union_all(reports), f"{output}/quarantine")
 
 
@@ -83,10 +82,10 @@ def export_named_baskets(rows: DataFrame, key: str, name: str, output: str) -> D
 
 def compact_baskets(baskets: DataFrame, min_support: float, output: str) -> DataFrame:
     """Write ``codes``, the baskets as weighted ranks of frequent items, and its ``dictionary``."""
-    with cached(weighted(baskets)) as baskets:
-        dictionary = ItemDictionary.of_frequent(baskets, Scopes(baskets, min_support))
+    with census_of(baskets, min_support) as census:
+        dictionary = ItemDictionary.of_frequent(census)
         write_table(dictionary.table, f"{output}/dictionary")
-        return write_table(fold_equal(dictionary.encode(baskets)), f"{output}/codes")
+        return write_table(fold_equal(dictionary.encode(census.baskets)), f"{output}/codes")
 
 
 def merge_tallies(baskets: DataFrame, tallies: DataFrame, output: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartlore.jobs.settings import DEFAULT_SETTINGS, RunSettings
-from cartlore.operators.recommend import recommend
 from cartlore.sources.screening import screened
 from cartlore.sources.sinks import write_table
 from cartlore.sources.versioned import AppendTable
@@ -64,7 +63,8 @@ class ResumableRun:
         path = f"{model}/recommendations-{fingerprint(profiles.select('user_id', 'items'))}"
         table = AppendTable(self._spark, path, RECOMMENDATION_SCHEMA)
         if table.next_version() == 0:
-            table.append(recommend(profiles, self._spark.read.parquet(f"{model}/rules")), 0)
+            rules = self._spark.read.parquet(f"{model}/rules")
+            table.append(self._settings.recommend(profiles, rules), 0)
         return table.read()
 
     def _is_usable(self, saved: Row) -> bool:

@@ -13,25 +13,37 @@ from cartlore.functions.thresholds import (
     check_share,
 )
 from cartlore.operators.mining import mine_itemsets
+from cartlore.operators.recommend import rebalance, recommend
 from cartlore.operators.rules import generate_rules
 
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Thresholds and mining options. A ``strict`` run fails on an invalid line of text."""
+    """The thresholds and options of a run, and its three steps under them.
+
+    Attributes:
+        strict: fail on an invalid line of text instead of setting it aside.
+        strategy: the miner; see ``mine_itemsets``.
+        n_groups: into how many groups the search is split.
+        n_profile_partitions: over how many tasks the profiles are evened out before they are
+            scored. By default they are scored where they lie.
+    """
 
     min_support: float = DEFAULT_MIN_SUPPORT
     min_confidence: float = DEFAULT_MIN_CONFIDENCE
     strict: bool = False
     strategy: str = "sharded"
     n_groups: int | None = None
+    n_profile_partitions: int | None = None
 
     def __post_init__(self) -> None:
         check_share("min_support", self.min_support)
         check_share("min_confidence", self.min_confidence)
         check_positive("n_groups", self.n_groups)
+        check_positive("n_profile_partitions", self.n_profile_partitions)
 
     def mine(self, baskets: DataFrame, cache_input: bool = True) -> DataFrame:
+        """The frequent itemsets of the baskets."""
         return mine_itemsets(
             baskets,
             self.min_support,
@@ -41,7 +53,14 @@ class RunSettings:
         )
 
     def rules(self, itemsets: DataFrame) -> DataFrame:
+        """The rules of the itemsets."""
         return generate_rules(itemsets, self.min_confidence)
 
+    def recommend(self, profiles: DataFrame, rules: DataFrame) -> DataFrame:
+        """The best item for each profile."""
+        if self.n_profile_partitions:
+            profiles = rebalance(profiles, self.n_profile_partitions)
+        return recommend(profiles, rules)
+
 
 DEFAULT_SETTINGS = RunSettings()

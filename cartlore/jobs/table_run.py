@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cartlore.jobs.settings import DEFAULT_SETTINGS, RunSettings
 from cartlore.operators.mining import mine_itemsets
-from cartlore.operators.recommend import recommend
 from cartlore.operators.rendering import render_itemsets, render_rules
 from cartlore.operators.summaries import compare_itemsets
 from cartlore.plans.materialize import cached, checkpoint
@@ -22,6 +21,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PublishedTables:
+    """The three results of a run, as stored."""
+
     itemsets: DataFrame
     rules: DataFrame
     recommendations: DataFrame
@@ -35,7 +36,8 @@ def run_tables(
     refuse_existing(baskets.sparkSession, *paths)
     itemsets = write_table(settings.mine(baskets), paths[0])
     rules = write_table(settings.rules(itemsets), paths[1])
-    return PublishedTables(itemsets, rules, write_table(recommend(profiles, rules), paths[2]))
+    recommendations = write_table(settings.recommend(profiles, rules), paths[2])
+    return PublishedTables(itemsets, rules, recommendations)
 
 
 def export_model_text(itemsets: DataFrame, rules: DataFrame, output: str) -> DataFrame:

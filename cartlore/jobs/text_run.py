@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlore.jobs.settings import DEFAULT_SETTINGS, RunSettings
-from cartlore.operators.recommend import NO_RECOMMENDATION, recommend
+from cartlore.operators.recommend import NO_RECOMMENDATION
 from cartlore.operators.rendering import plain_itemset_lines
 from cartlore.operators.rules import rank_rules
 from cartlore.plans.materialize import checkpoint
 from cartlore.sources.filesystem import refuse_existing
 from cartlore.sources.screening import screened
 from cartlore.sources.sinks import write_ordered_text, write_table
-from cartlore.sources.text import read_text_lines, with_index
+from cartlore.sources.text import ParsedLines, read_text_lines
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,8 @@ RECOMMENDATION_OUTPUT = "Rec"
 
 @dataclass(frozen=True)
 class Mined:
+    """The frequent itemsets of a run, with the two counts that it reports."""
+
     itemsets: DataFrame
     n_baskets: int
     n_itemsets: int
@@ -87,16 +90,14 @@ class TextRun:
         refuse_existing(self.spark, path)
         rec = F.coalesce("rec", F.lit(NO_RECOMMENDATION)).alias("rec")
         with self._screened(PROFILE_INPUT) as profiles:
-            # Scoring comes before numbering, so that no item list is ever shuffled.
-            scored = recommend(profiles.parsed.select("file_name", "block", "seq", "items"), rules)
-            scored = checkpoint(scored.drop("confidence"))
-        recommendations = checkpoint(with_index(scored).select("idx", rec))
+            scored = self.settings.recommend(profiles.indexed().select("idx", "items"), rules)
+            recommendations = checkpoint(scored.select("idx", rec))
         write_ordered_text(recommendations, "rec", "idx", path)
         return recommendations
 
     def _lines(self, name: str) -> DataFrame:
         return read_text_lines(self.spark, f"{self.input_folder}/{name}")
 
-    def _screened(self, name: str):
+    def _screened(self, name: str) -> AbstractContextManager[ParsedLines]:
         quarantine = f"{self.temp_folder}/quarantine/{name}"
         return screened(self._lines(name), quarantine, self.settings.strict)

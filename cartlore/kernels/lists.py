@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -50,10 +51,18 @@ def runs_within(costs: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a list column."""
+def to_lists(matrix: np.ndarray, names: pa.Array | None = None) -> pa.ListArray:
+    """The rows of a matrix as a list column, with each number replaced by that of ``names``."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    values = matrix.ravel()
+    return pa.ListArray.from_arrays(offsets, values if names is None else names.take(values))
+
+
+def numbered(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The different values, ascending, and the position of each value among them."""
+    encoded = values.dictionary_encode()
+    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    return encoded.dictionary.take(order), np.argsort(order)[encoded.indices.to_numpy()]
 
 
 def split_scopes(table: pa.Table, by: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:

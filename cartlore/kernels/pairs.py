@@ -7,46 +7,56 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from cartlore.kernels.lists import flatten, owners, places, runs_within, spans, starts_of, whole
+from cartlore.kernels.lists import flatten, numbered, places, runs_within, spans, starts_of, whole
 
 # How many basket items are sorted and counted in one step.
-STEP_VALUES = 1 << 20
+STEP_VALUES = 1 << 18
 
 
-def _numbered(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The different values, ascending, and the position of each value among them."""
-    distinct, numbers = np.unique(values.to_numpy(zero_copy_only=False), return_inverse=True)
-    return pa.array(distinct, values.type), numbers
+def companions(
+    items: np.ndarray, widths: np.ndarray, first_anchor: np.ndarray, n_anchors: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Anchors, the items in their baskets and how often, for a few whole anchors at a time.
+
+    ``items`` lists baskets of the given ``widths``, in each of which the anchors lie side by side.
+    """
+    starts, n_items = starts_of(widths), items.max() + 1
+    anchors = items[spans(starts + first_anchor, n_anchors)]
+    by_anchor = np.argsort(anchors)
+    anchors = anchors[by_anchor]
+    starts, widths = (np.repeat(column, n_anchors)[by_anchor] for column in (starts, widths))
+    for run in runs_within(np.bincount(anchors, widths), STEP_VALUES):
+        at = slice(*np.searchsorted(anchors, [run.start, run.stop]))
+        met = np.repeat(anchors[at] * n_items, widths[at]) + items[spans(starts[at], widths[at])]
+        pairs, freq = np.unique(met, return_counts=True)
+        yield *np.divmod(pairs, n_items), freq
 
 
 def companion_counter(min_count: int, min_share: float, top: int | None) -> Callable:
-    """The grouped function from a cell's ``[items, cells]`` to ``[item, other, freq]``.
+    """The grouped function from a cell's baskets to ``[item, other, freq]``.
 
-    An item is an anchor of the cell named beside it. A cell with a negative number sees only
-    part of its anchors' baskets, so it prunes nothing.
+    A cell with a negative number sees only part of its anchors' baskets, so it prunes nothing.
     """
 
+    def strongest(item: np.ndarray, other: np.ndarray, freq: np.ndarray) -> np.ndarray:
+        # An anchor meets itself in each of its baskets.
+        itself = item == other
+        kept = np.flatnonzero(~itself & (freq >= min_count))
+        n_baskets = freq[itself][np.searchsorted(item[itself], item[kept])]
+        kept = kept[freq[kept] >= np.floor(min_share * n_baskets)]
+        if top is None:
+            return kept
+        kept = kept[np.lexsort((-freq[kept], item[kept]))]
+        return kept[places(item[kept]) < top]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        baskets = pa.Table.from_batches(batches)
-        cell = baskets["cell"][0].as_py()
-        lengths, values = flatten(baskets["items"])
-        names, items = _numbered(values)
-        anchors = np.flatnonzero(flatten(baskets["cells"])[1].to_numpy() == cell)
-        anchors = anchors[np.argsort(items[anchors])]
-        basket = owners(lengths)[anchors]
-        anchors, starts, widths = items[anchors], starts_of(lengths)[basket], lengths[basket]
-        n_holders = np.bincount(anchors)
-        for run in runs_within(np.bincount(anchors, widths), STEP_VALUES):
-            at = slice(*np.searchsorted(anchors, [run.start, run.stop]))
-            met = np.repeat(anchors[at] * len(names), widths[at])
-            met += items[spans(starts[at], widths[at])]
-            pairs, freq = np.unique(met, return_counts=True)
-            item, other = np.divmod(pairs, len(names))
-            floor = np.maximum(min_count, np.floor(min_share * n_holders[item])) if cell >= 0 else 1
-            kept = np.flatnonzero((item != other) & (freq >= floor))
-            if top and cell >= 0:
-                kept = kept[np.lexsort((-freq[kept], item[kept]))]
-                kept = kept[places(item[kept]) < top]
+        cell = pa.Table.from_batches(batches)
+        is_complete = cell["cell"][0].as_py() >= 0
+        widths, values = flatten(cell["items"])
+        names, items = numbered(values)
+        anchors = cell["first_anchor"].to_numpy(), cell["n_anchors"].to_numpy()
+        for item, other, freq in companions(items, widths, *anchors):
+            kept = strongest(item, other, freq) if is_complete else item != other
             columns = [names.take(item[kept]), names.take(other[kept]), pa.array(freq[kept])]
             yield pa.record_batch(columns, names=["item", "other", "freq"])
 
@@ -59,7 +69,7 @@ def connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not batches:
         return
     links = pa.Table.from_batches(batches)
-    names, ends = _numbered(pa.concat_arrays([whole(links["high"]), whole(links["low"])]))
+    names, ends = numbered(pa.concat_arrays([whole(links["high"]), whole(links["low"])]))
     ends, root = ends.reshape(2, -1), np.arange(len(names))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

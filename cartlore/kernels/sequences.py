@@ -4,79 +4,99 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from cartlore.kernels.lists import flatten, owners
+from cartlore.kernels.lists import flatten, owners, to_lists
 
 # The most cells in a batch's table of each user's last visit with each item.
 TABLE_CELLS = 1 << 24
 
+Steps = tuple[int, ...]
+
+
+class Followers(NamedTuple):
+    """The users who follow a sequence, and the earliest visit at which each completes it."""
+
+    sequence: Steps
+    users: np.ndarray
+    ends: np.ndarray
+
 
 class Histories:
-    """Purchases with their visits numbered in order, by user and then by time."""
+    """A batch of histories with its visits numbered by user, then time. Equal times are one."""
 
     def __init__(self, batch: pa.RecordBatch, vocabulary: pa.Array):
-        lengths, values = flatten(batch["items"])
-        items = pc.index_in(values, value_set=vocabulary).fill_null(len(vocabulary)).to_numpy()
-        users, times = owners(lengths), flatten(batch["times"])[1].to_numpy()
+        n_baskets, baskets = flatten(batch["visits"])
+        users, times = owners(n_baskets), flatten(batch["times"])[1].to_numpy()
         opens_visit = (np.diff(users, prepend=-1) != 0) | (np.diff(times, prepend=0) != 0)
-        visits = np.cumsum(opens_visit) - 1
-        self.user_of = users[opens_visit]
-        self.last_visit = np.full((len(batch), len(vocabulary) + 1), -1, dtype=np.int32)
-        np.maximum.at(self.last_visit, (users, items), visits.astype(np.int32))
-        bounds = np.cumsum(np.bincount(items, minlength=len(vocabulary) + 1))[:-1]
-        self.visits_with = np.split(visits[np.argsort(items, kind="stable")], bounds)
+        visit_numbers = np.cumsum(opens_visit, dtype=np.int32) - 1
+
+        n_items, values = flatten(baskets)
+        unknown = len(vocabulary)
+        items = pc.index_in(values, value_set=vocabulary).fill_null(unknown).to_numpy()
+        visits = np.repeat(visit_numbers, n_items)
+        self._last_visit = np.full((len(batch), unknown + 1), -1, dtype=np.int32)
+        np.maximum.at(self._last_visit, (np.repeat(users, n_items), items), visits)
+        bounds = np.cumsum(np.bincount(items, minlength=unknown + 1))[:-1]
+        self._visits_with = np.split(visits[np.argsort(items, kind="stable")], bounds)
+
         everyone = np.arange(len(batch))
-        self._trail = [((), everyone, np.searchsorted(self.user_of, everyone) - 1)]
+        before_first = np.searchsorted(users[opens_visit], everyone).astype(np.int32) - 1
+        self._trail = [Followers((), everyone, before_first)]
 
-    def continuing(self, sequence: tuple[int, ...], next_items: np.ndarray) -> np.ndarray:
-        """How many users follow ``sequence`` and later buy each of ``next_items``.
+    def continuing(self, sequence: Steps, next_items: np.ndarray) -> np.ndarray:
+        """How many users follow ``sequence`` and later buy each of ``next_items``."""
+        followers = self._followers(sequence)
+        last_visits = self._last_visit.take(followers.users, axis=0).take(next_items, axis=1)
+        return (last_visits > followers.ends[:, None]).sum(axis=0, dtype=np.int32)
 
-        Asking in sorted order reuses the work on the prefix shared with the previous sequence.
-        """
-        while self._trail[-1][0] != sequence[: len(self._trail) - 1]:
+    def _followers(self, sequence: Steps) -> Followers:
+        """Asking in sorted order reuses the work on the prefix shared with the last sequence."""
+        while self._trail[-1].sequence != sequence[: len(self._trail) - 1]:
             self._trail.pop()
-        prefix, users, ends = self._trail[-1]
-        for item in sequence[len(prefix) :]:
-            goes_on, visits = self.last_visit[users, item] > ends, self.visits_with[item]
-            ends = visits[np.searchsorted(visits, ends[goes_on], side="right")]
-            prefix, users = (*prefix, item), users[goes_on]
-            self._trail.append((prefix, users, ends))
-        return (self.last_visit[users[:, None], next_items] > ends[:, None]).sum(axis=0)
+        for item in sequence[len(self._trail) - 1 :]:
+            prefix, users, ends = self._trail[-1]
+            goes_on, visits = self._last_visit[users, item] > ends, self._visits_with[item]
+            next_ends = visits[np.searchsorted(visits, ends[goes_on], side="right")]
+            self._trail.append(Followers((*prefix, item), users[goes_on], next_ends))
+        return self._trail[-1]
+
+
+def extensions(sequences: list[Steps]) -> dict[Steps, np.ndarray]:
+    """The items that may follow each sequence: those that leave its tail frequent as well."""
+    endings = defaultdict(list)
+    for sequence in sequences:
+        endings[sequence[:-1]].append(sequence[-1])
+    return {s: np.array(endings[s[1:]]) for s in sorted(sequences) if s[1:] in endings}
 
 
 def follower_counter(frequent: Broadcast) -> Callable:
-    """The task function from histories ``[items, times]`` to ``[sequence, n_users]``.
+    """The task function from histories ``[times, visits]`` to partial ``[sequence, n_users]``.
 
-    ``frequent`` holds the frequent sequences of one length. One is extended by an item only if
-    its tail, so extended, is frequent as well.
+    ``frequent`` holds the frequent sequences of one length.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbered = flatten(frequent.value["sequence"])[1].dictionary_encode()
         vocabulary = numbered.dictionary
         steps = numbered.indices.to_numpy().reshape(len(frequent.value), -1)
-        sequences, endings = sorted(map(tuple, steps.tolist())), defaultdict(list)
-        for sequence in sequences:
-            endings[sequence[:-1]].append(sequence[-1])
-        next_items = {s: np.array(endings[s[1:]]) for s in sequences if s[1:] in endings}
-        totals = {s: np.zeros(len(items), dtype=np.int64) for s, items in next_items.items()}
+        next_items = extensions(list(map(tuple, steps.tolist())))
+        if not next_items:
+            return
+        stems = np.repeat(list(next_items), list(map(len, next_items.values())), axis=0)
+        longer = np.column_stack([stems, np.concatenate(list(next_items.values()))])
+        n_users = np.zeros(len(longer), dtype=np.int64)
         step = max(1, TABLE_CELLS // len(vocabulary))
         for batch in batches:
             for start in range(0, len(batch), step):
                 histories = Histories(batch.slice(start, step), vocabulary)
-                for sequence, items in next_items.items():
-                    totals[sequence] += histories.continuing(sequence, items)
-        if totals:
-            n_users = np.concatenate(list(totals.values()))
-            stems = np.repeat(list(totals), [len(t) for t in totals.values()], axis=0)
-            longer = np.column_stack([stems, np.concatenate(list(next_items.values()))])[n_users > 0]
-            offsets = np.arange(len(longer) + 1, dtype=np.int32) * longer.shape[1]
-            lists = pa.ListArray.from_arrays(offsets, vocabulary.take(longer.ravel()))
-            yield pa.record_batch({"sequence": lists, "n_users": n_users[n_users > 0]})
+                n_users += np.concatenate([histories.continuing(*e) for e in next_items.items()])
+        followed = to_lists(longer[n_users > 0], vocabulary)
+        yield pa.record_batch({"sequence": followed, "n_users": n_users[n_users > 0]})
 
     return count

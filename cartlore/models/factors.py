@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cartlore.models.neighbours import best_items
 from cartlore.operators.serving import most_popular_unheld
 from cartlore.plans.limits import task_slots
-from cartlore.plans.materialize import checkpoint
 from cartlore.plans.ordering import with_position
 
 
@@ -27,7 +26,7 @@ def recommend_by_factors(
     several times.
     """
     if histories.isEmpty():
-        return histories.select("user_id", F.lit(1).alias("place"), "item", F.lit(0.0).alias("score"))
+        return histories.selectExpr("user_id", "1 AS place", "item", "0D AS score")
     users, items = _numbered(histories, "user_id"), _numbered(histories, "item")
     ratings = (
         histories.join(users.withColumnRenamed("id", "user_no"), "user_id")
@@ -67,4 +66,4 @@ def held_out_hits(
 def _numbered(histories: DataFrame, column: str) -> DataFrame:
     """The values of a column with the dense 32-bit ``id`` that MLlib needs."""
     numbered = with_position(histories.select(column).distinct(), [column], "id")
-    return checkpoint(numbered.withColumn("id", F.col("id").cast("int")))
+    return numbered.withColumn("id", F.col("id").cast("int"))

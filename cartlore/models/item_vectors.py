@@ -9,10 +9,10 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from cartlore.functions.sets import array_literal
 from cartlore.models.neighbours import best_items, norm
-from cartlore.operators.counting import Scopes
+from cartlore.operators.counting import census_of
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.pairs import co_occurrences
-from cartlore.plans.materialize import cached, checkpoint
+from cartlore.plans.materialize import checkpoint
 
 
 def learn_item_vectors(
@@ -24,11 +24,10 @@ def learn_item_vectors(
     projects these descriptions onto their leading directions: each step is a join and a sum, and
     only a matrix of ``dimensions`` squared leaves the cluster.
     """
-    with cached(baskets.select("items")) as baskets:
-        scopes = Scopes(baskets, min_support, min_count)
-        eligible = ItemDictionary.of_frequent(baskets, scopes)
-        pairs = co_occurrences(eligible.restrict(baskets))
-    n_baskets = float(scopes.overall.n_baskets)
+    with census_of(baskets.select("items"), min_support, min_count) as census:
+        eligible = ItemDictionary.of_frequent(census)
+        pairs = co_occurrences(eligible.restrict(census.baskets))
+    n_baskets = float(census.n_baskets)
     lift = n_baskets * F.col("freq") / F.col("item_freq") / F.col("other_freq")
     attractions = pairs.where(lift > 1).select("item", "other", F.log(lift).alias("weight"))
     selves = eligible.table.select("item", "item", F.log1p(n_baskets / F.col("freq")))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.operators.counting import Scopes, fold_equal
+from cartlore.operators.counting import census_of, fold_equal
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.plans.materialize import checkpoint
 
@@ -20,7 +20,8 @@ def segment_profiles(
     A profile is a vector of ones and zeros over those items. ``distance`` is its squared distance
     from the mean of its segment.
     """
-    features = ItemDictionary.of_frequent(profiles, Scopes(profiles, min_support))
+    with census_of(profiles, min_support, cache_input=False) as census:
+        features = ItemDictionary.of_frequent(census)
     encoded = checkpoint(features.encode(profiles.select("user_id", "items")))
     if not features.size:
         constants = {"n_features": F.lit(0), "segment": F.lit(0), "distance": F.lit(0.0)}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlore.functions.sets import collect_item_set
 from cartlore.operators.lattice import single_items
+from cartlore.plans.sizing import measured
 
 
 def gather_sets(rows: DataFrame, key: Sequence[str], item: Column | str) -> DataFrame:
@@ -17,6 +18,19 @@ def gather_sets(rows: DataFrame, key: Sequence[str], item: Column | str) -> Data
     return pairs.groupBy(*key).agg(collect_item_set("_item").alias("items"))
 
 
+def gather_for_mining(rows: DataFrame, key: str, item: str, min_support: float) -> DataFrame:
+    """As ``gather_sets``, but without the items that have too few rows to reach ``min_support``.
+
+    Every key keeps its basket. The items that remain are few however large the table is, so a key
+    with a large share of all rows does not become one huge list.
+    """
+    pairs = rows.select(key, item).dropna()
+    n_baskets = pairs.agg(F.count_distinct(key)).scalar()
+    common = pairs.groupBy(item).count().where(F.col("count") >= n_baskets * float(min_support))
+    kept = measured(common.select(item, F.col(item).alias("_kept"))).for_join()
+    return pairs.join(kept, item, "left").groupBy(key).agg(collect_item_set("_kept").alias("items"))
+
+
 def assemble_scans(scans: DataFrame) -> DataFrame:
     """``[basket_id, user_id, started_at, items, n_scans]`` of a self-scan feed.
 

@@ -24,7 +24,7 @@ def latest_decisions(decisions: DataFrame) -> DataFrame:
 
 
 def apply_decisions(profiles: DataFrame, latest: DataFrame) -> DataFrame:
-    """``[user_id, items, n_added, n_removed]`` of the users with a decision; new ones start empty."""
+    """``[user_id, items, n_added, n_removed]`` of users with a decision; new ones start empty."""
     item, held = F.col("item_id"), F.col("held")
     edits = latest.groupBy("user_id").agg(
         F.collect_list(F.when(held, item)).alias("adds"),

@@ -11,13 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.plans.limits import NARROW_SET_ITEMS, fits_broadcast
-from cartlore.plans.materialize import checkpoint, with_row_id
+from cartlore.plans.limits import SEARCHED_SET_ITEMS, SHUFFLED_SET_ITEMS
+from cartlore.plans.materialize import summarized, with_row_id
+from cartlore.plans.sizing import measured
 
 # How many members of a pattern are tested one by one before a set difference tests the rest.
 DIRECT_TESTS = 4
-# Broadcast patterns meet a set where it lies, so a set this many times longer is still narrow.
-UNSHUFFLED_WIDTH_FACTOR = 64
 
 
 def containment_join(
@@ -35,119 +34,133 @@ def containment_join(
     the pattern's ``probe`` column, 0 if the set lacks that item. Empty patterns match nothing.
     ``sets`` is read more than once.
 
-    Narrow sets are tested as arrays. Wide ones are never copied: their matches are confirmed by
-    a second join, item by item.
+    Narrow sets are tested as arrays. Wide ones are never copied or searched: their matches are
+    confirmed by a second join, item by item.
     """
-    patterns = with_row_id(patterns, "_pattern")
-    small = fits_broadcast(patterns)
-    held = sets.select(*by, F.size("items").alias("_width"), F.explode("items").alias("_item"))
-    holders = checkpoint(
-        held.groupBy(*by, "_item").agg(
-            F.count("*").alias("_holders"), F.max("_width").alias("_width")
-        )
-    )
-    n_held, widest = holders.agg(F.sum("_holders"), F.max("_width")).first()
-    filed = _file_under_pivot(patterns, pattern, holders, by)
-    hot = None if small else _hot_items(holders, n_held or 0)
-    narrow = NARROW_SET_ITEMS.of(sets) * (UNSHUFFLED_WIDTH_FACTOR if small else 1)
-    set_columns = [name for name in sets.columns if name != "items"]
-    pattern_columns = [name for name in patterns.columns if name not in (*by, "_pattern")]
-    output = [*set_columns, *pattern_columns, "completed_at", "probe_at"]
-    probed = F.col(probe) if probe else F.lit(None).cast(holders.schema["_item"].dataType)
+    held = sets.withColumn("_width", F.size("items")).withColumn("_item", F.explode("items"))
+    index = _PivotIndex(patterns, pattern, probe, by, held)
+    narrow = (SEARCHED_SET_ITEMS if index.is_broadcast else SHUFFLED_SET_ITEMS).of(sets)
+    output = [*sets.drop("items").columns, *patterns.drop(*by).columns, "completed_at", "probe_at"]
 
     entries = (
         sets.where(F.size("items") <= narrow)
         .withColumn("_set", F.xxhash64(*sets.columns))
         .withColumn("_item", F.explode("items"))
     )
-    matches = _confirm_in_array(_meet(entries, filed, hot, by), probed).select(*output)
-    if (widest or 0) <= narrow:
+    matches = index.match_arrays(entries).select(*output)
+    if index.widest_set <= narrow:
         return matches
 
     wide = with_row_id(sets.where(F.size("items") > narrow), "_set")
-    entries = wide.select("_set", *by, F.posexplode("items").alias("_index", "_item"))
-    entries = entries.repartition("_set", "_item")
-    confirmed = _confirm_by_join(_meet(entries, filed, hot, by), entries, probed)
-    described = confirmed.join(wide.drop("items"), "_set").join(patterns.drop(*by), "_pattern")
+    entries = (
+        wide.select("_set", *by, F.posexplode("items").alias("_position", "_item"))
+        .withColumn("_position", F.col("_position") + 1)
+        .repartition("_set", "_item")
+    )
+    described = index.match_entries(entries).join(wide.drop("items"), "_set")
     return matches.unionByName(described.select(*output))
 
 
-def _file_under_pivot(
-    patterns: DataFrame, pattern: str, holders: DataFrame, by: Sequence[str]
+def containment_join_of_entries(
+    entries: DataFrame, key: str, patterns: DataFrame, pattern: str, *, probe: str | None = None
 ) -> DataFrame:
-    """Add ``_members``, rarest first, and the pivot ``_item``; drop patterns no set can hold."""
-    rarest_first = F.sort_array(F.collect_list(F.struct("_holders", "_item")))["_item"]
-    members = (
-        patterns.select("_pattern", *by, F.explode(pattern).alias("_item"))
-        .join(holders, [*by, "_item"])
-        .groupBy("_pattern")
-        .agg(rarest_first.alias("_members"))
-    )
-    return (
-        patterns.join(members, "_pattern")
-        .where(F.size("_members") == F.size(pattern))
-        .withColumn("_item", F.get("_members", 0))
-    )
-
-
-def _hot_items(holders: DataFrame, n_held: int) -> DataFrame:
-    """The items that fill more than one shuffle partition, and over how many ``_salts`` they go.
+    """The containment join for sets that are given as rows of ``[key, item, position]``.
 
-    There are fewer of them than shuffle partitions, so they can be broadcast.
+    No set is ever gathered, so one may be as large as the table. Positions must be positive.
     """
-    partitions = int(holders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.ceil(F.col("_holders") / max(n_held / partitions, 1)).cast("int")
-    hot = holders.withColumn("_salts", salts).where(F.col("_salts") > 1)
-    return F.broadcast(hot.drop("_holders", "_width"))
-
-
-def _meet(
-    entries: DataFrame, filed: DataFrame, hot: DataFrame | None, by: Sequence[str]
-) -> DataFrame:
-    """Join set entries with the patterns filed under their item: broadcast, or else salted."""
-    keys = [*by, "_item"]
-    if hot is None:
-        return entries.join(F.broadcast(filed), keys)
-    salts = F.coalesce("_salts", F.lit(1))
-    left = entries.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash("_set"), salts))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    right = filed.join(hot, keys, "left").withColumn("_salt", every_salt)
-    # Spark estimates exploded rows by their input, and must not broadcast them on that basis.
-    return left.drop("_salts").join(right.drop("_salts").hint("merge"), [*keys, "_salt"])
-
-
-def _confirm_in_array(candidates: DataFrame, probed: Column) -> DataFrame:
-    """Keep the candidates whose ``items`` hold all ``_members``, in generated code."""
-    n_members = F.size("_members")
-    holds = F.lit(True)
-    for index in range(1, DIRECT_TESTS):
-        holds &= (n_members <= index) | F.array_contains("items", F.get("_members", index))
-    holds &= (n_members <= DIRECT_TESTS) | (F.size(F.array_except("_members", "items")) == 0)
-    last_member = F.try_element_at(F.array_intersect("items", "_members"), F.lit(-1))
-    return candidates.where(holds).withColumns(
-        {
-            "completed_at": F.array_position("items", last_member).cast("int"),
-            "probe_at": F.coalesce(F.array_position("items", probed).cast("int"), F.lit(0)),
-        }
-    )
-
+    entries = entries.select(key, "item", "position").toDF("_set", "_item", "_position")
+    index = _PivotIndex(patterns, pattern, probe, (), entries.withColumn("_width", F.lit(1)))
+    return index.match_entries(entries).withColumnRenamed("_set", key)
+
+
+class _PivotIndex:
+    """Patterns filed under their pivots among the ``held`` rows of ``[*by, _item, _width]``."""
+
+    def __init__(
+        self,
+        patterns: DataFrame,
+        pattern: str,
+        probe: str | None,
+        by: Sequence[str],
+        held: DataFrame,
+    ):
+        self._by, self._keys = list(by), [*by, "_item"]
+        self._probe = F.col(probe) if probe else F.lit(None).cast(held.schema["_item"].dataType)
+        numbered = measured(patterns.withColumn("_pattern", F.monotonically_increasing_id()))
+        self._patterns, self.is_broadcast = numbered.rows, numbered.fits_broadcast
+        counted = held.groupBy(*self._keys).agg(
+            F.count("*").alias("_holders"), F.max("_width").alias("_width")
+        )
+        holders, seen = summarized(counted, n_held=F.sum("_holders"), widest=F.max("_width"))
+        self._holders = holders.drop("_width")
+        self._n_held, self.widest_set = seen.n_held or 0, seen.widest or 0
+        self._filed = self._file(pattern)
+
+    def match_arrays(self, entries: DataFrame) -> DataFrame:
+        """The matches of entries that carry their set's ``items``, tested in generated code."""
+        tests = [
+            f"(size(_members) <= {index} OR array_contains(items, get(_members, {index})))"
+            for index in range(1, DIRECT_TESTS)
+        ]
+        rest = f"(size(_members) <= {DIRECT_TESTS} OR size(array_except(_members, items)) = 0)"
+        last = "array_max(transform(_members, member -> int(array_position(items, member))))"
+        probe_at = F.coalesce(F.array_position("items", self._probe).cast("int"), F.lit(0))
+        confirmed = self._meet(entries).where(" AND ".join([*tests, rest]))
+        return confirmed.withColumns({"completed_at": F.expr(last), "probe_at": probe_at})
+
+    def match_entries(self, entries: DataFrame) -> DataFrame:
+        """The matches for which every member, looked up among the set's entries, is found."""
+        wanted = F.concat("_members", F.array(self._probe))
+        lookups = self._meet(entries).select(
+            "_set",
+            "_pattern",
+            F.size("_members").alias("_size"),
+            F.posexplode(wanted).alias("_member", "_item"),
+        )
+        return (
+            lookups.join(entries.hint("merge"), ["_set", "_item"])
+            .groupBy("_set", "_pattern", "_size")
+            .agg(
+                F.expr("count_if(_member < _size) AS _found"),
+                F.expr("max(if(_member < _size, _position, 0)) AS completed_at"),
+                F.expr("max(if(_member < _size, 0, _position)) AS probe_at"),
+            )
+            .where("_found = _size")
+            .join(self._patterns.drop(*self._by), "_pattern")
+            .drop("_pattern", "_size", "_found")
+        )
 
-def _confirm_by_join(candidates: DataFrame, entries: DataFrame, probed: Column) -> DataFrame:
-    """Keep the candidates for which every member, looked up in ``entries``, is found."""
-    lookups = candidates.select(
-        "_set",
-        "_pattern",
-        F.size("_members").alias("_size"),
-        F.posexplode(F.concat("_members", F.array(probed))).alias("_member", "_item"),
-    )
-    is_member, position = F.col("_member") < F.col("_size"), F.col("_index") + 1
-    return (
-        lookups.join(entries.hint("merge"), ["_set", "_item"])
-        .groupBy("_set", "_pattern", "_size")
-        .agg(
-            F.count_if(is_member).alias("_found"),
-            F.max(F.when(is_member, position)).alias("completed_at"),
-            F.max(F.when(is_member, 0).otherwise(position)).alias("probe_at"),
+    def _file(self, pattern: str) -> DataFrame:
+        """Add ``_members``, rarest first, and the pivot ``_item``; drop what no set can hold."""
+        rarest_first = F.expr("sort_array(collect_list(struct(_holders, _item)))._item AS _members")
+        members = (
+            self._patterns.select("_pattern", *self._by, F.explode(pattern).alias("_item"))
+            .join(self._holders, self._keys)
+            .groupBy("_pattern")
+            .agg(rarest_first)
         )
-        .where(F.col("_found") == F.col("_size"))
-    )
+        return (
+            self._patterns.join(members, "_pattern")
+            .where(F.size("_members") == F.size(pattern))
+            .withColumn("_item", F.get("_members", 0))
+        )
+
+    def _meet(self, entries: DataFrame) -> DataFrame:
+        """Join entries with the patterns filed under their item: broadcast, or else salted."""
+        if self.is_broadcast:
+            return entries.join(F.broadcast(self._filed), self._keys)
+        left = self._salted(entries, F.expr("pmod(hash(_set), _salts)"))
+        right = self._salted(self._filed, F.expr("explode(sequence(0, _salts - 1))"))
+        # Spark estimates exploded rows by their input, and must not broadcast them on that basis.
+        return left.join(right.hint("merge"), [*self._keys, "_salt"])
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        """Add ``_salt``, given as many ``_salts`` as the row's item would fill shuffle partitions.
+
+        Fewer items than there are partitions can fill more than one, so they can be broadcast.
+        """
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.ceil(F.col("_holders") / max(self._n_held / partitions, 1)).cast("int")
+        hot = self._holders.select(*self._keys, salts.alias("_salts")).where("_salts > 1")
+        spread = rows.join(F.broadcast(hot), self._keys, "left").fillna(1, ["_salts"])
+        return spread.withColumn("_salt", salt).drop("_salts")

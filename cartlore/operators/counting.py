@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartlore.functions.thresholds import check_share, count_threshold
-from cartlore.plans.limits import fits_broadcast
-from cartlore.plans.materialize import checkpoint
+from cartlore.plans.limits import BROADCAST_VALUES
+from cartlore.plans.materialize import cached, summarized
 
 
 def weighted(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``[*by, items, weight]``, with weight 1 where the baskets have none."""
-    weight = F.col("weight") if "weight" in baskets.columns else F.lit(1)
-    tallies = baskets.select(*by, "items", weight.cast("long").alias("weight"))
-    return tallies.where(F.col("weight") > 0)
+    if "weight" not in baskets.columns:
+        return baskets.select(*by, "items", F.expr("1L AS weight"))
+    return baskets.where("weight > 0").select(*by, "items", F.col("weight").cast("long"))
 
 
 def fold_equal(baskets: DataFrame) -> DataFrame:
@@ -31,45 +35,105 @@ def item_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return held.groupBy(*by, "item").agg(F.sum("weight").alias("freq"))
 
 
-class Scopes:
-    """The size and count threshold of each scope; without ``by`` the whole table is one scope.
+@dataclass(frozen=True)
+class Census:
+    """Weighted ``baskets``, the counts of their items, and what counts as frequent among them.
 
-    ``table`` has a row per scope: ``n_baskets`` (total weight, empty baskets included),
-    ``min_count``, ``n_rows`` and ``n_values`` (items over all rows).
+    Without ``by`` the whole table is one scope. In ``counts``, the row with a null item describes
+    the baskets of its scope; ``totals`` adds up those rows.
     """
 
-    def __init__(
-        self, baskets: DataFrame, min_support: float, min_count: int = 1, by: Sequence[str] = ()
-    ):
+    baskets: DataFrame
+    by: list[str]
+    counts: DataFrame
+    totals: Row
+    min_support: float = 0.0
+    floor: int = 1
+
+    def at(self, min_support: float, min_count: int = 1) -> Census:
+        """The same counts, under which ``min_count`` and ``min_support`` must both be reached."""
         check_share("min_support", min_support)
-        self.by = list(by)
-        n_baskets = F.coalesce(F.sum("weight"), F.lit(0))
-        threshold = F.greatest(count_threshold(min_support, n_baskets), F.lit(max(min_count, 1)))
-        sizes = (
-            weighted(baskets, by)
-            .groupBy(*by)
-            .agg(
-                n_baskets.alias("n_baskets"),
-                threshold.alias("min_count"),
-                F.count("*").alias("n_rows"),
-                F.coalesce(F.sum(F.array_size("items")), F.lit(0)).alias("n_values"),
-            )
-        )
-        if by:
-            self.table = checkpoint(sizes.dropna(subset=self.by))
-            self._small = fits_broadcast(self.table)
+        return replace(self, min_support=float(min_support), floor=max(min_count, 1))
+
+    @property
+    def n_baskets(self) -> int:
+        """The total weight of all baskets, empty ones included."""
+        return self.totals.n_baskets
+
+    @property
+    def min_count(self) -> int:
+        """The count threshold of the table as a whole."""
+        return max(math.ceil(self.min_support * self.n_baskets), self.floor)
+
+    @property
+    def items(self) -> DataFrame:
+        """``[*by, item, freq]`` of all items."""
+        return self.counts.where("item IS NOT NULL").select(*self.by, "item", "freq")
+
+    @property
+    def frequent_items(self) -> DataFrame:
+        """``[*by, item, freq]`` of the items that are frequent in their scope."""
+        return self.keep_frequent(self.items)
+
+    @cached_property
+    def scopes(self) -> DataFrame:
+        """``[*by, n_baskets, n_rows, n_values, min_count]``; the values are the rows' items."""
+        if self.by:
+            sizes = self.counts.where("item IS NULL").select(*self.by, "freq", "n_rows", "n_values")
         else:
-            self.overall = sizes.first()
-            self.table = self.attach(baskets.sparkSession.range(0, 1, 1, 1), *sizes.columns)
+            sizes = self.counts.sparkSession.sql(
+                "VALUES (bigint(:n_baskets), bigint(:n_rows), bigint(:n_values))",
+                self.totals.asDict(),
+            )
+        threshold = count_threshold(self.min_support, F.col("n_baskets"))
+        named = sizes.toDF(*self.by, "n_baskets", "n_rows", "n_values")
+        return named.withColumn("min_count", F.greatest(threshold, F.lit(self.floor)))
 
-    def attach(self, df: DataFrame, *columns: str) -> DataFrame:
-        """Add columns of ``table`` to the rows of each scope."""
+    def attach(self, df: DataFrame, *columns: str, facts: DataFrame | None = None) -> DataFrame:
+        """Add to the rows of each scope some columns of ``scopes``, or of ``facts`` made of it."""
+        facts = (self.scopes if facts is None else facts).select(*self.by, *columns)
         if not self.by:
-            return df.withColumns({c: F.lit(self.overall[c]).cast("long") for c in columns})
-        facts = self.table.select(*self.by, *columns)
-        return df.join(F.broadcast(facts) if self._small else facts, self.by)
+            values = facts.first()
+            return df.withColumns({c: F.lit(values[c]).cast(kind) for c, kind in facts.dtypes})
+        few = self.totals.n_scopes * len(facts.columns) <= BROADCAST_VALUES.of(df)
+        return df.join(F.broadcast(facts) if few else facts, self.by)
 
     def keep_frequent(self, counts: DataFrame) -> DataFrame:
         """The rows whose ``freq`` reaches the threshold of their scope."""
-        with_threshold = self.attach(counts, "min_count")
-        return with_threshold.where(F.col("freq") >= F.col("min_count")).drop("min_count")
+        if not self.by:
+            return counts.where(F.col("freq") >= self.min_count)
+        return self.attach(counts, "min_count").where("freq >= min_count").drop("min_count")
+
+
+@contextmanager
+def census_of(
+    baskets: DataFrame,
+    min_support: float = 0.0,
+    min_count: int = 1,
+    by: Sequence[str] = (),
+    cache_input: bool = True,
+) -> Iterator[Census]:
+    """Count baskets and items in one pass, and keep the baskets cached for the length of a block.
+
+    Turn ``cache_input`` off when the baskets are read only once, or are cheap to read again.
+    """
+    check_share("min_support", min_support)
+    tallies = weighted(baskets, by).dropna(subset=list(by)) if by else weighted(baskets)
+    with cached(tallies, cache_input) as tallies:
+        # One null per basket makes the same aggregation count the baskets as well.
+        entries = F.expr("explode_outer(array_union(items, array(NULL))) AS item")
+        widths = tallies.withColumn("_width", F.expr("coalesce(array_size(items), 0)"))
+        counts, totals = summarized(
+            widths.select(*by, entries, "weight", "_width")
+            .groupBy(*by, "item")
+            .agg(
+                F.sum("weight").alias("freq"),
+                F.count("*").alias("n_rows"),
+                F.sum("_width").alias("n_values"),
+            ),
+            n_scopes=F.expr("count_if(item IS NULL)"),
+            n_baskets=F.expr("coalesce(sum(if(item IS NULL, freq, 0)), 0)"),
+            n_rows=F.expr("coalesce(sum(if(item IS NULL, n_rows, 0)), 0)"),
+            n_values=F.expr("coalesce(sum(if(item IS NULL, n_values, 0)), 0)"),
+        )
+        yield Census(tallies, list(by), counts, totals).at(min_support, min_count)

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartlore.functions.sets import array_literal
-from cartlore.operators.counting import fold_equal, item_counts, weighted
+from cartlore.operators.counting import census_of, fold_equal, item_counts, weighted
 from cartlore.operators.dictionary import ItemDictionary
-from cartlore.operators.mining import mine_itemsets
+from cartlore.operators.mining import mine_census
 from cartlore.operators.support import count_support
-from cartlore.plans.materialize import cached, checkpoint
+from cartlore.plans.materialize import checkpoint, summarized
 
 # How many of the best candidates one pass looks through for patterns that share no item.
 SHORTLIST = 2_000
@@ -19,8 +19,8 @@ SHORTLIST = 2_000
 def greedy_cover(baskets: DataFrame, n_steps: int) -> DataFrame:
     """``[step, item, n_new, n_covered]``: at each step, the item in most uncovered baskets."""
     item_type = baskets.schema["items"].dataType.elementType
-    stored = checkpoint(weighted(baskets))
-    n_stored = n_uncovered = n_baskets = stored.agg(F.sum("weight")).first()[0] or 0
+    stored, total = summarized(weighted(baskets), weight=F.sum("weight"))
+    n_stored = n_uncovered = n_baskets = total.weight or 0
     uncovered, steps = stored, []
     for step in range(1, n_steps + 1):
         best = item_counts(uncovered).orderBy(F.desc("freq"), "item").first()
@@ -30,8 +30,8 @@ def greedy_cover(baskets: DataFrame, n_steps: int) -> DataFrame:
         steps.append((step, best.item, best.freq, n_baskets - n_uncovered))
         chosen = array_literal([item for _, item, _, _ in steps], item_type)
         uncovered = stored.where(~F.arrays_overlap("items", chosen))
-        # Storing what is left whenever it has halved keeps the later passes short.
-        if 2 * n_uncovered <= n_stored:
+        # Storing what is left whenever it has shrunk to a quarter keeps the later passes short.
+        if 4 * n_uncovered <= n_stored:
             stored = uncovered = checkpoint(uncovered)
             n_stored = n_uncovered
     schema = f"step int, item {item_type.simpleString()}, n_new long, n_covered long"
@@ -47,9 +47,10 @@ def compressing_patterns(baskets: DataFrame, min_support: float, n_patterns: int
     with those taken and save at least half as much. Returns ``[step, items, freq, n_uses,
     n_saved]``, where ``freq`` counts all baskets with the pattern and ``n_uses`` those using it.
     """
-    with cached(weighted(baskets)) as baskets:
-        itemsets = mine_itemsets(baskets, min_support, cache_input=False)
-        uncovered = checkpoint(fold_equal(ItemDictionary.of_itemsets(itemsets).restrict(baskets)))
+    with census_of(baskets, min_support) as census:
+        itemsets = mine_census(census)
+        compact = ItemDictionary.of_frequent(census).restrict(census.baskets)
+        uncovered = checkpoint(fold_equal(compact))
     set_type = itemsets.schema["items"].dataType
     n_saved = F.col("freq") * (F.size("items") - 1) - F.size("items")
     counted, chosen = itemsets.select("items", "freq", F.col("freq").alias("overall")), []

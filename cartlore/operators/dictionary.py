@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from cartlore.functions.sets import array_literal, collect_item_set
-from cartlore.operators.counting import Scopes, item_counts
+from cartlore.operators.counting import Census
 from cartlore.operators.lattice import single_items
-from cartlore.plans.limits import INLINE_ITEMS, fits_broadcast
-from cartlore.plans.materialize import checkpoint, with_row_id
+from cartlore.plans.limits import INLINE_ITEMS
+from cartlore.plans.materialize import with_row_id
 from cartlore.plans.ordering import with_position
+from cartlore.plans.sizing import measured
 
 
 class ItemDictionary:
-    """Items ranked from 0 by ``freq`` descending, then item ascending.
+    """The items of ``[item, freq]``, ranked from 0 by ``freq`` descending, then item ascending.
 
     A short dictionary becomes a constant of the plan, and translating needs no shuffle. A long
     one stays a table and is joined.
@@ -34,62 +35,63 @@ class ItemDictionary:
             self.size = len(self._head)
         else:
             ranked = with_position(counts, order, "rank")
-            self.table = checkpoint(ranked.withColumn("rank", F.col("rank").cast("int")))
             self._inline = None
-            self.size = self.table.count()
+            self._stored = measured(ranked.withColumn("rank", F.col("rank").cast("int")))
+            self.size = self._stored.n_rows
 
     @classmethod
-    def of_frequent(cls, baskets: DataFrame, scopes: Scopes) -> ItemDictionary:
+    def of_frequent(cls, census: Census) -> ItemDictionary:
         """The dictionary of the items that are frequent in at least one scope."""
-        counts = scopes.keep_frequent(item_counts(baskets, scopes.by))
-        return cls(counts.groupBy("item").agg(F.sum("freq").alias("freq")) if scopes.by else counts)
+        counts = census.frequent_items
+        return cls(counts.groupBy("item").agg(F.sum("freq").alias("freq")) if census.by else counts)
 
     @classmethod
     def of_itemsets(cls, itemsets: DataFrame) -> ItemDictionary:
-        """The dictionary of the items that occur in mined itemsets of any scope."""
-        return cls(single_items(itemsets).groupBy("item").agg(F.sum("freq").alias("freq")))
+        """The dictionary of the items in the mined itemsets of a single scope."""
+        return cls(single_items(itemsets))
 
     @cached_property
     def table(self) -> DataFrame:
         """``[item, freq, rank]``."""
+        if self._inline is None:
+            return self._stored.rows
         freqs = array_literal([row.freq for row in self._head], LongType())
-        listed = self._spark.range(0, 1, 1, 1).select(
-            F.posexplode(self._inline).alias("rank", "item")
-        )
+        entries = F.posexplode(self._inline).alias("rank", "item")
+        listed = self._spark.range(1, numPartitions=1).select(entries)
         return listed.select("item", freqs[F.col("rank")].alias("freq"), "rank")
 
     def restrict(self, sets: DataFrame) -> DataFrame:
-        """Drop from ``items`` whatever the dictionary does not list."""
+        """Keep in ``items`` only what the dictionary lists, in the order of the ranks."""
         if self._inline is None:
-            return self._join(sets, "items", "item", "items", "item")
-        return sets.withColumn("items", F.sort_array(F.array_intersect(self._inline, "items")))
+            ranked = self._join(sets, "items", "item", "items", "struct(rank, item)")
+            return ranked.withColumn("items", F.col("items.item"))
+        # An intersection keeps the order of its first argument.
+        return sets.withColumn("items", F.array_intersect(self._inline, "items"))
 
     def encode(self, sets: DataFrame) -> DataFrame:
         """Replace ``items`` by the ascending ``ranks`` of those that the dictionary lists."""
         if self._inline is None:
             return self._join(sets, "items", "item", "ranks", "rank")
-        # An intersection keeps the order of its first argument, here rank order.
         ranks = F.transform(
-            F.array_intersect(self._inline, "items"),
-            lambda item: (F.array_position(self._inline, item) - 1).cast("int"),
+            "items", lambda item: (F.array_position(self._inline, item) - 1).cast("int")
         )
-        return sets.withColumn("ranks", ranks).drop("items")
+        return self.restrict(sets).withColumn("ranks", ranks).drop("items")
 
     def decode(self, sets: DataFrame) -> DataFrame:
-        """Replace ``ranks`` by the set of their ``items``."""
+        """Replace ``ranks`` by their ``items``, ascending."""
         if self._inline is None:
             return self._join(sets, "ranks", "rank", "items", "item")
         items = F.sort_array(F.transform("ranks", lambda rank: self._inline[rank]))
         return sets.withColumn("items", items).drop("ranks")
 
     def _join(self, sets: DataFrame, source: str, key: str, target: str, value: str) -> DataFrame:
-        """Translate each member of the list ``source`` from column ``key`` to column ``value``."""
-        lookup = self.table.select(F.col(key).alias("_key"), F.col(value).alias("_value"))
+        """Look up each member of ``source`` as ``key`` and gather the ``value`` into ``target``."""
+        lookup = self._stored.for_join().selectExpr(f"{key} AS _key", f"{value} AS _value")
         others = [name for name in sets.columns if name != source]
         return (
             with_row_id(sets, "_set")
             .select("_set", *others, F.explode_outer(source).alias("_key"))
-            .join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, "_key", "left")
+            .join(lookup, "_key", "left")
             .groupBy("_set", *others)
             .agg(collect_item_set("_value").alias(target))
             .drop("_set")

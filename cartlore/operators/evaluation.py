@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -12,9 +13,9 @@ from pyspark.sql.types import DoubleType
 from cartlore.functions.sets import array_literal, size_band
 from cartlore.functions.thresholds import check_share, count_threshold
 from cartlore.operators.baskets import history_profiles
-from cartlore.operators.counting import Scopes, fold_equal, weighted
+from cartlore.operators.counting import census_of
 from cartlore.operators.dictionary import ItemDictionary
-from cartlore.operators.mining import mine_itemsets
+from cartlore.operators.mining import mine_census, mine_itemsets
 from cartlore.operators.recommend import recommend
 from cartlore.operators.rules import generate_rules
 from cartlore.plans.materialize import cached, checkpoint, union_all
@@ -49,10 +50,9 @@ def sweep_thresholds(
     def each(values: Sequence[float]) -> Column:
         return F.explode(array_literal(sorted(set(values)), DoubleType()))
 
-    with cached(weighted(baskets)) as baskets:
-        overall = Scopes(baskets, min(supports))
-        itemsets = mine_itemsets(baskets, min(supports), cache_input=False)
-    min_count = count_threshold(F.col("min_support"), F.lit(overall.overall.n_baskets))
+    with census_of(baskets, min(supports)) as census:
+        itemsets = mine_census(census)
+    min_count = count_threshold(F.col("min_support"), F.lit(census.n_baskets))
 
     def where_frequent(counted: DataFrame) -> DataFrame:
         return counted.withColumn("min_support", each(supports)).where(F.col("freq") >= min_count)
@@ -65,7 +65,7 @@ def sweep_thresholds(
         "n_served": recommend(contenders, rules, by=["min_support"]),
     }
     # One more row per support keeps the settings under which nothing is found.
-    settings = overall.table.select(each(supports).alias("min_support"), F.lit(1.0).alias("confidence"))
+    settings = census.scopes.select(each(supports).alias("min_support"), F.expr("1D AS confidence"))
     reached = F.col("confidence") >= F.col("min_confidence")
     return (
         union_all(
@@ -108,33 +108,46 @@ def cross_validate(baskets: DataFrame, min_support: float, n_folds: int) -> Data
     if n_folds < 2:
         raise ValueError(f"n_folds must be at least 2, not {n_folds}")
     fold = F.pmod("basket_id", F.lit(n_folds)).cast("int")
-    with cached(baskets.select(fold.alias("fold"), "items")) as baskets:
-        other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(n_folds - 1)), F.col("fold"))
-        training = baskets.select(F.explode(other_folds).alias("fold"), "items")
-        itemsets = mine_itemsets(training, min_support, by=["fold"], cache_input=False)
-        tested = weighted(baskets, ["fold"]).withColumn("n_items", F.size("items"))
-        known = ItemDictionary.of_itemsets(itemsets).restrict(tested.where(F.col("n_items") > 1))
-        known = checkpoint(fold_equal(known))
+    contents = _fold_contents(baskets.select(fold.alias("fold"), "items"), min_support)
+    other_folds = F.expr(f"explode(array_remove(sequence(0, {n_folds - 1}), fold)) AS fold")
+    training = contents.select(other_folds, "items", "weight")
+    itemsets = mine_itemsets(training, min_support, by=["fold"], cache_input=False)
     # Items that no rule mentions all leave the same profile, so one null stands for all of them.
-    hidden = F.explode(F.array_append("items", F.get("items", -1)))
-    n_alike = F.when(F.col("hidden").isNull(), F.col("n_items") - F.size("items")).otherwise(1)
-    trials = known.withColumn("hidden", hidden).select(
+    trials = contents.withColumn("hidden", F.expr("explode(items || array(NULL))")).selectExpr(
         "fold",
         "hidden",
-        (F.col("weight") * n_alike).alias("n"),
-        F.coalesce(F.array_remove("items", F.col("hidden")), "items").alias("items"),
+        "if(hidden IS NULL, n_dropped, n_tested) AS n",
+        "coalesce(array_remove(items, hidden), items) AS items",
     )
-
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
-
     return (
-        recommend(trials, generate_rules(itemsets, by=["fold"]), by=["fold"])
+        recommend(trials.where("n > 0"), generate_rules(itemsets, by=["fold"]), by=["fold"])
         .groupBy("fold")
         .agg(
             F.sum("n").alias("n_trials"),
-            total(F.col("rec").isNotNull()).alias("n_answered"),
-            total(F.col("rec") == F.col("hidden")).alias("n_hits"),
+            F.expr("sum(if(rec IS NULL, 0, n)) AS n_answered"),
+            F.expr("sum(if(rec = hidden, n, 0)) AS n_hits"),
         )
         .withColumn("hit_rate", F.col("n_hits") / F.col("n_trials"))
     )
+
+
+def _fold_contents(baskets: DataFrame, min_support: float) -> DataFrame:
+    """Each fold's different baskets, without the items that are frequent in no training set.
+
+    ``weight`` counts the baskets behind a row, ``n_tested`` those that had two or more items, and
+    ``n_dropped`` the items that these have lost.
+    """
+    with census_of(baskets, by=["fold"]) as census:
+        largest_fold = max((fold.n_baskets for fold in census.scopes.collect()), default=0)
+        floor = math.ceil(min_support * (census.n_baskets - largest_fold))
+        counts = census.items.groupBy("item").agg(F.sum("freq").alias("freq"))
+        dictionary = ItemDictionary(counts.where(F.col("freq") >= floor))
+        return checkpoint(
+            dictionary.restrict(census.baskets.withColumn("n_items", F.size("items")))
+            .groupBy("fold", "items")
+            .agg(
+                F.count("*").alias("weight"),
+                F.expr("count_if(n_items > 1) AS n_tested"),
+                F.expr("sum(if(n_items > 1, n_items - size(items), 0)) AS n_dropped"),
+            )
+        )

@@ -4,40 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlore.plans.limits import task_slots
+
 
 def single_items(itemsets: DataFrame) -> DataFrame:
     """The itemsets of one item, with ``item`` in place of ``items``."""
-    return itemsets.where(F.size("items") == 1).withColumn("item", F.get("items", 0)).drop("items")
+    return itemsets.where("size(items) = 1").withColumn("item", F.get("items", 0)).drop("items")
 
 
 def leave_one_out(itemsets: DataFrame) -> DataFrame:
-    """A row per member of each itemset of two or more: that ``member`` and the ``rest``."""
+    """A row per member of each itemset of two or more: that ``member`` and the ``rest``.
+
+    Spark estimates itemsets by the size of their baskets, which they can exceed many times over.
+    The hint keeps a join with the result from broadcasting either side on that basis.
+    """
     return (
-        itemsets.where(F.size("items") > 1)
+        itemsets.where("size(items) > 1")
         .withColumn("member", F.explode("items"))
-        .withColumn("rest", F.array_remove("items", F.col("member")))
+        .withColumn("rest", F.expr("array_remove(items, member)"))
+        .hint("merge")
     )
 
 
-def next_candidates(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``[*by, items]`` of the sets all of whose subsets with one item fewer are in ``itemsets``."""
-    known = itemsets.select(*by, "items")
-    stem = F.slice("items", 1, F.size("items") - 1).alias("stem")
-    lower = known.select(*by, stem, F.element_at("items", -1).alias("low"))
-    upper = known.select(*by, stem, F.element_at("items", -1).alias("high"))
-    joined = (
-        lower.join(upper, [*by, "stem"])
-        .where(F.col("low") < F.col("high"))
+def sibling_unions(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``[*by, items]``: the unions of frequent itemsets that differ only in their last item.
+
+    An itemset has at most one such sibling per frequent item, a number that the support bounds
+    however many baskets there are. Siblings are numbered and fetched by number, so that the
+    single items, which all are siblings, do not meet under one join key.
+    """
+    family = [*by, "stem"]
+    stem = F.expr("slice(items, 1, size(items) - 1) AS stem")
+    endings = itemsets.select(*by, stem, F.element_at("items", -1).alias("high"))
+    number = F.row_number().over(Window.partitionBy(*family).orderBy("high"))
+    numbered = endings.withColumn("number", number)
+    return (
+        numbered.where("number > 1")
+        .repartition(task_slots(itemsets), *family, "number")
+        .withColumn("number", F.expr("explode(sequence(1, number - 1))"))
+        .join(numbered.withColumnRenamed("high", "low").hint("merge"), [*family, "number"])
         .select(*by, F.concat("stem", F.array("low", "high")).alias("items"))
     )
+
+
+def next_candidates(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``[*by, items]`` of the sets all of whose subsets with one item fewer are in ``itemsets``."""
+    known = itemsets.select(*by, F.col("items").alias("rest"))
     return (
-        leave_one_out(joined)
-        .join(known.withColumnRenamed("items", "rest"), [*by, "rest"], "left_semi")
+        leave_one_out(sibling_unions(itemsets, by))
+        .join(known, [*by, "rest"], "left_semi")
         .groupBy(*by, "items")
         .count()
-        .where(F.col("count") == F.size("items"))
+        .where("count = size(items)")
         .drop("count")
     )

@@ -8,14 +8,16 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT, check_positive, check_share
-from cartlore.operators.counting import Scopes, fold_equal, item_counts, weighted
+from cartlore.functions.sets import item_set
+from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT, check_positive
+from cartlore.operators.counting import Census, census_of, fold_equal
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.lattice import next_candidates
 from cartlore.operators.shards import ShardGrid
-from cartlore.operators.support import count_support, count_support_by_join
-from cartlore.plans.limits import task_slots
-from cartlore.plans.materialize import cached, checkpoint, union_all
+from cartlore.operators.support import count_occurring, count_occurring_by_join
+from cartlore.plans.limits import tasks_for
+from cartlore.plans.materialize import checkpoint, union_all
+from cartlore.plans.sizing import Measured, measured
 
 STRATEGIES = ("sharded", "join", "mllib")
 
@@ -37,78 +39,83 @@ def mine_itemsets(
     ``min_support`` of the scope's ``n_baskets``, which counts empty baskets too.
 
     Args:
-        baskets: rows with the set ``items`` and, optionally, a ``weight``.
+        baskets: rows with the list ``items`` and, optionally, a ``weight``. Order, repeats and
+            nulls within a list do not matter, and a null list is an empty basket.
         max_size: the most items in an itemset; unlimited by default.
         by: columns whose values are mined apart, each with its own threshold.
         strategy: "sharded" mines bounded shards with bitmaps. "join" counts one size after
             another with joins alone, and suits short itemsets. "mllib" is Spark's own FP-growth,
             for comparison; it knows neither weights nor scopes. All give the same rows.
         n_groups: into how many groups the search is split; by default, enough to use every core.
-        cache_input: turn off when ``baskets`` is already cheap to read three or four times.
+        cache_input: turn off when ``baskets`` is already cheap to read two or three times.
     """
-    check_share("min_support", min_support)
     check_positive("max_size", max_size)
     check_positive("n_groups", n_groups)
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
     if strategy == "mllib" and (by or "weight" in baskets.columns):
         raise ValueError("the mllib strategy supports neither scopes nor weights")
+    with census_of(baskets, min_support, min_count, by, cache_input) as census:
+        return mine_census(census, max_size, strategy, n_groups)
 
-    with cached(weighted(baskets, by), cache_input) as baskets:
-        scopes = Scopes(baskets, min_support, min_count, by)
-        if strategy == "sharded":
-            found = _mine_sharded(baskets, scopes, max_size, n_groups)
-        elif strategy == "join":
-            found = _mine_by_joins(baskets, scopes, max_size)
-        else:
-            found = _mine_with_mllib(baskets, scopes, max_size, n_groups)
-        return checkpoint(scopes.attach(found.select(*by, "items", "freq"), "n_baskets"))
 
-
-def _mine_sharded(
-    baskets: DataFrame, scopes: Scopes, max_size: int | None, n_groups: int | None
+def mine_census(
+    census: Census,
+    max_size: int | None = None,
+    strategy: str = "sharded",
+    n_groups: int | None = None,
 ) -> DataFrame:
-    dictionary = ItemDictionary.of_frequent(baskets, scopes)
-    grid = ShardGrid(scopes, dictionary.size, n_groups)
-    encoded = dictionary.encode(baskets)
+    """As ``mine_itemsets``, for a caller that needs the census for other work too."""
+    if strategy == "sharded":
+        found = _mine_sharded(census, max_size, n_groups)
+    elif strategy == "join":
+        found = _mine_by_joins(census, max_size)
+    else:
+        found = _mine_with_mllib(census, max_size, n_groups)
+    return checkpoint(census.attach(found.select(*census.by, "items", "freq"), "n_baskets"))
+
+
+def _mine_sharded(census: Census, max_size: int | None, n_groups: int | None) -> DataFrame:
+    dictionary = ItemDictionary.of_frequent(census)
+    grid = ShardGrid(census, dictionary, n_groups)
     if grid.trusts_long_itemsets or max_size in (1, 2):
-        return dictionary.decode(grid.mine(encoded, max_size))
-    up_to_pairs = checkpoint(dictionary.decode(grid.mine(encoded, max_size=2)))
-    return _grow_by_size(baskets, scopes, up_to_pairs, 2, max_size, count_support)
+        return grid.mine(max_size)
+    up_to_pairs = checkpoint(grid.mine(max_size=2))
+    return _grow_by_size(census, dictionary, up_to_pairs, 2, max_size, count_occurring)
 
 
-def _mine_by_joins(baskets: DataFrame, scopes: Scopes, max_size: int | None) -> DataFrame:
-    compact = checkpoint(fold_equal(ItemDictionary.of_frequent(baskets, scopes).restrict(baskets)))
-    singles = scopes.keep_frequent(item_counts(compact, scopes.by))
-    singles = checkpoint(singles.withColumn("items", F.array("item")).drop("item"))
-    return _grow_by_size(compact, scopes, singles, 1, max_size, count_support_by_join)
+def _mine_by_joins(census: Census, max_size: int | None) -> DataFrame:
+    singles = census.frequent_items.withColumn("items", F.array("item")).drop("item")
+    dictionary = ItemDictionary.of_frequent(census)
+    return _grow_by_size(census, dictionary, singles, 1, max_size, count_occurring_by_join)
 
 
 def _grow_by_size(
-    baskets: DataFrame,
-    scopes: Scopes,
+    census: Census,
+    dictionary: ItemDictionary,
     known: DataFrame,
     size: int,
     max_size: int | None,
-    count: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
+    count: Callable[[DataFrame, Measured, Sequence[str]], DataFrame],
 ) -> DataFrame:
-    """Extend the frequent itemsets of up to ``size`` items, one pass over the baskets per size."""
+    """Extend the ``known`` frequent itemsets of up to ``size`` items, one pass per size."""
+    baskets = checkpoint(fold_equal(dictionary.restrict(census.baskets)))
     found, longest = [known], known.where(F.size("items") == size)
     while size != max_size:
-        candidates = checkpoint(next_candidates(longest, scopes.by))
-        if candidates.isEmpty():
+        candidates = measured(next_candidates(longest, census.by))
+        if not candidates.n_rows:
             break
-        longest = checkpoint(scopes.keep_frequent(count(baskets, candidates, scopes.by)))
+        longest = checkpoint(census.keep_frequent(count(baskets, candidates, census.by)))
         found.append(longest)
         size += 1
     return union_all(found)
 
 
-def _mine_with_mllib(
-    baskets: DataFrame, scopes: Scopes, max_size: int | None, n_groups: int | None
-) -> DataFrame:
+def _mine_with_mllib(census: Census, max_size: int | None, n_groups: int | None) -> DataFrame:
     # Half a basket below the threshold, so that rounding up inside MLlib lands exactly on it.
-    support = min(1.0, (scopes.overall.min_count - 0.5) / max(scopes.overall.n_baskets, 1))
-    miner = FPGrowth(minSupport=support, numPartitions=n_groups or task_slots(baskets))
-    found = miner.fit(baskets).freqItemsets.withColumn("items", F.sort_array("items"))
-    return scopes.keep_frequent(found.where(F.size("items") <= max_size) if max_size else found)
+    support = min(1.0, (census.min_count - 0.5) / max(census.n_baskets, 1))
+    n_groups = n_groups or tasks_for(census.baskets, census.totals.n_values)
+    sets = census.baskets.select(item_set("items").alias("items"))
+    model = FPGrowth(minSupport=support, numPartitions=n_groups).fit(sets)
+    found = model.freqItemsets.withColumn("items", F.sort_array("items"))
+    return census.keep_frequent(found.where(F.size("items") <= max_size) if max_size else found)

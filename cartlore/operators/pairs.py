@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from cartlore.kernels.pairs import companion_counter
 from cartlore.operators.components import connected_components
-from cartlore.operators.counting import Scopes, item_counts, weighted
-from cartlore.operators.lattice import next_candidates
+from cartlore.operators.counting import census_of
+from cartlore.operators.lattice import sibling_unions
 from cartlore.operators.support import count_support
-from cartlore.plans.limits import SLICE_VALUES, task_slots
-from cartlore.plans.materialize import cached, checkpoint, with_row_id
+from cartlore.plans.limits import SLICE_VALUES, tasks_for
+from cartlore.plans.materialize import checkpoint, summarized, with_row_id
 from cartlore.plans.ordering import top_per_group
+from cartlore.plans.sizing import measured
+from cartlore.plans.tasks import task_schema
 
 
 def co_occurrences(
@@ -32,42 +34,50 @@ def co_occurrences(
         top: keep only so many companions of each item, with their ``place``, by ``freq``
             descending and then ``other`` ascending.
     """
-    baskets = with_row_id(baskets.select("items"), "basket")
-    held = baskets.select("basket", F.size("items").alias("width"), F.explode("items").alias("item"))
-    items = checkpoint(
+    held = with_row_id(baskets.select("items"), "basket").selectExpr(
+        "basket", "size(items) AS width", "explode(items) AS item"
+    )
+    items, load = summarized(
         held.groupBy("item")
         .agg(F.count("*").alias("item_freq"), F.sum("width").alias("load"))
-        .where(F.col("item_freq") >= min_count)
+        .where(F.col("item_freq") >= min_count),
+        total=F.sum("load"),
+        largest=F.max("load"),
     )
-    cell_size = SLICE_VALUES.of(baskets)
-    total_load, top_load = (load or 0 for load in items.agg(F.sum("load"), F.max("load")).first())
-    n_cells = max(task_slots(baskets), -(-total_load // cell_size))
+    counts = items.drop("load")
+    others = counts.toDF("other", "other_freq")
+    schema = task_schema(counts.select("item"), others.select("other"), freq="long")
+    cells = _in_cells(held.join(measured(items).for_join(), "item"), load.total or 0)
+    pairs = cells.groupBy("cell").applyInArrow(companion_counter(min_count, min_share, top), schema)
+    if (load.largest or 0) > SLICE_VALUES.of(baskets):
+        pairs = pairs.groupBy("item", "other").agg(F.sum("freq").alias("freq"))
+    pairs = pairs.where(F.col("freq") >= min_count)
+    if top:
+        pairs = top_per_group(pairs, ["item"], [F.desc("freq"), "other"], top)
+    described = pairs.join(counts, "item").join(others, "other")
+    return described.where(F.col("freq") >= F.floor(min_share * F.col("item_freq")))
+
+
+def _in_cells(held: DataFrame, total_load: int) -> DataFrame:
+    """Each basket once per ``cell`` of its items, with the stretch of ``items`` that the cell owns.
 
-    n_parts = F.ceil(F.col("load") / cell_size)
+    The cells of an item that is spread over several have negative numbers.
+    """
+    n_cells = tasks_for(held, total_load)
+    n_parts = F.ceil(F.col("load") / SLICE_VALUES.of(held))
     home = F.pmod(F.hash("item") + F.pmod(F.hash("basket"), n_parts), F.lit(n_cells)).cast("int")
-    cell = F.when(n_parts > 1, -1 - home).otherwise(home).alias("cell")
-    item_type = items.schema["item"].dataType.simpleString()
-    pairs = (
-        held.join(items, "item")
-        .groupBy("basket")
-        .agg(F.collect_list(F.struct("item", cell)).alias("members"))
-        .select(F.col("members.item").alias("items"), F.col("members.cell").alias("cells"))
+    member = F.struct(F.when(n_parts > 1, -1 - home).otherwise(home).alias("cell"), "item")
+    return (
+        held.groupBy("basket")
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .selectExpr("members.item AS items", "members.cell AS cells")
+        .withColumn("from_last", F.reverse("cells"))
         .withColumn("cell", F.explode(F.array_distinct("cells")))
+        .withColumn("first_anchor", F.expr("array_position(cells, cell) - 1"))
+        .withColumn("past_anchors", F.expr("size(cells) + 1 - array_position(from_last, cell)"))
+        .selectExpr("cell", "items", "first_anchor", "past_anchors - first_anchor AS n_anchors")
         .repartitionById(n_cells, "cell")
-        .groupBy("cell")
-        .applyInArrow(
-            companion_counter(min_count, min_share, top),
-            f"item {item_type}, other {item_type}, freq long",
-        )
     )
-    if top_load > cell_size:
-        pairs = pairs.groupBy("item", "other").agg(F.sum("freq").alias("freq"))
-    counts = items.drop("load")
-    floor = F.greatest(F.lit(min_count), F.floor(min_share * F.col("item_freq")))
-    pairs = pairs.join(counts, "item").where(F.col("freq") >= floor)
-    if top:
-        pairs = top_per_group(pairs, ["item"], [F.desc("freq"), "other"], top)
-    return pairs.join(counts.toDF("other", "other_freq"), "other")
 
 
 def affinity_groups(baskets: DataFrame, min_count: int, min_overlap: Fraction) -> DataFrame:
@@ -89,13 +99,12 @@ def affinity_groups(baskets: DataFrame, min_count: int, min_overlap: Fraction) -
 
 def substitutes(baskets: DataFrame, min_support: float, max_lift: Fraction) -> DataFrame:
     """Pairs of frequent items whose ``lift`` is at most ``max_lift``, those that never meet too."""
-    with cached(weighted(baskets)) as baskets:
-        scopes = Scopes(baskets, min_support)
-        frequent = checkpoint(scopes.keep_frequent(item_counts(baskets)))
-        candidates = next_candidates(frequent.select(F.array("item").alias("items")))
-        counted = checkpoint(count_support(baskets, candidates))
+    with census_of(baskets, min_support) as census:
+        frequent = census.frequent_items
+        candidates = checkpoint(sibling_unions(frequent.select(F.array("item").alias("items"))))
+        counted = checkpoint(count_support(census.baskets, candidates))
     # Products of two counts outgrow 64 bits.
-    observed = F.col("freq_both").cast("decimal(18,0)") * scopes.overall.n_baskets
+    observed = F.col("freq_both").cast("decimal(18,0)") * census.n_baskets
     expected = F.col("freq_a").cast("decimal(18,0)") * F.col("freq_b")
     return (
         counted.select(F.get("items", 0), F.get("items", 1), "freq")

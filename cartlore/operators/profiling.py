@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.operators.containment import containment_join
-from cartlore.operators.counting import Scopes, item_counts, weighted
+from cartlore.operators.counting import census_of
 from cartlore.operators.dictionary import ItemDictionary
-from cartlore.plans.materialize import cached, checkpoint
+from cartlore.plans.materialize import with_row_id
 
 # Sketches with 2 ** 14 buckets count distinct users with a standard error below 1%.
 SKETCH_BITS = 14
@@ -20,12 +20,10 @@ QUANTILE_ACCURACY = 10_000
 
 def item_support(baskets: DataFrame, min_support: float) -> DataFrame:
     """``[item, freq, support, rank]`` of every item; only frequent items have a ``rank``."""
-    with cached(weighted(baskets)) as baskets:
-        scopes = Scopes(baskets, min_support)
-        counts = checkpoint(item_counts(baskets))
-    ranks = ItemDictionary(scopes.keep_frequent(counts)).table.drop("freq")
-    support = (F.col("freq") / scopes.overall.n_baskets).alias("support")
-    return counts.join(ranks, "item", "left").select("item", "freq", support, "rank")
+    with census_of(baskets, min_support, cache_input=False) as census:
+        ranks = ItemDictionary.of_frequent(census).table.drop("freq")
+    support = (F.col("freq") / census.n_baskets).alias("support")
+    return census.items.join(ranks, "item", "left").select("item", "freq", support, "rank")
 
 
 def size_quantiles(sets: DataFrame, percents: Sequence[int], by: Sequence[str]) -> DataFrame:
@@ -40,7 +38,8 @@ def size_quantiles(sets: DataFrame, percents: Sequence[int], by: Sequence[str])
 def with_reach(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
     """Add ``est_users``: about how many different ``user_id`` hold each itemset in a basket."""
     known = baskets.select("user_id", "items").dropna(subset=["user_id"])
-    matches = containment_join(known, itemsets.select(F.col("items").alias("itemset")), "itemset")
+    numbered = with_row_id(itemsets, "itemset_no")
+    patterns = numbered.select("itemset_no", F.col("items").alias("itemset"))
     users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).alias("est_users")
-    reach = matches.groupBy(F.col("itemset").alias("items")).agg(users)
-    return itemsets.join(reach, "items", "left").fillna(0, ["est_users"])
+    reach = containment_join(known, patterns, "itemset").groupBy("itemset_no").agg(users)
+    return numbered.join(reach, "itemset_no", "left").drop("itemset_no").fillna(0, ["est_users"])

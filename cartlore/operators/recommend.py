@@ -8,15 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlore.functions.sets import size_band
 from cartlore.functions.thresholds import check_positive
 from cartlore.kernels.matching import rule_matcher
 from cartlore.operators.containment import containment_join
-from cartlore.plans.limits import fits_broadcast
-from cartlore.plans.materialize import checkpoint, with_row_id
-from cartlore.plans.tasks import broadcast_table, task_schema
+from cartlore.plans.materialize import union_all, with_row_id
+from cartlore.plans.ordering import top_per_group
+from cartlore.plans.sizing import measured
+from cartlore.plans.tasks import task_schema
 
 # What text output shows for a profile without a recommendation. Tables use null, as 0 is an item.
 NO_RECOMMENDATION = 0
@@ -25,14 +28,29 @@ NO_RECOMMENDATION = 0
 def match_rules(profiles: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A row per profile and applying rule, with the columns of both except ``items``."""
     matches = containment_join(profiles, rules, "antecedent", probe="consequent", by=by)
-    return matches.where(F.col("probe_at") == 0).drop("probe_at", "completed_at")
+    return matches.where("probe_at = 0").drop("probe_at", "completed_at")
+
+
+def recommend(profiles: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per profile, its ``items`` replaced by the best ``rec`` and its ``confidence``."""
+    return Recommender(rules, by).best(profiles)
+
+
+def rebalance(profiles: DataFrame, n_partitions: int) -> DataFrame:
+    """Give every partition an even share of each size band, for inputs whose long profiles cluster.
+
+    Rows are placed by a hash of their other columns, so a repeated task places them the same way.
+    """
+    identity = profiles.drop("items").columns
+    return profiles.repartition(n_partitions, size_band(F.size("items")), *identity)
 
 
 class Recommender:
     """Rules made ready to score any number of profile tables.
 
-    Rules that fit a broadcast are tried in order of preference where the profiles lie, without a
-    shuffle. More rules are matched by the containment join and reduced by aggregation.
+    The measured size of the rules decides how. Those that fit a broadcast are tried in order of
+    preference where the profiles lie, without a shuffle. Several times as many are tried block by
+    block, and still more by the containment join; an aggregation then picks the winners.
 
     Args:
         by: a profile competes only among the rules with the same values in these columns.
@@ -41,15 +59,11 @@ class Recommender:
     """
 
     def __init__(self, rules: DataFrame, by: Sequence[str] = (), tie_break: Sequence[str] = ()):
-        self._by, self._tie_break = list(by), list(tie_break)
-        self._shown = ["consequent", "confidence", *tie_break]
-        usable = rules.where(F.size("antecedent") > 0).select(*by, "antecedent", *self._shown)
-        self._rules = checkpoint(usable)
-        self._broadcast = None
-        if fits_broadcast(self._rules):
-            ascending = [(name, "ascending") for name in ("consequent", *tie_break)]
-            order = [("confidence", "descending"), *ascending]
-            self._broadcast = broadcast_table(self._rules, order)
+        self._by, self._shown = list(by), ["consequent", "confidence", *tie_break]
+        usable = rules.where("size(antecedent) > 0").select(*by, "antecedent", *self._shown)
+        self._rules = measured(usable)
+        ascending = [(name, "ascending") for name in ("consequent", *tie_break)]
+        self._blocks = self._rules.broadcast_blocks([("confidence", "descending"), *ascending])
 
     def best(self, profiles: DataFrame) -> DataFrame:
         """Replace each profile's ``items`` by ``rec`` and ``confidence``, null if no rule fits."""
@@ -61,35 +75,41 @@ class Recommender:
         ``items`` gives way to ``place`` (from 1), ``rec`` and the best ``confidence`` for it.
         """
         check_positive("k", k)
-        return self._score(profiles, k, keep_unserved=False)
+        return self._score(profiles, k or max(self._rules.n_rows, 1), keep_unserved=False)
 
-    def _score(self, profiles: DataFrame, k: int | None, keep_unserved: bool) -> DataFrame:
-        if self._broadcast is None:
-            scored = self._score_by_join(profiles, k, keep_unserved)
+    def _score(self, profiles: DataFrame, k: int, keep_unserved: bool) -> DataFrame:
+        if len(self._blocks) == 1:
+            scored = self._try_block(profiles, self._blocks[0], k, keep_unserved)
         else:
-            placed = profiles.drop("items").withColumn("place", F.lit(1))
-            schema = task_schema(placed, self._rules.select(*self._shown))
-            matcher = rule_matcher(self._broadcast, self._by, self._shown, k, keep_unserved)
-            scored = profiles.mapInArrow(matcher, schema)
+            numbered = with_row_id(profiles, "_profile")
+            winners = self._winners(numbered.select("_profile", *self._by, "items"), k)
+            joined = numbered.join(winners, "_profile", "left" if keep_unserved else "inner")
+            scored = joined.drop("_profile", "items")
         return scored.withColumnRenamed("consequent", "rec")
 
-    def _score_by_join(self, profiles: DataFrame, k: int | None, keep_unserved: bool) -> DataFrame:
-        numbered = with_row_id(profiles, "_profile")
-        matches = match_rules(
-            numbered.select("_profile", *self._by, "items"), self._rules, self._by
-        )
-        preference = F.struct((-F.col("confidence")).alias("_doubt"), *self._shown)
+    def _try_block(
+        self, profiles: DataFrame, block: Broadcast, k: int, keep_unserved: bool = False
+    ) -> DataFrame:
+        placed = profiles.drop("items").withColumn("place", F.lit(1))
+        schema = task_schema(placed, self._rules.rows.select(*self._shown))
+        matcher = rule_matcher(block, self._by, self._shown, k, keep_unserved)
+        return profiles.mapInArrow(matcher, schema)
+
+    def _winners(self, profiles: DataFrame, k: int) -> DataFrame:
+        """``[_profile, place, *shown]`` from several blocks, or from the containment join."""
+        if self._blocks:
+            matches = union_all(self._try_block(profiles, block, k) for block in self._blocks)
+        else:
+            # However often a rule is restated, only its best copy has to meet the profiles.
+            restated = self._rules.rows.groupBy(*self._by, "antecedent", "consequent")
+            rules = restated.agg(self._preferred()).select(*self._by, "antecedent", "_rule.*")
+            matches = match_rules(profiles, rules, self._by)
         contest = ["_profile"] if k == 1 else ["_profile", "consequent"]
-        winners = matches.groupBy(*contest).agg(F.min(preference).alias("_rule"))
-        in_order = Window.partitionBy("_profile").orderBy("_rule")
-        placed = winners.withColumn("place", F.lit(1) if k == 1 else F.row_number().over(in_order))
-        if k:
-            placed = placed.where(F.col("place") <= k)
-        joined = numbered.join(placed, "_profile", "left" if keep_unserved else "inner")
-        rule_columns = [F.col("_rule")[name].alias(name) for name in self._shown]
-        return joined.select(*profiles.drop("items").columns, "place", *rule_columns)
-
-
-def recommend(profiles: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per profile, its ``items`` replaced by the best ``rec`` and its ``confidence``."""
-    return Recommender(rules, by).best(profiles)
+        best = matches.groupBy(*contest).agg(self._preferred())
+        placed = top_per_group(best, ["_profile"], ["_rule"], k)
+        return placed.select("_profile", "place", "_rule.*").drop("_doubt")
+
+    def _preferred(self) -> Column:
+        """Aggregate rules into the struct ``_rule`` of the one that is preferred."""
+        doubt = (-F.col("confidence")).alias("_doubt")
+        return F.min(F.struct(doubt, *self._shown)).alias("_rule")

@@ -6,30 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.sets import set_text
-from cartlore.operators.lattice import single_items
+from cartlore.operators.dictionary import ItemDictionary
 
 
-def with_rarest_first(itemsets: DataFrame) -> DataFrame:
-    """``[items, freq, rarest_first]``: the members by rising count, on a tie the larger first."""
-    counts = single_items(itemsets).select("item", (-F.col("freq")).alias("rarity"))
-    members = F.sort_array(F.collect_list(F.struct("rarity", "item")), asc=False)["item"]
-    return (
-        itemsets.select("items", "freq", F.explode("items").alias("item"))
-        .join(counts, "item")
-        .groupBy("items", "freq")
-        .agg(members.alias("rarest_first"))
-    )
+def rarest_first(itemsets: DataFrame) -> DataFrame:
+    """Order the ``items`` of mined itemsets by rising count, on a tie the larger first."""
+    by_rank = ItemDictionary.of_itemsets(itemsets).restrict(itemsets)
+    return by_rank.withColumn("items", F.reverse("items"))
 
 
 def plain_itemset_lines(itemsets: DataFrame) -> DataFrame:
     """``[line, freq]`` with lines like ``7 2``."""
-    return with_rarest_first(itemsets).select(set_text("rarest_first").alias("line"), "freq")
+    return rarest_first(itemsets).select(set_text("items").alias("line"), "freq")
 
 
 def render_itemsets(itemsets: DataFrame) -> DataFrame:
     """``[label, freq, line]`` with lines like ``{7,2}: 31``."""
-    label = F.format_string("{%s}", set_text("rarest_first", ","))
-    labelled = with_rarest_first(itemsets).select(label.alias("label"), "freq")
+    label = F.format_string("{%s}", set_text("items", ","))
+    labelled = rarest_first(itemsets).select(label.alias("label"), "freq")
     return labelled.withColumn("line", F.concat_ws(": ", "label", F.col("freq").cast("string")))
 
 

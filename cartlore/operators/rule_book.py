@@ -56,9 +56,9 @@ def count_rule_support(sets: DataFrame, rules: DataFrame) -> DataFrame:
     sides = F.array("antecedent", F.sort_array(F.array_append("antecedent", F.col("consequent"))))
     wanted = rules.select("rule_id", "confidence", F.posexplode(sides).alias("side", "items"))
     return (
-        count_support(sets, wanted)
+        count_support(sets, checkpoint(wanted))
         .groupBy("rule_id", "confidence")
-        .agg(F.min_by("freq", "side").alias("antecedent_freq"), F.max_by("freq", "side").alias("freq"))
+        .agg(F.expr("min_by(freq, side) AS antecedent_freq"), F.expr("max_by(freq, side) AS freq"))
     )
 
 

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.thresholds import check_positive, check_share
-from cartlore.operators.counting import Scopes, fold_equal, item_counts, weighted
+from cartlore.operators.counting import Census, census_of, fold_equal, weighted
 from cartlore.operators.dictionary import ItemDictionary
-from cartlore.operators.mining import mine_itemsets
+from cartlore.operators.mining import mine_census, mine_itemsets
+from cartlore.operators.shards import ShardGrid
 from cartlore.plans.materialize import cached, checkpoint
 from cartlore.plans.ordering import with_rank
 
+# The top k are first looked for among about this many times k triples of popular items.
+SEED_SURPLUS = 20
+
 
 def conditional_bases(baskets: DataFrame, anchors: DataFrame) -> DataFrame:
     """``[anchor, items, weight]``: for each ``item`` of ``anchors``, its baskets without it."""
@@ -35,47 +39,33 @@ def mine_around_anchors(
     and ``freq``, at least ``min_share`` of them, those that also hold ``items``.
     """
     check_share("min_share", min_share)
-    with cached(weighted(baskets)) as baskets:
-        anchor_count = Scopes(baskets, anchor_support).overall.min_count
-        reachable = F.col("freq") >= math.ceil(min_share * anchor_count)
-        companions = ItemDictionary(item_counts(baskets).where(reachable))
-        compact = checkpoint(fold_equal(companions.restrict(baskets)))
-    bases = conditional_bases(compact, companions.table.where(F.col("freq") >= anchor_count))
+    with census_of(baskets, anchor_support) as census:
+        reachable = census.at(0, math.ceil(min_share * census.min_count))
+        compact = fold_equal(ItemDictionary.of_frequent(reachable).restrict(census.baskets))
+        bases = conditional_bases(checkpoint(compact), census.frequent_items)
     return mine_itemsets(bases, min_share, min_count=min_count, by=["anchor"], cache_input=False)
 
 
 def mine_top_k(baskets: DataFrame, k: int, min_count: int = 2) -> DataFrame:
     """The ``k`` best-supported itemsets of two or more items, with ties, and their ``place``.
 
-    The k-th best count among any itemsets is a threshold that loses none of the true top k. The
+    The k-th best count among any itemsets is a threshold that loses none of the true top k. Short
     combinations of a few popular items give a first such threshold, all pairs a better one, and
     only then is the size left unlimited.
     """
     check_positive("k", k)
-    with cached(weighted(baskets)) as baskets:
-
-        def combinations(source: DataFrame, floor: int, max_size: int | None = None) -> DataFrame:
-            found = mine_itemsets(source, 0, min_count=floor, max_size=max_size, cache_input=False)
-            return found.where(F.size("items") > 1).select("items", "freq")
-
-        popular = item_counts(baskets).orderBy(F.desc("freq"), "item").limit(k.bit_length() + 5)
-        seed = combinations(ItemDictionary(popular).restrict(baskets), min_count)
+    with census_of(baskets, min_count=min_count) as census:
+        seed = _popular_combinations(census, k)
         floor = _kth_count(seed, k)
         for size in count(2):
-            short = combinations(baskets, floor or min_count, size)
+            short = _combinations(mine_census(census.at(0, floor or min_count), max_size=size))
             floor = _kth_count(short.unionByName(seed.where(F.size("items") > size)), k)
             if floor or short.where(F.size("items") == size).isEmpty():
                 break
-        found = combinations(baskets, floor) if floor else short
+        found = _combinations(mine_census(census.at(0, floor))) if floor else short
     return with_rank(found, ["freq"], [F.desc("freq")], "place").where(F.col("place") <= k)
 
 
-def _kth_count(itemsets: DataFrame, k: int) -> int | None:
-    """The k-th highest ``freq``, or None if there are fewer itemsets."""
-    n, lowest = itemsets.orderBy(F.desc("freq")).limit(k).agg(F.count("*"), F.min("freq")).first()
-    return lowest if n == k else None
-
-
 def sample_size(error: float, risk: float = 1e-3, n_itemsets: int = 1_000_000) -> int:
     """How many baskets put ``n_itemsets`` supports all within ``error``, by Hoeffding's bound."""
     if not (0 < error < 1 and 0 < risk < 1):
@@ -91,3 +81,20 @@ def mine_sample(baskets: DataFrame, min_support: float, error: float, seed: int
         sample = checkpoint(baskets.sample(share, seed)) if share < 1 else baskets
         found = mine_itemsets(sample, min_support, cache_input=False)
     return found.select("items", (F.col("freq") / F.col("n_baskets")).alias("est_support"))
+
+
+def _combinations(itemsets: DataFrame) -> DataFrame:
+    return itemsets.where("size(items) > 1").select("items", "freq")
+
+
+def _popular_combinations(census: Census, k: int) -> DataFrame:
+    """The exact counts of the pairs and triples of the most popular items."""
+    n_items = math.ceil((6 * SEED_SURPLUS * k) ** (1 / 3))
+    popular = ItemDictionary(census.items.orderBy(F.desc("freq"), "item").limit(n_items))
+    return checkpoint(_combinations(ShardGrid(census, popular).mine(max_size=3)))
+
+
+def _kth_count(itemsets: DataFrame, k: int) -> int | None:
+    """The k-th highest ``freq``, or None if there are fewer itemsets."""
+    n, lowest = itemsets.orderBy(F.desc("freq")).limit(k).agg(F.count("*"), F.min("freq")).first()
+    return lowest if n == k else None

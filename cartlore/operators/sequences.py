@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 from cartlore.functions.thresholds import check_share
 from cartlore.kernels.sequences import follower_counter
 from cartlore.operators.timeline import with_next_event
-from cartlore.plans.limits import SLICE_VALUES, fits_broadcast, task_slots
-from cartlore.plans.materialize import checkpoint, union_all
+from cartlore.plans.limits import HISTORY_ITEMS
+from cartlore.plans.materialize import checkpoint, summarized, union_all
+from cartlore.plans.sizing import measured, split_outsized
 from cartlore.plans.tasks import broadcast_table, task_schema
 
-# A history is put into one row only if it is at most this fraction of what a task may hold.
-HISTORIES_PER_SLICE = 8
-
 
 def mine_sequences(visits: DataFrame, min_support: float, min_count: int = 1) -> DataFrame:
     """``[sequence, n_users]`` of the frequent sequences of any length, from 1 up.
@@ -31,66 +29,76 @@ def mine_sequences(visits: DataFrame, min_support: float, min_count: int = 1) ->
     """
     check_share("min_support", min_support)
     visits = visits.dropna(subset=["user_id", "at"])
-    n_users = visits.agg(F.count_distinct("user_id")).first()[0]
-    min_users = max(math.ceil(min_support * n_users), min_count)
-    purchases = visits.select("user_id", "at", F.explode("items").alias("item"))
-    buyers = purchases.groupBy("item").agg(F.count_distinct("user_id").alias("n_users"))
-    singles = checkpoint(buyers.where(F.col("n_users") >= min_users))
-    purchases = checkpoint(purchases.join(singles, "item", "left_semi"))
-
-    levels = [singles.select(F.array("item").alias("sequence"), "n_users")]
-    histories, outsized = _split_histories(purchases)
-    tracker = None if outsized is None else _Tracker(outsized)
-    while not levels[-1].isEmpty():
-        if histories is not None and not fits_broadcast(levels[-1]):
-            histories, tracker = None, _Tracker(purchases)
+    load = F.expr("sum(size(items) + 1)")
+    ordinary, outsized = split_outsized(visits, "user_id", load, HISTORY_ITEMS.of(visits))
+    histories = _gather_histories(ordinary)
+    buyers, n_users = _count_buyers(histories, outsized)
+    is_frequent = F.col("n_users") >= max(math.ceil(min_support * n_users), min_count, 1)
+    singles = buyers.where(is_frequent)
+
+    level = measured(singles.select(F.array("item").alias("sequence"), "n_users"))
+    levels, tracker = [level.rows], None if outsized is None else _Tracker(outsized, singles)
+    while level.n_rows:
+        if histories is not None and not level.fits_broadcast:
+            histories, tracker = None, _Tracker(visits, singles)
         partial = [] if tracker is None else [tracker.extend(levels)]
         if histories is not None:
-            counter = follower_counter(broadcast_table(levels[-1]))
-            partial.append(histories.mapInArrow(counter, task_schema(levels[-1])))
+            counter = follower_counter(broadcast_table(level.rows))
+            partial.append(histories.mapInArrow(counter, task_schema(level.rows)))
         totals = union_all(partial).groupBy("sequence").agg(F.sum("n_users").alias("n_users"))
-        levels.append(checkpoint(totals.where(F.col("n_users") >= min_users)))
+        level = measured(totals.where(is_frequent))
+        levels.append(level.rows)
     return union_all(levels)
 
 
-def _split_histories(purchases: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """A row of ``[items, times]`` per ordinary user, and the purchases of any outsized users."""
-    limit = SLICE_VALUES.of(purchases) // HISTORIES_PER_SLICE
-    heavy = checkpoint(purchases.groupBy("user_id").count().where(F.col("count") > limit))
-    outsized = None
-    if not heavy.isEmpty():
-        outsized = checkpoint(purchases.join(heavy, "user_id", "left_semi"))
-        purchases = purchases.join(heavy, "user_id", "left_anti")
-    in_order = F.sort_array(F.collect_list(F.struct(F.unix_micros("at").alias("time"), "item")))
-    n_tasks = max(task_slots(purchases), purchases.count() // SLICE_VALUES.of(purchases))
-    rows = purchases.repartition(n_tasks, "user_id").groupBy("user_id").agg(in_order.alias("all"))
-    histories = rows.select(F.col("all.item").alias("items"), F.col("all.time").alias("times"))
-    return checkpoint(histories), outsized
+def _gather_histories(visits: DataFrame) -> DataFrame:
+    """A row per user with the ``times`` and item lists of their ``visits``, in order."""
+    in_order = F.expr("sort_array(collect_list(struct(unix_micros(at) AS time, items))) AS history")
+    # Small histories can still be a lot of work, so their partitions are not left to be merged.
+    n_partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = visits.repartition(n_partitions, "user_id").groupBy("user_id").agg(in_order)
+    return checkpoint(rows.selectExpr("history.time AS times", "history.items AS visits"))
+
+
+def _count_buyers(histories: DataFrame, outsized: DataFrame | None) -> tuple[DataFrame, int]:
+    """``[item, n_users]`` and the number of all users, for which each is given a null item."""
+    owned = histories.selectExpr("explode(array_union(flatten(visits), array(NULL))) AS item")
+    if outsized is not None:
+        bought = outsized.selectExpr("user_id", "explode(array_union(items, array(NULL))) AS item")
+        owned = owned.unionByName(bought.distinct().select("item"))
+    counts = owned.groupBy("item").agg(F.count("*").alias("n_users"))
+    counts, largest = summarized(counts, n_users=F.max("n_users"))
+    return counts.where("item IS NOT NULL"), largest.n_users or 0
 
 
 class _Tracker:
     """Keeps, for each user and sequence they follow, the earliest time ``at`` which it ends."""
 
-    def __init__(self, purchases: DataFrame):
-        self._purchases, self._length = purchases, 1
-        starts = purchases.groupBy("user_id", F.array("item").alias("sequence"))
-        self._ends = starts.agg(F.min("at").alias("at"))
+    def __init__(self, visits: DataFrame, frequent_items: DataFrame):
+        purchases = visits.select("user_id", "at", F.explode("items").alias("item"))
+        self._purchases = checkpoint(purchases.join(frequent_items, "item", "left_semi").distinct())
+        starts = self._purchases.groupBy("user_id", F.array("item").alias("sequence"))
+        self._ends, self._length = starts.agg(F.min("at").alias("at")), 1
 
     def extend(self, levels: list[DataFrame]) -> DataFrame:
         """A row of ``[sequence, 1]`` per follower of each extension of the last of ``levels``."""
         for frequent in levels[self._length - 1 :]:
             self._step(frequent)
-        return self._ends.select("sequence", F.lit(1).cast("long").alias("n_users"))
+        return self._ends.selectExpr("sequence", "1L AS n_users")
 
     def _step(self, frequent: DataFrame) -> None:
         stem = F.slice("sequence", 1, self._length - 1).alias("overlap")
         tail = F.slice("sequence", 2, self._length - 1).alias("overlap")
         endings = frequent.select(stem, F.element_at("sequence", -1).alias("item"))
-        extensions = frequent.select("sequence", tail).join(endings, "overlap").drop("overlap")
-        just_after = F.col("at") + timedelta(microseconds=1)
-        requests = checkpoint(self._ends.join(extensions, "sequence").withColumn("at", just_after))
-        followed = with_next_event(requests, self._purchases, ["user_id", "item"])
+        # An overlap has at most one ending per frequent item.
+        next_items = endings.groupBy("overlap").agg(F.collect_list("item").alias("next_items"))
+        extensions = frequent.select("sequence", tail).join(next_items, "overlap")
+        just_after = (F.col("at") + timedelta(microseconds=1)).alias("at")
+        requests = self._ends.join(extensions, "sequence").select(
+            "user_id", "sequence", just_after, F.explode("next_items").alias("item")
+        )
+        followed = with_next_event(checkpoint(requests), self._purchases, ["user_id", "item"])
         longer = F.array_append("sequence", F.col("item")).alias("sequence")
         ends = followed.select("user_id", longer, F.col("next_at").alias("at"))
-        self._ends = checkpoint(ends.where(F.col("at").isNotNull()))
+        self._ends = checkpoint(ends.where("at IS NOT NULL"))
         self._length += 1

@@ -11,7 +11,11 @@ from cartlore.functions.sets import collect_item_set
 from cartlore.functions.thresholds import check_positive
 from cartlore.operators.recommend import Recommender, recommend
 from cartlore.plans.materialize import checkpoint, union_all
-from cartlore.plans.ordering import with_position
+from cartlore.plans.ordering import top_per_group, with_position
+from cartlore.plans.sizing import measured
+
+# The most popularity ranks of one user that are gathered into a list.
+RANKS_PER_BLOCK = 1 << 20
 
 
 def most_popular_unheld(holdings: DataFrame, counts: DataFrame, k: int = 1) -> DataFrame:
@@ -20,17 +24,22 @@ def most_popular_unheld(holdings: DataFrame, counts: DataFrame, k: int = 1) -> D
     ``holdings`` has the different ``[user_id, item]``, with a null item for a user who holds
     nothing. ``counts`` has ``[item, freq]``; ties go to the smaller item.
     """
-    ranks = checkpoint(with_position(counts, [F.desc("freq"), "item"], "rank").drop("freq"))
-    held = (
+    ranks = with_position(counts, [F.desc("freq"), "item"], "rank").drop("freq")
+    size = max(k, RANKS_PER_BLOCK)
+    # A user's first gaps lie in block 0, in a block with a held rank, or in the one after that.
+    nearby = f"explode(array_distinct(array(0, rank div {size}, rank div {size} + 1))) AS block"
+    blocks = (
         holdings.join(ranks, "item", "left")
-        .groupBy("user_id")
-        .agg(F.collect_list("rank").alias("ranks"))
+        .selectExpr("user_id", "rank", nearby)
+        .where("block IS NOT NULL")
+        .groupBy("user_id", (F.col("block") * size).alias("start"))
+        .agg(F.expr(f"collect_list(if(rank div {size} = block, rank, NULL)) AS held"))
     )
-    # Whoever holds n items lacks at least k of the first n + k.
-    leading = F.sequence(F.lit(0).cast("long"), F.size("ranks").cast("long") + (k - 1))
-    gaps = F.posexplode(F.slice(F.array_except(leading, "ranks"), 1, k)).alias("gap", "rank")
-    lacking = held.select("user_id", gaps).join(ranks, "rank")
-    return lacking.select("user_id", (F.col("gap") + 1).alias("place"), "item")
+    # Whoever holds n ranks of a block lacks at least k of its first n + k.
+    leading = f"sequence(start, start + least(size(held) + {k}, {size}) - 1)"
+    gaps = F.expr(f"explode(slice(array_except({leading}, held), 1, {k})) AS rank")
+    lacking = top_per_group(blocks.select("user_id", gaps), ["user_id"], ["rank"], k)
+    return lacking.join(ranks, "rank").select("user_id", "place", "item")
 
 
 def recommend_available(profiles: DataFrame, rules: DataFrame, available: DataFrame) -> DataFrame:
@@ -61,8 +70,7 @@ def recommend_in_sequence(profiles: DataFrame, rules: DataFrame, n_steps: int) -
         carried = profiles.select("user_id", "items", F.col("items").alias("held"))
         served = checkpoint(recommender.top(carried, 1))
         steps.append(served.select("user_id", F.lit(step).alias("step"), "rec", "confidence"))
-        enlarged = F.sort_array(F.array_append("held", F.col("rec")))
-        profiles = served.select("user_id", enlarged.alias("items"))
+        profiles = served.selectExpr("user_id", "array_append(held, rec) AS items")
     return union_all(steps)
 
 
@@ -75,10 +83,10 @@ def implied_items(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     recommender, found = Recommender(rules), []
     growing = profiles.select("user_id", "items")
     for depth in count(1):
-        gains = recommender.top(growing).groupBy("user_id").agg(collect_item_set("rec").alias("new"))
-        grown = checkpoint(growing.join(gains, "user_id"))
-        added = F.explode("new").alias("item")
-        found.append(grown.select("user_id", added, F.lit(depth).alias("depth")))
-        if grown.isEmpty():
+        new = collect_item_set("rec").alias("new")
+        gains = recommender.top(growing).groupBy("user_id").agg(new)
+        grown = measured(growing.join(gains, "user_id"))
+        found.append(grown.rows.selectExpr("user_id", "explode(new) AS item", f"{depth} AS depth"))
+        if not grown.n_rows:
             return union_all(found)
-        growing = grown.select("user_id", F.sort_array(F.concat("items", "new")).alias("items"))
+        growing = grown.rows.select("user_id", F.concat("items", "new").alias("items"))

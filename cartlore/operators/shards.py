@@ -4,7 +4,7 @@ The work is cut two ways at once:
 
 * by *group*: an itemset belongs to the group of its rarest item, and that group needs a basket
   only up to the last item it owns (Li et al., "PFP: parallel FP-growth", 2008);
-* by *slice*: a group's baskets are dealt out by hash. An itemset that reaches the threshold
+* by *slice*: a scope's baskets are dealt out by hash. An itemset that reaches the threshold
   overall reaches its share of it in some slice (Savasere et al., "An efficient algorithm for
   mining association rules in large databases", 1995).
 
@@ -18,15 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.kernels.growth import shard_miner
-from cartlore.operators.counting import Scopes, fold_equal
-from cartlore.operators.support import count_support
-from cartlore.plans.limits import MIN_SLICE_COUNT, SLICE_VALUES, task_slots
-from cartlore.plans.materialize import checkpoint
+from cartlore.operators.counting import Census, fold_equal
+from cartlore.operators.dictionary import ItemDictionary
+from cartlore.operators.support import count_occurring
+from cartlore.plans.limits import MIN_SLICE_COUNT, SLICE_VALUES, task_slots, tasks_for
+from cartlore.plans.materialize import summarized
+from cartlore.plans.sizing import measured
 from cartlore.plans.tasks import task_schema
 
 # Slices beyond those that memory demands are cut only while each stays at least this fraction of
 # a full slice, and keeps a threshold this many times the lowest trusted one.
 SPARE_SLICE_FACTOR = 16
+# A slice reports down to this part of its share of the threshold. With the margin, all slices
+# report nearly every itemset that is close to it, and a second pass is seldom needed.
+SLICE_MARGIN = 0.85
 
 
 def rank_group(rank: Column, n_groups: Column | int) -> Column:
@@ -37,7 +42,7 @@ def rank_group(rank: Column, n_groups: Column | int) -> Column:
 def conditional_prefixes(encoded: DataFrame, n_groups: Column | int) -> DataFrame:
     """Replace ``ranks`` by a row per ``group`` in it, with the ``prefix`` to its last rank."""
     from_rarest = F.reverse(F.transform("ranks", lambda rank: rank_group(rank, n_groups)))
-    length = F.size("ranks") + 1 - F.array_position("_groups", F.col("group")).cast("int")
+    length = F.expr("size(ranks) + 1 - int(array_position(_groups, group))")
     return (
         encoded.withColumn("_groups", from_rarest)
         .withColumn("group", F.explode(F.array_distinct("_groups")))
@@ -49,93 +54,96 @@ def conditional_prefixes(encoded: DataFrame, n_groups: Column | int) -> DataFram
 class ShardGrid:
     """How many slices and groups each scope gets, and the mining of the resulting shards."""
 
-    _SCOPE_FACTS = ("min_count", "n_rows", "n_values")
-
-    def __init__(self, scopes: Scopes, n_items: int, n_groups: int | None = None):
-        self._scopes = scopes
-        table, slots = scopes.table, task_slots(scopes.table)
-        full_slice, trusted_count = SLICE_VALUES.of(table), MIN_SLICE_COUNT.of(table)
-
-        values = F.least("n_values", F.col("n_rows") * n_items)
-        total = table.agg(F.sum(values)).first()[0] if scopes.by else None
-        cores = F.ceil(values / total * slots) if total else F.lit(slots)
-        spare = F.least(
-            cores,
-            F.floor(values * SPARE_SLICE_FACTOR / full_slice),
-            F.floor(F.col("min_count") / (SPARE_SLICE_FACTOR * trusted_count)),
-        )
-        slices = F.greatest(F.ceil(values / full_slice), spare, F.lit(1))
-        groups = F.least(F.lit(n_groups or F.floor(cores / slices)), F.lit(n_items))
-        self._layout = {
-            "n_slices": slices.cast("int"),
-            "n_groups": F.greatest(groups, F.lit(1)).cast("int"),
-            "slice_count": F.ceil(F.col("min_count").cast("decimal(20,0)") / slices).cast("long"),
-        }
-
-        sliced = F.col("n_slices") > 1
-        lowest_count, load = (
-            table.withColumns(self._layout)
-            .agg(F.min(F.when(sliced, F.col("slice_count"))), F.sum(values * F.col("n_groups")))
-            .first()
+    def __init__(self, census: Census, dictionary: ItemDictionary, n_groups: int | None = None):
+        self._census, self._dictionary = census, dictionary
+        self._layout = _lay_out(census, dictionary.size, n_groups)
+        summary = self._layout.selectExpr(
+            "if(n_slices > 1, slice_count, NULL) AS lowest", "n_groups", "load * n_groups AS load"
         )
-        self._sliced = lowest_count is not None
-        self._n_tasks = max(slots, -(-(load or 0) // full_slice))
+        if census.by:
+            summary = summary.agg(F.min("lowest"), F.max("n_groups"), F.sum("load"))
+        lowest_count, most_groups, load = summary.first()
+        self._sliced, self._grouped = lowest_count is not None, most_groups != 1
+        self._n_tasks = tasks_for(census.baskets, load or 0)
         # At a tiny threshold a few long baskets in one slice would propose all their subsets.
-        self.trusts_long_itemsets = not self._sliced or lowest_count >= trusted_count
-
-    def mine(self, encoded: DataFrame, max_size: int | None = None) -> DataFrame:
-        """From ``[*by, ranks, weight]`` to the exact ``[*by, ranks, freq]`` of frequent sets."""
-        by = self._scopes.by
-        schema = task_schema(encoded.select(*by), ranks="array<int>", freq="long")
-        found = (
-            self.shards(encoded)
-            .repartitionById(self._n_tasks, "task")
-            .groupBy("task", *by, "group", "slice")
-            .applyInArrow(shard_miner(by, max_size), schema)
+        self.trusts_long_itemsets = not self._sliced or lowest_count >= MIN_SLICE_COUNT.of(summary)
+
+    def mine(self, max_size: int | None = None) -> DataFrame:
+        """The exact ``[*by, items, freq]`` of the frequent itemsets."""
+        by, shards = self._census.by, self.shards()
+        schema = task_schema(shards.select(*by), ranks="array<int>", freq="long")
+        found = shards.groupBy("task", *by, "group", "slice").applyInArrow(
+            shard_miner(by, max_size), schema
         )
-        return self._settle(found, encoded) if self._sliced else found
-
-    def shards(self, encoded: DataFrame) -> DataFrame:
-        """The weighted prefixes of every scope, group and slice, with the ``task`` to mine them."""
-        laid_out = self._with_layout(encoded).drop("min_count")
-        prefixes = fold_equal(conditional_prefixes(laid_out, F.col("n_groups")))
-        dealt = _deal_out(prefixes) if self._sliced else prefixes.withColumn("slice", F.lit(0))
-        first_task = F.hash(*self._scopes.by) if self._scopes.by else F.lit(0)
-        task = first_task.cast("long") + F.col("slice") * F.col("n_groups") + F.col("group")
-        return dealt.withColumn("task", F.pmod(task, self._n_tasks).cast("int")).drop("n_slices")
-
-    def _with_layout(self, df: DataFrame) -> DataFrame:
-        with_facts = self._scopes.attach(df, *self._SCOPE_FACTS)
-        return with_facts.withColumns(self._layout).drop("n_rows", "n_values")
-
-    def _settle(self, found: DataFrame, encoded: DataFrame) -> DataFrame:
+        return self._settle(found) if self._sliced else self._dictionary.decode(found)
+
+    def shards(self) -> DataFrame:
+        """The weighted ``prefix`` rows of every scope, group and slice, partitioned by ``task``."""
+        census = self._census
+        encoded = fold_equal(self._dictionary.encode(census.baskets))
+        rows = census.attach(encoded, "n_slices", "n_groups", "slice_count", facts=self._layout)
+        rows = _deal_out(rows) if self._sliced else rows.withColumn("slice", F.lit(0))
+        if self._grouped:
+            rows = conditional_prefixes(rows, F.col("n_groups"))
+        else:
+            rows = rows.withColumn("group", F.lit(0)).withColumnRenamed("ranks", "prefix")
+        # A scope's shards go to consecutive tasks; hashing would leave some tasks with several.
+        first_task = F.hash(*census.by) if census.by else F.lit(0)
+        task = F.pmod(first_task + F.expr("bigint(slice) * n_groups + group"), self._n_tasks)
+        placed = rows.withColumn("task", task.cast("int")).repartitionById(self._n_tasks, "task")
+        return (fold_equal(placed) if self._grouped else placed).drop("n_slices")
+
+    def _settle(self, found: DataFrame) -> DataFrame:
         """Add up the slices, and count again only the itemsets that they leave in doubt."""
-        by = self._scopes.by
-        sums = found.groupBy(*by, "ranks").agg(F.sum("freq").alias("freq"), F.count("*").alias("n"))
+        census, by = self._census, self._census.by
+        sums = found.groupBy(*by, "ranks").agg(
+            F.sum("freq").alias("freq"), F.count("*").alias("n_reports")
+        )
         # A slice that did not report an itemset holds it fewer than slice_count times.
-        unreported = (F.col("n_slices") - F.col("n")) * (F.col("slice_count") - 1)
-        possible = checkpoint(
-            self._with_layout(sums)
-            .where(F.col("freq") + unreported >= F.col("min_count"))
-            .select(*by, "ranks", "freq", (unreported == 0).alias("exact"))
+        bounded = (
+            census.attach(sums, "n_slices", "slice_count", "min_count", facts=self._layout)
+            .withColumn("unreported", F.expr("(n_slices - n_reports) * (slice_count - 1)"))
+            .where("freq + unreported >= min_count")
+            .select(*by, "ranks", "freq", F.expr("unreported > 0 AS in_doubt"))
         )
-        in_doubt = possible.where(~F.col("exact")).select(*by, F.sort_array("ranks").alias("items"))
-        recounted = count_support(encoded.withColumnRenamed("ranks", "items"), in_doubt, by)
-        confirmed = self._scopes.keep_frequent(recounted).withColumnRenamed("items", "ranks")
-        return possible.where("exact").drop("exact").unionByName(confirmed)
+        possible, doubts = summarized(self._dictionary.decode(bounded), n=F.count_if("in_doubt"))
+        settled = possible.where("NOT in_doubt").drop("in_doubt")
+        if not doubts.n:
+            return settled
+        in_doubt = measured(possible.where("in_doubt").select(*by, "items"))
+        recounted = count_occurring(self._dictionary.restrict(census.baskets), in_doubt, by)
+        return settled.unionByName(census.keep_frequent(recounted))
+
+
+def _lay_out(census: Census, n_items: int, n_groups: int | None) -> DataFrame:
+    """The scopes with their ``load`` in values, ``n_slices``, ``n_groups`` and ``slice_count``."""
+    scopes = census.scopes
+    full_slice = SLICE_VALUES.of(scopes)
+    spare_count = SPARE_SLICE_FACTOR * MIN_SLICE_COUNT.of(scopes)
+    cores = f"ceil(n_rows / {max(census.totals.n_rows, 1)} * {task_slots(scopes)})"
+    spare = f"least(load * {SPARE_SLICE_FACTOR} div {full_slice}, min_count div {spare_count})"
+    n_slices = f"greatest(ceil(load / {full_slice}), least({cores}, {spare}), 1)"
+    groups = n_groups or f"{cores} div n_slices"
+    slice_count = f"if(n_slices = 1, min_count, ceil({SLICE_MARGIN}D * min_count / n_slices))"
+    return (
+        scopes.withColumn("load", F.expr(f"least(n_values, n_rows * {n_items})"))
+        .withColumn("n_slices", F.expr(f"int({n_slices})"))
+        .withColumn("n_groups", F.expr(f"int(greatest(least({groups}, {n_items}), 1))"))
+        .withColumn("slice_count", F.expr(slice_count))
+    )
 
 
-def _deal_out(prefixes: DataFrame) -> DataFrame:
-    """Give each prefix a ``slice`` by hash, sharing a heavy weight among several slices.
+def _deal_out(encoded: DataFrame) -> DataFrame:
+    """Give each basket a ``slice`` by hash, sharing a heavy weight among several slices.
 
-    Left whole, a much-repeated basket would make all its subsets look frequent in its slice.
+    Left whole, a much-repeated basket would make all its subsets look frequent in its slice. No
+    share is heavier than the amount by which counts vary between slices anyway, unless every
+    slice has one.
     """
-    fair_weight = F.ceil(F.col("slice_count") / SPARE_SLICE_FACTOR)
-    shares = F.least(F.col("n_slices"), F.ceil(F.col("weight") / fair_weight))
     return (
-        prefixes.withColumn("_shares", shares)
-        .withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+        encoded.withColumn("_shares", F.expr("least(n_slices, ceil(weight / sqrt(slice_count)))"))
+        .withColumn("_share", F.expr("explode(sequence(0, _shares - 1))"))
         .withColumn("weight", F.expr("(weight + _share) div _shares"))
-        .withColumn("slice", F.pmod(F.hash("prefix") + F.col("_share"), F.col("n_slices")))
+        .withColumn("slice", F.expr("int(pmod(hash(ranks) + _share, n_slices))"))
         .drop("_shares", "_share")
     )

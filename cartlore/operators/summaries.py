@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.sets import set_text
-from cartlore.operators.counting import Scopes, weighted
+from cartlore.operators.counting import census_of
 from cartlore.operators.lattice import leave_one_out, next_candidates
-from cartlore.operators.mining import mine_itemsets
+from cartlore.operators.mining import mine_census
 from cartlore.operators.support import count_support
-from cartlore.plans.materialize import cached, checkpoint
+from cartlore.plans.materialize import checkpoint
 from cartlore.plans.ordering import top_per_group
 
 
@@ -39,12 +39,11 @@ def count_border(baskets: DataFrame, min_support: float) -> DataFrame:
 
     Returns ``[items, freq, shortfall]``, the shortfall being the baskets that a set lacks.
     """
-    with cached(weighted(baskets)) as baskets:
-        min_count = Scopes(baskets, min_support).overall.min_count
-        itemsets = mine_itemsets(baskets, min_support, cache_input=False)
-        border = next_candidates(itemsets).join(itemsets, "items", "left_anti")
-        counted = checkpoint(count_support(baskets, border))
-    return counted.withColumn("shortfall", min_count - F.col("freq"))
+    with census_of(baskets, min_support) as census:
+        itemsets = mine_census(census)
+        border = checkpoint(next_candidates(itemsets).join(itemsets, "items", "left_anti"))
+        counted = checkpoint(count_support(census.baskets, border))
+    return counted.withColumn("shortfall", census.min_count - F.col("freq"))
 
 
 def compare_itemsets(first: DataFrame, second: DataFrame) -> DataFrame:

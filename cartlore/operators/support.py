@@ -9,41 +9,47 @@ from pyspark.sql import functions as F
 
 from cartlore.kernels.matching import support_counter
 from cartlore.operators.containment import containment_join
-from cartlore.operators.counting import fold_equal, weighted
-from cartlore.plans.limits import fits_broadcast
-from cartlore.plans.materialize import checkpoint
-from cartlore.plans.tasks import broadcast_table, task_schema
+from cartlore.operators.counting import weighted
+from cartlore.plans.materialize import checkpoint, union_all
+from cartlore.plans.sizing import Measured, measured
+from cartlore.plans.tasks import task_schema
 
 
 def count_support(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to each row of ``itemsets`` its exact ``freq``: the weight of the baskets holding it.
 
-    Every basket holds the empty set. Itemsets that fit a broadcast are counted where the baskets
-    lie, and only partial counts are shuffled. A longer list goes through the containment join.
+    Every basket holds the empty set. Equal itemsets are counted once. ``itemsets`` is read twice.
     """
     keys = [*by, "items"]
-    baskets, itemsets = weighted(baskets, by), checkpoint(itemsets)
-    wanted = itemsets.select(*keys).distinct()
-    if fits_broadcast(itemsets):
-        counter = support_counter(broadcast_table(wanted), list(by))
-        partial = baskets.mapInArrow(counter, task_schema(wanted, freq="long"))
-    else:
-        baskets = checkpoint(fold_equal(baskets))
-        empty_set = baskets.select(*by, F.array().alias("items"), F.col("weight").alias("freq"))
-        partial = _matches_by_join(baskets, wanted, by).unionByName(empty_set)
-    counts = partial.groupBy(*keys).agg(F.sum("freq").alias("freq"))
+    counts = count_occurring(baskets, measured(itemsets.select(*keys).distinct()), by)
     return itemsets.join(counts, keys, "left").fillna(0, ["freq"])
 
 
-def count_support_by_join(
-    baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()
+def count_occurring(baskets: DataFrame, itemsets: Measured, by: Sequence[str] = ()) -> DataFrame:
+    """``[*by, items, freq]`` of those of the different ``[*by, items]`` that some basket holds.
+
+    Itemsets that fit a few broadcasts are counted where the baskets lie, and only partial counts
+    are shuffled. A longer list goes through the containment join.
+    """
+    blocks = itemsets.broadcast_blocks()
+    baskets = weighted(baskets, by) if len(blocks) == 1 else checkpoint(weighted(baskets, by))
+    if not blocks:
+        return count_occurring_by_join(baskets, itemsets, by)
+    schema = task_schema(itemsets.rows, freq="long")
+    partial = (baskets.mapInArrow(support_counter(block, list(by)), schema) for block in blocks)
+    return _add_up(union_all(partial), "freq", by)
+
+
+def count_occurring_by_join(
+    baskets: DataFrame, itemsets: Measured, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``[*by, items, freq]`` of the distinct, non-empty itemsets that occur, without Python."""
-    matches = _matches_by_join(weighted(baskets, by), itemsets, by)
-    return matches.groupBy(*by, "items").agg(F.sum("freq").alias("freq"))
+    """The same as ``count_occurring`` for weighted baskets, with joins alone."""
+    patterns = itemsets.rows.withColumnRenamed("items", "itemset")
+    matches = containment_join(baskets, patterns, "itemset", by=by).select(*by, "itemset", "weight")
+    everything = _add_up(baskets.withColumn("items", F.slice("items", 1, 0)), "weight", by)
+    empty_sets = itemsets.rows.where("size(items) = 0").join(everything, [*by, "items"])
+    return _add_up(matches.toDF(*by, "items", "weight"), "weight", by).unionByName(empty_sets)
 
 
-def _matches_by_join(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str]) -> DataFrame:
-    patterns = itemsets.select(*by, F.col("items").alias("itemset"))
-    matches = containment_join(baskets, patterns, "itemset", by=by)
-    return matches.select(*by, F.col("itemset").alias("items"), F.col("weight").alias("freq"))
+def _add_up(rows: DataFrame, amount: str, by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by, "items").agg(F.sum(amount).alias("freq"))

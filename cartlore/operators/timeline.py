@@ -30,9 +30,8 @@ def with_next_event(requests: DataFrame, events: DataFrame, keys: Sequence[str])
         .withColumn("_slot", time_slot("at", SLOT))
     )
     from_here = Window.partitionBy(*keys, "_slot").orderBy(F.desc("at"))
-    later_slots = (
-        Window.partitionBy(*keys).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("_slot"))
+    later_slots = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     beyond = (
         moments.groupBy(*keys, "_slot")
         .agg(F.min("_event").alias("_first"))

@@ -1 +1 @@
-"""Helpers that keep Spark plans scalable: size limits, lineage cuts and global ordering."""
+"""Helpers that keep jobs scalable: size limits, lineage cuts, hot keys and global ordering."""

@@ -8,12 +8,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 
 @dataclass(frozen=True)
 class Limit:
+    """A Spark setting that holds a number, with its default."""
+
     setting: str
     default: int
 
@@ -24,14 +24,20 @@ class Limit:
 
 # The most values (rows plus list elements) in a table that is broadcast.
 BROADCAST_VALUES = Limit("spark.cartlore.broadcastValues", 4_000_000)
+# The most broadcasts of that size into which rules or itemsets are cut before they are joined.
+BROADCAST_BLOCKS = Limit("spark.cartlore.broadcastBlocks", 16)
 # The most items in a dictionary that is written into the plan as a literal.
-INLINE_ITEMS = Limit("spark.cartlore.inlineItems", 2_000)
+INLINE_ITEMS = Limit("spark.cartlore.inlineItems", 1_000)
 # About the most basket items that one task holds in memory at a time.
 SLICE_VALUES = Limit("spark.cartlore.sliceValues", 8_000_000)
 # The lowest count threshold at which a slice is trusted to propose itemsets of any length.
 MIN_SLICE_COUNT = Limit("spark.cartlore.minSliceCount", 64)
+# The longest set that is searched as an array; a longer one is joined item by item.
+SEARCHED_SET_ITEMS = Limit("spark.cartlore.searchedSetItems", 8_192)
 # The longest set that is shuffled whole beside each of its items.
-NARROW_SET_ITEMS = Limit("spark.cartlore.narrowSetItems", 128)
+SHUFFLED_SET_ITEMS = Limit("spark.cartlore.shuffledSetItems", 128)
+# The most purchases of one user that are gathered into one row.
+HISTORY_ITEMS = Limit("spark.cartlore.historyItems", 1_000_000)
 
 
 def task_slots(df: DataFrame) -> int:
@@ -39,13 +45,7 @@ def task_slots(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
-def value_count(df: DataFrame) -> int:
-    """The rows of ``df`` plus the elements of its list columns. Runs one aggregation."""
-    lists = [field.name for field in df.schema if isinstance(field.dataType, ArrayType)]
-    per_row = sum((F.coalesce(F.array_size(name), F.lit(0)) for name in lists), F.lit(1))
-    return df.agg(F.sum(per_row)).first()[0] or 0
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure ``df`` and say whether it may be sent to every executor."""
-    return value_count(df) <= BROADCAST_VALUES.of(df)
+def tasks_for(df: DataFrame, n_values: int) -> int:
+    """How many tasks hold ``n_values`` in slices, rounded up to whole waves of the cluster."""
+    slots = task_slots(df)
+    return slots * max(1, -(-n_values // (slots * SLICE_VALUES.of(df))))

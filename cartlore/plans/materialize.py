@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -42,6 +42,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def summarized(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """Checkpoint ``df`` and take the named aggregates over the stored rows."""
+    stored = checkpoint(df)
+    return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first()
+
+
 def with_row_id(df: DataFrame, name: str) -> DataFrame:
     """Give each row a unique number, stored so that a retried task cannot change it."""
     return checkpoint(df.withColumn(name, F.monotonically_increasing_id()))

@@ -1,4 +1,8 @@
-"""Positions, ranks and running totals over a whole table, without a single-partition window."""
+"""Positions, ranks and running totals over a whole table, without a single-partition window.
+
+Rows are cut into ranges of the order. Each range counts its own rows and adds the totals of the
+ranges before it, of which there is one per shuffle partition.
+"""
 
 from __future__ import annotations
 
@@ -14,29 +18,23 @@ from cartlore.plans.materialize import checkpoint
 
 Order = Sequence[Column | str]
 
-
-def with_totals_before(df: DataFrame, order: Order, **amounts: Column) -> DataFrame:
-    """Add, for each named amount, its sum over all earlier rows. ``order`` must have no ties.
-
-    Rows are cut into ranges of the order. Each range sums its own rows and adds the totals of
-    the ranges before it, of which there is one per shuffle partition.
-    """
-    ranged = checkpoint(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    totals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    columns = {}
-    for name, amount in amounts.items():
-        per_range = (totals[n][name] if n in totals else 0 for n in range(max(totals, default=0)))
-        starts = array_literal(list(accumulate(per_range, initial=0)), LongType())
-        columns[name] = starts[F.col("_range")] + F.sum(amount).over(so_far) - amount
-    return ranged.withColumns(columns).drop("_range")
+# Spark keeps a row's number within its partition in the lower 33 bits of an increasing id.
+_IDS_PER_PARTITION = 1 << 33
 
 
 def with_position(df: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
     """Number the rows from ``start`` without gaps. ``order`` must have no ties."""
-    numbered = with_totals_before(df, order, **{name: F.lit(1)})
-    return numbered.withColumn(name, F.col(name) + start)
+    ranged = _in_ranges(df, order)
+    position = _total_of_earlier_ranges(ranged, F.lit(1)) + F.col("_row") + start
+    return ranged.withColumn(name, position).drop("_range", "_row")
+
+
+def with_total_before(df: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all earlier rows. ``order`` must have no ties."""
+    ranged = _in_ranges(df, order)
+    in_range = F.sum(amount).over(Window.partitionBy("_range").orderBy("_row")) - F.col(amount)
+    total = _total_of_earlier_ranges(ranged, F.col(amount)) + in_range
+    return ranged.withColumn(name, total).drop("_range", "_row")
 
 
 def with_rank(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -44,8 +42,7 @@ def with_rank(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> Da
 
     Ties are counted before they are ordered, so a large tie does not gather in one task.
     """
-    ties = df.groupBy(*keys).agg(F.count("*").alias("_tied"))
-    ranks = with_totals_before(ties, order, _before=F.col("_tied"))
+    ranks = with_total_before(df.groupBy(*keys).count(), order, "count", "_before")
     return df.join(ranks.select(*keys, (F.col("_before") + 1).alias(name)), list(keys))
 
 
@@ -57,3 +54,16 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Order, k: int) ->
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= k)
+
+
+def _in_ranges(df: DataFrame, order: Order) -> DataFrame:
+    """Add each row's ``_range`` and its ``_row`` within it, stored so that they cannot change."""
+    row = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(ordered.withColumns({"_range": F.spark_partition_id(), "_row": row}))
+
+
+def _total_of_earlier_ranges(ranged: DataFrame, amount: Column) -> Column:
+    totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
+    per_range = (totals.get(number, 0) for number in range(max(totals, default=0)))
+    return array_literal(list(accumulate(per_range, initial=0)), LongType())[F.col("_range")]

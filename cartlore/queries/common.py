@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlore.functions.sets import set_text
 from cartlore.operators.rule_book import usable_rules
 from cartlore.plans.materialize import fresh_folder
-from cartlore.sources.tables import read_table
+from cartlore.sources.tables import read_spread
 
 # Where the queries that compare two periods, or learn from one to predict the other, part them.
 CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -33,4 +33,4 @@ def itemset_and_size() -> tuple[Column, Column]:
 
 
 def read_supplied_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_rules(read_table(spark, data_dir, "rule_book"))
+    return usable_rules(read_spread(spark, data_dir, "rule_book"))

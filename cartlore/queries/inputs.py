@@ -46,7 +46,7 @@ def baskets_from_scans(spark: SparkSession, data_dir: str, output: str | None =
 def orders_to_basket_file(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each order as a line of basket text, its products numbered by the popularity of their name."""
+    """Each order as a line of basket text, its product names numbered by popularity."""
     lines = ordered_parts(spark, data_dir, read_table(spark, data_dir, "part"))
     folder = output_folder(spark, output)
     numbered = loading.export_named_baskets(lines, "l_orderkey", "p_name", folder)
@@ -72,7 +72,8 @@ def merge_weighted_baskets(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The total weight of each basket content over the receipts and the franchise tallies."""
-    baskets, tallies = read_baskets(spark, data_dir), read_table(spark, data_dir, "weighted_baskets")
+    baskets = read_baskets(spark, data_dir)
+    tallies = read_table(spark, data_dir, "weighted_baskets")
     merged = loading.merge_tallies(baskets, tallies, output_folder(spark, output))
     return merged.select(text_of("items", "itemset"), "weight")
 

@@ -9,8 +9,8 @@ from cartlore.functions.sets import item_set
 from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT
 from cartlore.jobs.itemset_store import ItemsetStore
 from cartlore.jobs.table_run import cross_check_miners
-from cartlore.operators.baskets import gather_sets, roll_up
-from cartlore.operators.counting import Scopes, fold_equal, weighted
+from cartlore.operators.baskets import gather_for_mining, roll_up
+from cartlore.operators.counting import census_of, fold_equal
 from cartlore.operators.cover import compressing_patterns
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.mining import mine_itemsets
@@ -33,7 +33,7 @@ from cartlore.queries.common import (
     output_folder,
     text_of,
 )
-from cartlore.sources.tables import as_tallies, read_baskets, read_table
+from cartlore.sources.tables import as_tallies, read_baskets, read_spread, read_table
 from cartlore.sources.text import read_line_baskets
 from cartlore.sources.warehouse import brand_baskets, user_day_baskets, word_baskets
 
@@ -47,15 +47,18 @@ def frequent_itemsets(
     return itemsets.select(*itemset_and_size(), "freq", support)
 
 
-def low_support_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_support_itemsets(
+    spark: SparkSession, data_dir: str, min_support: float = 0.005
+) -> DataFrame:
     """The many long itemsets that half a percent of the self-scanned baskets hold."""
-    baskets = gather_sets(read_table(spark, data_dir, "basket_scans"), ["basket_id"], "item_id")
-    return mine_itemsets(baskets, 0.005, min_count=20).select(*itemset_and_size(), "freq")
+    scans = read_table(spark, data_dir, "basket_scans")
+    baskets = gather_for_mining(scans, "basket_id", "item_id", min_support)
+    return mine_itemsets(baskets, min_support, min_count=20).select(*itemset_and_size(), "freq")
 
 
 def weighted_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent itemsets of the franchise tallies, where a row stands for many baskets."""
-    tallies = as_tallies(read_table(spark, data_dir, "weighted_baskets"))
+    tallies = as_tallies(read_spread(spark, data_dir, "weighted_baskets"))
     return mine_itemsets(tallies).select(*itemset_and_size(), "freq")
 
 
@@ -68,8 +71,9 @@ def itemsets_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets of categories and of aisles, which single items are too rare to show."""
-    levels = read_table(spark, data_dir, "item_catalog").select("item_id", "category_id", "aisle_id")
-    baskets = roll_up(read_baskets(spark, data_dir), levels.toDF("item", "category", "aisle"))
+    catalog = read_table(spark, data_dir, "item_catalog")
+    levels = catalog.selectExpr("item_id AS item", "category_id AS category", "aisle_id AS aisle")
+    baskets = roll_up(read_baskets(spark, data_dir), levels)
     itemsets = mine_itemsets(baskets, by=["level_name"])
     return itemsets.select("level_name", *itemset_and_size(), "freq")
 
@@ -179,15 +183,15 @@ def miner_cross_check(spark: SparkSession, data_dir: str, output: str | None = N
 
 def group_prefixes(spark: SparkSession, data_dir: str, n_groups: int = 4) -> DataFrame:
     """The weighted rank prefixes from which each group of items can be mined on its own."""
-    baskets = checkpoint(weighted(read_baskets(spark, data_dir)))
-    dictionary = ItemDictionary.of_frequent(baskets, Scopes(baskets, DEFAULT_MIN_SUPPORT))
-    prefixes = fold_equal(conditional_prefixes(dictionary.encode(baskets), n_groups))
+    with census_of(read_baskets(spark, data_dir), DEFAULT_MIN_SUPPORT) as census:
+        encoded = checkpoint(fold_equal(ItemDictionary.of_frequent(census).encode(census.baskets)))
+    prefixes = fold_equal(conditional_prefixes(encoded, n_groups))
     return prefixes.select(F.col("group").alias("group_id"), text_of("prefix", "ranks"), "weight")
 
 
 def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in which many users buy two or more items over successive visits."""
-    visits = read_table(spark, data_dir, "baskets").select(
+    visits = read_spread(spark, data_dir, "baskets").select(
         "user_id", F.col("bought_at").alias("at"), item_set("item_ids").alias("items")
     )
     n_steps = F.size("sequence")

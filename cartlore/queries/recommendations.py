@@ -12,19 +12,20 @@ from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT
 from cartlore.jobs.resumable_run import ResumableRun
 from cartlore.jobs.table_run import run_tables
 from cartlore.operators import evaluation
-from cartlore.operators.baskets import gather_sets, history_profiles, home_stores
-from cartlore.operators.counting import item_counts
+from cartlore.operators.baskets import gather_for_mining, history_profiles, home_stores
+from cartlore.operators.counting import census_of
 from cartlore.operators.cover import greedy_cover
-from cartlore.operators.mining import mine_itemsets
+from cartlore.operators.dictionary import ItemDictionary
+from cartlore.operators.mining import mine_census, mine_itemsets
 from cartlore.operators.recommend import NO_RECOMMENDATION, Recommender, match_rules, recommend
 from cartlore.operators.rule_book import audiences
 from cartlore.operators.rules import generate_rules
 from cartlore.operators.serving import implied_items, recommend_available, recommend_in_sequence
-from cartlore.plans.materialize import cached, checkpoint
+from cartlore.plans.materialize import checkpoint
 from cartlore.queries.common import CUTOFF, MIN_SCOPE_COUNT, output_folder, read_supplied_rules
 from cartlore.sources.tables import read_baskets, read_profiles, read_table
 from cartlore.sources.text import read_stored_lines
-from cartlore.sources.warehouse import brand_baskets, nation_baskets, urgent_purchases
+from cartlore.sources.warehouse import brand_baskets, nation_baskets, urgent_purchases, word_baskets
 
 log = logging.getLogger(__name__)
 
@@ -58,9 +59,9 @@ def available_recommendations_with_fallback(spark: SparkSession, data_dir: str)
     """Each user's best item in stock, or the most popular one where no rule applies."""
     catalog = read_table(spark, data_dir, "item_catalog")
     in_stock = catalog.where("in_stock").select(F.col("item_id").alias("item"))
-    with cached(read_baskets(spark, data_dir)) as baskets:
-        rules = generate_rules(mine_itemsets(baskets, cache_input=False))
-        available = checkpoint(item_counts(baskets).join(in_stock, "item"))
+    with census_of(read_baskets(spark, data_dir), DEFAULT_MIN_SUPPORT) as census:
+        rules = generate_rules(mine_census(census))
+    available = checkpoint(census.items.join(in_stock, "item"))
     return recommend_available(read_profiles(spark, data_dir), rules, available)
 
 
@@ -81,7 +82,7 @@ def recommend_with_store_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_from_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the scan feed alone: its baskets give the rules and each user's scans the profile."""
     scans = read_table(spark, data_dir, "basket_scans").dropna(subset=["item_id"])
-    itemsets = mine_itemsets(gather_sets(scans, ["basket_id"], "item_id"))
+    itemsets = mine_itemsets(gather_for_mining(scans, "basket_id", "item_id", DEFAULT_MIN_SUPPORT))
     profiles = history_profiles(scans.withColumnRenamed("item_id", "item"), itemsets)
     scored = recommend(profiles, generate_rules(itemsets))
     return scored.withColumn("n_items", F.col("n_items").cast("int"))
@@ -97,6 +98,16 @@ def order_nation_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     return _recommend_to_urgent_customers(spark, data_dir, nation_baskets(spark, data_dir), 0.03)
 
 
+def document_word_recommendations(
+    spark: SparkSession, data_dir: str, min_support: float = 0.3
+) -> DataFrame:
+    """The word that each document most surprisingly lacks: the whole run on long, dense baskets."""
+    documents = checkpoint(word_baskets(spark, data_dir))
+    itemsets = mine_itemsets(documents, min_support, cache_input=False)
+    profiles = ItemDictionary.of_itemsets(itemsets).restrict(documents)
+    return recommend(profiles, generate_rules(itemsets))
+
+
 def greedy_item_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty default items for unknown users, chosen to touch as many baskets as possible."""
     return greedy_cover(read_baskets(spark, data_dir), 20).withColumnRenamed("item", "item_id")
@@ -158,6 +169,5 @@ def _recommend_to_urgent_customers(
     orders = checkpoint(orders)
     itemsets = mine_itemsets(orders, min_support, cache_input=False)
     profiles = history_profiles(urgent_purchases(spark, data_dir, orders), itemsets)
-    return recommend(profiles, generate_rules(itemsets)).select(
-        F.col("user_id").alias("o_custkey"), F.coalesce("rec", F.lit(NO_RECOMMENDATION)).alias("rec")
-    )
+    scored = recommend(profiles, generate_rules(itemsets)).fillna(NO_RECOMMENDATION, ["rec"])
+    return scored.select(F.col("user_id").alias("o_custkey"), "rec")

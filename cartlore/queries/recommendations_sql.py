@@ -52,7 +52,8 @@ TOP_RECOMMENDATIONS_EXPLAINED = query(
             ORDER BY confidence DESC, len(antecedent), because) = 1)""",
     """
     SELECT owner AS user_id,
-           row_number() OVER (PARTITION BY owner ORDER BY confidence DESC, consequent)::INT AS place,
+           row_number() OVER (
+               PARTITION BY owner ORDER BY confidence DESC, consequent)::INT AS place,
            consequent AS rec, confidence, because AS antecedent
     FROM reasons QUALIFY place <= 5""",
 )
@@ -84,13 +85,15 @@ CHAINED_RECOMMENDATIONS = query(
     *_USER_MATCHES,
     """
     bundles AS (
-        SELECT owner, 0 AS step, list(item) AS items, NULL::BIGINT AS rec, NULL::DOUBLE AS confidence
+        SELECT owner, 0 AS step, list(item) AS items,
+               NULL::BIGINT AS rec, NULL::DOUBLE AS confidence
         FROM holdings SEMI JOIN held USING (item) GROUP BY owner
         UNION ALL
         SELECT owner, step + 1, list_append(items, consequent), consequent, r.confidence
         FROM bundles, rules r
         WHERE step < 5 AND NOT list_contains(items, consequent) AND list_has_all(items, antecedent)
-        QUALIFY row_number() OVER (PARTITION BY owner ORDER BY r.confidence DESC, consequent) = 1)""",
+        QUALIFY row_number() OVER (
+            PARTITION BY owner ORDER BY r.confidence DESC, consequent) = 1)""",
     "SELECT owner AS user_id, step, rec, confidence FROM bundles WHERE step > 0",
 )
 
@@ -146,7 +149,8 @@ GREEDY_ITEM_COVER = query(
         UNION ALL
         SELECT list_append(chosen, item), count(*) FROM steps, bought
         WHERE basket_id NOT IN (
-            SELECT basket_id FROM bought JOIN (SELECT unnest(chosen) AS item FROM steps) USING (item))
+            SELECT basket_id FROM bought
+            JOIN (SELECT unnest(chosen) AS item FROM steps) USING (item))
         GROUP BY chosen, item QUALIFY row_number() OVER (ORDER BY count(*) DESC, item) = 1
             AND len(chosen) < 20)""",
     """

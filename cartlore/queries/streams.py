@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlore.queries.common import MIN_SCOPE_COUNT, output_folder, read_supplied_rules, text_of
-from cartlore.sources.tables import as_profiles, read_profiles, stream_table
+from cartlore.sources.tables import as_profiles, read_profiles, spread, stream_table
 from cartlore.sources.text import parse_lines, valid_sets
 from cartlore.streaming.activity import OfferConversions, VisitBaskets
 from cartlore.streaming.items import DailyFrequentItems
@@ -24,7 +24,7 @@ def stream_recommend_profiles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The best item for each arriving profile, by the supplied rules."""
-    profiles = as_profiles(stream_table(spark, data_dir, "profiles"))
+    profiles = as_profiles(spread(stream_table(spark, data_dir, "profiles"), data_dir, "profiles"))
     rules = read_supplied_rules(spark, data_dir)
     return ProfileScoring(profiles, rules, output_folder(spark, output)).catch_up()
 
@@ -93,5 +93,6 @@ def stream_approx_frequent_pairs(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The item pairs in 2% of the basket lines, counted to within half a percent."""
-    baskets = valid_sets(parse_lines(stream_table(spark, data_dir, "basket_lines")))
+    lines = spread(stream_table(spark, data_dir, "basket_lines"), data_dir, "basket_lines")
+    baskets = valid_sets(parse_lines(lines))
     return HeavyPairs(baskets, output_folder(spark, output), 0.02, error=0.005).catch_up()

@@ -21,6 +21,12 @@ def refuse_existing(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"{path} already exists and will not be overwritten")
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def enclosing_folder(spark: SparkSession, path: str) -> str:
     """The absolute path, without a scheme, of a folder itself or of the folder around a file."""
     system, location = _resolve(spark, path)

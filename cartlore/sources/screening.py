@@ -7,13 +7,10 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cartlore.plans.materialize import cached
-from cartlore.sources.text import invalid_lines, parse_lines, valid_sets
+from cartlore.sources.text import ParsedLines, parsed_lines
 
 log = logging.getLogger(__name__)
 
@@ -22,37 +19,24 @@ class MalformedInputError(ValueError):
     """A strict run met an invalid line."""
 
     @classmethod
-    def at_first_fault(cls, parsed: DataFrame, n_invalid: int) -> MalformedInputError:
-        first = invalid_lines(parsed).drop("line").orderBy("file_name", "line_no").first()
+    def at_first_fault(cls, parsed: ParsedLines) -> MalformedInputError:
+        first = parsed.invalid().drop("line").orderBy("file_name", "line_no").first()
         place = f"{first.file_name} line {first.line_no}"
-        return cls(f"{n_invalid} invalid line(s), the first at {place}: {first.reason}")
-
-
-@dataclass(frozen=True)
-class ScreenedLines:
-    parsed: DataFrame
-    n_valid: int
-    n_invalid: int
-
-    @property
-    def sets(self) -> DataFrame:
-        """``[items]`` of the valid lines."""
-        return valid_sets(self.parsed)
+        return cls(f"{parsed.n_invalid} invalid line(s), the first at {place}: {first.reason}")
 
 
 @contextmanager
-def screened(lines: DataFrame, quarantine: str, strict: bool = False) -> Iterator[ScreenedLines]:
+def screened(lines: DataFrame, quarantine: str, strict: bool = False) -> Iterator[ParsedLines]:
     """Parse lines once and hold them for the length of a block.
 
     Invalid lines go, with their places and reasons, to a new ``run=...`` folder below
     ``quarantine``, so that earlier runs keep theirs. A ``strict`` run fails on them instead.
     """
-    with cached(parse_lines(lines)) as parsed:
-        n_valid, n_invalid = parsed.agg(F.count("items"), F.count("line")).first()
-        if n_invalid and strict:
-            raise MalformedInputError.at_first_fault(parsed, n_invalid)
-        if n_invalid:
+    with parsed_lines(lines) as parsed:
+        if parsed.n_invalid and strict:
+            raise MalformedInputError.at_first_fault(parsed)
+        if parsed.n_invalid:
             run = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-            invalid_lines(parsed).write.parquet(f"{quarantine}/run={run}")
-            log.warning("%d invalid line(s) set aside in %s", n_invalid, quarantine)
-        yield ScreenedLines(parsed, n_valid, n_invalid)
+            parsed.invalid().write.parquet(f"{quarantine}/run={run}")
+            log.warning("%d invalid line(s) set aside in %s", parsed.n_invalid, quarantine)
+        yield parsed

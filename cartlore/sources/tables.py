@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cartlore.functions.sets import item_set
 from cartlore.plans.limits import task_slots
+from cartlore.sources.filesystem import stored_bytes
 
-# How much of a stored table one micro-batch takes in.
+# How much input one micro-batch takes in.
 STREAM_BATCH_BYTES = 64 << 30
+# A Parquet row group of the usual size, which one task has to read alone.
+ROW_GROUP_BYTES = 128 << 20
+# The least of a table that is worth a task of its own.
+MIN_TASK_BYTES = 256 << 10
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,24 +22,35 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a table of few files out to all cores, ahead of costly work on each row."""
-    slots = task_slots(table)
-    return table.repartition(slots) if len(table.inputFiles()) < slots else table
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table ahead of costly work on each row, dealt out if it has too few row groups for that."""
+    return spread(read_table(spark, folder, name), folder, name)
+
+
+def spread(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """Shuffle the rows of a table that is too small to occupy the cluster by its scan alone."""
+    n_bytes, slots = stored_bytes(table.sparkSession, f"{folder}/{name}.parquet"), task_slots(table)
+    n_tasks = min(slots, n_bytes // MIN_TASK_BYTES)
+    return table.repartition(n_tasks) if n_tasks > 1 + n_bytes // ROW_GROUP_BYTES else table
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files in micro-batches of bounded size."""
+    # By default Spark skips files a week older than the newest; a late file must still count.
+    return spark.readStream.options(maxBytesPerTrigger=STREAM_BATCH_BYTES, maxFileAge="36500d")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table as a stream of its files, including those that are added later."""
-    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
+    reader = file_stream(spark).schema(read_table(spark, folder, name).schema)
     # A file stream takes a folder or a pattern; braces make a pattern of a single file too.
-    return reader.option("maxBytesPerTrigger", STREAM_BATCH_BYTES).parquet(
-        f"{folder}/{{{name}.parquet}}"
-    )
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def as_baskets(receipts: DataFrame, *columns: str) -> DataFrame:
     """``[basket_id, *columns, items]`` of receipts, counting one that came twice only once."""
-    return receipts.select("basket_id", *columns, item_set("item_ids").alias("items")).distinct()
+    once = receipts.select("basket_id", *columns, "item_ids").distinct()
+    return once.withColumn("items", item_set("item_ids")).drop("item_ids")
 
 
 def as_profiles(stored: DataFrame) -> DataFrame:
@@ -44,7 +60,7 @@ def as_profiles(stored: DataFrame) -> DataFrame:
 
 def as_tallies(stored: DataFrame) -> DataFrame:
     """``[items, weight]`` of the basket tallies with a positive weight."""
-    return stored.where(F.col("weight") > 0).select(item_set("item_ids").alias("items"), "weight")
+    return stored.where("weight > 0").select(item_set("item_ids").alias("items"), "weight")
 
 
 def read_baskets(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -54,4 +70,4 @@ def read_baskets(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """``[user_id, items]`` of the ``profiles`` table."""
-    return as_profiles(read_table(spark, folder, "profiles"))
+    return as_profiles(read_spread(spark, folder, "profiles"))

@@ -1,126 +1,144 @@
 """Basket and profile text: one set of integer items per line.
 
-Lines come from text files or from a table that stores them. Either way a line has a
-``file_name``, lies in a ``block`` of bounded size within that file, and has a ``seq`` that orders
-it within the block. Exact positions cost a shuffle, so they are added only on request.
+Lines come from text files or from a table that stores them. Either way a line has a ``file_name``
+and lies in a ``block`` of bounded size within that file. Within its block, a line read from a
+file has a consecutive ``seq`` and a stored line its ``byte_offset``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlore.functions.parsing import line_fault, line_tokens
-from cartlore.plans.ordering import with_totals_before
+from cartlore.plans.materialize import cached, summarized
+from cartlore.plans.ordering import with_total_before
+from cartlore.plans.sizing import measured
 from cartlore.sources.filesystem import enclosing_folder
-from cartlore.sources.tables import read_table, spread
+from cartlore.sources.tables import read_spread
 
 # The span of a stored file whose lines are numbered by one task.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 _BLOCK = ["file_name", "block"]
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, or of all files below a folder, named relative to that folder.
-
-    A block is an input split. Splits can differ between two reads, so cache the lines before
-    asking for their positions.
-    """
+    """The lines of a file, or of all files below a folder, named relative to that folder."""
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = as_lines(text, enclosing_folder(spark, path))
-    return lines.withColumn("seq", F.monotonically_increasing_id())
+    return with_seq(as_lines(text, enclosing_folder(spark, path)))
 
 
 def as_lines(text: DataFrame, folder: str) -> DataFrame:
-    """``[file_name, block, line]`` of a batch or streaming text scan below ``folder``."""
+    """``[file_name, block, line]`` of a text scan below ``folder``; a block is an input split."""
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    prefix = F.lit(folder.rstrip("/") + "/")
     return text.select(
-        F.substring_index(path, folder.rstrip("/") + "/", -1).alias("file_name"),
+        F.substr(path, F.position(prefix, path) + F.length(prefix)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
 
 
+def with_seq(lines: DataFrame) -> DataFrame:
+    """Add ``seq`` to lines that are still in the order in which they were read."""
+    return lines.withColumn("seq", F.monotonically_increasing_id())
+
+
 def stored_lines(table: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The lines of a table of ``[file_name, byte_offset, line]``."""
-    offset = F.col("byte_offset")
-    return table.withColumns({"block": F.floor(offset / block_bytes), "seq": offset})
+    return table.withColumn("block", F.floor(F.col("byte_offset") / block_bytes))
 
 
 def read_stored_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The lines that a table of the data folder stores."""
-    return stored_lines(spread(read_table(spark, folder, name)))
+    return stored_lines(read_spread(spark, folder, name))
+
+
+def read_line_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """``[items]`` of the valid lines of the ``basket_lines`` table."""
+    return valid_sets(parse_lines(read_stored_lines(spark, folder, "basket_lines")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``items`` (null if the line is invalid), ``n_tokens`` and ``n_bytes``.
+    """Add ``n_tokens`` and the ascending ``items``, which are null if the line is invalid.
 
     Only an invalid line keeps its text in ``line``.
     """
-    parts = F.struct(
-        F.sort_array(F.array_distinct("_tokens")).alias("_set"), F.size("_tokens").alias("n_tokens")
-    )
+    parts = "struct(sort_array(array_distinct(_tokens)) AS _set, size(_tokens) AS n_tokens)"
     # Nulls sort first, so one bad token shows at the front.
-    valid = F.get("_set", 0).isNotNull()
+    verdict = {
+        "items": F.expr("if(_set[0] IS NULL, NULL, cast(_set AS array<long>))"),
+        "line": F.expr("if(_set[0] IS NULL, line, NULL)"),
+    }
     return (
         lines.withColumn("_tokens", line_tokens("line"))
         # A generator keeps later filters from being pushed down, which would parse a line again.
-        .select(*lines.columns, F.inline(F.array(parts)))
-        .withColumns(
-            {
-                "items": F.when(valid, F.col("_set").cast("array<long>")),
-                "n_bytes": F.octet_length("line") + 1,
-                "line": F.when(~valid, F.col("line")),
-            }
-        )
+        .select(*lines.columns, F.expr(f"inline(array({parts}))"))
+        .withColumns(verdict)
         .drop("_set")
     )
 
 
 def valid_sets(parsed: DataFrame) -> DataFrame:
     """``[items]`` of the valid ones among parsed lines."""
-    return parsed.where(F.col("items").isNotNull()).select("items")
+    return parsed.where("items IS NOT NULL").select("items")
 
 
-def read_line_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    """``[items]`` of the valid lines of the ``basket_lines`` table."""
-    return valid_sets(parse_lines(read_stored_lines(spark, folder, "basket_lines")))
-
-
-def with_index(lines: DataFrame) -> DataFrame:
-    """Add ``idx``: the 0-based position of a line over all files, taken in name order."""
-    sizes = lines.groupBy(*_BLOCK).count()
-    starts = with_totals_before(sizes, _BLOCK, _start=F.col("count")).drop("count")
-    in_block = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("seq")) - 1
-    numbered = lines.withColumn("idx", in_block).join(starts, _BLOCK)
-    return numbered.withColumn("idx", F.col("_start") + F.col("idx")).drop("_start")
-
-
-def with_places(parsed: DataFrame) -> DataFrame:
-    """Add each parsed line's place in its file: 1-based ``line_no`` and ``byte_offset``."""
-    amounts = {"line_no": F.lit(1)}
-    if "byte_offset" not in parsed.columns:
-        amounts["byte_offset"] = F.col("n_bytes")
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    in_file = earlier.partitionBy("file_name").orderBy("block")
-    in_block = earlier.partitionBy(*_BLOCK).orderBy("seq")
-    starts = (
-        parsed.groupBy(*_BLOCK)
-        .agg(*(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()))
-        .withColumns({f"_{n}": F.zeroifnull(F.sum(f"_{n}").over(in_file)) for n in amounts})
-    )
-    return (
-        parsed.withColumns({n: F.zeroifnull(F.sum(a).over(in_block)) for n, a in amounts.items()})
-        .join(starts, _BLOCK)
-        .withColumns({name: F.col(name) + F.col(f"_{name}") for name in amounts})
-        .withColumn("line_no", F.col("line_no") + 1)
-        .drop(*(f"_{name}" for name in amounts))
-    )
+class ParsedLines:
+    """Parsed and counted lines, which can be given their positions.
 
+    A position is the number of lines in earlier blocks plus the place within the block, so lines
+    from files are numbered where they lie, without a shuffle.
+    """
 
-def invalid_lines(parsed: DataFrame) -> DataFrame:
-    """``[file_name, byte_offset, line_no, reason, token_no, line]`` of the invalid lines."""
-    invalid = with_places(parsed.drop("items")).where(F.col("line").isNotNull())
-    return invalid.select(
-        "file_name", "byte_offset", "line_no", F.inline(F.array(line_fault("line"))), "line"
-    )
+    def __init__(self, rows: DataFrame):
+        self.rows, self._is_stored = rows, "byte_offset" in rows.columns
+        blocks = rows.groupBy(*_BLOCK).agg(
+            F.min("byte_offset" if self._is_stored else "seq").alias("_first"),
+            F.count("*").alias("_n_lines"),
+            F.count("line").alias("_n_invalid"),
+        )
+        self._blocks, n = summarized(blocks, lines=F.sum("_n_lines"), invalid=F.sum("_n_invalid"))
+        self.n_invalid = n.invalid or 0
+        self.n_valid = (n.lines or 0) - self.n_invalid
+
+    @property
+    def sets(self) -> DataFrame:
+        """``[items]`` of the valid lines."""
+        return valid_sets(self.rows)
+
+    def indexed(self) -> DataFrame:
+        """All rows with ``idx``: the 0-based position over all files, taken in name order."""
+        return self._numbered(with_total_before(self._blocks, _BLOCK, "_n_lines", "_start"), "idx")
+
+    def invalid(self) -> DataFrame:
+        """The invalid rows with ``line_no`` (from 1 in its file), ``reason`` and ``token_no``."""
+        so_far = F.sum("_n_lines").over(Window.partitionBy("file_name").orderBy("block"))
+        starts = self._blocks.withColumn("_start", so_far - F.col("_n_lines") + 1)
+        invalid = self._numbered(starts, "line_no").where("line IS NOT NULL")
+        place = ["file_name", "byte_offset"] if self._is_stored else ["file_name"]
+        return invalid.select(*place, "line_no", F.inline(F.array(line_fault("line"))), "line")
+
+    def _numbered(self, starts: DataFrame, name: str) -> DataFrame:
+        """Number the lines of each block from its ``_start``."""
+        starts = measured(starts.select(*_BLOCK, "_start", "_first")).for_join()
+        if self._is_stored:
+            in_block = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("byte_offset")) - 1
+        else:
+            in_block = F.col("seq") - F.col("_first")
+        numbered = self.rows.join(starts, _BLOCK).withColumn(name, F.col("_start") + in_block)
+        return numbered.drop("_start", "_first")
+
+
+@contextmanager
+def parsed_lines(lines: DataFrame) -> Iterator[ParsedLines]:
+    """Parse lines once and hold them for the length of a block.
+
+    The cache also fixes the input splits, which could otherwise differ between two reads. A lost
+    partition is computed again from the same splits, and gets the same ``seq``.
+    """
+    with cached(parse_lines(lines)) as rows:
+        yield ParsedLines(rows)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from cartlore.functions.calendar import utc_date
 from cartlore.operators.baskets import gather_sets
-from cartlore.sources.tables import read_table, spread
+from cartlore.sources.tables import read_spread, read_table
 
 
 def ordered_parts(spark: SparkSession, folder: str, parts: DataFrame) -> DataFrame:
@@ -46,8 +48,15 @@ def user_day_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    """``[items]``: the lower-cased runs of the letters a to z in each document that has any."""
-    words = F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0)))
-    documents = spread(read_table(spark, folder, "documents"))
+    """``[doc_id, items]``: the runs of the letters a to z in each lower-cased text that has any."""
+    words = F.array_remove(F.array_distinct(F.split(_lower_to_ascii("text"), "[^a-z]+")), "")
     # A generator keeps the filter from being pushed down, which would split each text twice.
-    return documents.select(F.explode(F.array(words)).alias("items")).where(F.size("items") > 0)
+    items = F.explode(F.array(words)).alias("items")
+    return read_spread(spark, folder, "documents").select("doc_id", items).where("size(items) > 0")
+
+
+def _lower_to_ascii(text: str) -> Column:
+    """Lower-case the characters that become a to z, without loading the Unicode case tables."""
+    dotted_i = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+    undotted = F.replace(text, F.lit(dotted_i), F.lit(dotted_i.lower()))
+    return F.translate(undotted, ascii_uppercase + "\N{KELVIN SIGN}", ascii_lowercase + "k")

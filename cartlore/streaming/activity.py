@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.calendar import micros
@@ -41,8 +41,7 @@ class VisitBaskets(StreamJob):
         return first_deliveries(readable, "scan_id", self._horizon).select(*needed)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        earliest = batch.agg(F.unix_micros(F.min("scanned_at"))).first()[0]
-        in_reach = F.col("ended_at") >= F.timestamp_micros(F.lit(earliest - micros(self._max_pause)))
+        in_reach = F.col("ended_at") >= _before_earliest(batch, "scanned_at", self._max_pause)
         stored = self._visits.read(version, batch.select("user_id")).where(in_reach)
         fragments = checkpoint(visit_fragments(batch, self._max_pause).unionByName(stored))
         self._visits.upsert(merge_visits(fragments, self._max_pause), version, replacing=stored)
@@ -85,8 +84,7 @@ class OfferConversions(StreamJob):
         match, is_scan = list(self._MATCH), F.col("offer_id").isNull()
         scans, offers = batch.where(is_scan).drop("offer_id"), batch.where(~is_scan)
         self._purchases.append(scans, version)
-        earliest = batch.agg(F.unix_micros(F.min("at"))).first()[0]
-        in_reach = F.col("at") >= F.timestamp_micros(F.lit(earliest - micros(self._within)))
+        in_reach = F.col("at") >= _before_earliest(batch, "at", self._within)
 
         stored = self._outcomes.read(version).where(in_reach).drop("converted_at")
         affected = stored.join(scans.select(*match).distinct(), match, "left_semi")
@@ -104,3 +102,9 @@ class OfferConversions(StreamJob):
         """``[offer_id, converted, converted_at]``."""
         converted = F.col("converted_at").isNotNull().alias("converted")
         return self._outcomes.read().select("offer_id", converted, "converted_at")
+
+
+def _before_earliest(batch: DataFrame, instant: str, span: timedelta) -> Column:
+    """The time ``span`` before a batch's first, as a constant with which a scan can skip files."""
+    earliest = batch.agg(F.unix_micros(F.min(instant))).first()[0]
+    return F.timestamp_micros(F.lit(earliest - micros(span)))

@@ -9,10 +9,9 @@ from cartlore.functions.calendar import utc_date
 from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT, check_share, count_threshold
 from cartlore.operators.counting import item_counts
 from cartlore.operators.dictionary import ItemDictionary
-from cartlore.plans.materialize import cached
 from cartlore.sources.filesystem import enclosing_folder
-from cartlore.sources.tables import STREAM_BATCH_BYTES
-from cartlore.sources.text import as_lines, invalid_lines, parse_lines
+from cartlore.sources.tables import file_stream
+from cartlore.sources.text import as_lines, parsed_lines, with_seq
 from cartlore.streaming.job import StreamJob, dated_baskets
 
 
@@ -30,9 +29,7 @@ class BasketFileIngest(StreamJob):
         self._inbox, self._min_support = inbox, min_support
         self.baskets = self.append_table("baskets", "file_name string, items array<long>")
         self.quarantine = self.append_table(
-            "quarantine",
-            "file_name string, byte_offset long, line_no long, reason string, token_no int, "
-            "line string",
+            "quarantine", "file_name string, line_no long, reason string, token_no int, line string"
         )
         self._total = self.keyed_table("total", "n_baskets long")
         self._counts = self.keyed_table("item_counts", "item long, freq long", ["item"])
@@ -41,21 +38,16 @@ class BasketFileIngest(StreamJob):
         )
 
     def source(self) -> DataFrame:
-        reader = self.spark.readStream.option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
-        # By default Spark skips files a week older than the newest; a late file must still count.
-        reader = reader.option("maxFileAge", "36500d")
-        text = reader.text(self._inbox, lineSep="\n", recursiveFileLookup=True)
+        text = file_stream(self.spark).text(self._inbox, lineSep="\n", recursiveFileLookup=True)
         return as_lines(text, enclosing_folder(self.spark, self._inbox))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        with cached(parse_lines(batch.withColumn("seq", F.monotonically_increasing_id()))) as parsed:
-            n_valid, n_invalid = parsed.agg(F.count("items"), F.count("line")).first()
-            if n_invalid:
-                self.quarantine.append(invalid_lines(parsed), version)
-            valid = parsed.where(F.col("items").isNotNull())
-            self.baskets.append(valid, version)
-            self._counts.add(item_counts(valid), version)
-        total = self._total.read(version).agg(F.zeroifnull(F.sum("n_baskets")) + n_valid)
+        with parsed_lines(with_seq(batch)) as parsed:
+            if parsed.n_invalid:
+                self.quarantine.append(parsed.invalid(), version)
+            self.baskets.append(parsed.rows.where("items IS NOT NULL"), version)
+            self._counts.add(item_counts(parsed.sets), version)
+        total = self._total.read(version).agg(F.zeroifnull(F.sum("n_baskets")) + parsed.n_valid)
         self._total.publish(total.toDF("n_baskets"), version)
         n_baskets = F.lit(total.first()[0])
         frequent = F.col("freq") >= count_threshold(self._min_support, n_baskets)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlore.functions.sets import item_set
-from cartlore.plans.materialize import cached
+from cartlore.plans.materialize import checkpoint
 from cartlore.sources.versioned import AppendTable, KeyedTable
 
 
@@ -58,18 +58,26 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
     def _take(self, batch: DataFrame, version: int) -> None:
-        # A stateful stream's own session has adaptive execution, and with it the splitting of hot
-        # join keys, turned off. A global view hands the batch over to the caller's session.
-        view = f"batch_{uuid.uuid4().hex}"
-        batch.createGlobalTempView(view)
-        try:
-            database = self.spark.conf.get("spark.sql.globalTempDatabase")
-            with cached(self.spark.table(f"{database}.{view}")) as rows:
-                # Spark commits the state of a partition only once all its rows have been read.
-                if rows.count():
-                    self.apply(rows, version)
-        finally:
-            self.spark.catalog.dropGlobalTempView(view)
+        with _adaptive(batch.sparkSession):
+            # Stored once, so that neither a second use nor a lost executor replays stateful steps.
+            rows = checkpoint(batch)
+            if not rows.isEmpty():
+                self.apply(rows, version)
+
+
+@contextmanager
+def _adaptive(session: SparkSession) -> Iterator[None]:
+    """Turn on adaptive execution, which splits hot join keys, for the work on one micro-batch.
+
+    A stateful stream has it turned off, and must find it so when it plans its next batch.
+    """
+    setting = "spark.sql.adaptive.enabled"
+    before = session.conf.get(setting)
+    session.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        session.conf.set(setting, before)
 
 
 def first_deliveries(feed: DataFrame, key: str, horizon: str | None = None) -> DataFrame:

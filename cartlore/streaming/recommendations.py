@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.operators.changes import apply_decisions, as_decisions, latest_decisions
-from cartlore.operators.prefixes import recommend_at_each_step
+from cartlore.operators.next_item import SCAN_COLUMNS, StepRecommender
 from cartlore.operators.recommend import Recommender
 from cartlore.streaming.job import StreamJob
 
@@ -66,30 +66,25 @@ class RecommendationRefresh(StreamJob):
 class NextItemSuggestions(StreamJob):
     """Suggests an item after each new item scanned into a basket.
 
-    Spark's state holds the first scan of each basket and item. A late scan can move it, and then
-    all steps of that basket are worked out again.
+    The stored steps keep the first scan of each item, so they are all the state there is. A late
+    scan can change their order, and all steps of a basket with new scans are worked out again.
     """
 
-    _KEY = ("basket_id", "item_id")
-
     def __init__(self, scans: DataFrame, rules: DataFrame, folder: str):
         super().__init__(scans.sparkSession, folder)
-        self._scans, self._rules = scans, rules
+        self._scans, self._recommender = scans, StepRecommender(rules)
         self._steps = self.keyed_table(
             "steps",
             "basket_id long, item_id long, scanned_at timestamp, scan_id long, step int, rec long",
-            self._KEY,
+            ["basket_id", "item_id"],
         )
 
     def source(self) -> DataFrame:
-        readable = self._scans.dropna(subset=[*self._KEY, "scanned_at"])
-        first = F.min(F.struct("scanned_at", "scan_id")).alias("first")
-        return readable.groupBy(*self._KEY).agg(first).select(*self._KEY, "first.*")
+        return self._scans.select(*SCAN_COLUMNS).dropna()
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        stored = self._steps.read(version, batch.select("basket_id")).select(*batch.columns)
-        firsts = stored.join(batch, list(self._KEY), "left_anti").unionByName(batch)
-        self._steps.upsert(recommend_at_each_step(firsts, self._rules), version)
+        stored = self._steps.read(version, batch.select("basket_id")).select(*SCAN_COLUMNS)
+        self._steps.upsert(self._recommender.score(stored.unionByName(batch)), version)
 
     def result(self) -> DataFrame:
         """``[basket_id, step, item_id, rec]``."""
