@@ -61,6 +61,11 @@ class TextRun:
         self.write_itemsets()
         return self.write_recommendations(self.settings.rules(self.mined.itemsets))
 
+    @property
+    def rules_path(self) -> str:
+        """Where the rules are saved."""
+        return f"{self.temp_folder}/rules"
+
     @cached_property
     def mined(self) -> Mined:
         """The frequent itemsets of the valid basket lines."""
@@ -80,9 +85,9 @@ class TextRun:
 
     def save_rules(self) -> DataFrame:
         """Save the rules, with their ``rule_rank``, as the Parquet table ``rules``."""
-        path = f"{self.temp_folder}/rules"
-        refuse_existing(self.spark, path)
-        return write_table(rank_rules(checkpoint(self.settings.rules(self.mined.itemsets))), path)
+        refuse_existing(self.spark, self.rules_path)
+        rules = checkpoint(self.settings.rules(self.mined.itemsets))
+        return write_table(rank_rules(rules), self.rules_path)
 
     def write_recommendations(self, rules: DataFrame) -> DataFrame:
         """Write ``Rec``: line for line the best item for ``U.dat``, or 0 if there is none."""

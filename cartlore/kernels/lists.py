@@ -65,14 +65,17 @@ def numbered(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary.take(order), np.argsort(order)[encoded.indices.to_numpy()]
 
 
-def split_scopes(table: pa.Table, by: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
-    """The rows of each value of the ``by`` columns, in their original order."""
+def scope_members(
+    rows: pa.Table | pa.RecordBatch, by: Sequence[str]
+) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each non-null value of the ``by`` columns with the numbers of its rows, ascending."""
+    numbers = np.arange(len(rows))
     if not by:
-        yield (), table
+        yield (), numbers
         return
-    numbered = table.select(by).append_column("_row", pa.array(np.arange(len(table))))
-    scopes = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
+    keyed = pa.table({name: rows[name] for name in by} | {"_number": numbers})
+    scopes = keyed.group_by(by, use_threads=False).aggregate([("_number", "list")])
     keys = zip(*(scopes[name].to_pylist() for name in by))
-    for key, rows in zip(keys, scopes["_row_list"]):
+    for key, members in zip(keys, scopes["_number_list"]):
         if None not in key:
-            yield key, table.take(rows.values)
+            yield key, members.values.to_numpy()

@@ -1,4 +1,4 @@
-"""Testing one batch of sets against a broadcast list of patterns, by bitmap intersection."""
+"""Trying broadcast rules on one batch of profiles, in order of preference."""
 
 from __future__ import annotations
 
@@ -6,182 +6,113 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from cartlore.kernels.bitmaps import STEP_WORDS, WeightedBitmaps, pack, unpack
-from cartlore.kernels.lists import flatten, owners, places, spans, split_scopes, starts_of, whole
+from cartlore.kernels.bitmaps import STEP_WORDS, pack, unpack
+from cartlore.kernels.lists import places, scope_members, whole
+from cartlore.kernels.patterns import Patterns, Piece
 
-# The most bits in the item bitmaps of one batch: 64 MB.
-BATCH_BITS = 1 << 29
 # Most profiles match one of the very first rules, so steps start small and then double.
 FIRST_STEP_RULES = 16
-
-
-class Patterns:
-    """Item sets, with their items and any ``other_items`` numbered from 0."""
-
-    def __init__(self, table: pa.Table, column: str, other_items: Sequence[pa.Array] = ()):
-        self.table = table
-        self.lengths, items = flatten(table[column])
-        self.starts = starts_of(self.lengths)
-        others = [other.cast(items.type) for other in other_items]
-        numbered = pa.concat_arrays([items, *others]).dictionary_encode()
-        self.vocabulary, self.items = numbered.dictionary, numbered.indices.to_numpy()
-
-    def pieces(self, sets: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-        """Pieces of a batch whose bitmaps fit in memory, with the known items of each row."""
-        lengths, values = flatten(sets["items"])
-        items = pc.index_in(values, value_set=self.vocabulary).fill_null(-1).to_numpy()
-        rows, items = owners(lengths)[items >= 0], items[items >= 0]
-        step = max(64, BATCH_BITS // max(1, min(len(self.vocabulary), len(items))))
-        for start in range(0, len(sets), step):
-            held = slice(*np.searchsorted(rows, [start, start + step]))
-            yield sets.slice(start, step), rows[held] - start, items[held]
-
-    def slots(self, items: np.ndarray) -> np.ndarray:
-        """Number the given items from 1; every other item gets slot 0, which stays empty."""
-        present = np.zeros(len(self.vocabulary), dtype=bool)
-        present[items] = True
-        return np.cumsum(present) * present
-
-    def possible(self, chosen: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """Those of the chosen non-empty patterns whose items all have a slot."""
-        lengths = self.lengths[chosen]
-        members = slots[self.items[spans(self.starts[chosen], lengths)]]
-        return chosen[np.minimum.reduceat(members, starts_of(lengths)) > 0]
-
-    def holders(self, chosen: np.ndarray, slots: np.ndarray, bitmaps: np.ndarray) -> np.ndarray:
-        """For each chosen pattern, the bitmap of the rows that hold all its items."""
-        starts, lengths = self.starts[chosen], self.lengths[chosen]
-        result = bitmaps[slots[self.items[starts]]]
-        for position in range(1, lengths.max()):
-            longer = slice(None) if position < lengths.min() else lengths > position
-            result[longer] &= bitmaps[slots[self.items[starts[longer] + position]]]
-        return result
-
-
-class Tally(Patterns):
-    """Itemsets with the weight of the baskets seen so far that hold each."""
-
-    def __init__(self, itemsets: pa.Table):
-        super().__init__(itemsets, "items")
-        self.freq = np.zeros(len(itemsets), dtype=np.int64)
-
-    def add(self, baskets: pa.Table) -> None:
-        for piece, rows, items in self.pieces(baskets):
-            slots = self.slots(items)
-            weights = piece["weight"].to_numpy()
-            index = WeightedBitmaps(rows, slots[items], weights, slots.max(initial=0) + 1)
-            self.freq[self.lengths == 0] += weights.sum()
-            possible = self.possible(np.flatnonzero(self.lengths), slots)
-            step = max(1, STEP_WORDS // index.bitmaps.shape[1])
-            for start in range(0, len(possible), step):
-                chosen = possible[start : start + step]
-                self.freq[chosen] += index.weigh(self.holders(chosen, slots, index.bitmaps))
+# The bitmaps are made anew whenever only one in so many of their profiles still wants an item.
+REPACK_FACTOR = 4
 
 
 class RuleList(Patterns):
-    """Rules in order of preference."""
-
-    def __init__(self, rules: pa.Table):
-        super().__init__(rules, "antecedent", [whole(rules["consequent"])])
-        self.consequents = self.items[len(self.items) - len(rules) :]
-
-    def first_matches(
-        self, rows: np.ndarray, items: np.ndarray, n_rows: int, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of row and rule, in that order: the best rule of a row's best k consequents."""
-        wanted = np.zeros(n_rows, dtype=np.int64)
-        wanted[rows] = k
-        won_rows = won_rules = np.empty(0, dtype=np.int64)
-        pending, step = np.arange(len(self.table)), FIRST_STEP_RULES
-        while len(pending) and wanted.any():
-            # Served rows leave the bitmaps, so the long tail of rules meets only a few words.
-            waiting, column = np.flatnonzero(wanted), np.cumsum(wanted > 0) - 1
-            rows, items = rows[wanted[rows] > 0], items[wanted[rows] > 0]
-            slots = self.slots(items)
-            held = pack(column[rows], slots[items], len(waiting), slots.max() + 1)
-            pending = self.possible(pending, slots)
-            while len(pending) and 4 * np.count_nonzero(wanted) > len(waiting):
-                chosen, pending = pending[:step], pending[step:]
-                step = min(2 * step, max(1, STEP_WORDS // held.shape[1]))
-                still_open = np.flatnonzero(wanted[waiting])
-                hits = self.holders(chosen, slots, held) & ~held[slots[self.consequents[chosen]]]
-                hits &= pack(still_open, np.zeros_like(still_open), len(waiting), 1)
-                if k > 1:
-                    again = wanted[won_rows] > 0
-                    given = column[won_rows[again]], won_rules[again]
-                    hits &= ~self._already_given(chosen, *given, len(waiting))
-                hit_rules, hit_columns = unpack(hits)
-                new_rows, new_rules = self._best(waiting[hit_columns], chosen[hit_rules], wanted)
-                np.subtract.at(wanted, new_rows, 1)
-                won_rows, won_rules = np.append(won_rows, new_rows), np.append(won_rules, new_rules)
-        order = np.argsort(won_rows, kind="stable")
-        return won_rows[order], won_rules[order]
-
-    def _already_given(self, chosen, columns, rules, n_columns) -> np.ndarray:
-        """For each chosen rule, the bitmap of the rows that have already won its consequent."""
-        slots = self.slots(self.consequents[chosen])
-        given = slots[self.consequents[rules]]
-        bitmaps = pack(columns[given > 0], given[given > 0], n_columns, len(chosen) + 1)
-        return bitmaps[slots[self.consequents[chosen]]]
-
-    def _best(self, rows, rules, wanted) -> tuple[np.ndarray, np.ndarray]:
-        """Of hits in rule order, the first per row and consequent, as many as each row wants."""
-        offers = rows * len(self.vocabulary) + self.consequents[rules]
+    """A ``table`` of rules in order of preference."""
+
+    def __init__(self, table: pa.Table):
+        super().__init__(table["antecedent"], [whole(table["consequent"])])
+        self.table, self.consequents = table, self.items[self.lengths.sum() :]
+
+
+class Contest:
+    """The search for the best rule of each of the best ``k`` items, for a piece of profiles."""
+
+    def __init__(self, rules: RuleList, piece: Piece, k: int):
+        self._rules, self._piece = rules, piece
+        self._wanted = np.zeros(len(piece.members), dtype=np.int64)
+        self._wanted[piece.rows] = k
+        self._won_rows = self._won_rules = np.empty(0, dtype=np.int64)
+
+    def winners(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of row and rule, ordered by row and then by preference."""
+        pending, step = np.arange(len(self._rules.table)), FIRST_STEP_RULES
+        while len(pending) and self._wanted.any():
+            self._pack_waiting()
+            pending = self._rules.possible(pending, self._slots)
+            few_left = len(self._waiting) / REPACK_FACTOR
+            while len(pending) and np.count_nonzero(self._wanted) > few_left:
+                self._try(pending[:step])
+                pending = pending[step:]
+                step = min(2 * step, max(1, STEP_WORDS // self._held.shape[1]))
+        order = np.argsort(self._won_rows, kind="stable")
+        return self._won_rows[order], self._won_rules[order]
+
+    def _pack_waiting(self) -> None:
+        """Give a bit only to the rows that still want an item, so later rules meet fewer words."""
+        is_waiting = self._wanted > 0
+        kept = is_waiting[self._piece.rows]
+        rows, items = self._piece.rows[kept], self._piece.items[kept]
+        self._waiting, self._bit_of = np.flatnonzero(is_waiting), np.cumsum(is_waiting) - 1
+        self._slots = self._rules.slots(items)
+        self._held = self._bitmaps(rows, self._slots[items], self._slots.max() + 1)
+
+    def _bitmaps(self, rows: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
+        return pack(self._bit_of[rows], slots, len(self._waiting), n_slots)
+
+    def _try(self, chosen: np.ndarray) -> None:
+        consequents, open_rows = self._rules.consequents[chosen], np.flatnonzero(self._wanted)
+        hits = self._rules.holders(chosen, self._slots, self._held)
+        hits &= ~(self._held[self._slots[consequents]] | self._already_won(consequents))
+        hits &= self._bitmaps(open_rows, np.zeros_like(open_rows), 1)
+        hit_rules, hit_bits = unpack(hits)
+        self._award(self._waiting[hit_bits], chosen[hit_rules])
+
+    def _already_won(self, consequents: np.ndarray) -> np.ndarray:
+        """For each consequent, the bitmap of the open rows that an earlier rule gave it to."""
+        still_open = self._wanted[self._won_rows] > 0
+        rows, won = self._won_rows[still_open], self._rules.consequents[self._won_rules[still_open]]
+        items, slots = np.unique(consequents, return_inverse=True)
+        again = np.isin(won, items)
+        return self._bitmaps(rows[again], np.searchsorted(items, won[again]), len(items))[slots]
+
+    def _award(self, rows: np.ndarray, rules: np.ndarray) -> None:
+        """Of hits in rule order, keep the first per row and item, as many as each row wants."""
+        offers = rows * len(self._rules.vocabulary) + self._rules.consequents[rules]
         first = np.unique(offers, return_index=True)[1]
-        n_rules = len(self.table)
-        rows, rules = np.divmod(np.sort(rows[first] * n_rules + rules[first]), n_rules)
-        kept = places(rows) < wanted[rows]
-        return rows[kept], rules[kept]
-
-
-def support_counter(itemsets: Broadcast, by: Sequence[str]) -> Callable:
-    """The task function from ``[*by, items, weight]`` to partial counts ``[*by, items, freq]``."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = {scope: Tally(table) for scope, table in split_scopes(itemsets.value, by)}
-        for batch in batches:
-            for scope, baskets in split_scopes(pa.table(batch), by):
-                if scope in tallies:
-                    tallies[scope].add(baskets)
-        for tally in tallies.values():
-            counted = tally.table.append_column("freq", pa.array(tally.freq))
-            yield from counted.filter(pa.array(tally.freq > 0)).to_batches()
-
-    return count
+        first = first[np.lexsort((rules[first], rows[first]))]
+        kept = first[places(rows[first]) < self._wanted[rows[first]]]
+        np.subtract.at(self._wanted, rows[kept], 1)
+        self._won_rows = np.append(self._won_rows, rows[kept])
+        self._won_rules = np.append(self._won_rules, rules[kept])
 
 
 def rule_matcher(
-    rules: Broadcast, by: Sequence[str], shown: Sequence[str], k: int | None, keep_unserved: bool
+    rules: Broadcast, by: Sequence[str], shown: Sequence[str], k: int, keep_unserved: bool
 ) -> Callable:
     """The task function that replaces a profile's ``items`` by ``place`` and rule columns."""
 
-    def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = {scope: RuleList(table) for scope, table in split_scopes(rules.value, by)}
-
-        def beside(profiles: pa.Table, place: pa.Array, winners: pa.Table) -> list[pa.RecordBatch]:
-            kept = profiles.drop_columns("_profile")
-            columns = [*kept.columns, place, *winners.columns]
-            return pa.table(columns, names=[*kept.column_names, "place", *shown]).to_batches()
+    def beside(profiles: pa.RecordBatch, place: pa.Array, won: pa.Table) -> list[pa.RecordBatch]:
+        columns = [*profiles.columns, place, *won.columns]
+        return pa.table(columns, names=[*profiles.column_names, "place", *shown]).to_batches()
 
+    def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = rules.value
+        lists = {scope: RuleList(table.take(rows)) for scope, rows in scope_members(table, by)}
         for batch in batches:
-            profiles = pa.table(batch).append_column("_profile", pa.array(np.arange(len(batch))))
-            unserved = np.ones(len(batch), dtype=bool)
-            for scope, members in split_scopes(profiles, by):
+            profiles, unserved = batch.drop_columns(["items"]), np.ones(len(batch), dtype=bool)
+            for scope, members in scope_members(batch, by):
                 if scope not in lists:
                     continue
-                ranked = lists[scope]
-                for piece, *held in ranked.pieces(members):
-                    rows, won = ranked.first_matches(*held, len(piece), k or len(ranked.table))
-                    served = piece.drop_columns("items").take(rows)
-                    unserved[served["_profile"].to_numpy()] = False
-                    place = pa.array(places(rows) + 1, pa.int32())
-                    yield from beside(served, place, ranked.table.select(shown).take(won))
+                for piece in lists[scope].pieces(batch["items"], members):
+                    rows, won = Contest(lists[scope], piece, k).winners()
+                    served, place = piece.members[rows], pa.array(places(rows) + 1, pa.int32())
+                    unserved[served] = False
+                    winners = lists[scope].table.select(shown).take(won)
+                    yield from beside(profiles.take(served), place, winners)
             if keep_unserved:
-                nothing = pa.nulls(unserved.sum(), pa.int32())
-                rest = profiles.drop_columns("items").filter(pa.array(unserved))
-                yield from beside(rest, nothing, rules.value.select(shown).take(nothing))
+                rest, nulls = np.flatnonzero(unserved), pa.nulls(unserved.sum(), pa.int32())
+                yield from beside(profiles.take(rest), nulls, table.select(shown).take(nulls))
 
     return match

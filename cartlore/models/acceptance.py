@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartlore.operators.counting import item_counts
 from cartlore.operators.pairs import co_occurrences
 from cartlore.plans.materialize import cached, checkpoint
+from cartlore.plans.sizing import lookup
 
 # How many of an item's most frequent companions are looked for in a profile.
 N_COMPANIONS = 20
@@ -25,6 +26,8 @@ N_FOLDS = 5
 
 @dataclass(frozen=True)
 class Quality:
+    """How well predictions match the known outcomes; without any, the measures are None."""
+
     n_offers: int
     area_under_roc: float | None
     mean_prediction: float | None
@@ -68,7 +71,8 @@ def _with_features(
     offers: DataFrame, profiles: DataFrame, baskets: DataFrame, overall_rate: float
 ) -> DataFrame:
     pair = ["user_id", "item"]
-    holdings = profiles.select("user_id", F.explode("items").alias("item"), F.lit(1).alias("held"))
+    # Spark estimates exploded rows by their input, and must not broadcast them on that basis.
+    holdings = profiles.selectExpr("user_id", "explode(items) AS item", "1 AS held").hint("merge")
     visits = baskets.groupBy("user_id").agg(F.count("*").alias("n_visits"))
     purchases = item_counts(baskets, ["user_id"]).withColumnRenamed("freq", "n_bought")
     asked = offers.select(*pair).dropna().distinct()
@@ -76,7 +80,7 @@ def _with_features(
         asked.join(holdings, pair, "left")
         .join(purchases, pair, "left")
         .join(_affinity(asked, holdings, baskets), pair, "left")
-        .join(visits, "user_id", "left")
+        .join(lookup(visits), "user_id", "left")
     )
     features = [
         F.log1p("freq"),
@@ -90,7 +94,7 @@ def _with_features(
     vector = array_to_vector(F.array(*(F.zeroifnull(value).cast("double") for value in features)))
     return (
         _with_item_rate(offers, overall_rate)
-        .join(item_counts(baskets), "item", "left")
+        .join(lookup(item_counts(baskets)), "item", "left")
         .join(personal, pair, "left")
         .select("offer_id", "offered_at", "accepted", "label", vector.alias("features"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartlore.models.neighbours import best_items
 from cartlore.operators.serving import most_popular_unheld
 from cartlore.plans.limits import task_slots
+from cartlore.plans.materialize import union_all
 from cartlore.plans.ordering import with_position
 
 
@@ -60,7 +61,9 @@ def held_out_hits(
     counts = histories.groupBy("item").agg(F.count("*").alias("freq"))
     lists = {"model": recommended, "baseline": most_popular_unheld(histories, counts, k)}
     keys = ["user_id", "item"]
-    return {name: rows.join(later, keys, "left_semi").count() for name, rows in lists.items()}
+    offered = union_all(df.select(*keys, F.lit(name).alias("list")) for name, df in lists.items())
+    hits = offered.join(later, keys, "left_semi").groupBy("list").count()
+    return dict.fromkeys(lists, 0) | dict(hits.collect())
 
 
 def _numbered(histories: DataFrame, column: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
+from cartlore.functions.sets import array_literal
 from cartlore.operators.counting import census_of, fold_equal
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.plans.materialize import checkpoint
@@ -35,29 +38,23 @@ def segment_profiles(
     )
     model = clustering.fit(checkpoint(kinds.select(vector.alias("features"), "weight")))
     members = checkpoint(model.transform(encoded.withColumn("features", vector)).drop("features"))
-    return _with_distance(members)
-
-
-def _with_distance(members: DataFrame) -> DataFrame:
-    """The mean's squared length, plus 1 - 2 * mean for each feature that a member holds."""
-    held = members.select("user_id", "segment", F.explode_outer("ranks").alias("rank"))
-    sizes = members.groupBy("segment").agg(F.count("*").alias("n_members"))
-    means = checkpoint(
-        held.dropna()
-        .groupBy("segment", "rank")
-        .count()
-        .join(sizes, "segment")
-        .select("segment", "rank", (F.col("count") / F.col("n_members")).alias("mean"))
-    )
-    lengths = means.groupBy("segment").agg(F.sum(F.col("mean") ** 2).alias("length"))
-    distance = F.greatest(F.zeroifnull("length") + F.zeroifnull("own"), F.lit(0.0))
-    return (
-        held.join(means, ["segment", "rank"], "left")
-        .groupBy("user_id", "segment")
-        .agg(
-            F.count("rank").cast("int").alias("n_features"),
-            F.sum(1 - 2 * F.col("mean")).alias("own"),
-        )
-        .join(lengths, "segment", "left")
-        .select("user_id", "n_features", "segment", distance.alias("distance"))
+    means = _segment_means(members, n_segments, features.size)
+    # The mean's squared length, plus 1 - 2 * mean for each feature that a member holds.
+    distance = "aggregate(ranks, lengths[segment], (sum, n) -> sum + 1 - 2 * means[segment][n])"
+    constants = {
+        "means": array_literal(means.tolist(), ArrayType(DoubleType())),
+        "lengths": array_literal((means**2).sum(axis=1).tolist(), DoubleType()),
+    }
+    return members.withColumns(constants).selectExpr(
+        "user_id", "size(ranks) AS n_features", "segment", f"greatest({distance}, 0D) AS distance"
     )
+
+
+def _segment_means(members: DataFrame, n_segments: int, n_features: int) -> np.ndarray:
+    """The share of each segment's members that holds each feature."""
+    # One more feature, held by everyone, counts the members.
+    held = members.select("segment", F.explode(F.array_append("ranks", n_features)).alias("rank"))
+    counts = np.zeros((n_segments, n_features + 1))
+    for segment, rank, count in held.groupBy("segment", "rank").count().collect():
+        counts[segment, rank] = count
+    return counts[:, :-1] / np.maximum(counts[:, -1:], 1)

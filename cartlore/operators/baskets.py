@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlore.functions.sets import collect_item_set
 from cartlore.operators.lattice import single_items
-from cartlore.plans.sizing import measured
+from cartlore.plans.sizing import lookup
 
 
 def gather_sets(rows: DataFrame, key: Sequence[str], item: Column | str) -> DataFrame:
@@ -27,7 +27,7 @@ def gather_for_mining(rows: DataFrame, key: str, item: str, min_support: float)
     pairs = rows.select(key, item).dropna()
     n_baskets = pairs.agg(F.count_distinct(key)).scalar()
     common = pairs.groupBy(item).count().where(F.col("count") >= n_baskets * float(min_support))
-    kept = measured(common.select(item, F.col(item).alias("_kept"))).for_join()
+    kept = lookup(common.select(item, F.col(item).alias("_kept")))
     return pairs.join(kept, item, "left").groupBy(key).agg(collect_item_set("_kept").alias("items"))
 
 
@@ -73,7 +73,7 @@ def history_profiles(purchases: DataFrame, itemsets: DataFrame) -> DataFrame:
     mined ``itemsets``, the only ones a rule can mention, so the row of a shared account stays
     small however much it buys. A null item adds nothing but still gives its user a profile.
     """
-    known = single_items(itemsets).select("item", F.col("item").alias("_known"))
+    known = lookup(single_items(itemsets).select("item", F.col("item").alias("_known")))
     return (
         purchases.select("user_id", "item")
         .dropna(subset=["user_id"])

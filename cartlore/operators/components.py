@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlore.kernels.pairs import connect
 from cartlore.plans.materialize import checkpoint
+from cartlore.plans.sizing import lookup
 from cartlore.plans.tasks import task_schema
 
 
@@ -39,7 +40,7 @@ def _is_stars(edges: DataFrame) -> bool:
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    return lookup(edges.groupBy("high").agg(F.min("low").alias("smallest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

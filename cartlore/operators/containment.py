@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.plans.limits import SEARCHED_SET_ITEMS, SHUFFLED_SET_ITEMS
+from cartlore.plans.limits import SEARCHED_SET_ITEMS, SHUFFLED_SET_ITEMS, shuffle_partitions
 from cartlore.plans.materialize import summarized, with_row_id
 from cartlore.plans.sizing import measured
 
@@ -159,8 +159,7 @@ class _PivotIndex:
 
         Fewer items than there are partitions can fill more than one, so they can be broadcast.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.ceil(F.col("_holders") / max(self._n_held / partitions, 1)).cast("int")
+        salts = F.ceil(F.col("_holders") / max(self._n_held / shuffle_partitions(rows), 1))
         hot = self._holders.select(*self._keys, salts.alias("_salts")).where("_salts > 1")
         spread = rows.join(F.broadcast(hot), self._keys, "left").fillna(1, ["_salts"])
         return spread.withColumn("_salt", salt).drop("_salts")

@@ -16,6 +16,9 @@ from cartlore.plans.materialize import with_row_id
 from cartlore.plans.ordering import with_position
 from cartlore.plans.sizing import measured
 
+# More than the relative error of a threshold in double arithmetic.
+ROUNDING_SLACK = 1e-12
+
 
 class ItemDictionary:
     """The items of ``[item, freq]``, ranked from 0 by ``freq`` descending, then item ascending.
@@ -45,6 +48,11 @@ class ItemDictionary:
         counts = census.frequent_items
         return cls(counts.groupBy("item").agg(F.sum("freq").alias("freq")) if census.by else counts)
 
+    @classmethod
+    def of_unions(cls, census: Census) -> ItemDictionary:
+        """The items that can be frequent in several scopes together, as they must be in one."""
+        return cls.of_frequent(census.at(census.min_support * (1 - ROUNDING_SLACK)))
+
     @classmethod
     def of_itemsets(cls, itemsets: DataFrame) -> ItemDictionary:
         """The dictionary of the items in the mined itemsets of a single scope."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -137,11 +136,8 @@ def _fold_contents(baskets: DataFrame, min_support: float) -> DataFrame:
     ``weight`` counts the baskets behind a row, ``n_tested`` those that had two or more items, and
     ``n_dropped`` the items that these have lost.
     """
-    with census_of(baskets, by=["fold"]) as census:
-        largest_fold = max((fold.n_baskets for fold in census.scopes.collect()), default=0)
-        floor = math.ceil(min_support * (census.n_baskets - largest_fold))
-        counts = census.items.groupBy("item").agg(F.sum("freq").alias("freq"))
-        dictionary = ItemDictionary(counts.where(F.col("freq") >= floor))
+    with census_of(baskets, min_support, by=["fold"]) as census:
+        dictionary = ItemDictionary.of_unions(census)
         return checkpoint(
             dictionary.restrict(census.baskets.withColumn("n_items", F.size("items")))
             .groupBy("fold", "items")

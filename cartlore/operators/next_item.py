@@ -14,7 +14,7 @@ from cartlore.operators.containment import containment_join, containment_join_of
 from cartlore.plans.limits import SEARCHED_SET_ITEMS
 from cartlore.plans.materialize import checkpoint
 from cartlore.plans.ordering import with_position
-from cartlore.plans.sizing import split_outsized
+from cartlore.plans.sizing import lookup, split_outsized
 
 SCAN_COLUMNS = ("basket_id", "item_id", "scanned_at", "scan_id")
 
@@ -113,4 +113,5 @@ def _numbered_steps(scans: DataFrame) -> DataFrame:
         F.min("position").alias("start"), F.count("*").cast("int").alias("n_steps")
     )
     step = F.expr("int(position - start + 1) AS step")
-    return checkpoint(placed.join(extents, "basket_id").select(*SCAN_COLUMNS, step, "n_steps"))
+    in_baskets = placed.join(lookup(extents), "basket_id")
+    return checkpoint(in_baskets.select(*SCAN_COLUMNS, step, "n_steps"))

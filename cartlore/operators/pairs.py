@@ -15,7 +15,7 @@ from cartlore.operators.support import count_support
 from cartlore.plans.limits import SLICE_VALUES, tasks_for
 from cartlore.plans.materialize import checkpoint, summarized, with_row_id
 from cartlore.plans.ordering import top_per_group
-from cartlore.plans.sizing import measured
+from cartlore.plans.sizing import lookup
 from cartlore.plans.tasks import task_schema
 
 
@@ -47,7 +47,7 @@ def co_occurrences(
     counts = items.drop("load")
     others = counts.toDF("other", "other_freq")
     schema = task_schema(counts.select("item"), others.select("other"), freq="long")
-    cells = _in_cells(held.join(measured(items).for_join(), "item"), load.total or 0)
+    cells = _in_cells(held.join(lookup(items), "item"), load.total or 0)
     pairs = cells.groupBy("cell").applyInArrow(companion_counter(min_count, min_share, top), schema)
     if (load.largest or 0) > SLICE_VALUES.of(baskets):
         pairs = pairs.groupBy("item", "other").agg(F.sum("freq").alias("freq"))
@@ -94,7 +94,7 @@ def affinity_groups(baskets: DataFrame, min_count: int, min_overlap: Fraction) -
     )
     members = connected_components(links.select("item", "other")).toDF("item", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("item", "group_id", "group_size")
+    return members.join(lookup(sizes), "group_id").select("item", "group_id", "group_size")
 
 
 def substitutes(baskets: DataFrame, min_support: float, max_lift: Fraction) -> DataFrame:

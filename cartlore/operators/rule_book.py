@@ -11,7 +11,7 @@ from cartlore.functions.sets import item_set
 from cartlore.operators.containment import containment_join
 from cartlore.operators.recommend import Recommender
 from cartlore.operators.support import count_support
-from cartlore.plans.materialize import checkpoint
+from cartlore.plans.materialize import checkpoint, with_row_id
 from cartlore.plans.ordering import top_per_group, with_position
 
 
@@ -63,16 +63,20 @@ def count_rule_support(sets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def count_rule_hits(baskets: DataFrame, rules: DataFrame, per: Sequence[str]) -> DataFrame:
-    """``[rule_id, *per, antecedent_freq, freq]`` wherever some basket holds the antecedent."""
+    """``[rule_id, *per, antecedent_freq, freq]`` wherever some basket holds the antecedent.
+
+    A rule that is restated under several ids meets the baskets only once.
+    """
+    sides = ["antecedent", "consequent"]
+    different = with_row_id(rules.select(*sides).distinct(), "rule_no")
     matches = containment_join(
-        baskets.select(*per, "items"),
-        rules.select("rule_id", "antecedent", "consequent"),
-        "antecedent",
-        probe="consequent",
+        baskets.select(*per, "items"), different, "antecedent", probe="consequent"
     )
-    return matches.groupBy("rule_id", *per).agg(
-        F.count("*").alias("antecedent_freq"), F.count_if(F.col("probe_at") > 0).alias("freq")
+    counts = matches.groupBy("rule_no", *per).agg(
+        F.count("*").alias("antecedent_freq"), F.expr("count_if(probe_at > 0) AS freq")
     )
+    ids = rules.join(different, sides).select("rule_id", "rule_no")
+    return ids.join(counts, "rule_no").drop("rule_no")
 
 
 def rule_usage(profiles: DataFrame, rules: DataFrame) -> DataFrame:

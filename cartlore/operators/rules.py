@@ -11,6 +11,7 @@ from cartlore.functions.thresholds import DEFAULT_MIN_CONFIDENCE, check_share
 from cartlore.operators.lattice import leave_one_out, single_items
 from cartlore.operators.recommend import Recommender
 from cartlore.plans.ordering import with_rank
+from cartlore.plans.sizing import lookup
 
 
 def rule_candidates(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +60,7 @@ def with_interest_measures(rules: DataFrame, itemsets: DataFrame) -> DataFrame:
         "leverage": (n * both - antecedent * consequent, n * n),
         "conviction": (antecedent * (n - consequent), n * (antecedent - both)),
     }
-    return rules.join(consequents, "consequent").withColumns(
+    return rules.join(lookup(consequents), "consequent").withColumns(
         {
             name: F.try_divide(above.cast("double"), below.cast("double"))
             for name, (above, below) in ratios.items()

@@ -15,6 +15,7 @@ from cartlore.operators.mining import mine_census, mine_itemsets
 from cartlore.operators.shards import ShardGrid
 from cartlore.plans.materialize import cached, checkpoint
 from cartlore.plans.ordering import with_rank
+from cartlore.plans.sizing import lookup
 
 # The top k are first looked for among about this many times k triples of popular items.
 SEED_SURPLUS = 20
@@ -25,7 +26,7 @@ def conditional_bases(baskets: DataFrame, anchors: DataFrame) -> DataFrame:
     return (
         weighted(baskets)
         .withColumn("anchor", F.explode("items"))
-        .join(anchors.select(F.col("item").alias("anchor")), "anchor", "left_semi")
+        .join(lookup(anchors.select(F.col("item").alias("anchor"))), "anchor", "left_semi")
         .select("anchor", F.array_remove("items", F.col("anchor")).alias("items"), "weight")
     )
 

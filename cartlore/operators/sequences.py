@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from cartlore.functions.thresholds import check_share
 from cartlore.kernels.sequences import follower_counter
 from cartlore.operators.timeline import with_next_event
-from cartlore.plans.limits import HISTORY_ITEMS
+from cartlore.plans.limits import HISTORY_ITEMS, shuffle_partitions
 from cartlore.plans.materialize import checkpoint, summarized, union_all
-from cartlore.plans.sizing import measured, split_outsized
+from cartlore.plans.sizing import lookup, measured, split_outsized
 from cartlore.plans.tasks import broadcast_table, task_schema
 
 
@@ -28,10 +28,12 @@ def mine_sequences(visits: DataFrame, min_support: float, min_count: int = 1) ->
     Outsized ones, and all of them if the sequences outgrow a broadcast, are followed by joins.
     """
     check_share("min_support", min_support)
-    visits = visits.dropna(subset=["user_id", "at"])
+    visits = visits.selectExpr("user_id", "at", "coalesce(items, array()) AS items").dropna()
     load = F.expr("sum(size(items) + 1)")
     ordinary, outsized = split_outsized(visits, "user_id", load, HISTORY_ITEMS.of(visits))
     histories = _gather_histories(ordinary)
+    if outsized is not None:
+        outsized = checkpoint(outsized.repartition(shuffle_partitions(visits), *visits.columns))
     buyers, n_users = _count_buyers(histories, outsized)
     is_frequent = F.col("n_users") >= max(math.ceil(min_support * n_users), min_count, 1)
     singles = buyers.where(is_frequent)
@@ -55,8 +57,8 @@ def _gather_histories(visits: DataFrame) -> DataFrame:
     """A row per user with the ``times`` and item lists of their ``visits``, in order."""
     in_order = F.expr("sort_array(collect_list(struct(unix_micros(at) AS time, items))) AS history")
     # Small histories can still be a lot of work, so their partitions are not left to be merged.
-    n_partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = visits.repartition(n_partitions, "user_id").groupBy("user_id").agg(in_order)
+    by_user = visits.repartition(shuffle_partitions(visits), "user_id")
+    rows = by_user.groupBy("user_id").agg(in_order)
     return checkpoint(rows.selectExpr("history.time AS times", "history.items AS visits"))
 
 
@@ -76,7 +78,8 @@ class _Tracker:
 
     def __init__(self, visits: DataFrame, frequent_items: DataFrame):
         purchases = visits.select("user_id", "at", F.explode("items").alias("item"))
-        self._purchases = checkpoint(purchases.join(frequent_items, "item", "left_semi").distinct())
+        purchases = purchases.join(lookup(frequent_items), "item", "left_semi")
+        self._purchases = checkpoint(purchases.distinct())
         starts = self._purchases.groupBy("user_id", F.array("item").alias("sequence"))
         self._ends, self._length = starts.agg(F.min("at").alias("at")), 1
 

@@ -12,7 +12,7 @@ from cartlore.functions.thresholds import check_positive
 from cartlore.operators.recommend import Recommender, recommend
 from cartlore.plans.materialize import checkpoint, union_all
 from cartlore.plans.ordering import top_per_group, with_position
-from cartlore.plans.sizing import measured
+from cartlore.plans.sizing import lookup, measured
 
 # The most popularity ranks of one user that are gathered into a list.
 RANKS_PER_BLOCK = 1 << 20
@@ -24,7 +24,7 @@ def most_popular_unheld(holdings: DataFrame, counts: DataFrame, k: int = 1) -> D
     ``holdings`` has the different ``[user_id, item]``, with a null item for a user who holds
     nothing. ``counts`` has ``[item, freq]``; ties go to the smaller item.
     """
-    ranks = with_position(counts, [F.desc("freq"), "item"], "rank").drop("freq")
+    ranks = lookup(with_position(counts, [F.desc("freq"), "item"], "rank").drop("freq"))
     size = max(k, RANKS_PER_BLOCK)
     # A user's first gaps lie in block 0, in a block with a held rank, or in the one after that.
     nearby = f"explode(array_distinct(array(0, rank div {size}, rank div {size} + 1))) AS block"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.kernels.matching import support_counter
+from cartlore.kernels.patterns import support_counter
 from cartlore.operators.containment import containment_join
 from cartlore.operators.counting import weighted
 from cartlore.plans.materialize import checkpoint, union_all

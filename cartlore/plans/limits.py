@@ -45,6 +45,11 @@ def task_slots(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def tasks_for(df: DataFrame, n_values: int) -> int:
     """How many tasks hold ``n_values`` in slices, rounded up to whole waves of the cluster."""
     slots = task_slots(df)

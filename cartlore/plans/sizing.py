@@ -49,6 +49,15 @@ def measured(df: DataFrame) -> Measured:
     return Measured(rows, size.n_rows, size.n_values or 0)
 
 
+def lookup(df: DataFrame) -> DataFrame:
+    """``df`` made ready for a join with rows whose keys may be hot.
+
+    A small table is broadcast. A large one is at least stored: adaptive execution can split a hot
+    key only if the other side is not aggregated in the stage of the join.
+    """
+    return measured(df).for_join()
+
+
 def split_outsized(
     rows: DataFrame, key: str, size: Column, limit: int
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -191,9 +191,8 @@ def group_prefixes(spark: SparkSession, data_dir: str, n_groups: int = 4) -> Dat
 
 def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in which many users buy two or more items over successive visits."""
-    visits = read_spread(spark, data_dir, "baskets").select(
-        "user_id", F.col("bought_at").alias("at"), item_set("item_ids").alias("items")
-    )
+    receipts = read_table(spark, data_dir, "baskets")
+    visits = receipts.withColumnsRenamed({"bought_at": "at", "item_ids": "items"})
     n_steps = F.size("sequence")
     found = mine_sequences(visits, DEFAULT_MIN_SUPPORT, MIN_SCOPE_COUNT).where(n_steps > 1)
     return found.select(text_of("sequence", "item_sequence"), n_steps.alias("n_steps"), "n_users")

@@ -14,7 +14,7 @@ from cartlore.models.item_vectors import learn_item_vectors, nearest_items
 from cartlore.models.segments import segment_profiles
 from cartlore.plans.materialize import checkpoint
 from cartlore.queries.common import CUTOFF, MIN_SCOPE_COUNT
-from cartlore.sources.tables import read_baskets, read_profiles, read_table
+from cartlore.sources.tables import read_baskets, read_profiles, read_spread, read_table
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def offer_acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latent_factor_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """New items for each user, from factors learned on the receipts before the cutoff."""
-    receipts = read_table(spark, data_dir, "baskets").withColumnRenamed("item_ids", "items")
+    receipts = read_spread(spark, data_dir, "baskets").withColumnRenamed("item_ids", "items")
     histories = checkpoint(purchase_histories(receipts.where(F.col("bought_at") < CUTOFF)))
     later = purchase_histories(receipts.where(F.col("bought_at") >= CUTOFF))
     recommended = recommend_by_factors(histories, k)

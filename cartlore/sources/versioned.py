@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,8 @@ from cartlore.sources.filesystem import create_marker, names_descending
 
 
 class Commit(NamedTuple):
+    """A finished version; a snapshot holds the whole table, any other only its changes."""
+
     version: int
     is_snapshot: bool
     folder: str
@@ -57,6 +59,7 @@ class AppendTable(VersionedTable):
     """A table to which each version adds rows."""
 
     def append(self, rows: DataFrame, version: int) -> None:
+        """Add ``rows``, unless that version has been written before."""
         if version >= self.next_version():
             self._commit(rows, version)
 
@@ -69,7 +72,8 @@ class KeyedTable(VersionedTable):
     """A table with one row per non-null ``key``, in which each version changes some rows.
 
     A version stores only its changes. Every ``snapshot_every`` versions the whole table is
-    written out, which bounds how many folders a reader has to merge.
+    written out, which bounds how many folders a reader has to merge. Its files are then ordered
+    by ``sort_by``, or else by the key, so that a reader of recent rows can skip the rest.
     """
 
     def __init__(
@@ -78,22 +82,34 @@ class KeyedTable(VersionedTable):
         path: str,
         schema: str,
         key: Sequence[str],
+        sort_by: str | None = None,
         snapshot_every: int = 16,
     ):
         super().__init__(spark, path, f"{schema}, _version long, _deleted boolean")
         self._columns = self._stored_schema.names[:-2]
         self._key, self._snapshot_every = list(key), snapshot_every
         self._values = [name for name in self._columns if name not in key]
+        self._order = [sort_by] if sort_by else self._key or self._columns
 
-    def read(self, before: int | None = None, touching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        touching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The current rows, or those from ``before`` a version.
 
-        ``touching`` has some of the key columns; only rows that match it are merged and returned.
+        Both filters reach the scan, so only the matching rows are merged. ``touching`` has the
+        wanted values of some key columns. ``where`` must not turn false once true for a key.
         """
         commits = self._since_snapshot(before)
         rows = self._load(commits)
-        if touching is not None:
-            rows = rows.join(touching.distinct(), touching.columns, "left_semi")
+        if where is not None:
+            rows = rows.where(where)
+        if touching is not None and commits:
+            leading = touching.columns[0]
+            in_range = F.col(leading).between(*touching.agg(F.min(leading), F.max(leading)).first())
+            rows = rows.where(in_range).join(touching.distinct(), touching.columns, "left_semi")
         return (self._newest(rows) if len(commits) > 1 else rows).select(*self._columns)
 
     def publish(self, rows: DataFrame, version: int) -> None:
@@ -115,7 +131,8 @@ class KeyedTable(VersionedTable):
             if len(earlier) < self._snapshot_every:
                 self._commit(changes, version)
             else:
-                self.publish(self._newest(self._load(earlier).unionByName(changes)), version)
+                merged = self._newest(self._load(earlier).unionByName(changes))
+                self.publish(merged.sortWithinPartitions(*self._order), version)
 
     def add(self, amounts: DataFrame, version: int) -> None:
         """Add ``amounts``, one row per key, to the stored values, which start at 0."""

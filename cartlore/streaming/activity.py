@@ -33,6 +33,7 @@ class VisitBaskets(StreamJob):
             "user_id long, started_at timestamp, ended_at timestamp, n_scans long, "
             "items array<long>",
             ["user_id", "started_at"],
+            sort_by="ended_at",
         )
 
     def source(self) -> DataFrame:
@@ -42,7 +43,7 @@ class VisitBaskets(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         in_reach = F.col("ended_at") >= _before_earliest(batch, "scanned_at", self._max_pause)
-        stored = self._visits.read(version, batch.select("user_id")).where(in_reach)
+        stored = self._visits.read(version, batch.select("user_id"), where=in_reach)
         fragments = checkpoint(visit_fragments(batch, self._max_pause).unionByName(stored))
         self._visits.upsert(merge_visits(fragments, self._max_pause), version, replacing=stored)
 
@@ -59,6 +60,7 @@ class OfferConversions(StreamJob):
     """
 
     _MATCH = ("user_id", "item_id")
+    stores_batches = False
 
     def __init__(
         self,
@@ -72,7 +74,7 @@ class OfferConversions(StreamJob):
         event = "user_id long, item_id long, at timestamp"
         self._purchases = self.append_table("purchases", event)
         self._outcomes = self.keyed_table(
-            "outcomes", f"offer_id long, {event}, converted_at timestamp", ["offer_id"]
+            "outcomes", f"offer_id long, {event}, converted_at timestamp", ["offer_id"], "at"
         )
 
     def source(self) -> DataFrame:
@@ -86,7 +88,7 @@ class OfferConversions(StreamJob):
         self._purchases.append(scans, version)
         in_reach = F.col("at") >= _before_earliest(batch, "at", self._within)
 
-        stored = self._outcomes.read(version).where(in_reach).drop("converted_at")
+        stored = self._outcomes.read(version, where=in_reach).drop("converted_at")
         affected = stored.join(scans.select(*match).distinct(), match, "left_semi")
         anonymous = F.col("user_id").isNull()
         pending = checkpoint(offers.where(~anonymous).unionByName(affected))
@@ -94,7 +96,7 @@ class OfferConversions(StreamJob):
         purchases = self._purchases.read().where(in_reach).join(wanted, match, "left_semi")
 
         in_time = F.unix_micros("next_at") - F.unix_micros("at") < micros(self._within)
-        answered = with_next_event(pending, purchases, match)
+        answered = with_next_event(pending, checkpoint(purchases), match)
         outcomes = answered.withColumn("converted_at", F.when(in_time, F.col("next_at")))
         self._outcomes.upsert(outcomes.unionByName(offers.where(anonymous), True), version)
 

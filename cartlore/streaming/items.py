@@ -21,6 +21,8 @@ class BasketFileIngest(StreamJob):
     Valid lines are appended to the table ``baskets`` and invalid ones to ``quarantine``.
     """
 
+    stores_batches = False
+
     def __init__(
         self, spark: SparkSession, inbox: str, folder: str, min_support: float = DEFAULT_MIN_SUPPORT
     ):

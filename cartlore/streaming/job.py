@@ -21,6 +21,10 @@ class StreamJob(ABC):
     on from there; a batch that Spark replays finds its versions written and changes nothing.
     """
 
+    # A stored micro-batch is computed once, however often it is read or an executor is lost. Only
+    # a job whose source is a plain scan, without state, may go without.
+    stores_batches = True
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
@@ -52,15 +56,18 @@ class StreamJob(ABC):
         return self.result()
 
     def append_table(self, name: str, schema: str) -> AppendTable:
+        """A table of this job to which each micro-batch adds rows."""
         return AppendTable(self.spark, f"{self.folder}/{name}", schema)
 
-    def keyed_table(self, name: str, schema: str, key: Sequence[str] = ()) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def keyed_table(
+        self, name: str, schema: str, key: Sequence[str] = (), sort_by: str | None = None
+    ) -> KeyedTable:
+        """A table of this job in which each micro-batch changes rows; one row if it has no key."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, sort_by)
 
     def _take(self, batch: DataFrame, version: int) -> None:
         with _adaptive(batch.sparkSession):
-            # Stored once, so that neither a second use nor a lost executor replays stateful steps.
-            rows = checkpoint(batch)
+            rows = checkpoint(batch) if self.stores_batches else batch
             if not rows.isEmpty():
                 self.apply(rows, version)
 

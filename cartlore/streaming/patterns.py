@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.calendar import utc_week_start
 from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT, check_positive, check_share
+from cartlore.operators.counting import census_of, fold_equal
+from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.mining import mine_itemsets
 from cartlore.operators.rule_book import count_rule_hits
 from cartlore.operators.support import count_support
 from cartlore.plans.materialize import checkpoint
+from cartlore.plans.sizing import lookup
 from cartlore.streaming.job import StreamJob, dated_baskets
 
 
@@ -48,14 +52,16 @@ class WindowItemsets(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self._baskets.append(batch.sortWithinPartitions("week_start"), version)
-        weeks = batch.select("week_start").distinct()
-        windows = checkpoint(self._in_windows(weeks).distinct())
+        windows = lookup(self._in_windows(batch.select("week_start").distinct()).distinct())
         first, last = windows.agg(F.min("window_start"), F.max("window_start")).first()
         # Constant bounds let the scan skip the files of all other weeks.
-        in_reach = F.col("week_start").between(first, F.date_add(F.lit(last), 7 * self._n_weeks))
-        members = self._in_windows(self._baskets.read().where(in_reach))
+        in_reach = F.col("week_start").between(first, last + timedelta(weeks=self._n_weeks - 1))
+        weekly = self._baskets.read().where(in_reach)
+        # Each week is made compact once, before it is copied into its windows.
+        with census_of(weekly, self._min_support, by=["week_start"], cache_input=False) as weeks:
+            compact = fold_equal(ItemDictionary.of_unions(weeks).restrict(weeks.baskets))
         itemsets = mine_itemsets(
-            members.join(windows, "window_start", "left_semi"),
+            self._in_windows(checkpoint(compact)).join(windows, "window_start", "left_semi"),
             self._min_support,
             min_count=self._min_count,
             by=["window_start"],

@@ -14,6 +14,8 @@ from cartlore.streaming.job import StreamJob
 class ProfileScoring(StreamJob):
     """Appends the best item for each ``[user_id, items]`` of a stream."""
 
+    stores_batches = False
+
     def __init__(self, profiles: DataFrame, rules: DataFrame, folder: str):
         super().__init__(profiles.sparkSession, folder)
         self._profiles, self._recommender = profiles, Recommender(rules)
@@ -70,6 +72,8 @@ class NextItemSuggestions(StreamJob):
     scan can change their order, and all steps of a basket with new scans are worked out again.
     """
 
+    stores_batches = False
+
     def __init__(self, scans: DataFrame, rules: DataFrame, folder: str):
         super().__init__(scans.sparkSession, folder)
         self._scans, self._recommender = scans, StepRecommender(rules)
