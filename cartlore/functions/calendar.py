@@ -26,3 +26,8 @@ def utc_date(instant: Column | str) -> Column:
 def utc_week_start(instant: Column | str) -> Column:
     """The Monday on or before the UTC date of an instant."""
     return F.trunc(utc_date(instant), "week")
+
+
+def utc_midnight(day: int) -> Column:
+    """The instant at which a UTC day begins, the days being counted from 1970-01-01."""
+    return F.timestamp_micros(F.lit(day * micros(timedelta(days=1))))

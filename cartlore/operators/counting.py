@@ -11,9 +11,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cartlore.functions.thresholds import check_share, count_threshold
-from cartlore.plans.limits import BROADCAST_VALUES
+from cartlore.functions.thresholds import check_share
 from cartlore.plans.materialize import cached, summarized
+from cartlore.plans.sizing import broadcast_if_small
 
 
 def weighted(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -35,6 +35,32 @@ def item_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return held.groupBy(*by, "item").agg(F.sum("weight").alias("freq"))
 
 
+@dataclass(frozen=True)
+class ScopeFacts:
+    """A ``table`` with one row for each of ``n_scopes``; without ``by`` it has a single row."""
+
+    table: DataFrame
+    by: list[str]
+    n_scopes: int
+
+    def extended(self, *expressions: str) -> ScopeFacts:
+        """With further columns, each of which may refer to the ones before it."""
+        return replace(self, table=self.table.selectExpr("*", *expressions))
+
+    @cached_property
+    def only_row(self) -> Row:
+        return self.table.first()
+
+    def attach(self, df: DataFrame, *columns: str) -> DataFrame:
+        """Add some of the columns to the rows of each scope: as constants, or by a join."""
+        if not self.by:
+            types = dict(self.table.dtypes)
+            constants = (f"cast({self.only_row[c]} AS {types[c]}) AS {c}" for c in columns)
+            return df.selectExpr("*", *constants)
+        facts = self.table.select(*self.by, *columns)
+        return df.join(broadcast_if_small(facts, self.n_scopes * len(facts.columns)), self.by)
+
+
 @dataclass(frozen=True)
 class Census:
     """Weighted ``baskets``, the counts of their items, and what counts as frequent among them.
@@ -76,33 +102,22 @@ class Census:
         return self.keep_frequent(self.items)
 
     @cached_property
-    def scopes(self) -> DataFrame:
-        """``[*by, n_baskets, n_rows, n_values, min_count]``; the values are the rows' items."""
+    def scopes(self) -> ScopeFacts:
+        """Each scope's ``n_baskets``, ``n_rows``, ``n_values`` (their items) and ``min_count``."""
         if self.by:
-            sizes = self.counts.where("item IS NULL").select(*self.by, "freq", "n_rows", "n_values")
+            sizes = self.counts.where("item IS NULL").withColumnRenamed("freq", "n_baskets")
         else:
-            sizes = self.counts.sparkSession.sql(
-                "VALUES (bigint(:n_baskets), bigint(:n_rows), bigint(:n_values))",
-                self.totals.asDict(),
-            )
-        threshold = count_threshold(self.min_support, F.col("n_baskets"))
-        named = sizes.toDF(*self.by, "n_baskets", "n_rows", "n_values")
-        return named.withColumn("min_count", F.greatest(threshold, F.lit(self.floor)))
-
-    def attach(self, df: DataFrame, *columns: str, facts: DataFrame | None = None) -> DataFrame:
-        """Add to the rows of each scope some columns of ``scopes``, or of ``facts`` made of it."""
-        facts = (self.scopes if facts is None else facts).select(*self.by, *columns)
-        if not self.by:
-            values = facts.first()
-            return df.withColumns({c: F.lit(values[c]).cast(kind) for c, kind in facts.dtypes})
-        few = self.totals.n_scopes * len(facts.columns) <= BROADCAST_VALUES.of(df)
-        return df.join(F.broadcast(facts) if few else facts, self.by)
+            names = ("n_baskets", "n_rows", "n_values")
+            values = ", ".join(f"{self.totals[name]}L" for name in names)
+            sizes = self.counts.sparkSession.sql(f"VALUES ({values}) AS sizes({', '.join(names)})")
+        threshold = f"greatest(ceil({self.min_support}D * n_baskets), {self.floor}) AS min_count"
+        return ScopeFacts(sizes, self.by, self.totals.n_scopes).extended(threshold)
 
     def keep_frequent(self, counts: DataFrame) -> DataFrame:
         """The rows whose ``freq`` reaches the threshold of their scope."""
         if not self.by:
             return counts.where(F.col("freq") >= self.min_count)
-        return self.attach(counts, "min_count").where("freq >= min_count").drop("min_count")
+        return self.scopes.attach(counts, "min_count").where("freq >= min_count").drop("min_count")
 
 
 @contextmanager

@@ -64,7 +64,8 @@ def sweep_thresholds(
         "n_served": recommend(contenders, rules, by=["min_support"]),
     }
     # One more row per support keeps the settings under which nothing is found.
-    settings = census.scopes.select(each(supports).alias("min_support"), F.expr("1D AS confidence"))
+    one_row = census.scopes.table
+    settings = one_row.select(each(supports).alias("min_support"), F.lit(1.0).alias("confidence"))
     reached = F.col("confidence") >= F.col("min_confidence")
     return (
         union_all(

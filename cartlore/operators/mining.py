@@ -72,7 +72,7 @@ def mine_census(
         found = _mine_by_joins(census, max_size)
     else:
         found = _mine_with_mllib(census, max_size, n_groups)
-    return checkpoint(census.attach(found.select(*census.by, "items", "freq"), "n_baskets"))
+    return checkpoint(census.scopes.attach(found.select(*census.by, "items", "freq"), "n_baskets"))
 
 
 def _mine_sharded(census: Census, max_size: int | None, n_groups: int | None) -> DataFrame:

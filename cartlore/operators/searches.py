@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,14 @@ from cartlore.operators.counting import Census, census_of, fold_equal, weighted
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.mining import mine_census, mine_itemsets
 from cartlore.operators.shards import ShardGrid
-from cartlore.plans.materialize import cached, checkpoint
+from cartlore.plans.materialize import checkpoint
 from cartlore.plans.ordering import with_rank
-from cartlore.plans.sizing import lookup
+from cartlore.plans.sizing import lookup, measured
 
 # The top k are first looked for among about this many times k triples of popular items.
 SEED_SURPLUS = 20
+# A sample is drawn this much larger than needed, so that one draw is nearly always enough.
+SAMPLE_SURPLUS = 1.05
 
 
 def conditional_bases(baskets: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -74,13 +77,26 @@ def sample_size(error: float, risk: float = 1e-3, n_itemsets: int = 1_000_000) -
     return math.ceil(math.log(2 * n_itemsets / risk) / (2 * error**2))
 
 
-def mine_sample(baskets: DataFrame, min_support: float, error: float, seed: int = 0) -> DataFrame:
-    """``[items, est_support]`` from a random sample of unweighted baskets, sized for ``error``."""
+def mine_sample(
+    rows: DataFrame,
+    min_support: float,
+    error: float,
+    to_baskets: Callable[[DataFrame], DataFrame] = lambda baskets: baskets,
+    seed: int = 0,
+) -> DataFrame:
+    """``[items, est_support]`` from a random sample of unweighted baskets, sized for ``error``.
+
+    ``to_baskets`` makes at most one basket of each row, and is spent on the sampled rows only. If
+    it rejects so many that the sample is too small, a larger one is drawn.
+    """
     wanted = sample_size(error)
-    with cached(baskets.select("items")) as baskets:
-        share = wanted / max(baskets.count(), wanted)
-        sample = checkpoint(baskets.sample(share, seed)) if share < 1 else baskets
-        found = mine_itemsets(sample, min_support, cache_input=False)
+    share = SAMPLE_SURPLUS * wanted / max(rows.count(), 1)
+    while True:
+        sample = measured(to_baskets(rows.sample(min(share, 1.0), seed)).select("items"))
+        if share >= 1 or sample.n_rows >= wanted:
+            break
+        share *= SAMPLE_SURPLUS * wanted / max(sample.n_rows, 1)
+    found = mine_itemsets(sample.rows, min_support, cache_input=False)
     return found.select("items", (F.col("freq") / F.col("n_baskets")).alias("est_support"))
 
 

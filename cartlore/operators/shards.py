@@ -14,11 +14,11 @@ they are used only to occupy cores that the slices would leave idle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.kernels.growth import shard_miner
-from cartlore.operators.counting import Census, fold_equal
+from cartlore.operators.counting import Census, ScopeFacts, fold_equal
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.support import count_occurring
 from cartlore.plans.limits import MIN_SLICE_COUNT, SLICE_VALUES, task_slots, tasks_for
@@ -34,20 +34,18 @@ SPARE_SLICE_FACTOR = 16
 SLICE_MARGIN = 0.85
 
 
-def rank_group(rank: Column, n_groups: Column | int) -> Column:
-    """The group that owns a rank. Neighbouring ranks, which cost alike, go to different groups."""
-    return F.pmod(rank, F.lit(n_groups)).cast("int")
+def conditional_prefixes(encoded: DataFrame, n_groups: int | str) -> DataFrame:
+    """Replace ``ranks`` by a row per ``group`` in it, with the ``prefix`` to its last rank.
 
-
-def conditional_prefixes(encoded: DataFrame, n_groups: Column | int) -> DataFrame:
-    """Replace ``ranks`` by a row per ``group`` in it, with the ``prefix`` to its last rank."""
-    from_rarest = F.reverse(F.transform("ranks", lambda rank: rank_group(rank, n_groups)))
-    length = F.expr("size(ranks) + 1 - int(array_position(_groups, group))")
+    A rank's group is its remainder by ``n_groups``, a number or a column, so that neighbouring
+    ranks, which cost alike, go to different groups.
+    """
+    from_rarest = f"reverse(transform(ranks, rank -> rank % {n_groups})) AS _groups"
+    prefix = "slice(ranks, 1, size(ranks) + 1 - int(array_position(_groups, group))) AS prefix"
     return (
-        encoded.withColumn("_groups", from_rarest)
-        .withColumn("group", F.explode(F.array_distinct("_groups")))
-        .withColumn("prefix", F.slice("ranks", 1, length))
-        .drop("ranks", "_groups")
+        encoded.selectExpr("*", from_rarest)
+        .selectExpr("*", "explode(array_distinct(_groups)) AS group")
+        .selectExpr("* EXCEPT (ranks, _groups)", prefix)
     )
 
 
@@ -57,16 +55,17 @@ class ShardGrid:
     def __init__(self, census: Census, dictionary: ItemDictionary, n_groups: int | None = None):
         self._census, self._dictionary = census, dictionary
         self._layout = _lay_out(census, dictionary.size, n_groups)
-        summary = self._layout.selectExpr(
-            "if(n_slices > 1, slice_count, NULL) AS lowest", "n_groups", "load * n_groups AS load"
-        )
+        layout = self._layout.table
         if census.by:
-            summary = summary.agg(F.min("lowest"), F.max("n_groups"), F.sum("load"))
-        lowest_count, most_groups, load = summary.first()
+            extremes = F.min("sliced_count"), F.max("n_groups"), F.sum("copied_load")
+            lowest_count, most_groups, load = layout.agg(*extremes).first()
+        else:
+            scope = self._layout.only_row
+            lowest_count, most_groups, load = scope.sliced_count, scope.n_groups, scope.copied_load
         self._sliced, self._grouped = lowest_count is not None, most_groups != 1
-        self._n_tasks = tasks_for(census.baskets, load or 0)
+        self._n_tasks = tasks_for(layout, load or 0)
         # At a tiny threshold a few long baskets in one slice would propose all their subsets.
-        self.trusts_long_itemsets = not self._sliced or lowest_count >= MIN_SLICE_COUNT.of(summary)
+        self.trusts_long_itemsets = not self._sliced or lowest_count >= MIN_SLICE_COUNT.of(layout)
 
     def mine(self, max_size: int | None = None) -> DataFrame:
         """The exact ``[*by, items, freq]`` of the frequent itemsets."""
@@ -79,19 +78,21 @@ class ShardGrid:
 
     def shards(self) -> DataFrame:
         """The weighted ``prefix`` rows of every scope, group and slice, partitioned by ``task``."""
-        census = self._census
-        encoded = fold_equal(self._dictionary.encode(census.baskets))
-        rows = census.attach(encoded, "n_slices", "n_groups", "slice_count", facts=self._layout)
-        rows = _deal_out(rows) if self._sliced else rows.withColumn("slice", F.lit(0))
+        by, encoded = self._census.by, self._dictionary.encode(self._census.baskets)
+        facts = ("n_slices", "n_groups", "slice_count")
+        if self._sliced:
+            rows = _deal_out(self._layout.attach(fold_equal(encoded), *facts))
+        else:
+            rows = self._layout.attach(encoded, *facts).selectExpr("*", "0 AS slice")
         if self._grouped:
-            rows = conditional_prefixes(rows, F.col("n_groups"))
+            rows = conditional_prefixes(rows, "n_groups")
         else:
-            rows = rows.withColumn("group", F.lit(0)).withColumnRenamed("ranks", "prefix")
+            rows = rows.selectExpr("*", "0 AS group", "ranks AS prefix")
         # A scope's shards go to consecutive tasks; hashing would leave some tasks with several.
-        first_task = F.hash(*census.by) if census.by else F.lit(0)
-        task = F.pmod(first_task + F.expr("bigint(slice) * n_groups + group"), self._n_tasks)
-        placed = rows.withColumn("task", task.cast("int")).repartitionById(self._n_tasks, "task")
-        return (fold_equal(placed) if self._grouped else placed).drop("n_slices")
+        shard = F.expr("bigint(slice) * n_groups + group")
+        task = F.pmod(F.hash(*by) + shard if by else shard, self._n_tasks).cast("int").alias("task")
+        placed = rows.select(task, *by, "slice", "group", *facts[1:], "prefix", "weight")
+        return placed.repartitionById(self._n_tasks, "task")
 
     def _settle(self, found: DataFrame) -> DataFrame:
         """Add up the slices, and count again only the itemsets that they leave in doubt."""
@@ -101,7 +102,7 @@ class ShardGrid:
         )
         # A slice that did not report an itemset holds it fewer than slice_count times.
         bounded = (
-            census.attach(sums, "n_slices", "slice_count", "min_count", facts=self._layout)
+            self._layout.attach(sums, "n_slices", "slice_count", "min_count")
             .withColumn("unreported", F.expr("(n_slices - n_reports) * (slice_count - 1)"))
             .where("freq + unreported >= min_count")
             .select(*by, "ranks", "freq", F.expr("unreported > 0 AS in_doubt"))
@@ -115,21 +116,19 @@ class ShardGrid:
         return settled.unionByName(census.keep_frequent(recounted))
 
 
-def _lay_out(census: Census, n_items: int, n_groups: int | None) -> DataFrame:
-    """The scopes with their ``load`` in values, ``n_slices``, ``n_groups`` and ``slice_count``."""
-    scopes = census.scopes
-    full_slice = SLICE_VALUES.of(scopes)
-    spare_count = SPARE_SLICE_FACTOR * MIN_SLICE_COUNT.of(scopes)
-    cores = f"ceil(n_rows / {max(census.totals.n_rows, 1)} * {task_slots(scopes)})"
+def _lay_out(census: Census, n_items: int, n_groups: int | None) -> ScopeFacts:
+    """The scopes with their ``n_slices``, ``n_groups`` and the ``slice_count`` to report at."""
+    full_slice, slots = SLICE_VALUES.of(census.baskets), task_slots(census.baskets)
+    spare_count = SPARE_SLICE_FACTOR * MIN_SLICE_COUNT.of(census.baskets)
     spare = f"least(load * {SPARE_SLICE_FACTOR} div {full_slice}, min_count div {spare_count})"
-    n_slices = f"greatest(ceil(load / {full_slice}), least({cores}, {spare}), 1)"
-    groups = n_groups or f"{cores} div n_slices"
-    slice_count = f"if(n_slices = 1, min_count, ceil({SLICE_MARGIN}D * min_count / n_slices))"
-    return (
-        scopes.withColumn("load", F.expr(f"least(n_values, n_rows * {n_items})"))
-        .withColumn("n_slices", F.expr(f"int({n_slices})"))
-        .withColumn("n_groups", F.expr(f"int(greatest(least({groups}, {n_items}), 1))"))
-        .withColumn("slice_count", F.expr(slice_count))
+    return census.scopes.extended(
+        f"least(n_values, n_rows * {n_items}) AS load",
+        f"ceil(n_rows / {max(census.totals.n_rows, 1)} * {slots}) AS cores",
+        f"int(greatest(ceil(load / {full_slice}), least(cores, {spare}), 1)) AS n_slices",
+        f"int(greatest(least({n_groups or 'cores div n_slices'}, {n_items}), 1)) AS n_groups",
+        f"if(n_slices > 1, ceil({SLICE_MARGIN}D * min_count / n_slices), NULL) AS sliced_count",
+        "coalesce(sliced_count, min_count) AS slice_count",
+        "load * n_groups AS copied_load",
     )
 
 

@@ -32,23 +32,30 @@ class Measured:
 
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast if they are small enough."""
-        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+        return broadcast_if_small(self.rows, self.n_values)
 
     def broadcast_blocks(self, order: Sequence[tuple[str, str]] = ()) -> list[Broadcast]:
         """The rows as a few Arrow tables of broadcast size; none if it would take too many."""
         n_blocks = max(1, -(-self.n_values // BROADCAST_VALUES.of(self.rows)))
         if n_blocks > BROADCAST_BLOCKS.of(self.rows):
             return []
+        if n_blocks == 1:
+            return [broadcast_table(self.rows, order)]
         block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
         return [broadcast_table(self.rows.where(block == n), order) for n in range(n_blocks)]
 
 
 def measured(df: DataFrame) -> Measured:
     """Checkpoint ``df`` and measure it."""
-    rows, size = summarized(df, n_rows=F.count("*"), n_values=F.sum(_values_in_row(df)))
+    rows, size = summarized(df, n_rows=F.count("*"), n_values=F.sum(values_in_row(df)))
     return Measured(rows, size.n_rows, size.n_values or 0)
 
 
+def broadcast_if_small(df: DataFrame, n_values: int) -> DataFrame:
+    """Mark ``df`` for broadcast if ``n_values``, its counted size, is within the limit."""
+    return F.broadcast(df) if n_values <= BROADCAST_VALUES.of(df) else df
+
+
 def lookup(df: DataFrame) -> DataFrame:
     """``df`` made ready for a join with rows whose keys may be hot.
 
@@ -73,7 +80,8 @@ def split_outsized(
     return rows.join(keys, key, "left_anti"), rows.join(keys, key, "left_semi")
 
 
-def _values_in_row(df: DataFrame) -> Column:
+def values_in_row(df: DataFrame) -> Column:
+    """The size of a row: 1, plus the elements of its lists, plus its text."""
     terms = ["1L"]
     for field in df.schema:
         if isinstance(field.dataType, ArrayType):

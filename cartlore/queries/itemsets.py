@@ -34,7 +34,7 @@ from cartlore.queries.common import (
     text_of,
 )
 from cartlore.sources.tables import as_tallies, read_baskets, read_spread, read_table
-from cartlore.sources.text import read_line_baskets
+from cartlore.sources.text import line_baskets, read_line_baskets
 from cartlore.sources.warehouse import brand_baskets, user_day_baskets, word_baskets
 
 
@@ -94,7 +94,8 @@ def top_k_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the frequent itemsets of the basket lines, with supports good to 0.01."""
-    preview = mine_sample(read_line_baskets(spark, data_dir), DEFAULT_MIN_SUPPORT, error=0.01)
+    lines = read_spread(spark, data_dir, "basket_lines")
+    preview = mine_sample(lines, DEFAULT_MIN_SUPPORT, error=0.01, to_baskets=line_baskets)
     return preview.select(*itemset_and_size(), "est_support")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlore.queries.common import MIN_SCOPE_COUNT, output_folder, read_supplied_rules, text_of
 from cartlore.sources.tables import as_profiles, read_profiles, spread, stream_table
-from cartlore.sources.text import parse_lines, valid_sets
+from cartlore.sources.text import line_baskets
 from cartlore.streaming.activity import OfferConversions, VisitBaskets
 from cartlore.streaming.items import DailyFrequentItems
 from cartlore.streaming.patterns import HeavyPairs, RuleMonitor, WindowItemsets
@@ -94,5 +94,5 @@ def stream_approx_frequent_pairs(
 ) -> DataFrame:
     """The item pairs in 2% of the basket lines, counted to within half a percent."""
     lines = spread(stream_table(spark, data_dir, "basket_lines"), data_dir, "basket_lines")
-    baskets = valid_sets(parse_lines(lines))
+    baskets = line_baskets(lines)
     return HeavyPairs(baskets, output_folder(spark, output), 0.02, error=0.005).catch_up()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartlore.functions.parsing import line_fault, line_tokens
 from cartlore.plans.materialize import cached, summarized
 from cartlore.plans.ordering import with_total_before
-from cartlore.plans.sizing import measured
+from cartlore.plans.sizing import broadcast_if_small, values_in_row
 from cartlore.sources.filesystem import enclosing_folder
 from cartlore.sources.tables import read_spread
 
@@ -59,7 +59,12 @@ def read_stored_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_line_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """``[items]`` of the valid lines of the ``basket_lines`` table."""
-    return valid_sets(parse_lines(read_stored_lines(spark, folder, "basket_lines")))
+    return line_baskets(read_spread(spark, folder, "basket_lines"))
+
+
+def line_baskets(lines: DataFrame) -> DataFrame:
+    """``[items]`` of the valid ones among rows with a ``line``."""
+    return parse_lines(lines).where("items IS NOT NULL").select("items")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -82,11 +87,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def valid_sets(parsed: DataFrame) -> DataFrame:
-    """``[items]`` of the valid ones among parsed lines."""
-    return parsed.where("items IS NOT NULL").select("items")
-
-
 class ParsedLines:
     """Parsed and counted lines, which can be given their positions.
 
@@ -101,14 +101,15 @@ class ParsedLines:
             F.count("*").alias("_n_lines"),
             F.count("line").alias("_n_invalid"),
         )
-        self._blocks, n = summarized(blocks, lines=F.sum("_n_lines"), invalid=F.sum("_n_invalid"))
-        self.n_invalid = n.invalid or 0
+        sums = {"lines": "_n_lines", "invalid": "_n_invalid", "values": values_in_row(blocks)}
+        self._blocks, n = summarized(blocks, **{name: F.sum(each) for name, each in sums.items()})
+        self._block_values, self.n_invalid = n.values or 0, n.invalid or 0
         self.n_valid = (n.lines or 0) - self.n_invalid
 
     @property
     def sets(self) -> DataFrame:
         """``[items]`` of the valid lines."""
-        return valid_sets(self.rows)
+        return self.rows.where("items IS NOT NULL").select("items")
 
     def indexed(self) -> DataFrame:
         """All rows with ``idx``: the 0-based position over all files, taken in name order."""
@@ -124,7 +125,7 @@ class ParsedLines:
 
     def _numbered(self, starts: DataFrame, name: str) -> DataFrame:
         """Number the lines of each block from its ``_start``."""
-        starts = measured(starts.select(*_BLOCK, "_start", "_first")).for_join()
+        starts = broadcast_if_small(starts.select(*_BLOCK, "_start", "_first"), self._block_values)
         if self._is_stored:
             in_block = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("byte_offset")) - 1
         else:

@@ -19,6 +19,14 @@ from cartlore.plans.materialize import checkpoint
 from cartlore.sources.filesystem import create_marker, names_descending
 
 
+def within_range_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Bound ``column`` by its extremes in ``wanted``, as constants that let a scan skip files."""
+    # As text, the extremes also survive where they are dates that Python cannot hold.
+    extremes = wanted.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    bounds = (F.lit(text).cast(wanted.schema[column].dataType) for text in extremes)
+    return stored.where(F.col(column).between(*bounds))
+
+
 class Commit(NamedTuple):
     """A finished version; a snapshot holds the whole table, any other only its changes."""
 
@@ -107,9 +115,8 @@ class KeyedTable(VersionedTable):
         if where is not None:
             rows = rows.where(where)
         if touching is not None and commits:
-            leading = touching.columns[0]
-            in_range = F.col(leading).between(*touching.agg(F.min(leading), F.max(leading)).first())
-            rows = rows.where(in_range).join(touching.distinct(), touching.columns, "left_semi")
+            nearby = within_range_of(rows, touching, touching.columns[0])
+            rows = nearby.join(touching.distinct(), touching.columns, "left_semi")
         return (self._newest(rows) if len(commits) > 1 else rows).select(*self._columns)
 
     def publish(self, rows: DataFrame, version: int) -> None:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from cartlore.functions.calendar import micros
 from cartlore.operators.timeline import merge_visits, visit_fragments, with_next_event
 from cartlore.plans.materialize import checkpoint
-from cartlore.streaming.job import StreamJob, first_deliveries
+from cartlore.streaming.feed import FeedJob
+from cartlore.streaming.job import StreamJob
 
 
-class VisitBaskets(StreamJob):
+class VisitBaskets(FeedJob):
     """Cuts each user's scans into visits at pauses longer than ``max_pause``.
 
     A late scan extends a stored visit or joins two, and the rows it absorbs are deleted.
@@ -26,8 +27,9 @@ class VisitBaskets(StreamJob):
         max_pause: timedelta = timedelta(minutes=30),
         horizon: str | None = None,
     ):
-        super().__init__(scans.sparkSession, folder)
-        self._scans, self._max_pause, self._horizon = scans, max_pause, horizon
+        readable = scans.select("scan_id", "received_at", "user_id", "item_id", "scanned_at")
+        super().__init__(readable.dropna(), "scan_id", folder, horizon)
+        self._max_pause = max_pause
         self._visits = self.keyed_table(
             "visits",
             "user_id long, started_at timestamp, ended_at timestamp, n_scans long, "
@@ -36,11 +38,6 @@ class VisitBaskets(StreamJob):
             sort_by="ended_at",
         )
 
-    def source(self) -> DataFrame:
-        needed = ["user_id", "item_id", "scanned_at"]
-        readable = self._scans.select("scan_id", "received_at", *needed).dropna(subset=needed)
-        return first_deliveries(readable, "scan_id", self._horizon).select(*needed)
-
     def apply(self, batch: DataFrame, version: int) -> None:
         in_reach = F.col("ended_at") >= _before_earliest(batch, "scanned_at", self._max_pause)
         stored = self._visits.read(version, batch.select("user_id"), where=in_reach)

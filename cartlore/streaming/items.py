@@ -9,10 +9,12 @@ from cartlore.functions.calendar import utc_date
 from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT, check_share, count_threshold
 from cartlore.operators.counting import item_counts
 from cartlore.operators.dictionary import ItemDictionary
+from cartlore.plans.sizing import lookup
 from cartlore.sources.filesystem import enclosing_folder
 from cartlore.sources.tables import file_stream
 from cartlore.sources.text import as_lines, parsed_lines, with_seq
-from cartlore.streaming.job import StreamJob, dated_baskets
+from cartlore.streaming.feed import ReceiptJob
+from cartlore.streaming.job import StreamJob
 
 
 class BasketFileIngest(StreamJob):
@@ -62,7 +64,7 @@ class BasketFileIngest(StreamJob):
         return self._frequent.read()
 
 
-class DailyFrequentItems(StreamJob):
+class DailyFrequentItems(ReceiptJob):
     """Ranks each UTC day's frequent items, and revises a day when late baskets arrive for it."""
 
     def __init__(
@@ -72,31 +74,28 @@ class DailyFrequentItems(StreamJob):
         min_support: float = DEFAULT_MIN_SUPPORT,
         horizon: str | None = None,
     ):
-        super().__init__(receipts.sparkSession, folder)
+        super().__init__(receipts, folder, horizon)
         check_share("min_support", min_support)
-        self._baskets, self._min_support = dated_baskets(receipts, horizon), min_support
+        self._min_support = min_support
         counts, key = "basket_date date, item_id long, freq long", ["basket_date", "item_id"]
+        self._days = self.keyed_table("days", "basket_date date, n_baskets long", ["basket_date"])
         self._counts = self.keyed_table("item_counts", counts, key)
         self._frequent = self.keyed_table(
             "frequent_items", f"{counts}, n_baskets long, item_rank int", key
         )
 
-    def source(self) -> DataFrame:
-        # One null per basket makes the same aggregation count the baskets as well.
-        entries = F.explode(F.array_append("items", F.lit(None).cast("long"))).alias("item_id")
-        held = self._baskets.select(utc_date("bought_at").alias("basket_date"), entries)
-        return held.groupBy("basket_date", "item_id").agg(F.count("*").alias("freq"))
-
     def apply(self, batch: DataFrame, version: int) -> None:
-        is_total = F.col("item_id").isNull()
-        days = batch.where(is_total).select("basket_date", F.col("freq").alias("n_baskets"))
-        self._counts.upsert(batch.where(~is_total), version)
-        dates = days.select("basket_date")
+        dated = batch.withColumn("basket_date", utc_date("bought_at"))
+        arrivals = lookup(dated.groupBy("basket_date").agg(F.count("*").alias("n_baskets")))
+        counts = item_counts(dated, ["basket_date"]).withColumnRenamed("item", "item_id")
+        self._days.add(arrivals, version)
+        self._counts.add(counts, version)
+        dates = arrivals.select("basket_date")
         # A day has at most its mean basket size divided by the support in frequent items.
         in_order = Window.partitionBy("basket_date").orderBy(F.desc("freq"), "item_id")
         ranked = (
             self._counts.read(touching=dates)
-            .join(days, "basket_date")
+            .join(self._days.read(), "basket_date")
             .where(F.col("freq") >= count_threshold(self._min_support, F.col("n_baskets")))
             .withColumn("item_rank", F.row_number().over(in_order) - 1)
         )

@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlore.functions.sets import item_set
 from cartlore.plans.materialize import checkpoint
 from cartlore.sources.versioned import AppendTable, KeyedTable
 
@@ -32,6 +31,10 @@ class StreamJob(ABC):
     def source(self) -> DataFrame:
         """The streaming rows that the job acts on."""
 
+    def admit(self, batch: DataFrame, version: int) -> DataFrame:
+        """The rows of a micro-batch that are to be applied; by default all."""
+        return batch
+
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Bring the tables up to date with a micro-batch, reading them as of before ``version``."""
@@ -67,7 +70,7 @@ class StreamJob(ABC):
 
     def _take(self, batch: DataFrame, version: int) -> None:
         with _adaptive(batch.sparkSession):
-            rows = checkpoint(batch) if self.stores_batches else batch
+            rows = self.admit(checkpoint(batch) if self.stores_batches else batch, version)
             if not rows.isEmpty():
                 self.apply(rows, version)
 
@@ -85,21 +88,3 @@ def _adaptive(session: SparkSession) -> Iterator[None]:
         yield
     finally:
         session.conf.set(setting, before)
-
-
-def first_deliveries(feed: DataFrame, key: str, horizon: str | None = None) -> DataFrame:
-    """The rows of a stream without the copies that are delivered again.
-
-    By default every key is remembered for good, so any delay is tolerated. A ``horizon`` such as
-    "30 days" bounds that state, by ignoring rows whose ``received_at`` lags the feed by more.
-    """
-    if horizon is None:
-        return feed.dropDuplicates([key])
-    return feed.withWatermark("received_at", horizon).dropDuplicates([key, "received_at"])
-
-
-def dated_baskets(receipts: DataFrame, horizon: str | None = None) -> DataFrame:
-    """``[bought_at, items]`` of a stream of receipts, each once, without those lacking a time."""
-    timed = receipts.select("basket_id", "bought_at", "received_at", "item_ids")
-    firsts = first_deliveries(timed.dropna(subset=["bought_at"]), "basket_id", horizon)
-    return firsts.select("bought_at", item_set("item_ids").alias("items"))

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.functions.calendar import utc_week_start
+from cartlore.functions.calendar import utc_midnight, utc_week_start
 from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT, check_positive, check_share
 from cartlore.operators.counting import census_of, fold_equal
 from cartlore.operators.dictionary import ItemDictionary
@@ -17,10 +16,11 @@ from cartlore.operators.rule_book import count_rule_hits
 from cartlore.operators.support import count_support
 from cartlore.plans.materialize import checkpoint
 from cartlore.plans.sizing import lookup
-from cartlore.streaming.job import StreamJob, dated_baskets
+from cartlore.streaming.feed import ReceiptJob, dated_baskets
+from cartlore.streaming.job import StreamJob
 
 
-class WindowItemsets(StreamJob):
+class WindowItemsets(ReceiptJob):
     """Frequent itemsets of windows of ``n_weeks`` that start every Monday, UTC.
 
     A micro-batch has the windows that it touches mined again, together, and replaces their rows.
@@ -35,28 +35,24 @@ class WindowItemsets(StreamJob):
         n_weeks: int = 4,
         horizon: str | None = None,
     ):
-        super().__init__(receipts.sparkSession, folder)
+        super().__init__(receipts, folder, horizon)
         check_share("min_support", min_support)
         check_positive("n_weeks", n_weeks)
-        self._arrivals = dated_baskets(receipts, horizon)
         self._min_support, self._min_count, self._n_weeks = min_support, min_count, n_weeks
-        self._baskets = self.append_table("baskets", "week_start date, items array<long>")
         self._itemsets = self.keyed_table(
             "itemsets",
             "window_start date, items array<long>, freq long, n_baskets long",
             ["window_start", "items"],
         )
 
-    def source(self) -> DataFrame:
-        return self._arrivals.select(utc_week_start("bought_at").alias("week_start"), "items")
-
     def apply(self, batch: DataFrame, version: int) -> None:
-        self._baskets.append(batch.sortWithinPartitions("week_start"), version)
-        windows = lookup(self._in_windows(batch.select("week_start").distinct()).distinct())
-        first, last = windows.agg(F.min("window_start"), F.max("window_start")).first()
+        windows = lookup(self._in_windows(_by_week(batch).select("week_start")).distinct())
+        day = F.unix_date("window_start")
+        first, last = windows.agg(F.min(day), F.max(day)).first()
         # Constant bounds let the scan skip the files of all other weeks.
-        in_reach = F.col("week_start").between(first, last + timedelta(weeks=self._n_weeks - 1))
-        weekly = self._baskets.read().where(in_reach)
+        span = utc_midnight(first), utc_midnight(last + 7 * self._n_weeks)
+        in_reach = self.received.read().where(F.col("bought_at").between(*span))
+        weekly = _by_week(dated_baskets(in_reach))
         # Each week is made compact once, before it is copied into its windows.
         with census_of(weekly, self._min_support, by=["week_start"], cache_input=False) as weeks:
             compact = fold_equal(ItemDictionary.of_unions(weeks).restrict(weeks.baskets))
@@ -126,7 +122,7 @@ class HeavyPairs(StreamJob):
         return columns.toDF("item_a", "item_b", "est_freq", "n_baskets")
 
 
-class RuleMonitor(StreamJob):
+class RuleMonitor(ReceiptJob):
     """Counts per week how supplied rules hold, and flags those far below their stated confidence.
 
     A week raises an alert if at least ``min_baskets`` hold the antecedent and the observed
@@ -142,20 +138,16 @@ class RuleMonitor(StreamJob):
         tolerance: float = 0.5,
         horizon: str | None = None,
     ):
-        super().__init__(receipts.sparkSession, folder)
-        self._baskets, self._rules = dated_baskets(receipts, horizon), rules
-        self._min_baskets, self._tolerance = min_baskets, tolerance
+        super().__init__(receipts, folder, horizon)
+        self._rules, self._min_baskets, self._tolerance = rules, min_baskets, tolerance
         self._counts = self.keyed_table(
             "rule_counts",
             "rule_id long, week_start date, antecedent_freq long, freq long",
             ["rule_id", "week_start"],
         )
 
-    def source(self) -> DataFrame:
-        return self._baskets.select(utc_week_start("bought_at").alias("week_start"), "items")
-
     def apply(self, batch: DataFrame, version: int) -> None:
-        self._counts.add(count_rule_hits(batch, self._rules, per=["week_start"]), version)
+        self._counts.add(count_rule_hits(_by_week(batch), self._rules, per=["week_start"]), version)
 
     def result(self) -> DataFrame:
         """``[rule_id, week_start, antecedent_freq, freq, alert]``."""
@@ -165,3 +157,7 @@ class RuleMonitor(StreamJob):
         )
         stated = self._counts.read().join(self._rules.select("rule_id", "confidence"), "rule_id")
         return stated.withColumn("alert", alert).drop("confidence")
+
+
+def _by_week(baskets: DataFrame) -> DataFrame:
+    return baskets.select(utc_week_start("bought_at").alias("week_start"), "items")

@@ -35,11 +35,12 @@ def test_each_anchor_is_mined_among_its_own_baskets(spark):
     assert rows_of(found) == Counter(expected)
 
 
-def test_a_sample_estimates_supports_within_its_error(spark):
+def test_a_sample_estimates_supports_within_its_error_though_half_the_rows_are_unusable(spark):
     support, error = 0.15, 0.05
     baskets = sorted(random_sets(3, 3 * sample_size(error)))
     true = {items: n / len(baskets) for items, n in plain.itemsets(baskets).items()}
-    found = dict(rows_of(mine_sample(basket_frame(spark, baskets), support, error)).keys())
+    rows = basket_frame(spark, baskets + [None] * len(baskets))
+    found = dict(rows_of(mine_sample(rows, support, error, lambda df: df.dropna())).keys())
     assert {items for items, share in true.items() if share >= support + error} <= set(found)
     assert 0 < max(abs(share - true[items]) for items, share in found.items()) <= error
 
