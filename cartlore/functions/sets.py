@@ -1,4 +1,4 @@
-"""Expressions on item sets: arrays that are ascending and hold neither nulls nor repeats."""
+"""Expressions on item sets: arrays that hold neither nulls nor repeats."""
 
 from __future__ import annotations
 
@@ -13,13 +13,26 @@ from pyspark.sql.types import ArrayType, DataType
 SIZE_BAND_BOUNDS = (25, 50, 100, 500)
 
 
-def item_set(items: Column | str) -> Column:
+def distinct_items(items: Column | str) -> Column:
     """The set of the non-null members of a list. A null list is the empty set."""
-    return F.coalesce(F.sort_array(F.array_except(items, F.array(F.lit(None)))), F.array())
+    return F.coalesce(F.array_except(items, F.expr("array(NULL)")), F.array())
+
+
+def item_set(items: Column | str) -> Column:
+    """The same set in ascending order, in which equal sets are equal arrays."""
+    return F.sort_array(distinct_items(items))
+
+
+def members(items: str) -> Column:
+    """A row for each member of a set.
+
+    From a plain ``explode`` Spark infers filters that would work out the set twice more.
+    """
+    return F.explode(F.when(F.size(items) > 0, F.col(items)))
 
 
 def collect_item_set(item: Column | str) -> Column:
-    """Aggregate a group's non-null items into a set."""
+    """Aggregate a group's non-null items into an ascending set."""
     return F.sort_array(F.collect_set(item))
 
 
@@ -34,6 +47,6 @@ def size_band(n_items: Column, bounds: Sequence[int] = SIZE_BAND_BOUNDS) -> Colu
     return sum(((n_items > bound).cast("int") for bound in bounds), F.lit(0))
 
 
-def array_literal(values: Sequence[int | float | str], element: DataType) -> Column:
+def array_literal(values: Sequence[object], element: DataType) -> Column:
     """A constant array, handed to Spark in one call instead of one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.sets import item_set, set_text, size_band
@@ -17,6 +17,8 @@ from cartlore.operators.counting import census_of, fold_equal, item_counts, weig
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.rule_book import review_rules
 from cartlore.plans.materialize import checkpoint, union_all
+from cartlore.plans.ordering import with_position
+from cartlore.plans.sizing import lookup
 from cartlore.sources.screening import screened
 from cartlore.sources.sinks import write_ordered_text, write_table
 from cartlore.sources.tables import as_tallies
@@ -28,7 +30,7 @@ def load_basket_lines(lines: DataFrame, output: str, strict: bool = False) -> Da
     n_repeats = (F.col("n_tokens") - F.size("items")).alias("n_repeats")
     with screened(lines, f"{output}/quarantine", strict) as parsed:
         valid = parsed.indexed().where("items IS NOT NULL")
-        baskets = valid.select("idx", "file_name", "items", n_repeats)
+        baskets = valid.select("idx", "file_name", _ascending(), n_repeats)
         return write_table(baskets, f"{output}/baskets")
 
 
@@ -36,7 +38,7 @@ def load_profile_lines(lines: DataFrame, output: str) -> DataFrame:
     """Write every line as a row of ``profiles``; an invalid one has null ``items`` and ``band``."""
     band = size_band(F.array_size("items")).alias("band")
     with parsed_lines(lines) as parsed:
-        profiles = parsed.indexed().select("idx", "file_name", "items", band)
+        profiles = parsed.indexed().select("idx", "file_name", _ascending(), band)
         return write_table(profiles, f"{output}/profiles")
 
 
@@ -64,18 +66,22 @@ def load_scans(scans: DataFrame, output: str) -> DataFrame:
     return write_table(assemble_scans(scans), f"{output}/baskets")
 
 
-def export_named_baskets(rows: DataFrame, key: str, name: str, output: str) -> DataFrame:
-    """Write rows of a basket ``key`` and a product ``name`` as basket text, in key order.
+def export_named_baskets(lines: DataFrame, products: DataFrame, output: str) -> DataFrame:
+    """Write ``lines`` of ``[basket_id, product]`` as basket text, in the order of the baskets.
 
-    Names are numbered by popularity from 1, which keeps 0 free to mean "no recommendation". The
-    table ``dictionary`` decodes them. Returns ``[key, items]`` with the numbers.
+    The items are the names in ``products``, which has ``[product, name]``. They are numbered by
+    popularity from 1, which keeps 0 free to mean "no recommendation", and the table ``dictionary``
+    decodes them. Returns ``[basket_id, items]`` with the numbers.
     """
-    named = checkpoint(gather_sets(rows, [key], name))
-    dictionary = ItemDictionary(item_counts(named))
+    # Until its popularity is known, a name travels as its position in the alphabet.
+    names = with_position(products.select("name").dropna().distinct(), ["name"], "item")
+    itemized = lines.join(lookup(products.join(names, "name").drop("name")), "product")
+    baskets = checkpoint(gather_sets(itemized, ["basket_id"], "item"))
+    dictionary = ItemDictionary(item_counts(baskets))
     numbers = F.transform("ranks", lambda rank: rank + 1).alias("items")
-    numbered = checkpoint(dictionary.encode(named).select(key, numbers))
-    write_ordered_text(numbered, set_text("items"), key, f"{output}/{BASKET_INPUT}")
-    entries = dictionary.table.select(F.col("rank") + 1, "item", "freq")
+    numbered = checkpoint(dictionary.encode(baskets).select("basket_id", numbers))
+    write_ordered_text(numbered, set_text("items"), "basket_id", f"{output}/{BASKET_INPUT}")
+    entries = dictionary.table.join(names, "item").select(F.col("rank") + 1, "name", "freq")
     write_table(entries.toDF("item_no", "name", "n_baskets"), f"{output}/dictionary")
     return numbered
 
@@ -91,5 +97,9 @@ def compact_baskets(baskets: DataFrame, min_support: float, output: str) -> Data
 def merge_tallies(baskets: DataFrame, tallies: DataFrame, output: str) -> DataFrame:
     """Write single baskets and stored tallies as one table ``merged`` of ``[items, weight]``."""
     write_table(tallies.where(F.zeroifnull("weight") <= 0), f"{output}/quarantine")
-    merged = fold_equal(weighted(baskets).unionByName(as_tallies(tallies)))
-    return write_table(merged, f"{output}/merged")
+    both = weighted(baskets).unionByName(as_tallies(tallies))
+    return write_table(fold_equal(both.select(_ascending(), "weight")), f"{output}/merged")
+
+
+def _ascending() -> Column:
+    return F.sort_array("items").alias("items")

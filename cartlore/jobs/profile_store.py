@@ -32,7 +32,7 @@ class ProfileStore:
 
     def start_from(self, profiles: DataFrame) -> None:
         """Fill an empty store; one that is already in use stays as it is."""
-        self._profiles.publish(profiles, 0)
+        self._profiles.publish(profiles.withColumn("items", F.sort_array("items")), 0)
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Merge a feed, and return every profile with the ``n_added`` and ``n_removed`` by it."""

@@ -33,8 +33,8 @@ class WeightedBitmaps:
     with that digit. A weighted count is then a plain count of bits per digit.
     """
 
-    def __init__(self, baskets: np.ndarray, items: np.ndarray, weights: np.ndarray, n_items: int):
-        digits_used = int(np.bitwise_or.reduce(weights))
+    def __init__(self, baskets: np.ndarray, items: np.ndarray, weights: np.ndarray):
+        n_items, digits_used = items.max(initial=0) + 1, int(np.bitwise_or.reduce(weights))
         self._digits = np.array([1 << n for n in range(63) if digits_used >> n & 1])
         sections = []
         for digit in self._digits:

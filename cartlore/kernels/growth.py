@@ -68,7 +68,7 @@ def _project(baskets, items, weights, owned, min_count, max_size) -> Found:
 def _intersect(baskets, items, weights, owned, min_count, max_size) -> Found:
     """Dense slices: join each set with its earlier siblings, which differ in the last item."""
     singles = np.arange(items.max() + 1)
-    index = WeightedBitmaps(baskets, items, weights, len(singles))
+    index = WeightedBitmaps(baskets, items, weights)
 
     def extend(sets, bitmaps, parents, n_siblings) -> Found:
         for run in runs_within(n_siblings * bitmaps.shape[1], STEP_WORDS):

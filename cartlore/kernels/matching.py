@@ -37,26 +37,27 @@ class Contest:
 
     def winners(self) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of row and rule, ordered by row and then by preference."""
-        pending, step = np.arange(len(self._rules.table)), FIRST_STEP_RULES
-        while len(pending) and self._wanted.any():
-            self._pack_waiting()
-            pending = self._rules.possible(pending, self._slots)
-            few_left = len(self._waiting) / REPACK_FACTOR
-            while len(pending) and np.count_nonzero(self._wanted) > few_left:
-                self._try(pending[:step])
-                pending = pending[step:]
-                step = min(2 * step, max(1, STEP_WORDS // self._held.shape[1]))
+        pending, step = self._pack_waiting(), FIRST_STEP_RULES
+        while len(pending):
+            tried, pending = pending[:step], pending[step:]
+            self._try(tried)
+            step = min(2 * step, max(1, STEP_WORDS // self._held.shape[1]))
+            if REPACK_FACTOR * np.count_nonzero(self._wanted) <= len(self._waiting):
+                pending = self._pack_waiting()
+                pending = pending[pending > tried[-1]]
         order = np.argsort(self._won_rows, kind="stable")
         return self._won_rows[order], self._won_rules[order]
 
-    def _pack_waiting(self) -> None:
-        """Give a bit only to the rows that still want an item, so later rules meet fewer words."""
+    def _pack_waiting(self) -> np.ndarray:
+        """Give a bit only to the rows that still want an item; return the rules they may match."""
         is_waiting = self._wanted > 0
         kept = is_waiting[self._piece.rows]
         rows, items = self._piece.rows[kept], self._piece.items[kept]
         self._waiting, self._bit_of = np.flatnonzero(is_waiting), np.cumsum(is_waiting) - 1
-        self._slots = self._rules.slots(items)
-        self._held = self._bitmaps(rows, self._slots[items], self._slots.max() + 1)
+        possible, self._slots = self._rules.within(items)
+        slots = self._slots[items]
+        self._held = self._bitmaps(rows, slots, slots.max(initial=0) + 1)
+        return possible
 
     def _bitmaps(self, rows: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
         return pack(self._bit_of[rows], slots, len(self._waiting), n_slots)

@@ -7,24 +7,31 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from cartlore.kernels.lists import flatten, numbered, places, runs_within, spans, starts_of, whole
+from cartlore.kernels.lists import (
+    flatten,
+    numbered,
+    owners,
+    places,
+    runs_within,
+    spans,
+    starts_of,
+    whole,
+)
 
 # How many basket items are sorted and counted in one step.
 STEP_VALUES = 1 << 18
 
 
 def companions(
-    items: np.ndarray, widths: np.ndarray, first_anchor: np.ndarray, n_anchors: np.ndarray
+    items: np.ndarray, widths: np.ndarray, anchors: np.ndarray, baskets: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Anchors, the items in their baskets and how often, for a few whole anchors at a time.
 
-    ``items`` lists baskets of the given ``widths``, in each of which the anchors lie side by side.
+    ``items`` lists baskets of the given ``widths``; ``baskets`` says where each anchor occurs.
     """
-    starts, n_items = starts_of(widths), items.max() + 1
-    anchors = items[spans(starts + first_anchor, n_anchors)]
-    by_anchor = np.argsort(anchors)
-    anchors = anchors[by_anchor]
-    starts, widths = (np.repeat(column, n_anchors)[by_anchor] for column in (starts, widths))
+    by_anchor, n_items = np.argsort(anchors), items.max() + 1
+    anchors, baskets = anchors[by_anchor], baskets[by_anchor]
+    starts, widths = starts_of(widths)[baskets], widths[baskets]
     for run in runs_within(np.bincount(anchors, widths), STEP_VALUES):
         at = slice(*np.searchsorted(anchors, [run.start, run.stop]))
         met = np.repeat(anchors[at] * n_items, widths[at]) + items[spans(starts[at], widths[at])]
@@ -33,7 +40,7 @@ def companions(
 
 
 def companion_counter(min_count: int, min_share: float, top: int | None) -> Callable:
-    """The grouped function from a cell's baskets to ``[item, other, freq]``.
+    """The grouped function from a cell's ``[items, anchors]`` to ``[item, other, freq]``.
 
     A cell with a negative number sees only part of its anchors' baskets, so it prunes nothing.
     """
@@ -52,10 +59,11 @@ def companion_counter(min_count: int, min_share: float, top: int | None) -> Call
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell = pa.Table.from_batches(batches)
         is_complete = cell["cell"][0].as_py() >= 0
-        widths, values = flatten(cell["items"])
-        names, items = numbered(values)
-        anchors = cell["first_anchor"].to_numpy(), cell["n_anchors"].to_numpy()
-        for item, other, freq in companions(items, widths, *anchors):
+        (widths, held), (n_anchors, owned) = flatten(cell["items"]), flatten(cell["anchors"])
+        names, numbers = numbered(pa.concat_arrays([held, owned]))
+        items, anchors, baskets = numbers[: len(held)], numbers[len(held) :], owners(n_anchors)
+        enough = np.bincount(anchors)[anchors] >= (min_count if is_complete else 1)
+        for item, other, freq in companions(items, widths, anchors[enough], baskets[enough]):
             kept = strongest(item, other, freq) if is_complete else item != other
             columns = [names.take(item[kept]), names.take(other[kept]), pa.array(freq[kept])]
             yield pa.record_batch(columns, names=["item", "other", "freq"])

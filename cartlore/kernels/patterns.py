@@ -6,8 +6,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from cartlore.kernels.bitmaps import STEP_WORDS, WeightedBitmaps
@@ -28,39 +28,47 @@ class Piece(NamedTuple):
 class Patterns:
     """Item sets whose items, and any ``other_items`` after them, are numbered from 0.
 
+    Each pattern is filed under its pivot, the member that the fewest patterns share. A piece looks
+    only at those filed under its own items, so its cost does not grow with the whole list.
+
     Only the items that a piece holds get a bitmap. Their *slots* number these bitmaps from 1;
     every other item has slot 0, whose bitmap stays empty.
     """
 
     def __init__(self, sets: pa.ChunkedArray, other_items: Sequence[pa.Array] = ()):
-        self.lengths, items = flatten(sets)
+        self.lengths, members = flatten(sets)
         self.starts = starts_of(self.lengths)
-        others = [other.cast(items.type) for other in other_items]
-        numbered = pa.concat_arrays([items, *others]).dictionary_encode()
-        self.vocabulary, self.items = numbered.dictionary, numbered.indices.to_numpy()
+        values = pa.concat_arrays([members, *(other.cast(members.type) for other in other_items)])
+        self.items, self.vocabulary = pd.factorize(values.to_pandas())
+
+        items, n_items = self.items[: len(members)], max(1, len(self.vocabulary))
+        usage = np.bincount(items)[items] * n_items + items
+        non_empty = np.flatnonzero(self.lengths)
+        pivots = np.minimum.reduceat(usage, self.starts[non_empty]) % n_items
+        self._filed = non_empty[np.argsort(pivots)]
+        self._n_filed = np.bincount(pivots, minlength=n_items)
+        self._first_filed = starts_of(self._n_filed)
 
     def pieces(self, sets: pa.Array, members: np.ndarray) -> Iterator[Piece]:
         """The given members of a list column, in pieces whose bitmaps fit in memory."""
         lengths, values = flatten(sets.take(members))
-        items = pc.index_in(values, value_set=self.vocabulary).fill_null(-1).to_numpy()
+        encoded = values.dictionary_encode()
+        known = pa.array(self.vocabulary.get_indexer(encoded.dictionary.to_pandas()))
+        items = known.take(encoded.indices).fill_null(-1).to_numpy()
         rows, items = owners(lengths)[items >= 0], items[items >= 0]
-        n_bitmaps = max(1, min(len(self.vocabulary), len(items)))
-        step = max(64, PIECE_BITS // n_bitmaps)
+        step = max(64, PIECE_BITS // max(1, len(known)))
         for start in range(0, len(members), step):
             held = slice(*np.searchsorted(rows, [start, start + step]))
             yield Piece(members[start : start + step], rows[held] - start, items[held])
 
-    def slots(self, items: np.ndarray) -> np.ndarray:
-        """The slot of every item of the vocabulary when just ``items`` get a bitmap."""
-        present = np.zeros(len(self.vocabulary), dtype=bool)
-        present[items] = True
-        return np.cumsum(present) * present
-
-    def possible(self, chosen: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """Those of the chosen non-empty patterns whose items all have a bitmap."""
-        lengths = self.lengths[chosen]
-        members = slots[self.items[spans(self.starts[chosen], lengths)]]
-        return chosen[np.minimum.reduceat(members, starts_of(lengths)) > 0]
+    def within(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The non-empty patterns made up of just ``items``, in order, and each item's slot."""
+        present = pd.unique(items)
+        slots = np.zeros(len(self.vocabulary), dtype=np.int32)
+        slots[present] = np.arange(1, len(present) + 1)
+        filed = np.sort(self._filed[spans(self._first_filed[present], self._n_filed[present])])
+        members = slots[self.items[spans(self.starts[filed], self.lengths[filed])]]
+        return filed[np.minimum.reduceat(members, starts_of(self.lengths[filed])) > 0], slots
 
     def holders(self, chosen: np.ndarray, slots: np.ndarray, bitmaps: np.ndarray) -> np.ndarray:
         """For each chosen pattern, the bitmap of the rows that hold all its items."""
@@ -78,13 +86,13 @@ class Tally(Patterns):
     def __init__(self, itemsets: pa.Table):
         super().__init__(itemsets["items"])
         self._itemsets, self._freq = itemsets, np.zeros(len(itemsets), dtype=np.int64)
+        self._empty = np.flatnonzero(self.lengths == 0)
 
     def add(self, piece: Piece, weights: np.ndarray) -> None:
         """Count in a piece of baskets with these weights."""
-        slots = self.slots(piece.items)
-        index = WeightedBitmaps(piece.rows, slots[piece.items], weights, slots.max(initial=0) + 1)
-        self._freq[self.lengths == 0] += weights.sum()
-        possible = self.possible(np.flatnonzero(self.lengths), slots)
+        possible, slots = self.within(piece.items)
+        index = WeightedBitmaps(piece.rows, slots[piece.items], weights)
+        self._freq[self._empty] += weights.sum()
         step = max(1, STEP_WORDS // index.bitmaps.shape[1])
         for start in range(0, len(possible), step):
             chosen = possible[start : start + step]

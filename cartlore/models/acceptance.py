@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlore.functions.sets import members
 from cartlore.operators.counting import item_counts
 from cartlore.operators.pairs import co_occurrences
 from cartlore.plans.materialize import cached, checkpoint
@@ -72,12 +73,12 @@ def _with_features(
 ) -> DataFrame:
     pair = ["user_id", "item"]
     # Spark estimates exploded rows by their input, and must not broadcast them on that basis.
-    holdings = profiles.selectExpr("user_id", "explode(items) AS item", "1 AS held").hint("merge")
+    holdings = profiles.select("user_id", members("items").alias("item")).hint("merge")
     visits = baskets.groupBy("user_id").agg(F.count("*").alias("n_visits"))
     purchases = item_counts(baskets, ["user_id"]).withColumnRenamed("freq", "n_bought")
     asked = offers.select(*pair).dropna().distinct()
     personal = (
-        asked.join(holdings, pair, "left")
+        asked.join(holdings.withColumn("held", F.lit(1)), pair, "left")
         .join(purchases, pair, "left")
         .join(_affinity(asked, holdings, baskets), pair, "left")
         .join(lookup(visits), "user_id", "left")

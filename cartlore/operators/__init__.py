@@ -7,7 +7,7 @@ The operators agree on a few column names:
 * rules are ``antecedent``, ``consequent`` and ``confidence``
 
 A set is an array of integers or strings without nulls or repeats, as made by
-``cartlore.functions.sets.item_set``. Itemsets and antecedents are also ascending, so that they can
-be join keys. Where an operator takes ``by``, each value of those columns is a scope that is
-treated on its own, and rows with a null there belong to no scope.
+``distinct_items``. Itemsets and antecedents are also ascending, as made by ``item_set``, so that
+they can be join keys. Where an operator takes ``by``, each value of those columns is a scope that
+is treated on its own, and rows with a null there belong to no scope.
 """

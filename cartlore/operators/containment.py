@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlore.functions.sets import members
 from cartlore.plans.limits import SEARCHED_SET_ITEMS, SHUFFLED_SET_ITEMS, shuffle_partitions
 from cartlore.plans.materialize import summarized, with_row_id
 from cartlore.plans.sizing import measured
@@ -37,15 +38,13 @@ def containment_join(
     Narrow sets are tested as arrays. Wide ones are never copied or searched: their matches are
     confirmed by a second join, item by item.
     """
-    held = sets.withColumn("_width", F.size("items")).withColumn("_item", F.explode("items"))
+    held = sets.withColumn("_width", F.size("items")).withColumn("_item", members("items"))
     index = _PivotIndex(patterns, pattern, probe, by, held)
     narrow = (SEARCHED_SET_ITEMS if index.is_broadcast else SHUFFLED_SET_ITEMS).of(sets)
     output = [*sets.drop("items").columns, *patterns.drop(*by).columns, "completed_at", "probe_at"]
 
-    entries = (
-        sets.where(F.size("items") <= narrow)
-        .withColumn("_set", F.xxhash64(*sets.columns))
-        .withColumn("_item", F.explode("items"))
+    entries = sets.withColumn("_set", F.xxhash64(*sets.columns)).selectExpr(
+        "*", f"explode(if(size(items) <= {narrow}, items, NULL)) AS _item"
     )
     matches = index.match_arrays(entries).select(*output)
     if index.widest_set <= narrow:
@@ -133,14 +132,14 @@ class _PivotIndex:
     def _file(self, pattern: str) -> DataFrame:
         """Add ``_members``, rarest first, and the pivot ``_item``; drop what no set can hold."""
         rarest_first = F.expr("sort_array(collect_list(struct(_holders, _item)))._item AS _members")
-        members = (
+        ordered = (
             self._patterns.select("_pattern", *self._by, F.explode(pattern).alias("_item"))
             .join(self._holders, self._keys)
             .groupBy("_pattern")
             .agg(rarest_first)
         )
         return (
-            self._patterns.join(members, "_pattern")
+            self._patterns.join(ordered, "_pattern")
             .where(F.size("_members") == F.size(pattern))
             .withColumn("_item", F.get("_members", 0))
         )

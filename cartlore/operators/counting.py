@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cartlore.functions.sets import members
 from cartlore.functions.thresholds import check_share
 from cartlore.plans.materialize import cached, summarized
 from cartlore.plans.sizing import broadcast_if_small
@@ -31,7 +32,7 @@ def fold_equal(baskets: DataFrame) -> DataFrame:
 
 def item_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``[*by, item, freq]``: the weight of the baskets that hold each item."""
-    held = weighted(baskets, by).select(*by, F.explode("items").alias("item"), "weight")
+    held = weighted(baskets, by).select(*by, members("items").alias("item"), "weight")
     return held.groupBy(*by, "item").agg(F.sum("weight").alias("freq"))
 
 

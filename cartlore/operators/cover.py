@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlore.functions.sets import array_literal
 from cartlore.operators.counting import census_of, fold_equal, item_counts, weighted
@@ -35,7 +36,7 @@ def greedy_cover(baskets: DataFrame, n_steps: int) -> DataFrame:
             stored = uncovered = checkpoint(uncovered)
             n_stored = n_uncovered
     schema = f"step int, item {item_type.simpleString()}, n_new long, n_covered long"
-    return baskets.sparkSession.createDataFrame(steps, schema)
+    return _listing(baskets.sparkSession, steps, schema)
 
 
 def compressing_patterns(baskets: DataFrame, min_support: float, n_patterns: int) -> DataFrame:
@@ -67,7 +68,7 @@ def compressing_patterns(baskets: DataFrame, min_support: float, n_patterns: int
         counted = count_support(uncovered, candidates.select("items", "overall"))
     rows = [(step, r["items"], r.overall, r.freq, r.n_saved) for step, r in enumerate(chosen, 1)]
     schema = f"step int, items {set_type.simpleString()}, freq long, n_uses long, n_saved long"
-    return baskets.sparkSession.createDataFrame(rows, schema)
+    return _listing(baskets.sparkSession, rows, schema)
 
 
 def _disjoint_leaders(shortlist: list[Row]) -> list[Row]:
@@ -82,3 +83,9 @@ def _disjoint_leaders(shortlist: list[Row]) -> list[Row]:
 
 def _if_held(pattern: Column) -> Column:
     return F.when(F.size(F.array_except(pattern, "items")) == 0, pattern).otherwise(F.array())
+
+
+def _listing(spark: SparkSession, choices: list[tuple], schema: str) -> DataFrame:
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, choice)) for choice in choices]
+    return spark.range(1, numPartitions=1).select(F.inline(array_literal(records, struct)))

@@ -17,7 +17,7 @@ from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.mining import mine_census, mine_itemsets
 from cartlore.operators.recommend import recommend
 from cartlore.operators.rules import generate_rules
-from cartlore.plans.materialize import cached, checkpoint, union_all
+from cartlore.plans.materialize import cached, checkpoint, checkpoint_spread, union_all
 
 
 def coverage_by_band(profiles: DataFrame, rules: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def _fold_contents(baskets: DataFrame, min_support: float) -> DataFrame:
     """
     with census_of(baskets, min_support, by=["fold"]) as census:
         dictionary = ItemDictionary.of_unions(census)
-        return checkpoint(
+        return checkpoint_spread(
             dictionary.restrict(census.baskets.withColumn("n_items", F.size("items")))
             .groupBy("fold", "items")
             .agg(

@@ -16,7 +16,7 @@ from cartlore.operators.lattice import next_candidates
 from cartlore.operators.shards import ShardGrid
 from cartlore.operators.support import count_occurring, count_occurring_by_join
 from cartlore.plans.limits import tasks_for
-from cartlore.plans.materialize import checkpoint, union_all
+from cartlore.plans.materialize import checkpoint, checkpoint_spread, union_all
 from cartlore.plans.sizing import Measured, measured
 
 STRATEGIES = ("sharded", "join", "mllib")
@@ -99,7 +99,7 @@ def _grow_by_size(
     count: Callable[[DataFrame, Measured, Sequence[str]], DataFrame],
 ) -> DataFrame:
     """Extend the ``known`` frequent itemsets of up to ``size`` items, one pass per size."""
-    baskets = checkpoint(fold_equal(dictionary.restrict(census.baskets)))
+    baskets = checkpoint_spread(fold_equal(dictionary.restrict(census.baskets)))
     found, longest = [known], known.where(F.size("items") == size)
     while size != max_size:
         candidates = measured(next_candidates(longest, census.by))

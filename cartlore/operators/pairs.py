@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartlore.kernels.pairs import companion_counter
 from cartlore.operators.components import connected_components
 from cartlore.operators.counting import census_of
+from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.lattice import sibling_unions
 from cartlore.operators.support import count_support
 from cartlore.plans.limits import SLICE_VALUES, tasks_for
@@ -25,8 +26,8 @@ def co_occurrences(
     """``[item, other, freq, item_freq, other_freq]`` of unweighted baskets, in both directions.
 
     Each item is assigned to a cell. A basket travels once to each cell of its items, and the
-    cell's task counts the companions of those items. An item whose baskets would overfill a cell
-    is spread over several, and Spark adds up their counts.
+    cell's task counts the companions of those items. The hot items, whose baskets would overfill a
+    cell, share one more copy of each basket, and Spark adds up their partial counts.
 
     Args:
         min_count: the fewest baskets that a pair must share.
@@ -34,22 +35,23 @@ def co_occurrences(
         top: keep only so many companions of each item, with their ``place``, by ``freq``
             descending and then ``other`` ascending.
     """
-    held = with_row_id(baskets.select("items"), "basket").selectExpr(
-        "basket", "size(items) AS width", "explode(items) AS item"
-    )
+    baskets = with_row_id(baskets.select("items"), "basket")
+    held = baskets.selectExpr("size(items) AS width", "explode(items) AS item")
+    is_hot = F.col("load") > SLICE_VALUES.of(baskets)
     items, load = summarized(
-        held.groupBy("item")
-        .agg(F.count("*").alias("item_freq"), F.sum("width").alias("load"))
-        .where(F.col("item_freq") >= min_count),
-        total=F.sum("load"),
-        largest=F.max("load"),
+        held.groupBy("item").agg(F.count("*").alias("freq"), F.sum("width").alias("load")),
+        cold=F.sum(F.when(~is_hot, F.col("load"))),
+        of_one_copy=F.sum("freq"),
     )
-    counts = items.drop("load")
+    hot = ItemDictionary(items.where(is_hot))
+    n_cold, n_hot = (tasks_for(baskets, values or 0) for values in load)
+    cells = _once_per_cell(baskets, hot, n_cold, n_hot).repartitionById(max(n_cold, n_hot), "cell")
+
+    counts = items.select("item", F.col("freq").alias("item_freq"))
     others = counts.toDF("other", "other_freq")
     schema = task_schema(counts.select("item"), others.select("other"), freq="long")
-    cells = _in_cells(held.join(lookup(items), "item"), load.total or 0)
     pairs = cells.groupBy("cell").applyInArrow(companion_counter(min_count, min_share, top), schema)
-    if (load.largest or 0) > SLICE_VALUES.of(baskets):
+    if hot.size:
         pairs = pairs.groupBy("item", "other").agg(F.sum("freq").alias("freq"))
     pairs = pairs.where(F.col("freq") >= min_count)
     if top:
@@ -58,25 +60,19 @@ def co_occurrences(
     return described.where(F.col("freq") >= F.floor(min_share * F.col("item_freq")))
 
 
-def _in_cells(held: DataFrame, total_load: int) -> DataFrame:
-    """Each basket once per ``cell`` of its items, with the stretch of ``items`` that the cell owns.
+def _once_per_cell(baskets: DataFrame, hot: ItemDictionary, n_cold: int, n_hot: int) -> DataFrame:
+    """``[cell, items, anchors]``: each basket with the items that one of its cells owns.
 
-    The cells of an item that is spread over several have negative numbers.
+    The cells of hot items have negative numbers.
     """
-    n_cells = tasks_for(held, total_load)
-    n_parts = F.ceil(F.col("load") / SLICE_VALUES.of(held))
-    home = F.pmod(F.hash("item") + F.pmod(F.hash("basket"), n_parts), F.lit(n_cells)).cast("int")
-    member = F.struct(F.when(n_parts > 1, -1 - home).otherwise(home).alias("cell"), "item")
+    cold_cell, hot_cell = f"pmod(hash(item), {n_cold})", f"-1 - pmod(hash(basket), {n_hot})"
+    cells = f"transform(cold, item -> {cold_cell}) || array_repeat({hot_cell}, least(size(hot), 1))"
+    anchors = f"if(cell < 0, hot, filter(cold, item -> {cold_cell} = cell))"
     return (
-        held.groupBy("basket")
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .selectExpr("members.item AS items", "members.cell AS cells")
-        .withColumn("from_last", F.reverse("cells"))
-        .withColumn("cell", F.explode(F.array_distinct("cells")))
-        .withColumn("first_anchor", F.expr("array_position(cells, cell) - 1"))
-        .withColumn("past_anchors", F.expr("size(cells) + 1 - array_position(from_last, cell)"))
-        .selectExpr("cell", "items", "first_anchor", "past_anchors - first_anchor AS n_anchors")
-        .repartitionById(n_cells, "cell")
+        hot.restrict(baskets.withColumn("whole", F.col("items")))
+        .selectExpr("basket", "whole", "items AS hot", "array_except(whole, items) AS cold")
+        .selectExpr("*", f"explode(array_distinct({cells})) AS cell")
+        .selectExpr("cell", "whole AS items", f"{anchors} AS anchors")
     )
 
 

@@ -60,8 +60,7 @@ class Recommender:
 
     def __init__(self, rules: DataFrame, by: Sequence[str] = (), tie_break: Sequence[str] = ()):
         self._by, self._shown = list(by), ["consequent", "confidence", *tie_break]
-        usable = rules.where("size(antecedent) > 0").select(*by, "antecedent", *self._shown)
-        self._rules = measured(usable)
+        self._rules = measured(rules.select(*by, "antecedent", *self._shown))
         ascending = [(name, "ascending") for name in ("consequent", *tie_break)]
         self._blocks = self._rules.broadcast_blocks([("confidence", "descending"), *ascending])
 

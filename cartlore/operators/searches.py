@@ -14,7 +14,7 @@ from cartlore.operators.counting import Census, census_of, fold_equal, weighted
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.mining import mine_census, mine_itemsets
 from cartlore.operators.shards import ShardGrid
-from cartlore.plans.materialize import checkpoint
+from cartlore.plans.materialize import checkpoint, checkpoint_spread
 from cartlore.plans.ordering import with_rank
 from cartlore.plans.sizing import lookup, measured
 
@@ -46,7 +46,7 @@ def mine_around_anchors(
     with census_of(baskets, anchor_support) as census:
         reachable = census.at(0, math.ceil(min_share * census.min_count))
         compact = fold_equal(ItemDictionary.of_frequent(reachable).restrict(census.baskets))
-        bases = conditional_bases(checkpoint(compact), census.frequent_items)
+        bases = conditional_bases(checkpoint_spread(compact), census.frequent_items)
     return mine_itemsets(bases, min_share, min_count=min_count, by=["anchor"], cache_input=False)
 
 

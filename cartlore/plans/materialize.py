@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cartlore.plans.limits import task_slots
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,6 +44,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_spread(df: DataFrame) -> DataFrame:
+    """Checkpoint rows that are small but cause much work, in enough partitions for all cores.
+
+    Spark merges partitions by their bytes, and would leave that work to a few tasks.
+    """
+    stored, slots = checkpoint(df), task_slots(df)
+    too_few = 2 * stored.rdd.getNumPartitions() < slots
+    return checkpoint(stored.repartition(slots)) if too_few else stored
+
+
 def summarized(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
     """Checkpoint ``df`` and take the named aggregates over the stored rows."""
     stored = checkpoint(df)

@@ -14,7 +14,7 @@ from cartlore.plans.materialize import union_all
 from cartlore.queries.common import itemset_and_size, output_folder, text_of
 from cartlore.sources.tables import read_baskets, read_profiles, read_table
 from cartlore.sources.text import read_stored_lines
-from cartlore.sources.warehouse import ordered_parts, word_baskets
+from cartlore.sources.warehouse import word_baskets
 
 
 def malformed_line_report(
@@ -47,10 +47,14 @@ def orders_to_basket_file(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each order as a line of basket text, its product names numbered by popularity."""
-    lines = ordered_parts(spark, data_dir, read_table(spark, data_dir, "part"))
-    folder = output_folder(spark, output)
-    numbered = loading.export_named_baskets(lines, "l_orderkey", "p_name", folder)
-    return numbered.select("l_orderkey", *itemset_and_size()).withColumnRenamed("itemset", "line")
+    lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
+    parts = read_table(spark, data_dir, "part").select("p_partkey", "p_name")
+    numbered = loading.export_named_baskets(
+        lines.toDF("basket_id", "product"),
+        parts.toDF("product", "name"),
+        output_folder(spark, output),
+    )
+    return numbered.select("basket_id", *itemset_and_size()).toDF("l_orderkey", "line", "n_items")
 
 
 def item_support_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

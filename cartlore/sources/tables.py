@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from cartlore.functions.sets import item_set
+from cartlore.functions.sets import distinct_items
 from cartlore.plans.limits import task_slots
 from cartlore.sources.filesystem import stored_bytes
 
@@ -50,17 +50,17 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def as_baskets(receipts: DataFrame, *columns: str) -> DataFrame:
     """``[basket_id, *columns, items]`` of receipts, counting one that came twice only once."""
     once = receipts.select("basket_id", *columns, "item_ids").distinct()
-    return once.withColumn("items", item_set("item_ids")).drop("item_ids")
+    return once.withColumn("items", distinct_items("item_ids")).drop("item_ids")
 
 
 def as_profiles(stored: DataFrame) -> DataFrame:
     """``[user_id, items]`` of stored profiles."""
-    return stored.select("user_id", item_set("item_ids").alias("items"))
+    return stored.select("user_id", distinct_items("item_ids").alias("items"))
 
 
 def as_tallies(stored: DataFrame) -> DataFrame:
     """``[items, weight]`` of the basket tallies with a positive weight."""
-    return stored.where("weight > 0").select(item_set("item_ids").alias("items"), "weight")
+    return stored.where("weight > 0").select(distinct_items("item_ids").alias("items"), "weight")
 
 
 def read_baskets(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

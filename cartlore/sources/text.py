@@ -68,23 +68,16 @@ def line_baskets(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``n_tokens`` and the ascending ``items``, which are null if the line is invalid.
+    """Add ``n_tokens`` and the set ``items``, which is null if the line is invalid.
 
     Only an invalid line keeps its text in ``line``.
     """
-    parts = "struct(sort_array(array_distinct(_tokens)) AS _set, size(_tokens) AS n_tokens)"
-    # Nulls sort first, so one bad token shows at the front.
-    verdict = {
-        "items": F.expr("if(_set[0] IS NULL, NULL, cast(_set AS array<long>))"),
-        "line": F.expr("if(_set[0] IS NULL, line, NULL)"),
-    }
-    return (
-        lines.withColumn("_tokens", line_tokens("line"))
-        # A generator keeps later filters from being pushed down, which would parse a line again.
-        .select(*lines.columns, F.expr(f"inline(array({parts}))"))
-        .withColumns(verdict)
-        .drop("_set")
-    )
+    is_invalid = "exists(_tokens, token -> token IS NULL)"
+    items = f"if({is_invalid}, NULL, cast(array_distinct(_tokens) AS array<long>))"
+    # A generator keeps later filters from being pushed down, which would parse a line again.
+    parts = F.expr(f"inline(array(struct({items} AS items, size(_tokens) AS n_tokens)))")
+    parsed = lines.withColumn("_tokens", line_tokens("line")).select(*lines.columns, parts)
+    return parsed.withColumn("line", F.expr("if(items IS NULL, line, NULL)"))
 
 
 class ParsedLines:

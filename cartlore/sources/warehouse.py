@@ -13,16 +13,12 @@ from cartlore.operators.baskets import gather_sets
 from cartlore.sources.tables import read_spread, read_table
 
 
-def ordered_parts(spark: SparkSession, folder: str, parts: DataFrame) -> DataFrame:
-    """The order lines with the columns of ``parts``, which is keyed by ``p_partkey``."""
-    return read_table(spark, folder, "lineitem").join(parts, F.expr("l_partkey = p_partkey"))
-
-
 def brand_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """``[l_orderkey, items]``: the brand numbers of each order, such as 13 for ``Brand#13``."""
     number = F.regexp_extract("p_brand", r"\ABrand#([0-9]{1,9})\z", 1).try_cast("long")
     brands = read_table(spark, folder, "part").select("p_partkey", number.alias("brand"))
-    return gather_sets(ordered_parts(spark, folder, brands), ["l_orderkey"], "brand")
+    lines = read_table(spark, folder, "lineitem").join(brands, F.expr("l_partkey = p_partkey"))
+    return gather_sets(lines, ["l_orderkey"], "brand")
 
 
 def nation_baskets(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cartlore.functions.sets import item_set
+from cartlore.functions.sets import distinct_items
 from cartlore.sources.versioned import within_range_of
 from cartlore.streaming.job import StreamJob
 
@@ -53,4 +53,4 @@ class ReceiptJob(FeedJob):
 
 def dated_baskets(receipts: DataFrame) -> DataFrame:
     """``[bought_at, items]`` of receipts."""
-    return receipts.select("bought_at", item_set("item_ids").alias("items"))
+    return receipts.select("bought_at", distinct_items("item_ids").alias("items"))

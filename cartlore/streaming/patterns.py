@@ -14,7 +14,7 @@ from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.mining import mine_itemsets
 from cartlore.operators.rule_book import count_rule_hits
 from cartlore.operators.support import count_support
-from cartlore.plans.materialize import checkpoint
+from cartlore.plans.materialize import checkpoint_spread
 from cartlore.plans.sizing import lookup
 from cartlore.streaming.feed import ReceiptJob, dated_baskets
 from cartlore.streaming.job import StreamJob
@@ -57,7 +57,7 @@ class WindowItemsets(ReceiptJob):
         with census_of(weekly, self._min_support, by=["week_start"], cache_input=False) as weeks:
             compact = fold_equal(ItemDictionary.of_unions(weeks).restrict(weeks.baskets))
         itemsets = mine_itemsets(
-            self._in_windows(checkpoint(compact)).join(windows, "window_start", "left_semi"),
+            self._in_windows(checkpoint_spread(compact)).join(windows, "window_start", "left_semi"),
             self._min_support,
             min_count=self._min_count,
             by=["window_start"],

@@ -19,9 +19,13 @@ def stored(spark, path, *columns):
 
 
 def test_named_products_become_basket_text_and_a_dictionary(spark, tmp_path):
-    rows = [(30, "tea"), (4, "tea"), (4, "Tea"), (4, "tea"), (10, "jam"), (11, None)]
-    orders = frame(spark, "order_no long, product string", rows)
-    loading.export_named_baskets(orders, "order_no", "product", str(tmp_path))
+    names = enumerate(["tea", "tea", "Tea", "jam", None, "unsold"])
+    lines = [(30, 0), (4, 0), (4, 1), (4, 2), (10, 3), (11, 4), (12, 99), (13, None)]
+    loading.export_named_baskets(
+        frame(spark, "basket_id long, product long", lines),
+        frame(spark, "product long, name string", names),
+        str(tmp_path),
+    )
     assert text_lines(tmp_path / "D.dat") == ["1 2", "3", "1"]
     assert stored(spark, tmp_path / "dictionary") == [(1, "tea", 2), (2, "Tea", 1), (3, "jam", 1)]
 

@@ -10,9 +10,9 @@ from cartlore.sources.text import parsed_lines, read_text_lines, stored_lines
 from tests.support.frames import frame, plan_of, rows_of
 
 VALID = {
-    "3 1 2": (1, 2, 3),
+    "3 1 2": (3, 1, 2),
     "\x01\t 7 +7 007 \r": (7,),
-    "-0 0 -5": (-5, 0),
+    "-0 0 -5": (0, -5),
     "2147483647 -2147483648": (-(2**31), 2**31 - 1),
     "0" * 40 + "9": (9,),
     " ".join(map(str, range(30_000))): tuple(range(30_000)),
