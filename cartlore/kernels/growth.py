@@ -11,8 +11,8 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+from cartlore.kernels import lists
 from cartlore.kernels.bitmaps import STEP_WORDS, WeightedBitmaps
-from cartlore.kernels.lists import flatten, owners, places, runs_within, spans, starts_of, to_lists
 
 # Bitmaps are used where they take at most this many bits for each item of a basket.
 DENSE_BITS_PER_ITEM = 64
@@ -56,11 +56,11 @@ def frequent_sets(
 def _project(baskets, items, weights, owned, min_count, max_size) -> Found:
     """Sparse slices: for each item, mine what precedes it in the few baskets that hold it."""
     by_item, n_holders = np.argsort(items, kind="stable"), np.bincount(items)
-    first_holder, n_before = starts_of(n_holders), places(baskets)
+    first_holder, n_before = lists.starts_of(n_holders), lists.places(baskets)
     for item in owned:
         at = by_item[first_holder[item] : first_holder[item] + n_holders[item]]
-        before = items[spans(at - n_before[at], n_before[at])]
-        base = owners(n_before[at]), before, weights[baskets[at]]
+        before = items[lists.spans(at - n_before[at], n_before[at])]
+        base = lists.owners(n_before[at]), before, weights[baskets[at]]
         for sets, totals in frequent_sets(*base, min_count, max_size - 1):
             yield np.column_stack([np.full(len(sets), item), sets]), totals
 
@@ -71,9 +71,9 @@ def _intersect(baskets, items, weights, owned, min_count, max_size) -> Found:
     index = WeightedBitmaps(baskets, items, weights)
 
     def extend(sets, bitmaps, parents, n_siblings) -> Found:
-        for run in runs_within(n_siblings * bitmaps.shape[1], STEP_WORDS):
+        for run in lists.runs_within(n_siblings * bitmaps.shape[1], STEP_WORDS):
             left = np.repeat(parents[run], n_siblings[run])
-            right = spans(parents[run] - n_siblings[run], n_siblings[run])
+            right = lists.spans(parents[run] - n_siblings[run], n_siblings[run])
             both = bitmaps[right]
             both &= bitmaps[parents[run] if run.stop - run.start == 1 else left]
             totals = index.weigh(both)
@@ -82,7 +82,8 @@ def _intersect(baskets, items, weights, owned, min_count, max_size) -> Found:
                 longer = np.column_stack([sets[left[kept]], sets[right[kept], -1]])
                 yield longer, totals[kept]
                 if longer.shape[1] < max_size and len(kept) > 1:
-                    yield from extend(longer, both[kept], np.arange(len(kept)), places(left[kept]))
+                    n_earlier = lists.places(left[kept])
+                    yield from extend(longer, both[kept], np.arange(len(kept)), n_earlier)
 
     return extend(singles[:, None], index.bitmaps, owned, owned)
 
@@ -94,21 +95,17 @@ def shard_miner(by: Sequence[str], max_size: int | None) -> Callable:
     and ``slice_count``.
     """
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches)
-        lengths, ranks = flatten(shard["prefix"])
+    def found_in(shard: pa.Table) -> Iterator[pa.RecordBatch]:
+        lengths, ranks = lists.flatten(shard["prefix"])
         min_count, *ownership = (shard[c][0].as_py() for c in ("slice_count", "group", "n_groups"))
-        baskets = owners(lengths), ranks.to_numpy(), shard["weight"].to_numpy()
-        pending, n_pending = [], 0
+        baskets = lists.owners(lengths), ranks.to_numpy(), shard["weight"].to_numpy()
         for sets, totals in frequent_sets(*baskets, min_count, max_size or np.inf, *ownership):
             scope = {name: pa.repeat(shard[name][0], len(sets)) for name in by}
-            found = {"ranks": to_lists(sets.astype(np.int32)), "freq": totals}
-            pending.append(pa.record_batch(scope | found))
-            n_pending += len(sets)
-            if n_pending >= OUTPUT_ROWS:
-                yield pa.concat_batches(pending)
-                pending, n_pending = [], 0
-        if pending:
-            yield pa.concat_batches(pending)
+            found = {"ranks": lists.to_lists(sets.astype(np.int32)), "freq": totals}
+            yield pa.record_batch(scope | found)
+
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in lists.gathered(found_in(pa.Table.from_batches(batches)), len, OUTPUT_ROWS):
+            yield from table.to_batches()
 
     return mine

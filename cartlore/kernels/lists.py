@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,21 @@ def runs_within(costs: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def gathered(
+    batches: Iterable[pa.RecordBatch], size: Callable[[pa.RecordBatch], int], budget: int
+) -> Iterator[pa.Table]:
+    """Join consecutive batches into tables, each ending as soon as it reaches ``budget``."""
+    pending, total = [], 0
+    for batch in batches:
+        pending.append(batch)
+        total += size(batch)
+        if total >= budget:
+            yield pa.Table.from_batches(pending).combine_chunks()
+            pending, total = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending).combine_chunks()
+
+
 def to_lists(matrix: np.ndarray, names: pa.Array | None = None) -> pa.ListArray:
     """The rows of a matrix as a list column, with each number replaced by that of ``names``."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -1,89 +1,118 @@
-"""Counting the companions of a cell's anchor items, and connecting a bounded list of links."""
+"""Counting how often the items of a bounded piece of baskets meet."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from cartlore.kernels.lists import (
-    flatten,
-    numbered,
-    owners,
-    places,
-    runs_within,
-    spans,
-    starts_of,
-    whole,
-)
+from cartlore.kernels import lists
 
-# How many basket items are sorted and counted in one step.
-STEP_VALUES = 1 << 18
+# How many meetings are counted in one step.
+STEP_VALUES = 1 << 17
+
+
+class Pairs(NamedTuple):
+    """Counts of pairs of numbered items. An item paired with itself has its own count."""
+
+    item: np.ndarray
+    other: np.ndarray
+    freq: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Pairs:
+        return Pairs(*(column[chosen] for column in self))
+
+    def frequent(self, min_count: int, min_share: float) -> Pairs:
+        """The pairs of different items that reach both floors. They must be ordered by ``item``."""
+        own, pairs = self.take(self.item == self.other), self.take(self.freq >= min_count)
+        floor = np.floor(min_share * own.freq[np.searchsorted(own.item, pairs.item)])
+        return pairs.take((pairs.item != pairs.other) & (pairs.freq >= floor))
+
+    def best(self, top: int | None) -> Pairs:
+        """The ``top`` most frequent pairs of each item; a tie goes to the smaller ``other``."""
+        if top is None:
+            return self
+        order = np.lexsort((self.other, -self.freq, self.item))
+        return self.take(order[lists.places(self.item[order]) < top])
 
 
 def companions(
     items: np.ndarray, widths: np.ndarray, anchors: np.ndarray, baskets: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchors, the items in their baskets and how often, for a few whole anchors at a time.
+) -> Iterator[Pairs]:
+    """Each anchor with the items in its baskets, in order, for a few whole anchors at a time.
 
     ``items`` lists baskets of the given ``widths``; ``baskets`` says where each anchor occurs.
     """
-    by_anchor, n_items = np.argsort(anchors), items.max() + 1
-    anchors, baskets = anchors[by_anchor], baskets[by_anchor]
-    starts, widths = starts_of(widths)[baskets], widths[baskets]
-    for run in runs_within(np.bincount(anchors, widths), STEP_VALUES):
+    by_anchor, n_items = np.argsort(anchors), int(items.max(initial=0)) + 1
+    anchors, baskets = anchors[by_anchor].astype(np.int64), baskets[by_anchor]
+    starts, widths = lists.starts_of(widths)[baskets], widths[baskets]
+    for run in lists.runs_within(np.bincount(anchors, widths), STEP_VALUES):
         at = slice(*np.searchsorted(anchors, [run.start, run.stop]))
-        met = np.repeat(anchors[at] * n_items, widths[at]) + items[spans(starts[at], widths[at])]
-        pairs, freq = np.unique(met, return_counts=True)
-        yield *np.divmod(pairs, n_items), freq
+        met = np.repeat(anchors[at] * n_items, widths[at])
+        met += items[lists.spans(starts[at], widths[at])]
+        codes, freq = np.unique(met, return_counts=True)
+        yield Pairs(*np.divmod(codes, n_items), freq)
+
+
+def stripe_counter(piece_values: int) -> Callable:
+    """The task function from ``[ranks]`` to the partial counts ``[rank, others, freqs]``."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in lists.gathered(batches, lambda rows: len(rows["ranks"].values), piece_values):
+            widths, values = lists.flatten(piece["ranks"])
+            ranks = values.to_numpy()
+            for pairs in companions(ranks, widths, ranks, lists.owners(widths)):
+                bounds = np.flatnonzero(np.diff(pairs.item, prepend=-1, append=-1))
+                rank, *listed = (column.astype(np.int32) for column in pairs)
+                if len(bounds):
+                    others, freqs = (pa.ListArray.from_arrays(bounds, column) for column in listed)
+                    stripes = {"rank": rank[bounds[:-1]], "others": others, "freqs": freqs}
+                    yield pa.record_batch(stripes)
 
+    return count
 
-def companion_counter(min_count: int, min_share: float, top: int | None) -> Callable:
-    """The grouped function from a cell's ``[items, anchors]`` to ``[item, other, freq]``.
 
-    A cell with a negative number sees only part of its anchors' baskets, so it prunes nothing.
-    """
+def stripe_merger(
+    block_size: int, n_ranks: int, min_count: int, min_share: float, top: int | None
+) -> Callable:
+    """The grouped function from the stripes of a block of ranks to ``[item, other, freq]``."""
 
-    def strongest(item: np.ndarray, other: np.ndarray, freq: np.ndarray) -> np.ndarray:
-        # An anchor meets itself in each of its baskets.
-        itself = item == other
-        kept = np.flatnonzero(~itself & (freq >= min_count))
-        n_baskets = freq[itself][np.searchsorted(item[itself], item[kept])]
-        kept = kept[freq[kept] >= np.floor(min_share * n_baskets)]
-        if top is None:
-            return kept
-        kept = kept[np.lexsort((-freq[kept], item[kept]))]
-        return kept[places(item[kept]) < top]
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, totals = key[0].as_py() * block_size, np.zeros(block_size * n_ranks, dtype=np.int64)
+        for batch in batches:
+            (lengths, others), freqs = lists.flatten(batch["others"]), batch["freqs"].flatten()
+            rows = np.repeat((batch["rank"].to_numpy() - first) * n_ranks, lengths)
+            np.add.at(totals, rows + others.to_numpy(), freqs.to_numpy().astype(np.int64))
+        met = np.flatnonzero(totals)
+        pairs = Pairs(first + met // n_ranks, met % n_ranks, totals[met])
+        yield pa.record_batch(pairs.frequent(min_count, min_share).best(top)._asdict())
+
+    return merge
+
+
+def cell_counter(min_count: int, min_share: float, top: int | None) -> Callable:
+    """The grouped function from a cell's ``[items, n_common, anchors]`` to ``[item, other, freq]``.
+
+    The first ``n_common`` items of a basket have no cell, so their pairs with the anchors are
+    returned in both directions.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell = pa.Table.from_batches(batches)
-        is_complete = cell["cell"][0].as_py() >= 0
-        (widths, held), (n_anchors, owned) = flatten(cell["items"]), flatten(cell["anchors"])
-        names, numbers = numbered(pa.concat_arrays([held, owned]))
-        items, anchors, baskets = numbers[: len(held)], numbers[len(held) :], owners(n_anchors)
-        enough = np.bincount(anchors)[anchors] >= (min_count if is_complete else 1)
-        for item, other, freq in companions(items, widths, anchors[enough], baskets[enough]):
-            kept = strongest(item, other, freq) if is_complete else item != other
-            columns = [names.take(item[kept]), names.take(other[kept]), pa.array(freq[kept])]
-            yield pa.record_batch(columns, names=["item", "other", "freq"])
+        widths, held = lists.flatten(cell["items"])
+        n_anchors, owned = lists.flatten(cell["anchors"])
+        names, numbers = lists.numbered(pa.concat_arrays([held, owned]))
+        items, anchors = np.split(numbers, [len(held)])
+        is_common = np.zeros(len(names), dtype=bool)
+        is_common[items[lists.spans(lists.starts_of(widths), cell["n_common"].to_numpy())]] = True
+        enough = np.bincount(anchors)[anchors] >= min_count
+        for met in companions(items, widths, anchors[enough], lists.owners(n_anchors)[enough]):
+            pairs = met.frequent(min_count, min_share)
+            flipped = Pairs(pairs.other, pairs.item, pairs.freq).take(is_common[pairs.other])
+            item, other, freq = map(np.concatenate, zip(pairs.best(top), flipped.best(top)))
+            columns = [names.take(item), names.take(other), freq]
+            yield pa.record_batch(columns, names=list(Pairs._fields))
 
     return count
-
-
-def connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's links ``[high, low]`` by a link from each node to its smallest relative."""
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.Table.from_batches(batches)
-    names, ends = numbered(pa.concat_arrays([whole(links["high"]), whole(links["low"])]))
-    ends, root = ends.reshape(2, -1), np.arange(len(names))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    led = np.flatnonzero(root != np.arange(len(names)))
-    yield pa.record_batch({"high": names.take(led), "low": names.take(root[led])})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.kernels.pairs import connect
+from cartlore.kernels.graph import connect
 from cartlore.plans.materialize import checkpoint
 from cartlore.plans.sizing import lookup
 from cartlore.plans.tasks import task_schema

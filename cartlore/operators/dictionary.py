@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from cartlore.functions.sets import array_literal, collect_item_set
+from cartlore.functions.sets import array_literal, collect_item_set, item_set
 from cartlore.operators.counting import Census
 from cartlore.operators.lattice import single_items
 from cartlore.plans.limits import INLINE_ITEMS
@@ -23,22 +23,21 @@ ROUNDING_SLACK = 1e-12
 class ItemDictionary:
     """The items of ``[item, freq]``, ranked from 0 by ``freq`` descending, then item ascending.
 
-    A short dictionary becomes a constant of the plan, and translating needs no shuffle. A long
-    one stays a table and is joined.
+    A short dictionary becomes a constant hash table in the plan, and translating needs no shuffle.
+    A long one stays a table and is joined.
     """
 
     def __init__(self, counts: DataFrame):
         counts, order = counts.select("item", "freq"), [F.desc("freq"), "item"]
         limit = INLINE_ITEMS.of(counts)
-        self._spark = counts.sparkSession
-        self._head = counts.orderBy(*order).limit(limit + 1).collect()
-        if len(self._head) <= limit:
-            item_type = counts.schema["item"].dataType
-            self._inline = array_literal([row.item for row in self._head], item_type)
+        self._spark, self._item_type = counts.sparkSession, counts.schema["item"].dataType
+        self._head = counts.withColumn("hash", F.hash("item")).orderBy(*order).take(limit + 1)
+        self._is_inline = len(self._head) <= limit
+        if self._is_inline:
+            self._items = array_literal([row.item for row in self._head], self._item_type)
             self.size = len(self._head)
         else:
             ranked = with_position(counts, order, "rank")
-            self._inline = None
             self._stored = measured(ranked.withColumn("rank", F.col("rank").cast("int")))
             self.size = self._stored.n_rows
 
@@ -61,37 +60,55 @@ class ItemDictionary:
     @cached_property
     def table(self) -> DataFrame:
         """``[item, freq, rank]``."""
-        if self._inline is None:
+        if not self._is_inline:
             return self._stored.rows
         freqs = array_literal([row.freq for row in self._head], LongType())
-        entries = F.posexplode(self._inline).alias("rank", "item")
+        entries = F.posexplode(self._items).alias("rank", "item")
         listed = self._spark.range(1, numPartitions=1).select(entries)
         return listed.select("item", freqs[F.col("rank")].alias("freq"), "rank")
 
+    def encode(self, sets: DataFrame) -> DataFrame:
+        """Replace ``items`` by the ascending ``ranks`` of those that the dictionary lists."""
+        if not self._is_inline:
+            return self._join(sets, "items", "item", "ranks", "rank")
+        return sets.withColumn("ranks", self._ranks).drop("items")
+
     def restrict(self, sets: DataFrame) -> DataFrame:
         """Keep in ``items`` only what the dictionary lists, in the order of the ranks."""
-        if self._inline is None:
+        if not self._is_inline:
             ranked = self._join(sets, "items", "item", "items", "struct(rank, item)")
             return ranked.withColumn("items", F.col("items.item"))
-        # An intersection keeps the order of its first argument.
-        return sets.withColumn("items", F.array_intersect(self._inline, "items"))
-
-    def encode(self, sets: DataFrame) -> DataFrame:
-        """Replace ``items`` by the ascending ``ranks`` of those that the dictionary lists."""
-        if self._inline is None:
-            return self._join(sets, "items", "item", "ranks", "rank")
-        ranks = F.transform(
-            "items", lambda item: (F.array_position(self._inline, item) - 1).cast("int")
-        )
-        return self.restrict(sets).withColumn("ranks", ranks).drop("items")
+        return sets.withColumn("items", F.transform(self._ranks, lambda rank: self._items[rank]))
 
     def decode(self, sets: DataFrame) -> DataFrame:
         """Replace ``ranks`` by their ``items``, ascending."""
-        if self._inline is None:
+        if not self._is_inline:
             return self._join(sets, "ranks", "rank", "items", "item")
-        items = F.sort_array(F.transform("ranks", lambda rank: self._inline[rank]))
+        items = F.sort_array(F.transform("ranks", lambda rank: self._items[rank]))
         return sets.withColumn("items", items).drop("ranks")
 
+    def decode_single(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the one rank in ``column`` by its item."""
+        if not self._is_inline:
+            items = self._stored.for_join().select("rank", "item").toDF("_rank", column)
+            return rows.withColumnRenamed(column, "_rank").join(items, "_rank").drop("_rank")
+        return rows.withColumn(column, self._items[F.col(column)])
+
+    @cached_property
+    def _ranks(self) -> Column:
+        """The ascending ranks of ``items``, each found in the bucket of its hash."""
+        buckets = [{} for _ in range(self.size + 1)]
+        for rank, row in enumerate(self._head):
+            buckets[row.hash % len(buckets)][row.item] = rank
+        keys = array_literal([[*bucket] for bucket in buckets], ArrayType(self._item_type))
+        ranks = array_literal([[*bucket.values()] for bucket in buckets], ArrayType(IntegerType()))
+
+        def rank_or_null(item: Column) -> Column:
+            bucket = F.pmod(F.hash(item.try_cast(self._item_type)), len(buckets))
+            return F.get(ranks[bucket], F.array_position(keys[bucket], item).cast("int") - 1)
+
+        return item_set(F.transform("items", rank_or_null))
+
     def _join(self, sets: DataFrame, source: str, key: str, target: str, value: str) -> DataFrame:
         """Look up each member of ``source`` as ``key`` and gather the ``value`` into ``target``."""
         lookup = self._stored.for_join().selectExpr(f"{key} AS _key", f"{value} AS _value")

@@ -1,78 +1,114 @@
-"""How often two items share a basket, for rare items too, without a row for each meeting."""
+"""How often two items share a basket, for rare items too, without a row for each meeting.
+
+Pairs of common items are counted where the baskets lie, and each task sends on one list of partial
+counts per item (the "stripes" of Lin and Dyer, "Data-intensive text processing with MapReduce",
+2010). Every other item belongs to a cell, to which its few baskets travel.
+"""
 
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.kernels.pairs import companion_counter
+from cartlore.kernels.pairs import cell_counter, stripe_counter, stripe_merger
 from cartlore.operators.components import connected_components
 from cartlore.operators.counting import census_of
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.lattice import sibling_unions
 from cartlore.operators.support import count_support
-from cartlore.plans.limits import SLICE_VALUES, tasks_for
-from cartlore.plans.materialize import checkpoint, summarized, with_row_id
+from cartlore.plans.limits import COMMON_ITEMS, SLICE_VALUES, tasks_for
+from cartlore.plans.materialize import checkpoint, checkpoint_spread
 from cartlore.plans.ordering import top_per_group
 from cartlore.plans.sizing import lookup
 from cartlore.plans.tasks import task_schema
 
 
+class _Wanted(NamedTuple):
+    min_count: int
+    min_share: float
+    top: int | None
+
+
 def co_occurrences(
     baskets: DataFrame, min_count: int = 1, *, min_share: float = 0.0, top: int | None = None
 ) -> DataFrame:
     """``[item, other, freq, item_freq, other_freq]`` of unweighted baskets, in both directions.
 
-    Each item is assigned to a cell. A basket travels once to each cell of its items, and the
-    cell's task counts the companions of those items. The hot items, whose baskets would overfill a
-    cell, share one more copy of each basket, and Spark adds up their partial counts.
-
     Args:
         min_count: the fewest baskets that a pair must share.
         min_share: the least share of ``item``'s baskets that must hold ``other``, rounded down.
         top: keep only so many companions of each item, with their ``place``, by ``freq``
             descending and then ``other`` ascending.
     """
-    baskets = with_row_id(baskets.select("items"), "basket")
-    held = baskets.selectExpr("size(items) AS width", "explode(items) AS item")
-    is_hot = F.col("load") > SLICE_VALUES.of(baskets)
-    items, load = summarized(
-        held.groupBy("item").agg(F.count("*").alias("freq"), F.sum("width").alias("load")),
-        cold=F.sum(F.when(~is_hot, F.col("load"))),
-        of_one_copy=F.sum("freq"),
+    baskets, wanted = checkpoint_spread(baskets.select("items")), _Wanted(min_count, min_share, top)
+    items = checkpoint(
+        baskets.selectExpr("size(items) AS width", "explode(items) AS item")
+        .groupBy("item")
+        .agg(F.count("*").alias("freq"), F.sum("width").alias("load"))
+        .where(F.col("freq") >= min_count)
     )
-    hot = ItemDictionary(items.where(is_hot))
-    n_cold, n_hot = (tasks_for(baskets, values or 0) for values in load)
-    cells = _once_per_cell(baskets, hot, n_cold, n_hot).repartitionById(max(n_cold, n_hot), "cell")
-
-    counts = items.select("item", F.col("freq").alias("item_freq"))
-    others = counts.toDF("other", "other_freq")
-    schema = task_schema(counts.select("item"), others.select("other"), freq="long")
-    pairs = cells.groupBy("cell").applyInArrow(companion_counter(min_count, min_share, top), schema)
-    if hot.size:
-        pairs = pairs.groupBy("item", "other").agg(F.sum("freq").alias("freq"))
-    pairs = pairs.where(F.col("freq") >= min_count)
+    common, rare_load = _split_items(items)
+    pairs = _among_common(baskets, common, wanted)
+    if rare_load:
+        pairs = pairs.unionByName(_around_rare(baskets, common, rare_load, wanted))
     if top:
         pairs = top_per_group(pairs, ["item"], [F.desc("freq"), "other"], top)
-    described = pairs.join(counts, "item").join(others, "other")
-    return described.where(F.col("freq") >= F.floor(min_share * F.col("item_freq")))
+    counts = items.drop("load")
+    return (
+        pairs.join(counts.toDF("item", "item_freq"), "item")
+        .join(counts.toDF("other", "other_freq"), "other")
+        .where(F.col("freq") >= F.floor(min_share * F.col("item_freq")))
+    )
 
 
-def _once_per_cell(baskets: DataFrame, hot: ItemDictionary, n_cold: int, n_hot: int) -> DataFrame:
-    """``[cell, items, anchors]``: each basket with the items that one of its cells owns.
+def _split_items(items: DataFrame) -> tuple[ItemDictionary, int]:
+    """The common items, ranked in their own order, and the total width of the others' baskets.
 
-    The cells of hot items have negative numbers.
+    Every common item is in more baskets than any other, and no other would overfill a cell.
     """
-    cold_cell, hot_cell = f"pmod(hash(item), {n_cold})", f"-1 - pmod(hash(basket), {n_hot})"
-    cells = f"transform(cold, item -> {cold_cell}) || array_repeat({hot_cell}, least(size(hot), 1))"
-    anchors = f"if(cell < 0, hot, filter(cold, item -> {cold_cell} = cell))"
+    leaders = items.orderBy(F.desc("freq")).select("freq")
+    runner_up = leaders.offset(COMMON_ITEMS.of(items)).first()
+    overfull = items.where(F.col("load") > SLICE_VALUES.of(items)).agg(F.min("freq")).first()[0]
+    floor = runner_up.freq + 1 if runner_up else 0
+    is_common = F.col("freq") >= min(floor, overfull or floor)
+    common = ItemDictionary(items.where(is_common).withColumn("freq", F.lit(0)))
+    return common, items.where(~is_common).agg(F.sum("load")).first()[0] or 0
+
+
+def _among_common(baskets: DataFrame, common: ItemDictionary, wanted: _Wanted) -> DataFrame:
+    n_blocks = tasks_for(baskets, common.size**2)
+    block_size = common.size // n_blocks + 1
+    counter = stripe_counter(SLICE_VALUES.of(baskets))
+    merger = stripe_merger(block_size, common.size, *wanted)
+    ranked = (
+        common.encode(baskets)
+        .mapInArrow(counter, "rank int, others array<int>, freqs array<int>")
+        .withColumn("block", F.expr(f"int(rank div {block_size})"))
+        .repartitionById(n_blocks, "block")
+        .groupBy("block")
+        .applyInArrow(merger, "item long, other long, freq long")
+    )
+    return common.decode_single(common.decode_single(ranked, "item"), "other")
+
+
+def _around_rare(
+    baskets: DataFrame, common: ItemDictionary, load: int, wanted: _Wanted
+) -> DataFrame:
+    n_cells = tasks_for(baskets, load)
+    cell = f"pmod(hash(item), {n_cells})"
+    sides = baskets.selectExpr("items[0] AS item", "items[0] AS other")
     return (
-        hot.restrict(baskets.withColumn("whole", F.col("items")))
-        .selectExpr("basket", "whole", "items AS hot", "array_except(whole, items) AS cold")
-        .selectExpr("*", f"explode(array_distinct({cells})) AS cell")
-        .selectExpr("cell", "whole AS items", f"{anchors} AS anchors")
+        common.restrict(baskets.withColumn("whole", F.col("items")))
+        .selectExpr("items", "array_except(whole, items) AS rare")
+        .selectExpr("items || rare AS items", "size(items) AS n_common", "rare")
+        .selectExpr("*", f"explode(array_distinct(transform(rare, item -> {cell}))) AS cell")
+        .selectExpr("cell", "items", "n_common", f"filter(rare, item -> {cell} = cell) AS anchors")
+        .repartitionById(n_cells, "cell")
+        .groupBy("cell")
+        .applyInArrow(cell_counter(*wanted), task_schema(sides, freq="long"))
     )
 
 

@@ -7,19 +7,23 @@ import pytest
 
 from cartlore.operators.components import connected_components
 from cartlore.operators.pairs import affinity_groups, co_occurrences, substitutes
-from cartlore.plans.limits import SLICE_VALUES
+from cartlore.plans.limits import COMMON_ITEMS, INLINE_ITEMS, SLICE_VALUES
 from tests.support import plain
 from tests.support.frames import basket_frame, frame, random_sets, rows_of
 
 BASKETS = [*random_sets(1, 200, n_items=40), list(range(60))]
 HOLDERS = Counter(item for basket in BASKETS for item in basket)
 TOGETHER = Counter(pair for basket in BASKETS for pair in permutations(basket, 2))
-either_plan = pytest.mark.parametrize("cell_size", [10**6, 150], ids=["whole items", "hot items"])
+PLANS = {
+    "all common": {},
+    "all rare": {COMMON_ITEMS: 0},
+    "hot items": {COMMON_ITEMS: 2, SLICE_VALUES: 150, INLINE_ITEMS: 2},
+}
 
 
-@either_plan
-def test_the_most_frequent_companions_of_each_item(spark, limits, cell_size):
-    limits({SLICE_VALUES: cell_size})
+@pytest.mark.parametrize("plan", PLANS)
+def test_the_most_frequent_companions_of_each_item(spark, limits, plan):
+    limits(PLANS[plan])
     expected = []
     for item in HOLDERS:
         best = sorted((-n, other) for (one, other), n in TOGETHER.items() if one == item and n >= 2)
@@ -28,9 +32,9 @@ def test_the_most_frequent_companions_of_each_item(spark, limits, cell_size):
     assert rows_of(found, "item", "place", "other", "freq") == Counter(expected)
 
 
-@either_plan
-def test_strong_links_form_groups(spark, limits, cell_size):
-    limits({SLICE_VALUES: cell_size})
+@pytest.mark.parametrize("plan", PLANS)
+def test_strong_links_form_groups(spark, limits, plan):
+    limits(PLANS[plan])
     links = [
         (a, b) for (a, b), n in TOGETHER.items() if n >= 2 and 5 * n >= HOLDERS[a] + HOLDERS[b] - n
     ]

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartlore.kernels import growth, matching, pairs, patterns, sequences
+from cartlore.kernels import graph, growth, matching, patterns, sequences
 from tests.support import plain
 
 many_examples = settings(max_examples=100, deadline=None, database=None)
@@ -84,7 +84,7 @@ def test_profiles_get_their_best_different_items(profiles, rules, k):
 def test_linked_nodes_are_tied_to_their_smallest_relative(links):
     high, low = zip(*links)
     expected = {node: root for node, root in plain.components(links).items() if node != root}
-    assert dict(run(pairs.connect, high=high, low=low)) == expected
+    assert dict(run(graph.connect, high=high, low=low)) == expected
 
 
 @many_examples
