@@ -16,7 +16,7 @@ from cartlore.jobs.table_run import run_tables
 from cartlore.jobs.text_run import TextRun
 from cartlore.operators.mining import STRATEGIES
 from cartlore.operators.rule_book import usable_rules
-from cartlore.queries.catalog import all_queries
+from cartlore.queries.catalog import all_queries, parameters_of, parse_parameters
 from cartlore.session import build_session
 from cartlore.sources.filesystem import refuse_existing
 from cartlore.sources.screening import MalformedInputError
@@ -32,10 +32,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name}({', '.join(parameters_of(query))})")
+            print(f"    {inspect.getdoc(query).splitlines()[0]}")
         return 0
     try:
         settings = _settings(args)
+        if args.command == "query":
+            args.parameters = parse_parameters(all_queries()[args.name], args.parameters)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -74,7 +77,12 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=all_queries(), metavar="name", help="see `cartlore list`")
     command.add_argument("data", help="folder with the input tables")
     command.add_argument("result", help="path of the result table")
-    command.add_argument("--state", help="folder for what the query stores; reuse it to resume")
+    command.add_argument(
+        "parameters",
+        nargs="*",
+        metavar="name=value",
+        help="a parameter of the query; give the same output=FOLDER again to resume",
+    )
     command.set_defaults(action=_query)
 
     commands.add_parser("list", help="Describe the ready-made queries.")
@@ -125,6 +133,4 @@ def _tables(spark: SparkSession, args: argparse.Namespace, settings: RunSettings
 def _query(spark: SparkSession, args: argparse.Namespace, _: RunSettings) -> None:
     """Run a ready-made query and write its result as a table."""
     refuse_existing(spark, args.result)
-    query = all_queries()[args.name]
-    state = {"output": args.state} if "output" in inspect.signature(query).parameters else {}
-    write_table(query(spark, args.data, **state), args.result)
+    write_table(all_queries()[args.name](spark, args.data, **args.parameters), args.result)

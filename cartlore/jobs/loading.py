@@ -30,7 +30,7 @@ def load_basket_lines(lines: DataFrame, output: str, strict: bool = False) -> Da
     n_repeats = (F.col("n_tokens") - F.size("items")).alias("n_repeats")
     with screened(lines, f"{output}/quarantine", strict) as parsed:
         valid = parsed.indexed().where("items IS NOT NULL")
-        baskets = valid.select("idx", "file_name", _ascending(), n_repeats)
+        baskets = valid.select("idx", *parsed.place, _ascending(), n_repeats)
         return write_table(baskets, f"{output}/baskets")
 
 
@@ -38,7 +38,7 @@ def load_profile_lines(lines: DataFrame, output: str) -> DataFrame:
     """Write every line as a row of ``profiles``; an invalid one has null ``items`` and ``band``."""
     band = size_band(F.array_size("items")).alias("band")
     with parsed_lines(lines) as parsed:
-        profiles = parsed.indexed().select("idx", "file_name", _ascending(), band)
+        profiles = parsed.indexed().select("idx", *parsed.place, _ascending(), band)
         return write_table(profiles, f"{output}/profiles")
 
 

@@ -15,6 +15,7 @@ from cartlore.operators.recommend import NO_RECOMMENDATION
 from cartlore.operators.rendering import plain_itemset_lines
 from cartlore.operators.rules import rank_rules
 from cartlore.plans.materialize import checkpoint
+from cartlore.plans.ordering import with_position
 from cartlore.sources.filesystem import refuse_existing
 from cartlore.sources.screening import screened
 from cartlore.sources.sinks import write_ordered_text, write_table
@@ -76,12 +77,15 @@ class TextRun:
         return mined
 
     def write_itemsets(self) -> DataFrame:
-        """Write ``Freq``: an itemset per line, rarest item first, the lines sorted as strings."""
+        """Write ``Freq``: an itemset per line, rarest item first, the lines sorted as strings.
+
+        Returns ``[line_no, line, freq]``, numbered from 0.
+        """
         path = f"{self.output_folder}/{ITEMSET_OUTPUT}"
         refuse_existing(self.spark, path)
-        lines = checkpoint(plain_itemset_lines(self.mined.itemsets))
-        write_ordered_text(lines, "line", "line", path)
-        return lines
+        lines = with_position(plain_itemset_lines(self.mined.itemsets), ["line"], "line_no")
+        lines.select("line").write.text(path)
+        return lines.select("line_no", "line", "freq")
 
     def save_rules(self) -> DataFrame:
         """Save the rules, with their ``rule_rank``, as the Parquet table ``rules``."""

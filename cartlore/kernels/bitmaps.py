@@ -21,7 +21,7 @@ def pack(baskets: np.ndarray, items: np.ndarray, n_baskets: int, n_items: int) -
 
 def unpack(bitmaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bitmap number and basket number of every set bit, in bitmap order."""
-    bitmap, word = np.nonzero(bitmaps)
+    bitmap, word = np.divmod(np.flatnonzero(bitmaps != 0), bitmaps.shape[1])
     bit = np.flatnonzero(np.unpackbits(bitmaps[bitmap, word].view(np.uint8), bitorder="little"))
     return bitmap[bit >> 6], word[bit >> 6] * 64 + (bit & 63)
 

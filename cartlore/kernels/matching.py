@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 
@@ -15,7 +17,7 @@ from cartlore.kernels.patterns import Patterns, Piece
 # Most profiles match one of the very first rules, so steps start small and then double.
 FIRST_STEP_RULES = 16
 # The bitmaps are made anew whenever only one in so many of their profiles still wants an item.
-REPACK_FACTOR = 4
+REPACK_FACTOR = 3
 
 
 class RuleList(Patterns):
@@ -24,6 +26,15 @@ class RuleList(Patterns):
     def __init__(self, table: pa.Table):
         super().__init__(table["antecedent"], [whole(table["consequent"])])
         self.table, self.consequents = table, self.items[self.lengths.sum() :]
+        self._is_offered = np.bincount(self.consequents, minlength=len(self.vocabulary)) > 0
+        self._n_offered = np.count_nonzero(self._is_offered)
+
+    def n_offers(self, piece: Piece) -> np.ndarray:
+        """The most items that each profile can get: those on offer that it does not hold."""
+        n_rows = len(piece.members)
+        holdings = pd.unique((piece.items * n_rows + piece.rows)[self._is_offered[piece.items]])
+        n_held = np.bincount(holdings % n_rows, minlength=n_rows)
+        return (self._n_offered - n_held) * (np.bincount(piece.rows, minlength=n_rows) > 0)
 
 
 class Contest:
@@ -31,8 +42,7 @@ class Contest:
 
     def __init__(self, rules: RuleList, piece: Piece, k: int):
         self._rules, self._piece = rules, piece
-        self._wanted = np.zeros(len(piece.members), dtype=np.int64)
-        self._wanted[piece.rows] = k
+        self._wanted = np.minimum(k, rules.n_offers(piece))
         self._won_rows = self._won_rules = np.empty(0, dtype=np.int64)
 
     def winners(self) -> tuple[np.ndarray, np.ndarray]:
@@ -100,17 +110,18 @@ def rule_matcher(
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = rules.value
-        lists = {scope: RuleList(table.take(rows)) for scope, rows in scope_members(table, by)}
+        scopes = dict(scope_members(table, by))
+        rules_of = cache(lambda scope: RuleList(table.take(scopes[scope])))
         for batch in batches:
             profiles, unserved = batch.drop_columns(["items"]), np.ones(len(batch), dtype=bool)
             for scope, members in scope_members(batch, by):
-                if scope not in lists:
+                if scope not in scopes:
                     continue
-                for piece in lists[scope].pieces(batch["items"], members):
-                    rows, won = Contest(lists[scope], piece, k).winners()
+                for piece in rules_of(scope).pieces(batch["items"], members):
+                    rows, won = Contest(rules_of(scope), piece, k).winners()
                     served, place = piece.members[rows], pa.array(places(rows) + 1, pa.int32())
                     unserved[served] = False
-                    winners = lists[scope].table.select(shown).take(won)
+                    winners = rules_of(scope).table.select(shown).take(won)
                     yield from beside(profiles.take(served), place, winners)
             if keep_unserved:
                 rest, nulls = np.flatnonzero(unserved), pa.nulls(unserved.sum(), pa.int32())

@@ -72,12 +72,13 @@ class Patterns:
 
     def holders(self, chosen: np.ndarray, slots: np.ndarray, bitmaps: np.ndarray) -> np.ndarray:
         """For each chosen pattern, the bitmap of the rows that hold all its items."""
-        starts, lengths = self.starts[chosen], self.lengths[chosen]
-        result = bitmaps[slots[self.items[starts]]]
-        for position in range(1, lengths.max()):
-            longer = slice(None) if position < lengths.min() else lengths > position
-            result[longer] &= bitmaps[slots[self.items[starts[longer] + position]]]
-        return result
+        longest_first = np.argsort(-self.lengths[chosen])
+        starts, lengths = self.starts[chosen[longest_first]], self.lengths[chosen[longest_first]]
+        result = bitmaps.take(slots[self.items[starts]], axis=0)
+        for position in range(1, lengths[0]):
+            longer = starts[: np.count_nonzero(lengths > position)]
+            result[: len(longer)] &= bitmaps.take(slots[self.items[longer + position]], axis=0)
+        return result.take(np.argsort(longest_first), axis=0)
 
 
 class Tally(Patterns):

@@ -60,7 +60,7 @@ def predict_acceptance(
     return model.transform(described.where(~is_past)).select("offer_id", "accepted", p_accept)
 
 
-def judge(predictions: DataFrame) -> Quality:
+def assess(predictions: DataFrame) -> Quality:
     """How well ``p_accept`` ranks and matches the outcomes that are known."""
     known = predictions.select(F.col("accepted").cast("double").alias("label"), "p_accept").dropna()
     n_offers, mean, rate = known.agg(F.count("*"), F.avg("p_accept"), F.avg("label")).first()

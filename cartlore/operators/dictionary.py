@@ -28,18 +28,18 @@ class ItemDictionary:
     """
 
     def __init__(self, counts: DataFrame):
-        counts, order = counts.select("item", "freq"), [F.desc("freq"), "item"]
-        limit = INLINE_ITEMS.of(counts)
+        counts, limit = counts.select("item", "freq"), INLINE_ITEMS.of(counts)
         self._spark, self._item_type = counts.sparkSession, counts.schema["item"].dataType
-        self._head = counts.withColumn("hash", F.hash("item")).orderBy(*order).take(limit + 1)
-        self._is_inline = len(self._head) <= limit
+        head = counts.withColumn("hash", F.hash("item")).take(limit + 1)
+        self._is_inline = len(head) <= limit
         if self._is_inline:
-            self._items = array_literal([row.item for row in self._head], self._item_type)
-            self.size = len(self._head)
+            self._entries = sorted(head, key=lambda row: (-row.freq, row.item))
+            self._items = array_literal([row.item for row in self._entries], self._item_type)
+            self.size, self.total_freq = len(head), sum(row.freq for row in head)
         else:
-            ranked = with_position(counts, order, "rank")
+            ranked = with_position(counts, [F.desc("freq"), "item"], "rank")
             self._stored = measured(ranked.withColumn("rank", F.col("rank").cast("int")))
-            self.size = self._stored.n_rows
+            self.size, self.total_freq = self.table.agg(F.count("*"), F.sum("freq")).first()
 
     @classmethod
     def of_frequent(cls, census: Census) -> ItemDictionary:
@@ -62,7 +62,7 @@ class ItemDictionary:
         """``[item, freq, rank]``."""
         if not self._is_inline:
             return self._stored.rows
-        freqs = array_literal([row.freq for row in self._head], LongType())
+        freqs = array_literal([row.freq for row in self._entries], LongType())
         entries = F.posexplode(self._items).alias("rank", "item")
         listed = self._spark.range(1, numPartitions=1).select(entries)
         return listed.select("item", freqs[F.col("rank")].alias("freq"), "rank")
@@ -98,7 +98,7 @@ class ItemDictionary:
     def _ranks(self) -> Column:
         """The ascending ranks of ``items``, each found in the bucket of its hash."""
         buckets = [{} for _ in range(self.size + 1)]
-        for rank, row in enumerate(self._head):
+        for rank, row in enumerate(self._entries):
             buckets[row.hash % len(buckets)][row.item] = rank
         keys = array_literal([[*bucket] for bucket in buckets], ArrayType(self._item_type))
         ranks = array_literal([[*bucket.values()] for bucket in buckets], ArrayType(IntegerType()))

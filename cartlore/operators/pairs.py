@@ -69,11 +69,10 @@ def _split_items(items: DataFrame) -> tuple[ItemDictionary, int]:
 
     Every common item is in more baskets than any other, and no other would overfill a cell.
     """
-    leaders = items.orderBy(F.desc("freq")).select("freq")
-    runner_up = leaders.offset(COMMON_ITEMS.of(items)).first()
-    overfull = items.where(F.col("load") > SLICE_VALUES.of(items)).agg(F.min("freq")).first()[0]
-    floor = runner_up.freq + 1 if runner_up else 0
-    is_common = F.col("freq") >= min(floor, overfull or floor)
+    overfull = F.when(F.col("load") > SLICE_VALUES.of(items), F.col("freq"))
+    n_purchases, rarest_overfull = items.agg(F.sum("freq"), F.min(overfull)).first()
+    floor = (n_purchases or 0) // COMMON_ITEMS.of(items) + 1
+    is_common = F.col("freq") >= min(floor, rarest_overfull or floor)
     common = ItemDictionary(items.where(is_common).withColumn("freq", F.lit(0)))
     return common, items.where(~is_common).agg(F.sum("load")).first()[0] or 0
 

@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.functions.sets import size_band
+from cartlore.functions.sets import distinct_items, size_band
 from cartlore.functions.thresholds import check_positive
 from cartlore.kernels.matching import rule_matcher
 from cartlore.operators.containment import containment_join
@@ -51,6 +51,7 @@ class Recommender:
     The measured size of the rules decides how. Those that fit a broadcast are tried in order of
     preference where the profiles lie, without a shuffle. Several times as many are tried block by
     block, and still more by the containment join; an aggregation then picks the winners.
+    Repeats and nulls among a profile's ``items`` do not matter.
 
     Args:
         by: a profile competes only among the rules with the same values in these columns.
@@ -102,7 +103,8 @@ class Recommender:
             # However often a rule is restated, only its best copy has to meet the profiles.
             restated = self._rules.rows.groupBy(*self._by, "antecedent", "consequent")
             rules = restated.agg(self._preferred()).select(*self._by, "antecedent", "_rule.*")
-            matches = match_rules(profiles, rules, self._by)
+            sets = profiles.withColumn("items", distinct_items("items"))
+            matches = match_rules(sets, rules, self._by)
         contest = ["_profile"] if k == 1 else ["_profile", "consequent"]
         best = matches.groupBy(*contest).agg(self._preferred())
         placed = top_per_group(best, ["_profile"], ["_rule"], k)

@@ -8,8 +8,9 @@ The work is cut two ways at once:
   overall reaches its share of it in some slice (Savasere et al., "An efficient algorithm for
   mining association rules in large databases", 1995).
 
-Slices bound what a task holds, however common an item or large a scope. Groups copy baskets, so
-they are used only to occupy cores that the slices would leave idle.
+Slices bound what a task holds, however common an item or large a scope, but each reports the same
+itemsets. Groups report each itemset once but copy the baskets, so they are used only to occupy
+cores that the slices leave idle.
 """
 
 from __future__ import annotations
@@ -26,12 +27,16 @@ from cartlore.plans.materialize import summarized
 from cartlore.plans.sizing import measured
 from cartlore.plans.tasks import task_schema
 
-# Slices beyond those that memory demands are cut only while each stays at least this fraction of
-# a full slice, and keeps a threshold this many times the lowest trusted one.
-SPARE_SLICE_FACTOR = 16
-# A slice reports down to this part of its share of the threshold. With the margin, all slices
-# report nearly every itemset that is close to it, and a second pass is seldom needed.
+# Itemsets are expected to be few at a support of at least this, if an average basket has at most
+# so many frequent items. Reading the baskets then costs more than searching them.
+FEW_ITEMSETS_SUPPORT = 0.04
+FEW_ITEMSETS_WIDTH = 14
+# With few itemsets, a slice reports down to this part of its share of the threshold. All slices
+# then report nearly every itemset that is close to it, and the baskets are seldom read again.
 SLICE_MARGIN = 0.85
+# With few itemsets, idle cores get slices as well, as long as each is at least this fraction of a
+# full slice and keeps a threshold this many times the lowest trusted one.
+SPARE_SLICE_FACTOR = 16
 
 
 def conditional_prefixes(encoded: DataFrame, n_groups: int | str) -> DataFrame:
@@ -54,7 +59,7 @@ class ShardGrid:
 
     def __init__(self, census: Census, dictionary: ItemDictionary, n_groups: int | None = None):
         self._census, self._dictionary = census, dictionary
-        self._layout = _lay_out(census, dictionary.size, n_groups)
+        self._layout = _lay_out(census, dictionary, n_groups)
         layout = self._layout.table
         if census.by:
             extremes = F.min("sliced_count"), F.max("n_groups"), F.sum("copied_load")
@@ -64,6 +69,8 @@ class ShardGrid:
             lowest_count, most_groups, load = scope.sliced_count, scope.n_groups, scope.copied_load
         self._sliced, self._grouped = lowest_count is not None, most_groups != 1
         self._n_tasks = tasks_for(layout, load or 0)
+        # Folding equal baskets takes a shuffle of its own, which a small table does not repay.
+        self._folds = self._sliced or (load or 0) > SLICE_VALUES.of(layout)
         # At a tiny threshold a few long baskets in one slice would propose all their subsets.
         self.trusts_long_itemsets = not self._sliced or lowest_count >= MIN_SLICE_COUNT.of(layout)
 
@@ -80,10 +87,8 @@ class ShardGrid:
         """The weighted ``prefix`` rows of every scope, group and slice, partitioned by ``task``."""
         by, encoded = self._census.by, self._dictionary.encode(self._census.baskets)
         facts = ("n_slices", "n_groups", "slice_count")
-        if self._sliced:
-            rows = _deal_out(self._layout.attach(fold_equal(encoded), *facts))
-        else:
-            rows = self._layout.attach(encoded, *facts).selectExpr("*", "0 AS slice")
+        rows = self._layout.attach(fold_equal(encoded) if self._folds else encoded, *facts)
+        rows = _deal_out(rows) if self._sliced else rows.selectExpr("*", "0 AS slice")
         if self._grouped:
             rows = conditional_prefixes(rows, "n_groups")
         else:
@@ -116,17 +121,21 @@ class ShardGrid:
         return settled.unionByName(census.keep_frequent(recounted))
 
 
-def _lay_out(census: Census, n_items: int, n_groups: int | None) -> ScopeFacts:
+def _lay_out(census: Census, dictionary: ItemDictionary, n_groups: int | None) -> ScopeFacts:
     """The scopes with their ``n_slices``, ``n_groups`` and the ``slice_count`` to report at."""
     full_slice, slots = SLICE_VALUES.of(census.baskets), task_slots(census.baskets)
     spare_count = SPARE_SLICE_FACTOR * MIN_SLICE_COUNT.of(census.baskets)
     spare = f"least(load * {SPARE_SLICE_FACTOR} div {full_slice}, min_count div {spare_count})"
+    is_narrow = dictionary.total_freq <= FEW_ITEMSETS_WIDTH * census.n_baskets
     return census.scopes.extended(
-        f"least(n_values, n_rows * {n_items}) AS load",
+        f"bigint(least(n_values, n_rows * {dictionary.size}, {dictionary.total_freq})) AS load",
         f"ceil(n_rows / {max(census.totals.n_rows, 1)} * {slots}) AS cores",
-        f"int(greatest(ceil(load / {full_slice}), least(cores, {spare}), 1)) AS n_slices",
-        f"int(greatest(least({n_groups or 'cores div n_slices'}, {n_items}), 1)) AS n_groups",
-        f"if(n_slices > 1, ceil({SLICE_MARGIN}D * min_count / n_slices), NULL) AS sliced_count",
+        f"{is_narrow} AND min_count >= {FEW_ITEMSETS_SUPPORT} * n_baskets AS few_itemsets",
+        f"if(few_itemsets, least(cores, {spare}), 1) AS spare_slices",
+        f"int(greatest(ceil(load / {full_slice}), spare_slices, 1)) AS n_slices",
+        f"greatest(least({n_groups or 'int(cores / n_slices)'}, {dictionary.size}), 1) AS n_groups",
+        f"if(few_itemsets, {SLICE_MARGIN}, 1.0) * min_count / n_slices AS share",
+        "if(n_slices > 1, bigint(ceil(share)), NULL) AS sliced_count",
         "coalesce(sliced_count, min_count) AS slice_count",
         "load * n_groups AS copied_load",
     )

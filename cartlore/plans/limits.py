@@ -28,8 +28,8 @@ BROADCAST_VALUES = Limit("spark.cartlore.broadcastValues", 4_000_000)
 BROADCAST_BLOCKS = Limit("spark.cartlore.broadcastBlocks", 16)
 # The most items in a dictionary that is written into the plan as a literal.
 INLINE_ITEMS = Limit("spark.cartlore.inlineItems", 10_000)
-# How many of the most common items have their pairs counted where the baskets lie.
-COMMON_ITEMS = Limit("spark.cartlore.commonItems", 4_096)
+# An item that makes up more than one in so many purchases has its pairs counted in place.
+COMMON_ITEMS = Limit("spark.cartlore.commonItems", 65_536)
 # About the most basket items that one task holds in memory at a time.
 SLICE_VALUES = Limit("spark.cartlore.sliceValues", 8_000_000)
 # The lowest count threshold at which a slice is trusted to propose itemsets of any length.

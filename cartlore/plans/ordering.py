@@ -23,7 +23,7 @@ _IDS_PER_PARTITION = 1 << 33
 
 
 def with_position(df: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
-    """Number the rows from ``start`` without gaps. ``order`` must have no ties."""
+    """Sort the rows and number them from ``start`` without gaps. ``order`` must have no ties."""
     ranged = _in_ranges(df, order)
     position = _total_of_earlier_ranges(ranged, F.lit(1)) + F.col("_row") + start
     return ranged.withColumn(name, position).drop("_range", "_row")

@@ -1,9 +1,10 @@
-"""Finding the ready-made queries by name."""
+"""Finding the ready-made queries by name, and reading their parameters from text."""
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
@@ -20,3 +21,29 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def parameters_of(query: Callable[..., DataFrame]) -> dict[str, object]:
+    """The optional parameters of a query, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
+def parse_parameters(query: Callable[..., DataFrame], texts: Iterable[str]) -> dict[str, object]:
+    """Read texts like ``min_support=0.05``, each as the type of that parameter's default."""
+    defaults, values = parameters_of(query), {}
+    for text in texts:
+        name, _, value = text.partition("=")
+        if name not in defaults or not value:
+            raise ValueError(f"{text!r} sets none of the parameters {list(defaults)}")
+        values[name] = _parse_like(defaults[name], value)
+    return values
+
+
+def _parse_like(default: object, text: str) -> object:
+    if isinstance(default, tuple):
+        return tuple(_parse_like(default[0], part) for part in text.split(","))
+    if isinstance(default, datetime):
+        instant = datetime.fromisoformat(text)
+        return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+    return text if default is None else type(default)(text)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,18 +59,23 @@ def orders_to_basket_file(
     return numbered.select("basket_id", *itemset_and_size()).toDF("l_orderkey", "line", "n_items")
 
 
-def item_support_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_support_ranks(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """How many baskets hold each item, and the rank of the frequent ones."""
-    items = item_support(read_baskets(spark, data_dir), DEFAULT_MIN_SUPPORT)
+    items = item_support(read_baskets(spark, data_dir), min_support)
     return items.withColumnsRenamed({"item": "item_id", "rank": "item_rank"})
 
 
 def rank_encoded_baskets(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_support: float = DEFAULT_MIN_SUPPORT,
 ) -> DataFrame:
     """The baskets cut down to the ranks of their frequent items, equal ones folded together."""
     baskets = read_baskets(spark, data_dir)
-    codes = loading.compact_baskets(baskets, DEFAULT_MIN_SUPPORT, output_folder(spark, output))
+    codes = loading.compact_baskets(baskets, min_support, output_folder(spark, output))
     return codes.select(text_of("ranks"), "weight")
 
 
@@ -90,11 +97,13 @@ def upsert_profiles(spark: SparkSession, data_dir: str, output: str | None = Non
     return profiles.select("user_id", *itemset_and_size(), "n_added", "n_removed")
 
 
-def approx_set_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_set_size_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
     """Percentiles of the sizes of baskets and of profiles."""
     inputs = {"baskets": read_baskets(spark, data_dir), "profiles": read_profiles(spark, data_dir)}
     sets = union_all(df.select(F.lit(n).alias("input_name"), "items") for n, df in inputs.items())
-    return size_quantiles(sets, (25, 50, 75, 90, 99), by=["input_name"])
+    return size_quantiles(sets, percents, by=["input_name"])
 
 
 def document_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,23 +11,17 @@ from cartlore.functions.sets import item_set
 from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT
 from cartlore.jobs.itemset_store import ItemsetStore
 from cartlore.jobs.table_run import cross_check_miners
+from cartlore.operators import searches, summaries
 from cartlore.operators.baskets import gather_for_mining, roll_up
 from cartlore.operators.counting import census_of, fold_equal
 from cartlore.operators.cover import compressing_patterns
 from cartlore.operators.dictionary import ItemDictionary
-from cartlore.operators.mining import mine_itemsets
+from cartlore.operators.mining import mine_census, mine_itemsets
 from cartlore.operators.profiling import with_reach
-from cartlore.operators.searches import mine_around_anchors, mine_sample, mine_top_k
 from cartlore.operators.sequences import mine_sequences
 from cartlore.operators.shards import conditional_prefixes
-from cartlore.operators.summaries import (
-    best_patterns_per_item,
-    count_border,
-    keep_closed,
-    keep_maximal,
-)
 from cartlore.operators.support import count_support
-from cartlore.plans.materialize import checkpoint
+from cartlore.plans.materialize import checkpoint_spread
 from cartlore.queries.common import (
     CUTOFF,
     MIN_SCOPE_COUNT,
@@ -43,105 +39,148 @@ def frequent_itemsets(
 ) -> DataFrame:
     """All frequent itemsets of the receipts, with their count and support."""
     itemsets = mine_itemsets(read_baskets(spark, data_dir), min_support)
-    support = (F.col("freq") / F.col("n_baskets")).alias("support")
-    return itemsets.select(*itemset_and_size(), "freq", support)
+    return itemsets.select(*itemset_and_size(), "freq", F.expr("freq / n_baskets AS support"))
+
+
+def itemset_counts_by_size(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
+    """How many itemsets and rules of each size a support gives, and the count that it demands."""
+    with census_of(read_baskets(spark, data_dir), min_support) as census:
+        itemsets = mine_census(census)
+    sizes = itemsets.groupBy(F.size("items").alias("n_items")).agg(F.count("*").alias("n_itemsets"))
+    with_rules = sizes.withColumn("n_rules", F.expr("if(n_items > 1, n_items * n_itemsets, 0)"))
+    return census.scopes.attach(with_rules, "n_baskets", "min_count")
 
 
 def low_support_itemsets(
-    spark: SparkSession, data_dir: str, min_support: float = 0.005
+    spark: SparkSession, data_dir: str, min_support: float = 0.005, min_count: int = 20
 ) -> DataFrame:
-    """The many long itemsets that half a percent of the self-scanned baskets hold."""
+    """The many long itemsets that a small share of the self-scanned baskets hold."""
     scans = read_table(spark, data_dir, "basket_scans")
     baskets = gather_for_mining(scans, "basket_id", "item_id", min_support)
-    return mine_itemsets(baskets, min_support, min_count=20).select(*itemset_and_size(), "freq")
+    return _listed(mine_itemsets(baskets, min_support, min_count=min_count))
 
 
-def weighted_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_itemsets(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """The frequent itemsets of the franchise tallies, where a row stands for many baskets."""
     tallies = as_tallies(read_spread(spark, data_dir, "weighted_baskets"))
-    return mine_itemsets(tallies).select(*itemset_and_size(), "freq")
+    return _listed(mine_itemsets(tallies, min_support))
 
 
-def itemsets_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def itemsets_per_store(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """The itemsets that are frequent within each store."""
     baskets = read_baskets(spark, data_dir, "store_id")
-    itemsets = mine_itemsets(baskets, min_count=MIN_SCOPE_COUNT, by=["store_id"])
+    itemsets = mine_itemsets(baskets, min_support, min_count=MIN_SCOPE_COUNT, by=["store_id"])
     return itemsets.select("store_id", text_of("items", "itemset"), "freq", "n_baskets")
 
 
-def category_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_itemsets(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """The frequent sets of categories and of aisles, which single items are too rare to show."""
     catalog = read_table(spark, data_dir, "item_catalog")
     levels = catalog.selectExpr("item_id AS item", "category_id AS category", "aisle_id AS aisle")
     baskets = roll_up(read_baskets(spark, data_dir), levels)
-    itemsets = mine_itemsets(baskets, by=["level_name"])
+    itemsets = mine_itemsets(baskets, min_support, by=["level_name"])
     return itemsets.select("level_name", *itemset_and_size(), "freq")
 
 
-def conditional_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each frequent item, the itemsets in a fifth of the baskets that hold it."""
+def conditional_itemsets(
+    spark: SparkSession,
+    data_dir: str,
+    anchor_support: float = DEFAULT_MIN_SUPPORT,
+    min_share: float = 0.2,
+) -> DataFrame:
+    """For each frequent item, the itemsets that are common among the baskets that hold it."""
     baskets = read_baskets(spark, data_dir)
-    found = mine_around_anchors(baskets, DEFAULT_MIN_SUPPORT, 0.2, MIN_SCOPE_COUNT)
+    found = searches.mine_around_anchors(baskets, anchor_support, min_share, MIN_SCOPE_COUNT)
     columns = found.select("anchor", text_of("items"), "freq", "n_baskets")
     return columns.toDF("anchor_id", "itemset", "freq", "anchor_freq")
 
 
-def top_k_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thousand best-supported combinations of items, and any that tie with the last."""
-    best = mine_top_k(read_baskets(spark, data_dir), 1000)
+def top_k_itemsets(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
+    """The best-supported combinations of items, and any that tie with the last of them."""
+    best = searches.mine_top_k(read_baskets(spark, data_dir), k)
     return best.select(*itemset_and_size(), "freq", F.col("place").cast("int"))
 
 
-def sampled_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the frequent itemsets of the basket lines, with supports good to 0.01."""
+def sampled_itemsets(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    error: float = 0.01,
+) -> DataFrame:
+    """A preview of the frequent itemsets of the basket lines, with supports good to ``error``."""
     lines = read_spread(spark, data_dir, "basket_lines")
-    preview = mine_sample(lines, DEFAULT_MIN_SUPPORT, error=0.01, to_baskets=line_baskets)
+    preview = searches.mine_sample(lines, min_support, error, to_baskets=line_baskets)
     return preview.select(*itemset_and_size(), "est_support")
 
 
-def document_word_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of words that 45% of the documents share."""
-    return mine_itemsets(word_baskets(spark, data_dir), 0.45).select(*itemset_and_size(), "freq")
+def document_word_itemsets(
+    spark: SparkSession, data_dir: str, min_support: float = 0.45
+) -> DataFrame:
+    """The sets of words that many documents share."""
+    return _listed(mine_itemsets(word_baskets(spark, data_dir), min_support))
 
 
-def order_brand_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of brands that half a percent of the orders hold."""
-    return mine_itemsets(brand_baskets(spark, data_dir), 0.005).select(*itemset_and_size(), "freq")
+def order_brand_itemsets(
+    spark: SparkSession, data_dir: str, min_support: float = 0.005
+) -> DataFrame:
+    """The sets of brands that are often ordered together."""
+    return _listed(mine_itemsets(brand_baskets(spark, data_dir), min_support))
 
 
-def user_day_event_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_day_event_itemsets(
+    spark: SparkSession, data_dir: str, min_support: float = 0.01
+) -> DataFrame:
     """The kinds of events that come together in a user's day, mined by joins alone."""
-    itemsets = mine_itemsets(user_day_baskets(spark, data_dir), 0.01, strategy="join")
+    itemsets = mine_itemsets(user_day_baskets(spark, data_dir), min_support, strategy="join")
     return itemsets.select(F.array_join("items", "|").alias("event_types"), "freq")
 
 
-def top_patterns_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each frequent item of the basket lines, the ten best-supported itemsets that hold it."""
-    best = best_patterns_per_item(mine_itemsets(read_line_baskets(spark, data_dir)), 10)
+def top_patterns_per_item(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT, k: int = 10
+) -> DataFrame:
+    """For each frequent item of the basket lines, the best-supported itemsets that hold it."""
+    itemsets = mine_itemsets(read_line_baskets(spark, data_dir), min_support)
+    best = summaries.best_patterns_per_item(itemsets, k)
     return best.select(F.col("item").alias("item_id"), "place", text_of("items", "itemset"), "freq")
 
 
-def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The itemsets at 2% support from which the counts of all the others follow."""
-    closed = keep_closed(mine_itemsets(read_baskets(spark, data_dir), 0.02))
-    return closed.select(*itemset_and_size(), "freq")
+def closed_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.02) -> DataFrame:
+    """The itemsets at a low support from which the counts of all the others follow."""
+    return _listed(summaries.keep_closed(mine_itemsets(read_baskets(spark, data_dir), min_support)))
 
 
-def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def maximal_itemsets(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """The frequent itemsets of the basket lines that cannot be extended."""
-    maximal = keep_maximal(mine_itemsets(read_line_baskets(spark, data_dir)))
-    return maximal.select(*itemset_and_size(), "freq")
+    itemsets = mine_itemsets(read_line_baskets(spark, data_dir), min_support)
+    return _listed(summaries.keep_maximal(itemsets))
 
 
-def negative_border(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_border(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """The smallest combinations that miss the threshold, and by how many baskets."""
-    border = count_border(read_baskets(spark, data_dir), DEFAULT_MIN_SUPPORT)
+    border = summaries.count_border(read_baskets(spark, data_dir), min_support)
     return border.select(*itemset_and_size(), "freq", "shortfall")
 
 
-def compressing_pattern_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to twenty itemsets that together describe the basket lines most briefly."""
-    patterns = compressing_patterns(read_line_baskets(spark, data_dir), DEFAULT_MIN_SUPPORT, 20)
+def compressing_pattern_set(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    n_patterns: int = 20,
+) -> DataFrame:
+    """A few frequent itemsets that together describe the basket lines most briefly."""
+    patterns = compressing_patterns(read_line_baskets(spark, data_dir), min_support, n_patterns)
     return patterns.select("step", *itemset_and_size(), "freq", "n_uses", "n_saved")
 
 
@@ -158,42 +197,62 @@ def watch_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_itemset_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_itemset_reach(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """About how many different users stand behind each frequent itemset."""
-    baskets = checkpoint(read_baskets(spark, data_dir, "user_id"))
-    reached = with_reach(baskets, mine_itemsets(baskets, cache_input=False))
+    baskets = checkpoint_spread(read_baskets(spark, data_dir, "user_id").drop("basket_id"))
+    reached = with_reach(baskets, mine_itemsets(baskets, min_support, cache_input=False))
     return reached.select(text_of("items", "itemset"), "freq", "est_users")
 
 
 def incremental_itemset_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    cutoff: datetime = CUTOFF,
 ) -> DataFrame:
     """What enters and leaves the stored itemsets when the latest receipts are merged in."""
     baskets = read_baskets(spark, data_dir, "received_at")
-    store = ItemsetStore(spark, output_folder(spark, output))
-    store.deliver(baskets.where(F.col("received_at") < CUTOFF))
-    effect = store.deliver(baskets.where(F.col("received_at") >= CUTOFF))
+    store = ItemsetStore(spark, output_folder(spark, output), min_support)
+    store.deliver(baskets.where(F.col("received_at") < cutoff))
+    effect = store.deliver(baskets.where(F.col("received_at") >= cutoff))
     return effect.select(text_of("items", "itemset"), "old_freq", "new_freq", "status")
 
 
-def miner_cross_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def miner_cross_check(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+) -> DataFrame:
     """Whether the sharded miner and MLlib's agree on the basket lines, by itemset size."""
     baskets = read_line_baskets(spark, data_dir)
-    return cross_check_miners(baskets, DEFAULT_MIN_SUPPORT, output_folder(spark, output))
+    return cross_check_miners(baskets, min_support, output_folder(spark, output))
 
 
-def group_prefixes(spark: SparkSession, data_dir: str, n_groups: int = 4) -> DataFrame:
+def group_prefixes(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT, n_groups: int = 4
+) -> DataFrame:
     """The weighted rank prefixes from which each group of items can be mined on its own."""
-    with census_of(read_baskets(spark, data_dir), DEFAULT_MIN_SUPPORT) as census:
-        encoded = checkpoint(fold_equal(ItemDictionary.of_frequent(census).encode(census.baskets)))
-    prefixes = fold_equal(conditional_prefixes(encoded, n_groups))
+    with census_of(read_baskets(spark, data_dir), min_support) as census:
+        encoded = ItemDictionary.of_frequent(census).encode(census.baskets)
+        compact = checkpoint_spread(fold_equal(encoded))
+    prefixes = fold_equal(conditional_prefixes(compact, n_groups))
     return prefixes.select(F.col("group").alias("group_id"), text_of("prefix", "ranks"), "weight")
 
 
-def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_sequences(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """The orders in which many users buy two or more items over successive visits."""
     receipts = read_table(spark, data_dir, "baskets")
     visits = receipts.withColumnsRenamed({"bought_at": "at", "item_ids": "items"})
     n_steps = F.size("sequence")
-    found = mine_sequences(visits, DEFAULT_MIN_SUPPORT, MIN_SCOPE_COUNT).where(n_steps > 1)
+    found = mine_sequences(visits, min_support, MIN_SCOPE_COUNT).where(n_steps > 1)
     return found.select(text_of("sequence", "item_sequence"), n_steps.alias("n_steps"), "n_users")
+
+
+def _listed(itemsets: DataFrame) -> DataFrame:
+    return itemsets.select(*itemset_and_size(), "freq")

@@ -25,6 +25,18 @@ FREQUENT_ITEMSETS = query(
     f"SELECT {ITEMSET_AND_SIZE}, freq, freq / n AS support FROM itemsets",
 )
 
+ITEMSET_COUNTS_BY_SIZE = query(
+    RECEIPTS,
+    itemsets("receipts"),
+    RULES,
+    """
+    SELECT n_items, n_itemsets,
+           (SELECT count(*) FROM rules WHERE len(antecedent) + 1 = n_items) AS n_rules,
+           n AS n_baskets, min_count
+    FROM (SELECT len(items)::INT AS n_items, count(*) AS n_itemsets FROM itemsets GROUP BY ALL),
+         sizes""",
+)
+
 LOW_SUPPORT_ITEMSETS = query(SCAN_BASKETS, itemsets("scan_baskets", 0.005, 20), _LISTED)
 
 WEIGHTED_ITEMSETS = query(
@@ -151,13 +163,13 @@ WATCH_SET_SUPPORT = query(
         SELECT set_id, {as_set("item_ids")} AS items, (SELECT count(*) FROM receipts) AS n
         FROM watch_sets),
     holders AS (
-        SELECT set_id, basket_id
-        FROM (SELECT set_id, len(items) AS n_needed, unnest(items) AS item FROM watched)
-        JOIN bought USING (item) GROUP BY set_id, basket_id HAVING count(*) = min(n_needed))""",
+        SELECT items FROM (SELECT DISTINCT items, unnest(items) AS item FROM watched)
+        JOIN bought USING (item) GROUP BY items, basket_id HAVING count(*) = len(items))""",
     """
-    SELECT set_id, len(items)::INT AS n_items, if(len(items) = 0, n, count(basket_id)) AS freq,
+    SELECT set_id, len(items)::INT AS n_items, if(len(items) = 0, n, coalesce(n_held, 0)) AS freq,
            freq / n AS support
-    FROM watched LEFT JOIN holders USING (set_id) GROUP BY set_id, items, n""",
+    FROM watched
+    LEFT JOIN (SELECT items, count(*) AS n_held FROM holders GROUP BY items) USING (items)""",
 )
 
 INCREMENTAL_ITEMSET_REFRESH = query(

@@ -1,14 +1,15 @@
-"""Queries that fit a model. Their rows are judged by quality, not against SQL."""
+"""Queries that fit a model. Their rows are tested for quality, not against SQL."""
 
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT
-from cartlore.models.acceptance import judge, predict_acceptance
+from cartlore.models.acceptance import assess, predict_acceptance
 from cartlore.models.factors import held_out_hits, purchase_histories, recommend_by_factors
 from cartlore.models.item_vectors import learn_item_vectors, nearest_items
 from cartlore.models.segments import segment_profiles
@@ -19,32 +20,44 @@ from cartlore.sources.tables import read_baskets, read_profiles, read_spread, re
 log = logging.getLogger(__name__)
 
 
-def offer_acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_acceptance_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The probability that each offer from the cutoff on is accepted."""
     offers, profiles = read_table(spark, data_dir, "offer_log"), read_profiles(spark, data_dir)
     baskets = read_baskets(spark, data_dir, "user_id", "bought_at")
-    predictions = checkpoint(predict_acceptance(offers, profiles, baskets, CUTOFF))
-    log.info("on the held-out offers: %s", judge(predictions))
+    predictions = checkpoint(predict_acceptance(offers, profiles, baskets, cutoff))
+    log.info("on the held-out offers: %s", assess(predictions))
     return predictions.select("offer_id", "p_accept")
 
 
-def latent_factor_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def latent_factor_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, k: int = 10
+) -> DataFrame:
     """New items for each user, from factors learned on the receipts before the cutoff."""
     receipts = read_spread(spark, data_dir, "baskets").withColumnRenamed("item_ids", "items")
-    histories = checkpoint(purchase_histories(receipts.where(F.col("bought_at") < CUTOFF)))
-    later = purchase_histories(receipts.where(F.col("bought_at") >= CUTOFF))
+    histories = checkpoint(purchase_histories(receipts.where(F.col("bought_at") < cutoff)))
+    later = purchase_histories(receipts.where(F.col("bought_at") >= cutoff))
     recommended = recommend_by_factors(histories, k)
     log.info("held-out hits: %s", held_out_hits(recommended, histories, later, k))
     return recommended.withColumnRenamed("item", "item_id")
 
 
-def learned_similar_items(spark: SparkSession, data_dir: str, dimensions: int = 32) -> DataFrame:
-    """The five nearest neighbours of each item that 0.2% of the baskets hold."""
-    vectors = learn_item_vectors(read_baskets(spark, data_dir), 0.002, MIN_SCOPE_COUNT, dimensions)
-    nearest = nearest_items(vectors, 5, dimensions)
+def learned_similar_items(
+    spark: SparkSession, data_dir: str, min_support: float = 0.002, dimensions: int = 32, k: int = 5
+) -> DataFrame:
+    """The nearest neighbours of each item, also of those too rare to have rules."""
+    baskets = read_baskets(spark, data_dir)
+    vectors = learn_item_vectors(baskets, min_support, MIN_SCOPE_COUNT, dimensions)
+    nearest = nearest_items(vectors, k, dimensions)
     return nearest.withColumnsRenamed({"item": "item_id", "other": "other_id"})
 
 
-def profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's segment, of eight, by the common items in their profile."""
-    return segment_profiles(read_profiles(spark, data_dir), 8, DEFAULT_MIN_SUPPORT)
+def profile_segments(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    n_segments: int = 8,
+) -> DataFrame:
+    """Each user's segment by the common items in their profile."""
+    return segment_profiles(read_profiles(spark, data_dir), n_segments, min_support)

@@ -3,114 +3,153 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlore.functions.sets import set_text
-from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT
+from cartlore.functions.sets import set_text, size_band
+from cartlore.functions.thresholds import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
 from cartlore.jobs.resumable_run import ResumableRun
+from cartlore.jobs.settings import RunSettings
 from cartlore.jobs.table_run import run_tables
-from cartlore.operators import evaluation
+from cartlore.operators import evaluation, serving
 from cartlore.operators.baskets import gather_for_mining, history_profiles, home_stores
 from cartlore.operators.counting import census_of
 from cartlore.operators.cover import greedy_cover
-from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.mining import mine_census, mine_itemsets
-from cartlore.operators.recommend import NO_RECOMMENDATION, Recommender, match_rules, recommend
+from cartlore.operators.recommend import (
+    NO_RECOMMENDATION,
+    Recommender,
+    match_rules,
+    rebalance,
+    recommend,
+)
 from cartlore.operators.rule_book import audiences
 from cartlore.operators.rules import generate_rules
-from cartlore.operators.serving import implied_items, recommend_available, recommend_in_sequence
-from cartlore.plans.materialize import checkpoint
+from cartlore.plans.limits import shuffle_partitions
+from cartlore.plans.materialize import checkpoint, checkpoint_spread, summarized
 from cartlore.queries.common import CUTOFF, MIN_SCOPE_COUNT, output_folder, read_supplied_rules
+from cartlore.sources import warehouse
 from cartlore.sources.tables import read_baskets, read_profiles, read_table
 from cartlore.sources.text import read_stored_lines
-from cartlore.sources.warehouse import brand_baskets, nation_baskets, urgent_purchases, word_baskets
 
 log = logging.getLogger(__name__)
 
 
 def mine_and_recommend_tables(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
 ) -> DataFrame:
     """Each user's best item not yet held, by the rules mined from the receipts."""
+    settings = RunSettings(min_support, min_confidence)
     baskets, profiles = read_baskets(spark, data_dir), read_profiles(spark, data_dir)
-    return run_tables(baskets, profiles, output_folder(spark, output)).recommendations
+    return run_tables(baskets, profiles, output_folder(spark, output), settings).recommendations
 
 
 def resume_from_saved_rules(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_support: float = DEFAULT_MIN_SUPPORT,
 ) -> DataFrame:
     """The recommendations of a run that picks up the rules which an earlier run saved."""
-    folder, lines = output_folder(spark, output), read_stored_lines(spark, data_dir, "basket_lines")
-    ResumableRun(spark, folder).train(lines)
-    return ResumableRun(spark, folder).finish(lines, read_profiles(spark, data_dir))
+    folder, settings = output_folder(spark, output), RunSettings(min_support)
+    lines = read_stored_lines(spark, data_dir, "basket_lines")
+    ResumableRun(spark, folder, settings).train(lines)
+    return ResumableRun(spark, folder, settings).finish(lines, read_profiles(spark, data_dir))
 
 
-def top_recommendations_explained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five items per user, each with the shortest of its most confident antecedents."""
+def top_recommendations_explained(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT, k: int = 5
+) -> DataFrame:
+    """Several items per user, each with the shortest of its most confident antecedents."""
     reasons = {"n_needed": F.size("antecedent"), "because": set_text("antecedent")}
-    rules = _mined_rules(spark, data_dir).withColumns(reasons)
-    best = Recommender(rules, tie_break=list(reasons)).top(read_profiles(spark, data_dir), 5)
+    rules = _mined_rules(spark, data_dir, min_support).withColumns(reasons)
+    best = Recommender(rules, tie_break=list(reasons)).top(read_profiles(spark, data_dir), k)
     return best.drop("n_needed").withColumnRenamed("because", "antecedent")
 
 
-def available_recommendations_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def available_recommendations_with_fallback(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """Each user's best item in stock, or the most popular one where no rule applies."""
     catalog = read_table(spark, data_dir, "item_catalog")
     in_stock = catalog.where("in_stock").select(F.col("item_id").alias("item"))
-    with census_of(read_baskets(spark, data_dir), DEFAULT_MIN_SUPPORT) as census:
+    with census_of(read_baskets(spark, data_dir), min_support) as census:
         rules = generate_rules(mine_census(census))
     available = checkpoint(census.items.join(in_stock, "item"))
-    return recommend_available(read_profiles(spark, data_dir), rules, available)
+    return serving.recommend_available(read_profiles(spark, data_dir), rules, available)
 
 
-def chained_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A bundle of up to five items per user, each chosen as if the earlier ones were taken."""
-    return recommend_in_sequence(read_profiles(spark, data_dir), _mined_rules(spark, data_dir), 5)
+def chained_recommendations(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT, n_steps: int = 5
+) -> DataFrame:
+    """A bundle of items per user, each chosen as if the earlier ones were taken."""
+    rules = _mined_rules(spark, data_dir, min_support)
+    return serving.recommend_in_sequence(read_profiles(spark, data_dir), rules, n_steps)
 
 
-def recommend_with_store_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_with_store_rules(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """Each user's best item by the rules of the store where they shop most."""
     by = ["store_id"]
-    itemsets = mine_itemsets(read_baskets(spark, data_dir, *by), min_count=MIN_SCOPE_COUNT, by=by)
+    baskets = read_baskets(spark, data_dir, *by)
+    itemsets = mine_itemsets(baskets, min_support, min_count=MIN_SCOPE_COUNT, by=by)
     homes = home_stores(read_table(spark, data_dir, "baskets"))
     profiles = read_profiles(spark, data_dir).join(homes, "user_id", "left")
     return recommend(profiles, generate_rules(itemsets, by=by), by=by)
 
 
-def recommend_from_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_from_purchase_history(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """From the scan feed alone: its baskets give the rules and each user's scans the profile."""
-    scans = read_table(spark, data_dir, "basket_scans").dropna(subset=["item_id"])
-    itemsets = mine_itemsets(gather_for_mining(scans, "basket_id", "item_id", DEFAULT_MIN_SUPPORT))
-    profiles = history_profiles(scans.withColumnRenamed("item_id", "item"), itemsets)
+    scans = read_table(spark, data_dir, "basket_scans").withColumnRenamed("item_id", "item")
+    baskets = gather_for_mining(scans, "basket_id", "item", min_support)
+    itemsets = mine_itemsets(baskets, min_support)
+    profiles = history_profiles(scans.dropna(subset=["item"]), itemsets)
     scored = recommend(profiles, generate_rules(itemsets))
     return scored.withColumn("n_items", F.col("n_items").cast("int"))
 
 
-def order_brand_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_brand_recommendations(
+    spark: SparkSession, data_dir: str, min_support: float = 0.005
+) -> DataFrame:
     """One new brand for each customer with urgent orders, or 0 if no rule applies."""
-    return _recommend_to_urgent_customers(spark, data_dir, brand_baskets(spark, data_dir), 0.005)
+    orders = warehouse.brand_baskets(spark, data_dir)
+    return _recommend_to_urgent_customers(spark, data_dir, orders, min_support)
 
 
-def order_nation_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_nation_recommendations(
+    spark: SparkSession, data_dir: str, min_support: float = 0.03
+) -> DataFrame:
     """One new supplying nation (its key plus 1) for each customer with urgent orders, or 0."""
-    return _recommend_to_urgent_customers(spark, data_dir, nation_baskets(spark, data_dir), 0.03)
+    orders = warehouse.nation_baskets(spark, data_dir)
+    return _recommend_to_urgent_customers(spark, data_dir, orders, min_support)
 
 
 def document_word_recommendations(
     spark: SparkSession, data_dir: str, min_support: float = 0.3
 ) -> DataFrame:
-    """The word that each document most surprisingly lacks: the whole run on long, dense baskets."""
-    documents = checkpoint(word_baskets(spark, data_dir))
-    itemsets = mine_itemsets(documents, min_support, cache_input=False)
-    profiles = ItemDictionary.of_itemsets(itemsets).restrict(documents)
-    return recommend(profiles, generate_rules(itemsets))
+    """The word that each document most surprisingly lacks: the whole run on long, dense baskets.
 
+    Documents range from one word to thousands, so they are evened out by size ``band`` first.
+    """
+    documents = checkpoint(warehouse.word_baskets(spark, data_dir))
+    rules = generate_rules(mine_itemsets(documents, min_support, cache_input=False))
+    profiles = rebalance(documents, shuffle_partitions(documents))
+    return recommend(profiles.withColumn("band", size_band(F.size("items"))), rules)
 
-def greedy_item_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty default items for unknown users, chosen to touch as many baskets as possible."""
-    return greedy_cover(read_baskets(spark, data_dir), 20).withColumnRenamed("item", "item_id")
+
+def greedy_item_cover(spark: SparkSession, data_dir: str, n_steps: int = 20) -> DataFrame:
+    """Default items for unknown users, chosen to touch as many baskets as possible."""
+    return greedy_cover(read_baskets(spark, data_dir), n_steps).withColumnRenamed("item", "item_id")
 
 
 def applicable_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,55 +158,70 @@ def applicable_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("user_id", "rule_id", "consequent", "confidence")
 
 
-def item_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each item, the hundred users to whom the supplied rules recommend it most strongly."""
-    best = audiences(read_profiles(spark, data_dir), read_supplied_rules(spark, data_dir), 100)
-    item_id = F.col("rec").alias("item_id")
-    return best.select(item_id, "place", "user_id", "confidence", "audience_size")
+def item_audiences(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """For each item, the users to whom the supplied rules recommend it most strongly."""
+    best = audiences(read_profiles(spark, data_dir), read_supplied_rules(spark, data_dir), k)
+    return best.selectExpr("rec AS item_id", "place", "user_id", "confidence", "audience_size")
 
 
-def profile_rule_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that supplied rules of 80% confidence imply for each user, step by step."""
-    strong = read_supplied_rules(spark, data_dir).where(F.col("confidence") >= 0.8)
-    implied = implied_items(read_profiles(spark, data_dir), strong)
+def profile_rule_closure(
+    spark: SparkSession, data_dir: str, min_confidence: float = 0.8
+) -> DataFrame:
+    """Everything that the strong supplied rules imply for each user, step by step."""
+    strong = read_supplied_rules(spark, data_dir).where(F.col("confidence") >= min_confidence)
+    implied = serving.implied_items(read_profiles(spark, data_dir), strong)
     return implied.withColumnsRenamed({"item": "item_id", "depth": "round_no"})
 
 
-def coverage_by_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_by_size_band(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """How many users of each profile size get a recommendation, and how confident it is."""
-    rules = _mined_rules(spark, data_dir)
+    rules = _mined_rules(spark, data_dir, min_support)
     return evaluation.coverage_by_band(read_profiles(spark, data_dir), rules)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    supports: Sequence[float] = (0.05, 0.07, 0.092, 0.2),
+    confidences: Sequence[float] = (0.0, 0.5, 0.8),
+) -> DataFrame:
     """The size of the model and the profiles it serves, over a grid of thresholds."""
     baskets, profiles = read_baskets(spark, data_dir), read_profiles(spark, data_dir)
-    return evaluation.sweep_thresholds(baskets, profiles, (0.05, 0.07, 0.092, 0.2), (0.0, 0.5, 0.8))
+    return evaluation.sweep_thresholds(baskets, profiles, supports, confidences)
 
 
-def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    cutoff: datetime = CUTOFF,
+) -> DataFrame:
     """Whether each user went on to buy what the receipts before the cutoff recommended."""
     baskets = read_baskets(spark, data_dir, "user_id", "bought_at")
-    outcomes = checkpoint(evaluation.backtest(baskets, CUTOFF, DEFAULT_MIN_SUPPORT))
-    n_users, n_hits = outcomes.agg(F.count("*"), F.count_if("hit")).first()
-    log.info("hit rate %.4f: %d of %d users", n_hits / max(n_users, 1), n_hits, n_users)
+    judged = evaluation.backtest(baskets, cutoff, min_support)
+    outcomes, n = summarized(judged, users=F.count("*"), hits=F.count_if("hit"))
+    log.info("hit rate %.4f: %d of %d users", n.hits / max(n.users, 1), n.hits, n.users)
     return outcomes
 
 
-def leave_one_out_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a hidden basket item is the one recommended, in five folds."""
-    return evaluation.cross_validate(read_baskets(spark, data_dir), DEFAULT_MIN_SUPPORT, 5)
+def leave_one_out_accuracy(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT, n_folds: int = 5
+) -> DataFrame:
+    """How often a hidden basket item is the one recommended, fold by fold."""
+    return evaluation.cross_validate(read_baskets(spark, data_dir), min_support, n_folds)
 
 
-def _mined_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return generate_rules(mine_itemsets(read_baskets(spark, data_dir)))
+def _mined_rules(spark: SparkSession, data_dir: str, min_support: float) -> DataFrame:
+    return generate_rules(mine_itemsets(read_baskets(spark, data_dir), min_support))
 
 
 def _recommend_to_urgent_customers(
     spark: SparkSession, data_dir: str, orders: DataFrame, min_support: float
 ) -> DataFrame:
-    orders = checkpoint(orders)
+    orders = checkpoint_spread(orders)
     itemsets = mine_itemsets(orders, min_support, cache_input=False)
-    profiles = history_profiles(urgent_purchases(spark, data_dir, orders), itemsets)
+    profiles = history_profiles(warehouse.urgent_purchases(spark, data_dir, orders), itemsets)
     scored = recommend(profiles, generate_rules(itemsets)).fillna(NO_RECOMMENDATION, ["rec"])
     return scored.select(F.col("user_id").alias("o_custkey"), "rec")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,45 +28,63 @@ from cartlore.sources.warehouse import user_day_baskets
 MIN_PAIR_COUNT = 3
 
 
-def confident_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules with 80% confidence, at a support of 2% that reaches niche items."""
-    rules = generate_rules(mine_itemsets(read_baskets(spark, data_dir), 0.02), 0.8)
-    return rules.withColumn("antecedent", text_of("antecedent"))
+def confident_rules(
+    spark: SparkSession, data_dir: str, min_support: float = 0.02, min_confidence: float = 0.8
+) -> DataFrame:
+    """The rules with a high confidence, at a support low enough to reach niche items."""
+    itemsets = mine_itemsets(read_baskets(spark, data_dir), min_support)
+    return generate_rules(itemsets, min_confidence).withColumn("antecedent", text_of("antecedent"))
 
 
-def rule_interest_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_interest_measures(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """Lift, leverage and conviction, which tell an association from a popular consequent."""
-    itemsets = mine_itemsets(read_baskets(spark, data_dir))
+    itemsets = mine_itemsets(read_baskets(spark, data_dir), min_support)
     return with_interest_measures(generate_rules(itemsets), itemsets).select(
         text_of("antecedent"), "consequent", "confidence", "lift", "leverage", "conviction"
     )
 
 
-def undominated_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def undominated_rules(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """The rules of the basket lines without those that can never change a recommendation."""
-    rules = generate_rules(mine_itemsets(read_line_baskets(spark, data_dir)))
+    rules = generate_rules(mine_itemsets(read_line_baskets(spark, data_dir), min_support))
     return drop_dominated(rules).select(text_of("antecedent"), "consequent", "confidence")
 
 
-def render_model_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def render_model_text(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+) -> DataFrame:
     """Itemsets and rules as readable lines."""
-    itemsets = mine_itemsets(read_baskets(spark, data_dir))
+    itemsets = mine_itemsets(read_baskets(spark, data_dir), min_support)
     lines = export_model_text(itemsets, generate_rules(itemsets), output_folder(spark, output))
     return lines.select("kind", "label", "freq", "confidence", "line")
 
 
-def rule_changes_between_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_changes_between_periods(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    cutoff: datetime = CUTOFF,
+) -> DataFrame:
     """Which rules appeared or vanished at the cutoff, and how the confidence of the rest moved."""
     baskets = read_baskets(spark, data_dir, "bought_at")
-    itemsets = mine_itemsets(baskets.withColumn("old", F.col("bought_at") < CUTOFF), by=["old"])
-    rules = generate_rules(itemsets, by=["old"])
-    changes = compare_rules(rules.where("old"), rules.where(~F.col("old")))
+    periods = baskets.withColumn("old", F.col("bought_at") < cutoff)
+    rules = generate_rules(mine_itemsets(periods, min_support, by=["old"]), by=["old"])
+    changes = compare_rules(rules.where("old"), rules.where("NOT old"))
     return changes.withColumn("antecedent", text_of("antecedent"))
 
 
-def user_day_event_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_day_event_rules(
+    spark: SparkSession, data_dir: str, min_support: float = 0.01
+) -> DataFrame:
     """Which kinds of events imply others within one user's day."""
-    rules = generate_rules(mine_itemsets(user_day_baskets(spark, data_dir), 0.01))
+    rules = generate_rules(mine_itemsets(user_day_baskets(spark, data_dir), min_support))
     antecedent = F.array_join("antecedent", "|").alias("antecedent")
     return rules.select(antecedent, "consequent", "freq", "confidence")
 
@@ -87,23 +106,26 @@ def rule_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_usage(read_profiles(spark, data_dir), read_supplied_rules(spark, data_dir))
 
 
-def bought_together_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every item, the five others that most often share its basket."""
-    return co_occurrences(read_baskets(spark, data_dir), MIN_PAIR_COUNT, top=5).select(
-        F.col("item").alias("item_id"),
-        "place",
-        F.col("other").alias("other_id"),
-        "freq",
-        (F.col("freq") / F.col("item_freq")).alias("confidence"),
+def bought_together_items(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every item, the others that most often share its basket."""
+    return co_occurrences(read_baskets(spark, data_dir), MIN_PAIR_COUNT, top=k).selectExpr(
+        "item AS item_id", "place", "other AS other_id", "freq", "freq / item_freq AS confidence"
     )
 
 
-def substitute_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequent items that meet at most half as often as chance would have it."""
-    return substitutes(read_baskets(spark, data_dir), DEFAULT_MIN_SUPPORT, Fraction(1, 2))
+def substitute_item_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    max_lift: Fraction = Fraction(1, 2),
+) -> DataFrame:
+    """Frequent items that meet much less often than chance would have it."""
+    return substitutes(read_baskets(spark, data_dir), min_support, max_lift)
 
 
-def item_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of items, linked wherever two share a fifth of the baskets that hold either."""
-    groups = affinity_groups(read_baskets(spark, data_dir), MIN_PAIR_COUNT, Fraction(1, 5))
+def item_affinity_groups(
+    spark: SparkSession, data_dir: str, min_overlap: Fraction = Fraction(1, 5)
+) -> DataFrame:
+    """Families of items, linked wherever two share a good part of the baskets that hold either."""
+    groups = affinity_groups(read_baskets(spark, data_dir), MIN_PAIR_COUNT, min_overlap)
     return groups.withColumnRenamed("item", "item_id")

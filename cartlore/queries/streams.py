@@ -90,9 +90,13 @@ def stream_rule_confidence(
 
 
 def stream_approx_frequent_pairs(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_support: float = 0.02,
+    error: float = 0.005,
 ) -> DataFrame:
-    """The item pairs in 2% of the basket lines, counted to within half a percent."""
+    """The heavy item pairs of the basket lines, with supports good to ``error``."""
     lines = spread(stream_table(spark, data_dir, "basket_lines"), data_dir, "basket_lines")
     baskets = line_baskets(lines)
-    return HeavyPairs(baskets, output_folder(spark, output), 0.02, error=0.005).catch_up()
+    return HeavyPairs(baskets, output_folder(spark, output), min_support, error).catch_up()

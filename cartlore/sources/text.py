@@ -104,27 +104,31 @@ class ParsedLines:
         """``[items]`` of the valid lines."""
         return self.rows.where("items IS NOT NULL").select("items")
 
+    @property
+    def place(self) -> list[str]:
+        """The columns that say where a line is; its ``line_no`` counts from 1 in its file."""
+        return ["file_name", *(["byte_offset"] if self._is_stored else []), "line_no"]
+
     def indexed(self) -> DataFrame:
-        """All rows with ``idx``: the 0-based position over all files, taken in name order."""
-        return self._numbered(with_total_before(self._blocks, _BLOCK, "_n_lines", "_start"), "idx")
+        """All rows with their place and ``idx``, which counts from 0 over the files by name."""
+        return self._numbered(with_total_before(self._blocks, _BLOCK, "_n_lines", "idx"), "idx")
 
     def invalid(self) -> DataFrame:
-        """The invalid rows with ``line_no`` (from 1 in its file), ``reason`` and ``token_no``."""
+        """``[*place, reason, token_no, line]`` of the invalid lines."""
+        invalid = self._numbered(self._blocks).where("line IS NOT NULL")
+        return invalid.select(*self.place, F.inline(F.array(line_fault("line"))), "line")
+
+    def _numbered(self, blocks: DataFrame, *counters: str) -> DataFrame:
+        """Count ``line_no``, and further ``counters`` of the blocks, on through their lines."""
         so_far = F.sum("_n_lines").over(Window.partitionBy("file_name").orderBy("block"))
-        starts = self._blocks.withColumn("_start", so_far - F.col("_n_lines") + 1)
-        invalid = self._numbered(starts, "line_no").where("line IS NOT NULL")
-        place = ["file_name", "byte_offset"] if self._is_stored else ["file_name"]
-        return invalid.select(*place, "line_no", F.inline(F.array(line_fault("line"))), "line")
-
-    def _numbered(self, starts: DataFrame, name: str) -> DataFrame:
-        """Number the lines of each block from its ``_start``."""
-        starts = broadcast_if_small(starts.select(*_BLOCK, "_start", "_first"), self._block_values)
+        first_line = (so_far - F.col("_n_lines") + 1).alias("line_no")
+        starts = blocks.select(*_BLOCK, "_first", first_line, *counters)
         if self._is_stored:
             in_block = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("byte_offset")) - 1
         else:
             in_block = F.col("seq") - F.col("_first")
-        numbered = self.rows.join(starts, _BLOCK).withColumn(name, F.col("_start") + in_block)
-        return numbered.drop("_start", "_first")
+        rows = self.rows.join(broadcast_if_small(starts, self._block_values), _BLOCK)
+        return rows.withColumns({name: F.col(name) + in_block for name in ("line_no", *counters)})
 
 
 @contextmanager

@@ -3,8 +3,10 @@
 import pytest
 
 from cartlore.cli import main
+from cartlore.queries import recommendations
+from cartlore.queries.catalog import parse_parameters
 from tests.support import plain
-from tests.support.frames import rows_of, text_lines
+from tests.support.frames import at, rows_of, text_lines
 
 # Made up for the tests; one line of each input is malformed on purpose.
 BASKETS = ["9 10 5", "9 10", "9 3", "1,2", "10 3", "9 10 3 3"]
@@ -70,6 +72,7 @@ def test_missing_profiles_are_noticed_before_the_mining(spark, tmp_path):
         "run in out temp --min-support 1.2",
         "tables in out --n-groups 0",
         "query unknown in out",
+        "query top_k_itemsets in out size=3",
     ],
 )
 def test_bad_arguments_are_a_usage_error(arguments):
@@ -88,9 +91,16 @@ def test_the_run_on_tables_writes_three_tables(spark, sample_data, tmp_path):
     assert recommendations.count() == spark.read.parquet(str(data / "profiles.parquet")).count()
 
 
-def test_a_listed_query_can_be_run_by_name(spark, sample_data, tmp_path, capsys):
+def test_a_listed_query_can_be_run_by_name_with_parameters(spark, sample_data, tmp_path, capsys):
     assert main(["list"]) == 0
-    assert "merge_weighted_baskets: The total weight" in capsys.readouterr().out
-    paths = [str(sample_data / "sf0.001"), str(tmp_path / "result"), "--state", str(tmp_path)]
-    assert main(["query", "merge_weighted_baskets", *paths]) == 0
-    assert {path.name for path in tmp_path.iterdir()} == {"result", "merged", "quarantine"}
+    assert "rank_encoded_baskets(output, min_support)" in capsys.readouterr().out
+    paths = [str(sample_data / "sf0.001"), str(tmp_path / "result"), f"output={tmp_path}"]
+    assert main(["query", "rank_encoded_baskets", *paths, "min_support=1"]) == 0
+    assert {path.name for path in tmp_path.iterdir()} == {"result", "codes", "dictionary"}
+    assert list(rows_of(spark.read.parquet(paths[1]), "ranks")) == [("",)]
+
+
+def test_parameters_take_the_type_of_their_default():
+    sweep, backtest = recommendations.threshold_sweep, recommendations.backtest_recommendations
+    assert parse_parameters(sweep, ["supports=0.1,1"]) == {"supports": (0.1, 1.0)}
+    assert parse_parameters(backtest, ["cutoff=2025-01-06"]) == {"cutoff": at(0)}

@@ -45,7 +45,8 @@ def test_a_small_example(spark):
 @pytest.mark.parametrize("plan", PLANS)
 def test_every_plan_recommends_the_best_items(spark, limits, plan):
     limits(PLANS[plan])
-    recommender, profiles = Recommender(rule_frame(spark, RULES)), profile_frame(spark, PROFILES)
+    recommender = Recommender(rule_frame(spark, RULES))
+    profiles = profile_frame(spark, [[*held, None, *held] for held in PROFILES])
     best = [(user, *plain.best_item(held, RULES)) for user, held in enumerate(PROFILES)]
     top = [
         (user, place, *offer)

@@ -16,7 +16,7 @@ HOLDERS = Counter(item for basket in BASKETS for item in basket)
 TOGETHER = Counter(pair for basket in BASKETS for pair in permutations(basket, 2))
 PLANS = {
     "all common": {},
-    "all rare": {COMMON_ITEMS: 0},
+    "all rare": {COMMON_ITEMS: 1},
     "hot items": {COMMON_ITEMS: 2, SLICE_VALUES: 150, INLINE_ITEMS: 2},
 }
 

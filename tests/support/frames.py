@@ -3,6 +3,7 @@
 import contextlib
 import io
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
@@ -80,6 +81,12 @@ def plan_of(df):
     return printed.getvalue()
 
 
+def shuffled_columns(df):
+    """The names of the columns that pass through some shuffle."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(df))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def text_lines(folder):
     """The lines of a written text folder, with its files in name order."""
     parts = sorted(folder.glob("part-*"))

@@ -54,5 +54,5 @@ def test_documents_are_offered_the_words_that_they_lack(spark, tmp_path):
     documents = frame(spark, "doc_id long, text string", enumerate([*words, None, "", "42"]))
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     rules = plain.rules(plain.itemsets(list(words.values()), 0.1))
-    expected = [(n, *plain.best_item(held, rules)) for n, held in enumerate(words.values())]
+    expected = [(n, 0, *plain.best_item(held, rules)) for n, held in enumerate(words.values())]
     assert sorted(rows_of(document_word_recommendations(spark, str(tmp_path), 0.1))) == expected

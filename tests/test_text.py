@@ -7,12 +7,12 @@ from collections import Counter
 import pytest
 
 from cartlore.sources.text import parsed_lines, read_text_lines, stored_lines
-from tests.support.frames import frame, plan_of, rows_of
+from tests.support.frames import frame, rows_of, shuffled_columns
 
 VALID = {
-    "3 1 2": (3, 1, 2),
+    "3 1 2": (1, 2, 3),
     "\x01\t 7 +7 007 \r": (7,),
-    "-0 0 -5": (0, -5),
+    "-0 0 -5": (-5, 0),
     "2147483647 -2147483648": (-(2**31), 2**31 - 1),
     "0" * 40 + "9": (9,),
     " ".join(map(str, range(30_000))): tuple(range(30_000)),
@@ -42,7 +42,7 @@ def test_each_line_is_a_set_or_has_a_first_fault(spark, tmp_path):
     path.write_bytes("\n".join([*VALID, *INVALID]).encode())
     with parsed_lines(read_text_lines(spark, str(path))) as parsed:
         assert (parsed.n_valid, parsed.n_invalid) == (len(VALID), len(INVALID))
-        assert rows_of(parsed.sets) == Counter(zip(VALID.values()))
+        assert rows_of(parsed.sets.selectExpr("sort_array(items)")) == Counter(zip(VALID.values()))
         assert rows_of(parsed.invalid()) == Counter(
             ("D.dat", line_no, *fault, line)
             for line_no, (line, fault) in enumerate(INVALID.items(), len(VALID) + 1)
@@ -65,7 +65,7 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, small_s
         (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
     with parsed_lines(read_text_lines(spark, str(tmp_path))) as parsed:
         indexed = parsed.indexed()
-        assert "hashpartitioning" not in plan_of(indexed)
+        assert shuffled_columns(indexed) & {"block", "seq", "items"} == {"block"}
         found = rows_of(indexed, "idx", "file_name", "items")
     assert found == Counter((idx, name, (idx,)) for idx, name in expected)
 
