@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cartlore.functions.thresholds import check_share
 from cartlore.kernels.sequences import follower_counter
 from cartlore.operators.timeline import with_next_event
-from cartlore.plans.limits import HISTORY_ITEMS, shuffle_partitions
-from cartlore.plans.materialize import checkpoint, summarized, union_all
+from cartlore.plans.limits import HISTORY_ITEMS
+from cartlore.plans.materialize import checkpoint, checkpoint_spread, summarized, union_all
 from cartlore.plans.sizing import lookup, measured, split_outsized
 from cartlore.plans.tasks import broadcast_table, task_schema
 
@@ -33,7 +33,7 @@ def mine_sequences(visits: DataFrame, min_support: float, min_count: int = 1) ->
     ordinary, outsized = split_outsized(visits, "user_id", load, HISTORY_ITEMS.of(visits))
     histories = _gather_histories(ordinary)
     if outsized is not None:
-        outsized = checkpoint(outsized.repartition(shuffle_partitions(visits), *visits.columns))
+        outsized = checkpoint(outsized.repartition(*visits.columns))
     buyers, n_users = _count_buyers(histories, outsized)
     is_frequent = F.col("n_users") >= max(math.ceil(min_support * n_users), min_count, 1)
     singles = buyers.where(is_frequent)
@@ -56,10 +56,8 @@ def mine_sequences(visits: DataFrame, min_support: float, min_count: int = 1) ->
 def _gather_histories(visits: DataFrame) -> DataFrame:
     """A row per user with the ``times`` and item lists of their ``visits``, in order."""
     in_order = F.expr("sort_array(collect_list(struct(unix_micros(at) AS time, items))) AS history")
-    # Small histories can still be a lot of work, so their partitions are not left to be merged.
-    by_user = visits.repartition(shuffle_partitions(visits), "user_id")
-    rows = by_user.groupBy("user_id").agg(in_order)
-    return checkpoint(rows.selectExpr("history.time AS times", "history.items AS visits"))
+    rows = visits.repartition("user_id").groupBy("user_id").agg(in_order)
+    return checkpoint_spread(rows.selectExpr("history.time AS times", "history.items AS visits"))
 
 
 def _count_buyers(histories: DataFrame, outsized: DataFrame | None) -> tuple[DataFrame, int]:

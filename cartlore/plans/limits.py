@@ -5,9 +5,11 @@ Each limit is a Spark setting, so it can be tuned per job with ``--conf`` or ``s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,17 @@ SHUFFLED_SET_ITEMS = Limit("spark.cartlore.shuffledSetItems", 128)
 HISTORY_ITEMS = Limit("spark.cartlore.historyItems", 1_000_000)
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def task_slots(df: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
     return df.sparkSession.sparkContext.defaultParallelism

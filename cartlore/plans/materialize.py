@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cartlore.plans.limits import task_slots
+from cartlore.plans.limits import overridden, task_slots
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -72,7 +72,10 @@ def cached(df: DataFrame, enabled: bool = True) -> Iterator[DataFrame]:
     if not enabled or level.useMemory or level.useDisk:
         yield df
         return
-    df.persist()
+    # Otherwise the cache keeps all partitions of a shuffle, however little each of them holds.
+    merging = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with overridden(df.sparkSession, merging, "true"):
+        df.persist()
     try:
         yield df
     finally:

@@ -28,7 +28,6 @@ from cartlore.operators.recommend import (
 )
 from cartlore.operators.rule_book import audiences
 from cartlore.operators.rules import generate_rules
-from cartlore.plans.limits import shuffle_partitions
 from cartlore.plans.materialize import checkpoint, checkpoint_spread, summarized
 from cartlore.queries.common import CUTOFF, MIN_SCOPE_COUNT, output_folder, read_supplied_rules
 from cartlore.sources import warehouse
@@ -143,7 +142,7 @@ def document_word_recommendations(
     """
     documents = checkpoint(warehouse.word_baskets(spark, data_dir))
     rules = generate_rules(mine_itemsets(documents, min_support, cache_input=False))
-    profiles = rebalance(documents, shuffle_partitions(documents))
+    profiles = rebalance(documents, documents.rdd.getNumPartitions())
     return recommend(profiles.withColumn("band", size_band(F.size("items"))), rules)
 
 

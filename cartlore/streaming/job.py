@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlore.plans.limits import overridden
 from cartlore.plans.materialize import checkpoint
 from cartlore.sources.versioned import AppendTable, KeyedTable
 
@@ -69,22 +69,8 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, sort_by)
 
     def _take(self, batch: DataFrame, version: int) -> None:
-        with _adaptive(batch.sparkSession):
+        # A stateful stream turns adaptive execution off, and with it the splitting of hot keys.
+        with overridden(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
             rows = self.admit(checkpoint(batch) if self.stores_batches else batch, version)
             if not rows.isEmpty():
                 self.apply(rows, version)
-
-
-@contextmanager
-def _adaptive(session: SparkSession) -> Iterator[None]:
-    """Turn on adaptive execution, which splits hot join keys, for the work on one micro-batch.
-
-    A stateful stream has it turned off, and must find it so when it plans its next batch.
-    """
-    setting = "spark.sql.adaptive.enabled"
-    before = session.conf.get(setting)
-    session.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        session.conf.set(setting, before)

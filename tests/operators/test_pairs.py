@@ -9,7 +9,7 @@ from cartlore.operators.components import connected_components
 from cartlore.operators.pairs import affinity_groups, co_occurrences, substitutes
 from cartlore.plans.limits import COMMON_ITEMS, INLINE_ITEMS, SLICE_VALUES
 from tests.support import plain
-from tests.support.frames import basket_frame, frame, random_sets, rows_of
+from tests.support.frames import basket_frame, frame, random_sets, rows_of, unmerged_partitions
 
 BASKETS = [*random_sets(1, 200, n_items=40), list(range(60))]
 HOLDERS = Counter(item for basket in BASKETS for item in basket)
@@ -47,12 +47,8 @@ def test_strong_links_form_groups(spark, limits, plan):
 def test_a_long_chain_and_a_large_star_are_connected_across_tasks(spark):
     nodes = random.Random(2).sample(range(1_000), 300)
     links = [*pairwise(nodes[:200]), *((nodes[200], leaf) for leaf in nodes[201:])]
-    merging = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(merging, "false")
-    try:
+    with unmerged_partitions(spark):
         found = rows_of(connected_components(frame(spark, "a long, b long", links)))
-    finally:
-        spark.conf.unset(merging)
     assert found == Counter(plain.components(links).items())
 
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartlore.plans.limits import overridden
 from cartlore.session import build_session
 
 START = datetime(2025, 1, 6, tzinfo=timezone.utc)
@@ -30,6 +31,11 @@ def start_session(shared_folder):
     return spark
 
 
+def unmerged_partitions(spark):
+    """Within this context even a few rows stay spread over all shuffle partitions."""
+    return overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 def at(minutes):
     return START + timedelta(minutes=minutes)
 

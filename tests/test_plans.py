@@ -13,19 +13,15 @@ from cartlore.plans.materialize import CHECKPOINT_SETTING, cached, fresh_folder,
 from cartlore.plans.ordering import top_per_group, with_position, with_total_before
 from cartlore.plans.sizing import measured, split_outsized
 from cartlore.sources.tables import read_baskets
-from tests.support.frames import basket_frame, frame, plan_of, rows_of
+from tests.support.frames import basket_frame, frame, plan_of, rows_of, unmerged_partitions
 
 
 def test_positions_and_totals_run_on_across_partitions(spark):
     values = random.Random(1).sample(range(10**6), 500)
     table, ordered = frame(spark, "value long", zip(values)), sorted(values, reverse=True)
-    merging = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(merging, "false")
-    try:
+    with unmerged_partitions(spark):
         numbered = with_position(table, [F.desc("value")], "position", start=1)
         summed = with_total_before(table, [F.desc("value")], "value", "before")
-    finally:
-        spark.conf.unset(merging)
     assert rows_of(numbered, "position", "value") == Counter(enumerate(ordered, 1))
     assert rows_of(summed) == Counter(zip(ordered, accumulate(ordered, initial=0)))
     assert "SinglePartition" not in plan_of(numbered) + plan_of(summed)
