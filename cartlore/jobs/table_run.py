@@ -54,7 +54,7 @@ def export_model_text(itemsets: DataFrame, rules: DataFrame, output: str) -> Dat
 
 
 def cross_check_miners(
-    baskets: DataFrame, min_support: float, output: str, second: str = "mllib"
+    baskets: DataFrame, min_support: float, output: str, second: str = "join"
 ) -> DataFrame:
     """Mine with the sharded strategy and a ``second`` one, and compare them by itemset size.
 

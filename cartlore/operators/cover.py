@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from cartlore.functions.sets import array_literal
 from cartlore.operators.counting import census_of, fold_equal, item_counts, weighted
@@ -62,7 +62,7 @@ def compressing_patterns(baskets: DataFrame, min_support: float, n_patterns: int
         chosen += taken
         if not taken or len(chosen) == n_patterns:
             break
-        used = [_if_held(array_literal(row["items"], set_type.elementType)) for row in taken]
+        used = [_if_held(row["items"], set_type.elementType) for row in taken]
         rest = uncovered.withColumn("items", F.array_except("items", F.concat(*used)))
         uncovered = checkpoint(fold_equal(rest.where(F.size("items") > 1)))
         counted = count_support(uncovered, candidates.select("items", "overall"))
@@ -81,8 +81,9 @@ def _disjoint_leaders(shortlist: list[Row]) -> list[Row]:
     return taken
 
 
-def _if_held(pattern: Column) -> Column:
-    return F.when(F.size(F.array_except(pattern, "items")) == 0, pattern).otherwise(F.array())
+def _if_held(pattern: list, item_type: DataType) -> Column:
+    holds_all = F.least(*(F.array_contains("items", item) for item in pattern))
+    return F.when(holds_all, array_literal(pattern, item_type)).otherwise(F.array())
 
 
 def _listing(spark: SparkSession, choices: list[tuple], schema: str) -> DataFrame:

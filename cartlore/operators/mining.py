@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -12,12 +12,11 @@ from cartlore.functions.sets import item_set
 from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT, check_positive
 from cartlore.operators.counting import Census, census_of, fold_equal
 from cartlore.operators.dictionary import ItemDictionary
-from cartlore.operators.lattice import next_candidates
+from cartlore.operators.levelwise import grow_by_size, mine_by_joins
 from cartlore.operators.shards import ShardGrid
-from cartlore.operators.support import count_occurring, count_occurring_by_join
+from cartlore.operators.support import count_occurring
 from cartlore.plans.limits import tasks_for
-from cartlore.plans.materialize import checkpoint, checkpoint_spread, union_all
-from cartlore.plans.sizing import Measured, measured
+from cartlore.plans.materialize import checkpoint, checkpoint_spread
 
 STRATEGIES = ("sharded", "join", "mllib")
 
@@ -45,7 +44,8 @@ def mine_itemsets(
         by: columns whose values are mined apart, each with its own threshold.
         strategy: "sharded" mines bounded shards with bitmaps. "join" counts one size after
             another with joins alone, and suits short itemsets. "mllib" is Spark's own FP-growth,
-            for comparison; it knows neither weights nor scopes. All give the same rows.
+            for comparison; it knows neither weights nor scopes, and holds all baskets of a group in
+            one task. All give the same rows.
         n_groups: into how many groups the search is split; by default, enough to use every core.
         cache_input: turn off when ``baskets`` is already cheap to read two or three times.
     """
@@ -69,7 +69,7 @@ def mine_census(
     if strategy == "sharded":
         found = _mine_sharded(census, max_size, n_groups)
     elif strategy == "join":
-        found = _mine_by_joins(census, max_size)
+        found = mine_by_joins(census, max_size)
     else:
         found = _mine_with_mllib(census, max_size, n_groups)
     return checkpoint(census.scopes.attach(found.select(*census.by, "items", "freq"), "n_baskets"))
@@ -81,34 +81,10 @@ def _mine_sharded(census: Census, max_size: int | None, n_groups: int | None) ->
     if grid.trusts_long_itemsets or max_size in (1, 2):
         return grid.mine(max_size)
     up_to_pairs = checkpoint(grid.mine(max_size=2))
-    return _grow_by_size(census, dictionary, up_to_pairs, 2, max_size, count_occurring)
-
-
-def _mine_by_joins(census: Census, max_size: int | None) -> DataFrame:
-    singles = census.frequent_items.withColumn("items", F.array("item")).drop("item")
-    dictionary = ItemDictionary.of_frequent(census)
-    return _grow_by_size(census, dictionary, singles, 1, max_size, count_occurring_by_join)
-
-
-def _grow_by_size(
-    census: Census,
-    dictionary: ItemDictionary,
-    known: DataFrame,
-    size: int,
-    max_size: int | None,
-    count: Callable[[DataFrame, Measured, Sequence[str]], DataFrame],
-) -> DataFrame:
-    """Extend the ``known`` frequent itemsets of up to ``size`` items, one pass per size."""
     baskets = checkpoint_spread(fold_equal(dictionary.restrict(census.baskets)))
-    found, longest = [known], known.where(F.size("items") == size)
-    while size != max_size:
-        candidates = measured(next_candidates(longest, census.by))
-        if not candidates.n_rows:
-            break
-        longest = checkpoint(census.keep_frequent(count(baskets, candidates, census.by)))
-        found.append(longest)
-        size += 1
-    return union_all(found)
+    return grow_by_size(
+        census, up_to_pairs, 2, max_size, lambda sets, _: count_occurring(baskets, sets, census.by)
+    )
 
 
 def _mine_with_mllib(census: Census, max_size: int | None, n_groups: int | None) -> DataFrame:

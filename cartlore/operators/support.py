@@ -34,16 +34,13 @@ def count_occurring(baskets: DataFrame, itemsets: Measured, by: Sequence[str] =
     blocks = itemsets.broadcast_blocks()
     baskets = weighted(baskets, by) if len(blocks) == 1 else checkpoint(weighted(baskets, by))
     if not blocks:
-        return count_occurring_by_join(baskets, itemsets, by)
+        return _count_by_join(baskets, itemsets, by)
     schema = task_schema(itemsets.rows, freq="long")
     partial = (baskets.mapInArrow(support_counter(block, list(by)), schema) for block in blocks)
     return _add_up(union_all(partial), "freq", by)
 
 
-def count_occurring_by_join(
-    baskets: DataFrame, itemsets: Measured, by: Sequence[str] = ()
-) -> DataFrame:
-    """The same as ``count_occurring`` for weighted baskets, with joins alone."""
+def _count_by_join(baskets: DataFrame, itemsets: Measured, by: Sequence[str]) -> DataFrame:
     patterns = itemsets.rows.withColumnRenamed("items", "itemset")
     matches = containment_join(baskets, patterns, "itemset", by=by).select(*by, "itemset", "weight")
     everything = _add_up(baskets.withColumn("items", F.slice("items", 1, 0)), "weight", by)

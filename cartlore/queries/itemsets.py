@@ -226,10 +226,15 @@ def miner_cross_check(
     data_dir: str,
     output: str | None = None,
     min_support: float = DEFAULT_MIN_SUPPORT,
+    second: str = "join",
 ) -> DataFrame:
-    """Whether the sharded miner and MLlib's agree on the basket lines, by itemset size."""
+    """Whether two miners agree on the basket lines, by itemset size.
+
+    The first searches shards depth-first in NumPy. The ``second`` is "join", which counts size by
+    size in Spark SQL, or "mllib".
+    """
     baskets = read_line_baskets(spark, data_dir)
-    return cross_check_miners(baskets, min_support, output_folder(spark, output))
+    return cross_check_miners(baskets, min_support, output_folder(spark, output), second)
 
 
 def group_prefixes(

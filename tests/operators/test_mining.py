@@ -33,8 +33,10 @@ def test_every_strategy_finds_all_itemsets(spark, strategy):
     assert counts_of(found) == plain.itemsets(baskets, 0.05)
 
 
-@pytest.mark.parametrize("plan", PLANS)
-def test_every_plan_mines_weighted_scopes_apart(spark, limits, plan):
+@pytest.mark.parametrize(
+    ("strategy", "plan"), [*(("sharded", plan) for plan in PLANS), ("join", "no broadcast")]
+)
+def test_every_plan_mines_weighted_scopes_apart(spark, limits, strategy, plan):
     limits(PLANS[plan])
     rng = random.Random(2)
     rows = [
@@ -42,7 +44,7 @@ def test_every_plan_mines_weighted_scopes_apart(spark, limits, plan):
         for items in random_sets(2, 400) + ODD_BASKETS
     ]
     baskets = frame(spark, "store string, items array<long>, weight long", rows)
-    found = mine_itemsets(baskets, 0.1, min_count=40, by=["store"])
+    found = mine_itemsets(baskets, 0.1, min_count=40, by=["store"], strategy=strategy)
     expected = []
     for store in ("large", "small"):
         sets, weights = zip(*(row[1:] for row in rows if row[0] == store and (row[2] or 0) > 0))
