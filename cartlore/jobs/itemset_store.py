@@ -13,7 +13,7 @@ from cartlore.operators.summaries import compare_itemsets
 from cartlore.operators.support import count_support
 from cartlore.plans.limits import MIN_SLICE_COUNT
 from cartlore.plans.materialize import checkpoint
-from cartlore.sources.versioned import AppendTable, KeyedTable
+from cartlore.sources.versioned import AppendTable, KeyedTable, within_range_of
 
 
 class ItemsetStore:
@@ -46,7 +46,10 @@ class ItemsetStore:
         if not self._sizes.read().where(F.col("min_support") != self._min_support).isEmpty():
             raise ValueError("the stored itemsets were mined at another support")
         before = self.read()
-        unseen = checkpoint(baskets.join(self._baskets.read(), "basket_id", "left_anti"))
+        known = self._baskets.read()
+        if self._baskets.next_version() > 0:
+            known = within_range_of(known, baskets, "basket_id")
+        unseen = checkpoint(baskets.select("basket_id", "items").join(known, "basket_id", "anti"))
         if not unseen.isEmpty():
             self._baskets.append(unseen, self._baskets.next_version())
         for version in range(self._itemsets.next_version(), self._baskets.next_version()):

@@ -1,7 +1,7 @@
 """The NumPy steps that run inside tasks, each on one bounded piece that Spark has cut.
 
-They travel with the task, so executors need NumPy and Arrow but not this package. For that to
-hold, modules here import nothing from the rest of the library.
+They travel with the task, so executors need NumPy, pandas and Arrow but not this package. For that
+to hold, modules here import nothing from the rest of the library.
 """
 
 import sys

@@ -22,6 +22,7 @@ class Pairs(NamedTuple):
     freq: np.ndarray
 
     def take(self, chosen: np.ndarray) -> Pairs:
+        """The pairs that a mask or a list of positions picks."""
         return Pairs(*(column[chosen] for column in self))
 
     def frequent(self, min_count: int, min_share: float) -> Pairs:

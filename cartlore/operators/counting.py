@@ -50,6 +50,7 @@ class ScopeFacts:
 
     @cached_property
     def only_row(self) -> Row:
+        """The facts of the one scope that there is without ``by``."""
         return self.table.first()
 
     def attach(self, df: DataFrame, *columns: str) -> DataFrame:

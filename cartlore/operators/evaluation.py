@@ -11,7 +11,6 @@ from pyspark.sql.types import DoubleType
 
 from cartlore.functions.sets import array_literal, size_band
 from cartlore.functions.thresholds import check_share, count_threshold
-from cartlore.operators.baskets import history_profiles
 from cartlore.operators.counting import census_of
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.mining import mine_census, mine_itemsets
@@ -82,21 +81,26 @@ def backtest(baskets: DataFrame, cutoff: datetime, min_support: float) -> DataFr
     """``[user_id, rec, hit]``: recommend from before ``cutoff`` and look for the item after it.
 
     ``baskets`` has ``user_id``, ``bought_at`` and ``items``. Only users with baskets on both
-    sides of the cutoff are judged.
+    sides of the cutoff take part.
     """
-    with cached(baskets.select("user_id", "bought_at", "items")) as baskets:
-        early = baskets.where(F.col("bought_at") < cutoff)
-        late = baskets.where(F.col("bought_at") >= cutoff)
-        itemsets = mine_itemsets(early, min_support, cache_input=False)
-
-        def histories(period: DataFrame) -> DataFrame:
-            purchases = period.select("user_id", F.explode_outer("items").alias("item"))
-            return history_profiles(purchases, itemsets).drop("n_items")
-
-        bought_later = histories(late).withColumnRenamed("items", "later")
-        judged = checkpoint(histories(early).join(bought_later, "user_id"))
+    dated = baskets.select("user_id", (F.col("bought_at") < cutoff).alias("early"), "items")
+    with cached(dated) as dated:
+        itemsets = mine_itemsets(dated.where("early"), min_support, cache_input=False)
+        # Only items that a rule can mention are kept, so even a shared account stays a small row.
+        users = checkpoint(
+            ItemDictionary.of_itemsets(itemsets)
+            .restrict(dated.dropna(subset=["user_id", "early"]))
+            .select("user_id", "early", F.explode_outer("items").alias("item"))
+            .groupBy("user_id")
+            .agg(
+                F.expr("collect_set(item) FILTER (WHERE early) AS items"),
+                F.expr("collect_set(item) FILTER (WHERE NOT early) AS later"),
+                F.expr("min(early) < max(early) AS on_both_sides"),
+            )
+            .where("on_both_sides")
+        )
     hit = F.coalesce(F.array_contains("later", F.col("rec")), F.lit(False))
-    return recommend(judged, generate_rules(itemsets)).select("user_id", "rec", hit.alias("hit"))
+    return recommend(users, generate_rules(itemsets)).select("user_id", "rec", hit.alias("hit"))
 
 
 def cross_validate(baskets: DataFrame, min_support: float, n_folds: int) -> DataFrame:

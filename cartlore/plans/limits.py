@@ -65,6 +65,11 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partition_count(stored: DataFrame) -> int:
+    """In how many partitions a checkpointed table lies."""
+    return stored.rdd.getNumPartitions()
+
+
 def tasks_for(df: DataFrame, n_values: int) -> int:
     """How many tasks hold ``n_values`` in slices, rounded up to whole waves of the cluster."""
     slots = task_slots(df)

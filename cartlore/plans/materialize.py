@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cartlore.plans.limits import overridden, task_slots
+from cartlore.plans.limits import overridden, partition_count, task_slots
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -50,7 +50,7 @@ def checkpoint_spread(df: DataFrame) -> DataFrame:
     Spark merges partitions by their bytes, and would leave that work to a few tasks.
     """
     stored, slots = checkpoint(df), task_slots(df)
-    too_few = 2 * stored.rdd.getNumPartitions() < slots
+    too_few = 2 * partition_count(stored) < slots
     return checkpoint(stored.repartition(slots)) if too_few else stored
 
 

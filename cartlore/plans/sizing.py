@@ -1,4 +1,4 @@
-"""Tables of a measured size. Every broadcast of data is decided here, never by an estimate."""
+"""Tables of a measured size. They are broadcast by that size, never by an estimate."""
 
 from __future__ import annotations
 
@@ -28,6 +28,7 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether the rows may be sent to every executor."""
         return self.n_values <= BROADCAST_VALUES.of(self.rows)
 
     def for_join(self) -> DataFrame:

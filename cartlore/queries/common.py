@@ -19,6 +19,7 @@ MIN_SCOPE_COUNT = 10
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder that the caller named, or else a new one in the shared folder."""
     return output or fresh_folder(spark, "output")
 
 
@@ -33,4 +34,5 @@ def itemset_and_size() -> tuple[Column, Column]:
 
 
 def read_supplied_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the ``rule_book`` table that are rules."""
     return usable_rules(read_spread(spark, data_dir, "rule_book"))

@@ -28,6 +28,7 @@ from cartlore.operators.recommend import (
 )
 from cartlore.operators.rule_book import audiences
 from cartlore.operators.rules import generate_rules
+from cartlore.plans.limits import partition_count
 from cartlore.plans.materialize import checkpoint, checkpoint_spread, summarized
 from cartlore.queries.common import CUTOFF, MIN_SCOPE_COUNT, output_folder, read_supplied_rules
 from cartlore.sources import warehouse
@@ -142,7 +143,7 @@ def document_word_recommendations(
     """
     documents = checkpoint(warehouse.word_baskets(spark, data_dir))
     rules = generate_rules(mine_itemsets(documents, min_support, cache_input=False))
-    profiles = rebalance(documents, documents.rdd.getNumPartitions())
+    profiles = rebalance(documents, partition_count(documents))
     return recommend(profiles.withColumn("band", size_band(F.size("items"))), rules)
 
 
@@ -199,8 +200,8 @@ def backtest_recommendations(
 ) -> DataFrame:
     """Whether each user went on to buy what the receipts before the cutoff recommended."""
     baskets = read_baskets(spark, data_dir, "user_id", "bought_at")
-    judged = evaluation.backtest(baskets, cutoff, min_support)
-    outcomes, n = summarized(judged, users=F.count("*"), hits=F.count_if("hit"))
+    replayed = evaluation.backtest(baskets, cutoff, min_support)
+    outcomes, n = summarized(replayed, users=F.count("*"), hits=F.count_if("hit"))
     log.info("hit rate %.4f: %d of %d users", n.hits / max(n.users, 1), n.hits, n.users)
     return outcomes
 

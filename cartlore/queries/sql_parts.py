@@ -14,14 +14,17 @@ def query(*parts: str) -> str:
 
 
 def as_set(items: str) -> str:
+    """A list as an ascending set."""
     return f"list_sort(list_distinct(coalesce({items}, [])))"
 
 
 def text(items: str, separator: str = " ") -> str:
+    """A list as one string."""
     return f"if(len({items}) = 0, '', array_to_string({items}, '{separator}'))"
 
 
 def band(size: str) -> str:
+    """The band of a set size."""
     return (
         f"CASE WHEN {size} <= 25 THEN 0 WHEN {size} <= 50 THEN 1 WHEN {size} <= 100 THEN 2"
         f" WHEN {size} <= 500 THEN 3 WHEN {size} > 500 THEN 4 END"
@@ -29,6 +32,7 @@ def band(size: str) -> str:
 
 
 def utc(instant: str) -> str:
+    """An instant as the time that clocks show in UTC."""
     return f"make_timestamp(epoch_us({instant}))"
 
 

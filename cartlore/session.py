@@ -31,7 +31,10 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
+    """Start or reuse a session with the ``DEFAULT_SETTINGS``, which ``settings`` can override.
+
+    Without ``master``, the one given to spark-submit applies.
+    """
     builder = SparkSession.builder.appName("cartlore")
     if master:
         builder = builder.master(master)

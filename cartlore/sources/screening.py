@@ -20,6 +20,7 @@ class MalformedInputError(ValueError):
 
     @classmethod
     def at_first_fault(cls, parsed: ParsedLines) -> MalformedInputError:
+        """The error that counts the invalid lines and names the first."""
         first = parsed.invalid().drop("line").orderBy("file_name", "line_no").first()
         place = f"{first.file_name} line {first.line_no}"
         return cls(f"{parsed.n_invalid} invalid line(s), the first at {place}: {first.reason}")

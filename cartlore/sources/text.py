@@ -34,9 +34,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def as_lines(text: DataFrame, folder: str) -> DataFrame:
     """``[file_name, block, line]`` of a text scan below ``folder``; a block is an input split."""
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    prefix = F.lit(folder.rstrip("/") + "/")
+    up_to_folder = rf"\A.*?\Q{folder.rstrip('/')}/\E"
     return text.select(
-        F.substr(path, F.position(prefix, path) + F.length(prefix)).alias("file_name"),
+        F.regexp_replace(path, up_to_folder, "").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )

@@ -35,7 +35,6 @@ class BasketFileIngest(StreamJob):
         self.quarantine = self.append_table(
             "quarantine", "file_name string, line_no long, reason string, token_no int, line string"
         )
-        self._total = self.keyed_table("total", "n_baskets long")
         self._counts = self.keyed_table("item_counts", "item long, freq long", ["item"])
         self._frequent = self.keyed_table(
             "frequent_items", "item_id long, freq long, item_rank int, n_baskets long", ["item_id"]
@@ -51,9 +50,7 @@ class BasketFileIngest(StreamJob):
                 self.quarantine.append(parsed.invalid(), version)
             self.baskets.append(parsed.rows.where("items IS NOT NULL"), version)
             self._counts.add(item_counts(parsed.sets), version)
-        total = self._total.read(version).agg(F.zeroifnull(F.sum("n_baskets")) + parsed.n_valid)
-        self._total.publish(total.toDF("n_baskets"), version)
-        n_baskets = F.lit(total.first()[0])
+        n_baskets = F.lit(self.running_total("n_baskets", parsed.n_valid, version))
         frequent = F.col("freq") >= count_threshold(self._min_support, n_baskets)
         ranked = ItemDictionary(self._counts.read().where(frequent)).table
         listed = ranked.withColumnsRenamed({"item": "item_id", "rank": "item_rank"})

@@ -68,6 +68,14 @@ class StreamJob(ABC):
         """A table of this job in which each micro-batch changes rows; one row if it has no key."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, sort_by)
 
+    def running_total(self, name: str, amount: int, version: int) -> int:
+        """Add a micro-batch's ``amount`` to a stored counter, and return the new total."""
+        counter = self.keyed_table(name, "total long")
+        earlier = counter.read(before=version).first()
+        total = amount + (earlier.total if earlier else 0)
+        counter.publish(self.spark.sql(f"SELECT {total}L AS total"), version)
+        return total
+
     def _take(self, batch: DataFrame, version: int) -> None:
         # A stateful stream turns adaptive execution off, and with it the splitting of hot keys.
         with overridden(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):

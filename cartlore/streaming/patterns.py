@@ -87,7 +87,6 @@ class HeavyPairs(StreamJob):
         if not 0 < error < min_support <= 1:
             raise ValueError(f"need 0 < error < min_support <= 1, not {error} and {min_support}")
         self._baskets, self._min_support, self._error = baskets, min_support, error
-        self._total = self.keyed_table("total", "n_baskets long")
         self.summary = self.keyed_table(
             "summary", "items array<long>, freq long, missed long, n_baskets long", ["items"]
         )
@@ -96,9 +95,9 @@ class HeavyPairs(StreamJob):
         return self._baskets.select("items")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        total = self._total.read(version).agg(F.zeroifnull(F.sum("n_baskets")).alias("n_baskets"))
-        n_before = total.first().n_baskets
-        n_after = n_before + batch.count()
+        n_new = batch.count()
+        n_after = self.running_total("n_baskets", n_new, version)
+        n_before = n_after - n_new
         old_slack, new_slack = (math.floor(self._error * n) for n in (n_before, n_after))
         entry_count = new_slack - old_slack + 1
         common = mine_itemsets(batch, 0, min_count=entry_count, max_size=2, cache_input=False)
@@ -112,7 +111,6 @@ class HeavyPairs(StreamJob):
             surviving = recounted.where(F.col("freq") + F.col("missed") > new_slack)
             pairs = pairs.join(tracked, "items", "left_anti").unionByName(surviving)
         self.summary.publish(pairs.withColumn("n_baskets", F.lit(n_after)), version)
-        self._total.publish(total.withColumn("n_baskets", F.lit(n_after)), version)
 
     def result(self) -> DataFrame:
         """``[item_a, item_b, est_freq, n_baskets]``; the estimate is never too high."""

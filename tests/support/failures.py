@@ -1,4 +1,4 @@
-"""Stopping a job at its worst moment: with a table's files written but not yet committed."""
+"""Failures at the worst moments: just before a commit, or with cached rows still needed."""
 
 from unittest.mock import patch
 
@@ -19,3 +19,12 @@ def crash_at_commit(table=""):
         create_marker(spark, path)
 
     return patch.object(versioned, "create_marker", create_or_crash)
+
+
+def lose_cached_rows(spark):
+    """Drop every cached block without telling its DataFrame, as the loss of all executors would."""
+    context = spark.sparkContext._jsc
+    cached = list(context.getPersistentRDDs())
+    assert cached
+    for rdd_id in cached:
+        context.sc().env().blockManager().master().removeRdd(rdd_id, True)

@@ -1,4 +1,4 @@
-"""The learned models, judged on data that they have not seen or against exact counts."""
+"""The learned models, measured on data that they have not seen or against exact counts."""
 
 import random
 from collections import Counter, defaultdict

@@ -1,5 +1,7 @@
 """Every ready-made batch query against its SQL. The streams are in ``test_streaming``."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cartlore.queries import inputs_sql, itemsets_sql, recommendations_sql, rules_sql, streams_sql
@@ -8,6 +10,7 @@ from cartlore.queries.recommendations import document_word_recommendations
 from tests.support import plain
 from tests.support.duck import assert_matches_sql
 from tests.support.frames import frame, rows_of
+from tests.support.rough import write_rough_copy
 
 BATCH_SQL = {
     name: getattr(module, name.upper())
@@ -30,10 +33,26 @@ WITHOUT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, sample_data, tmp_path_factory, request):
+    """The selected comparisons as futures. Small queries mostly plan, so several run at once."""
+    folders = {"plain": sample_data / "sf0.001", "rough": tmp_path_factory.mktemp("rough")}
+    write_rough_copy(folders["plain"], folders["rough"])
+
+    def compare(name, tables):
+        folder = str(folders[tables])
+        assert_matches_sql(all_queries()[name](spark, folder), BATCH_SQL[name], folder)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", BATCH_SQL)
-def test_query_matches_its_sql(spark, sample_data, name):
-    data_dir = str(sample_data / "sf0.001")
-    assert_matches_sql(all_queries()[name](spark, data_dir), BATCH_SQL[name], data_dir)
+@pytest.mark.parametrize("tables", ["plain", "rough"])
+def test_query_matches_its_sql(comparisons, request, name, tables):
+    comparisons[request.node].result()
 
 
 def test_no_query_goes_unchecked():

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from cartlore.sources.text import parsed_lines, read_text_lines, stored_lines
+from tests.support.failures import lose_cached_rows
 from tests.support.frames import frame, rows_of, shuffled_columns
 
 VALID = {
@@ -56,7 +57,7 @@ def small_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, small_splits):
+def test_lines_keep_file_order_across_splits_and_lost_executors(spark, tmp_path, small_splits):
     sizes = {"B 1+%41.txt": 40, "a.txt": 900, "b/nested.txt": 0, "b/z.txt.gz": 300, "c.txt": 500}
     expected = list(enumerate(name for name, size in sizes.items() for _ in range(size)))
     (tmp_path / "b").mkdir()
@@ -66,6 +67,7 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, small_s
     with parsed_lines(read_text_lines(spark, str(tmp_path))) as parsed:
         indexed = parsed.indexed()
         assert shuffled_columns(indexed) & {"block", "seq", "items"} == {"block"}
+        lose_cached_rows(spark)
         found = rows_of(indexed, "idx", "file_name", "items")
     assert found == Counter((idx, name, (idx,)) for idx, name in expected)
 
