@@ -26,8 +26,8 @@ def most_popular_unheld(holdings: DataFrame, counts: DataFrame, k: int = 1) -> D
     """
     ranks = lookup(with_position(counts, [F.desc("freq"), "item"], "rank").drop("freq"))
     size = max(k, RANKS_PER_BLOCK)
-    # A user's first gaps lie in block 0, in a block with a held rank, or in the one after that.
-    nearby = f"explode(array_distinct(array(0, rank div {size}, rank div {size} + 1))) AS block"
+    # A user's first k gaps lie at the very start, or at most k ranks after one that they hold.
+    nearby = f"explode(array_distinct(array(0, rank div {size}, (rank + {k}) div {size}))) AS block"
     blocks = (
         holdings.join(ranks, "item", "left")
         .selectExpr("user_id", "rank", nearby)
