@@ -11,24 +11,40 @@ import pyarrow.compute as pc
 from cartlore.kernels.lists import flatten, owners
 from cartlore.llm.kernels.text import OTHER, SPACE, as_lists, split_words, sums_by_list, word_hashes
 
-# So many leading characters of a word are a term too, which its inflections share.
-STEM_CHARACTERS = 5
+# The beginnings of a word of these lengths are terms too, which its inflections share.
+STEM_LENGTHS = (4, 5, 6, 8)
 TERM_BITS = 31
 
 
 def terms_of(vocabulary: pa.Array | None, texts: pa.Array) -> pa.ListArray:
-    """The different terms of each text: their hashes, or their places in a vocabulary of hashes."""
+    """The different terms of each text: their hashes, or their places in a vocabulary of hashes.
+
+    Words and stems have even hashes. That one recurs is a term too, with the next odd number.
+    """
     words = split_words(texts, [SPACE, OTHER])
-    stems = pc.utf8_slice_codeunits(words.distinct, 0, STEM_CHARACTERS)
-    hashes = np.concatenate([word_hashes(words.distinct), ~word_hashes(stems)])
-    terms = (hashes >> 64 - TERM_BITS).astype(np.int32)
-    if vocabulary is not None:
-        terms = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-    found = owners(words.lengths) << TERM_BITS | terms.reshape(2, -1).take(words.sequence, axis=1)
-    found = np.sort(found[found >= 0])
+    n_terms, terms = flatten(_terms_of_words(vocabulary, words.distinct).take(words.sequence))
+    found = np.sort(np.repeat(owners(words.lengths), n_terms) << TERM_BITS | terms.to_numpy())
+    found += np.diff(found, prepend=-1) == 0
     found = found[np.diff(found, prepend=-1) > 0]
-    counts = np.bincount(found >> TERM_BITS, minlength=len(texts))
-    return as_lists((found & (1 << TERM_BITS) - 1).astype(np.int32), counts)
+    text, term = found >> TERM_BITS, (found & (1 << TERM_BITS) - 1).astype(np.int32)
+    if vocabulary is not None:
+        term = pc.index_in(term, vocabulary).fill_null(-1).to_numpy()
+    return as_lists(term[term >= 0], np.bincount(text[term >= 0], minlength=len(texts)))
+
+
+def _terms_of_words(vocabulary: pa.Array | None, words: pa.Array) -> pa.ListArray:
+    lengths = pc.utf8_length(words).to_numpy()
+    exists = lengths[:, None] > (0, *STEM_LENGTHS)
+    hashes = np.zeros(exists.shape, np.uint64)
+    hashes[:, 0] = word_hashes(words)
+    for column, length in enumerate(STEM_LENGTHS, 1):
+        stems = pc.utf8_slice_codeunits(words.filter(exists[:, column]), 0, length)
+        hashes[exists[:, column], column] = word_hashes(stems)
+    terms = (hashes >> 64 - TERM_BITS).astype(np.int32) & ~1
+    if vocabulary is not None:
+        known = pc.is_in(terms[exists], pc.bit_wise_and(vocabulary, np.int32(~1)))
+        exists[exists.copy()] = known.to_numpy(zero_copy_only=False)
+    return as_lists(terms[exists], exists.sum(axis=1))
 
 
 @dataclass

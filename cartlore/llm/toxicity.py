@@ -47,10 +47,10 @@ class ToxicityModel:
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_texts: int = 30_000,
+    max_texts: int = 20_000,
     max_bytes: int = 256 << 20,
     n_telling: int = 20_000,
-    n_context: int = 500,
+    n_context: int = 200,
     n_factors: int = 4,
     n_steps: int = 600,
     penalty: float = 0.1,
