@@ -59,5 +59,5 @@ def test_there_may_be_one_language_or_none_to_learn(spark, rows, lang):
 
 def test_a_threshold_lies_where_answers_stop_being_right_often_enough():
     scores, n_right, n_wrong = np.array([[0.9, 0.7, 0.5, 0.3], [99, 19, 8, 1], [1, 1, 2, 9]])
-    thresholds = [calibrated_threshold(scores, n_right, n_wrong, p) for p in (0.999, 0.9, 0.5, 0.01)]
-    assert thresholds == pytest.approx([0.95, 0.6, 0.4, 0.15])
+    found = [calibrated_threshold(scores, n_right, n_wrong, p) for p in (0.999, 0.9, 0.5, 0.01)]
+    assert found == pytest.approx([0.95, 0.6, 0.4, 0.15])

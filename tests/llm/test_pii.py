@@ -114,5 +114,5 @@ def test_trees_learn_how_features_combine(spark):
     bits = np.arange(16)
     is_positive = (bits & 3 == 3) | (bits & 13 == 4)
     trees = fit_trees(bits, 50 * is_positive, 50 * ~is_positive, n_trees=20, depth=3)
-    scores = [score for (score,) in spark.range(16).select(trees.probability(F.col("id"))).collect()]
+    scores = [row[0] for row in spark.range(16).select(trees.probability(F.col("id"))).collect()]
     assert scores == pytest.approx(is_positive.astype(float).tolist(), abs=0.05)

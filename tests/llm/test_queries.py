@@ -67,7 +67,8 @@ def test_the_checksum_of_a_piece_is_that_of_its_ids(spark, data_dir):
 def test_near_copy_classes_are_those_of_all_pairs(spark, data_dir):
     rows = list(column_of(data_dir, "documents", "text").items())
     found = queries.near_copy_classes(spark, data_dir)
-    assert rows_of(found, "doc_id", "n_links", "class_id", "kept") == Counter(expected_classes(rows))
+    columns = "doc_id", "n_links", "class_id", "kept"
+    assert rows_of(found, *columns) == Counter(expected_classes(rows))
 
 
 def test_personal_data_is_counted_and_digested(spark, data_dir):

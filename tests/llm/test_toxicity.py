@@ -49,7 +49,7 @@ def test_pairs_are_learned_whose_words_say_nothing_alone(spark):
     rng, texts, labels = random.Random(1), [], []
     for n in range(800):
         is_insult, is_group = rng.random() < 0.5, rng.random() < 0.5
-        pair = rng.choice(INSULTS if is_insult else PRAISE), rng.choice(GROUPS if is_group else THINGS)
+        pair = map(rng.choice, (INSULTS if is_insult else PRAISE, GROUPS if is_group else THINGS))
         texts.append(" ".join([*pair, prose(n, 3)]))
         labels.append(int(is_insult == is_group))
     assert held_out_accuracy(spark, texts, labels)[1] >= 0.95
