@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
@@ -55,9 +56,15 @@ def checkpoint_spread(df: DataFrame) -> DataFrame:
 
 
 def summarized(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
-    """Checkpoint ``df`` and take the named aggregates over the stored rows."""
-    stored = checkpoint(df)
-    return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first()
+    """Checkpoint ``df`` and, in the same pass, take the named aggregates over its rows."""
+    columns = [value.alias(name) for name, value in aggregates.items()]
+    observed = df.observe("summary", *columns)
+    stored = checkpoint(observed)
+    # An ``Observation`` would wait for an event that a busy cluster may drop; the plan has the row.
+    summary = observed._jdf.queryExecution().observedMetrics().get("summary")
+    if summary.isEmpty():
+        return stored, stored.agg(*columns).first()
+    return stored, Row(**json.loads(summary.get().json()))
 
 
 def with_row_id(df: DataFrame, name: str) -> DataFrame:
