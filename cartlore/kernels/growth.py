@@ -17,6 +17,12 @@ from cartlore.kernels.bitmaps import STEP_WORDS, WeightedBitmaps
 # Bitmaps are used where they take at most this many bits for each item of a basket.
 DENSE_BITS_PER_ITEM = 64
 OUTPUT_ROWS = 50_000
+# A slice gives up once its doubtful sets exceed a fixed allowance plus so many per certain one.
+DOUBTS_ALLOWED, DOUBTS_PER_CERTAINTY = 100_000, 16
+# By so many standard deviations a count must exceed the slice's share to be certainly frequent.
+CERTAIN_DEVIATIONS = 6
+# The count, beside an empty set, by which a slice says that it gave up.
+GAVE_UP = -1
 
 # Itemsets of one size as the rows of a matrix, and their counts.
 Found = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -88,18 +94,40 @@ def _intersect(baskets, items, weights, owned, min_count, max_size) -> Found:
     return extend(singles[:, None], index.bitmaps, owned, owned)
 
 
-def shard_miner(by: Sequence[str], max_size: int | None) -> Callable:
+def while_mostly_certain(found: Found, share: float, weights: np.ndarray) -> Found:
+    """Pass on the sets of a slice, or end with ``GAVE_UP`` if those near its ``share`` run away.
+
+    A bundle of n items just below the threshold is above it in some slices by chance, and each of
+    them would propose all 2 ** n subsets in vain. Weights above the root of the share are spread
+    evenly over the slices, and add nothing to that chance.
+    """
+    dealt = weights.clip(max=share**0.5)
+    deviation = min(dealt @ dealt, share * dealt.max()) ** 0.5
+    allowance = DOUBTS_ALLOWED
+    for sets, totals in found:
+        n_certain = np.count_nonzero(totals >= share + CERTAIN_DEVIATIONS * deviation)
+        allowance += DOUBTS_PER_CERTAINTY * n_certain - (len(totals) - n_certain)
+        if allowance < 0:
+            yield np.empty((1, 0)), np.array([GAVE_UP])
+            return
+        yield sets, totals
+
+
+def shard_miner(by: Sequence[str], max_size: int | None, may_give_up: bool = False) -> Callable:
     """The grouped function that mines one shard into rows of ``[*by, ranks, freq]``.
 
     A shard has the columns ``prefix`` and ``weight``, and the constants ``group``, ``n_groups``
-    and ``slice_count``.
+    and ``slice_count``. To give up it needs ``share``, its part of a sliced scope's threshold.
     """
 
     def found_in(shard: pa.Table) -> Iterator[pa.RecordBatch]:
         lengths, ranks = lists.flatten(shard["prefix"])
         min_count, *ownership = (shard[c][0].as_py() for c in ("slice_count", "group", "n_groups"))
         baskets = lists.owners(lengths), ranks.to_numpy(), shard["weight"].to_numpy()
-        for sets, totals in frequent_sets(*baskets, min_count, max_size or np.inf, *ownership):
+        search = frequent_sets(*baskets, min_count, max_size or np.inf, *ownership)
+        if may_give_up and (share := shard["share"][0].as_py()):
+            search = while_mostly_certain(search, share, baskets[2])
+        for sets, totals in search:
             scope = {name: pa.repeat(shard[name][0], len(sets)) for name in by}
             found = {"ranks": lists.to_lists(sets.astype(np.int32)), "freq": totals}
             yield pa.record_batch(scope | found)

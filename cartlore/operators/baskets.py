@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.sets import collect_item_set
+from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.lattice import single_items
 from cartlore.plans.sizing import lookup
 
@@ -31,6 +32,20 @@ def gather_for_mining(rows: DataFrame, key: str, item: str, min_support: float)
     return pairs.join(kept, item, "left").groupBy(key).agg(collect_item_set("_kept").alias("items"))
 
 
+def receipts_for_mining(receipts: DataFrame, min_support: float, *columns: str) -> DataFrame:
+    """``[*columns, items]`` per ``basket_id``, without the items that cannot reach ``min_support``.
+
+    Counts that include redelivered receipts are an upper bound. So the other items are dropped
+    first, and the shuffle that removes the copies carries only the ranks of those that remain.
+    """
+    n_baskets = receipts.agg(F.count_distinct("basket_id")).scalar()
+    purchases = receipts.select(F.explode("item_ids").alias("item")).dropna()
+    counts = purchases.groupBy("item").agg(F.count("*").alias("freq"))
+    common = ItemDictionary(counts.where(F.col("freq") >= n_baskets * float(min_support)))
+    baskets = receipts.select("basket_id", *columns, F.col("item_ids").alias("items"))
+    return common.decode(common.encode(baskets).distinct()).drop("basket_id")
+
+
 def assemble_scans(scans: DataFrame) -> DataFrame:
     """``[basket_id, user_id, started_at, items, n_scans]`` of a self-scan feed.
 

@@ -10,6 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cartlore.functions.sets import members
 from cartlore.functions.thresholds import check_share
@@ -18,10 +19,17 @@ from cartlore.plans.sizing import broadcast_if_small
 
 
 def weighted(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``[*by, items, weight]``, with weight 1 where the baskets have none."""
+    """``[*by, items, weight]``, with weight 1 where the baskets have none.
+
+    A weight counts baskets, so the job fails on one that is not a whole number.
+    """
     if "weight" not in baskets.columns:
         return baskets.select(*by, "items", F.expr("1L AS weight"))
-    return baskets.where("weight > 0").select(*by, "items", F.col("weight").cast("long"))
+    weight = "bigint(weight)"
+    if not isinstance(baskets.schema["weight"].dataType, IntegralType):
+        refusal = "raise_error('a weight must be a whole number, not ' || weight)"
+        weight = f"if(weight % 1 = 0, {weight}, {refusal})"
+    return baskets.where("weight > 0").select(*by, "items", F.expr(weight).alias("weight"))
 
 
 def fold_equal(baskets: DataFrame) -> DataFrame:

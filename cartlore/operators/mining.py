@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from cartlore.operators.shards import ShardGrid
 from cartlore.operators.support import count_occurring
 from cartlore.plans.limits import tasks_for
 from cartlore.plans.materialize import checkpoint, checkpoint_spread
+from cartlore.plans.sizing import Measured
 
 STRATEGIES = ("sharded", "join", "mllib")
 
@@ -38,8 +40,8 @@ def mine_itemsets(
     ``min_support`` of the scope's ``n_baskets``, which counts empty baskets too.
 
     Args:
-        baskets: rows with the list ``items`` and, optionally, a ``weight``. Order, repeats and
-            nulls within a list do not matter, and a null list is an empty basket.
+        baskets: rows with the list ``items`` and, optionally, a whole ``weight``. Order, repeats
+            and nulls within a list do not matter, and a null list is an empty basket.
         max_size: the most items in an itemset; unlimited by default.
         by: columns whose values are mined apart, each with its own threshold.
         strategy: "sharded" mines bounded shards with bitmaps. "join" counts one size after
@@ -78,13 +80,17 @@ def mine_census(
 def _mine_sharded(census: Census, max_size: int | None, n_groups: int | None) -> DataFrame:
     dictionary = ItemDictionary.of_frequent(census)
     grid = ShardGrid(census, dictionary, n_groups)
-    if grid.trusts_long_itemsets or max_size in (1, 2):
-        return grid.mine(max_size)
-    up_to_pairs = checkpoint(grid.mine(max_size=2))
-    baskets = checkpoint_spread(fold_equal(dictionary.restrict(census.baskets)))
-    return grow_by_size(
-        census, up_to_pairs, 2, max_size, lambda sets, _: count_occurring(baskets, sets, census.by)
-    )
+    if (found := grid.mine(max_size)) is not None:
+        return found
+
+    @cache
+    def compact() -> DataFrame:
+        return checkpoint_spread(fold_equal(dictionary.restrict(census.baskets)))
+
+    def count(candidates: Measured, _: int) -> DataFrame:
+        return count_occurring(compact(), candidates, census.by)
+
+    return grow_by_size(census, checkpoint(grid.mine(max_size=2)), 2, max_size, count)
 
 
 def _mine_with_mllib(census: Census, max_size: int | None, n_groups: int | None) -> DataFrame:

@@ -11,6 +11,9 @@ The work is cut two ways at once:
 Slices bound what a task holds, however common an item or large a scope, but each reports the same
 itemsets. Groups report each itemset once but copy the baskets, so they are used only to occupy
 cores that the slices leave idle.
+
+A slice can only guess at the itemsets close to the threshold. Where these far outnumber the
+others it gives up, and the caller goes on size by size, pruning on exact counts.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.kernels.growth import shard_miner
+from cartlore.kernels.growth import GAVE_UP, shard_miner
 from cartlore.operators.counting import Census, ScopeFacts, fold_equal
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.support import count_occurring
@@ -72,21 +75,27 @@ class ShardGrid:
         # Folding equal baskets takes a shuffle of its own, which a small table does not repay.
         self._folds = self._sliced or (load or 0) > SLICE_VALUES.of(layout)
         # At a tiny threshold a few long baskets in one slice would propose all their subsets.
-        self.trusts_long_itemsets = not self._sliced or lowest_count >= MIN_SLICE_COUNT.of(layout)
+        self._too_thin = self._sliced and lowest_count < MIN_SLICE_COUNT.of(layout)
+
+    def mine(self, max_size: int | None = None) -> DataFrame | None:
+        """The exact ``[*by, items, freq]`` of the frequent itemsets, or None if slices give up.
 
-    def mine(self, max_size: int | None = None) -> DataFrame:
-        """The exact ``[*by, items, freq]`` of the frequent itemsets."""
+        They never give up on single items and pairs.
+        """
+        is_long = max_size not in (1, 2)
+        if is_long and self._too_thin:
+            return None
         by, shards = self._census.by, self.shards()
         schema = task_schema(shards.select(*by), ranks="array<int>", freq="long")
         found = shards.groupBy("task", *by, "group", "slice").applyInArrow(
-            shard_miner(by, max_size), schema
+            shard_miner(by, max_size, may_give_up=is_long), schema
         )
         return self._settle(found) if self._sliced else self._dictionary.decode(found)
 
     def shards(self) -> DataFrame:
         """The weighted ``prefix`` rows of every scope, group and slice, partitioned by ``task``."""
         by, encoded = self._census.by, self._dictionary.encode(self._census.baskets)
-        facts = ("n_slices", "n_groups", "slice_count")
+        facts = ("n_slices", "n_groups", "slice_count", "share")
         rows = self._layout.attach(fold_equal(encoded) if self._folds else encoded, *facts)
         rows = _deal_out(rows) if self._sliced else rows.selectExpr("*", "0 AS slice")
         if self._grouped:
@@ -99,7 +108,7 @@ class ShardGrid:
         placed = rows.select(task, *by, "slice", "group", *facts[1:], "prefix", "weight")
         return placed.repartitionById(self._n_tasks, "task")
 
-    def _settle(self, found: DataFrame) -> DataFrame:
+    def _settle(self, found: DataFrame) -> DataFrame | None:
         """Add up the slices, and count again only the itemsets that they leave in doubt."""
         census, by = self._census, self._census.by
         sums = found.groupBy(*by, "ranks").agg(
@@ -109,10 +118,16 @@ class ShardGrid:
         bounded = (
             self._layout.attach(sums, "n_slices", "slice_count", "min_count")
             .withColumn("unreported", F.expr("(n_slices - n_reports) * (slice_count - 1)"))
-            .where("freq + unreported >= min_count")
+            .where(f"freq + unreported >= min_count OR freq <= {GAVE_UP}")
             .select(*by, "ranks", "freq", F.expr("unreported > 0 AS in_doubt"))
         )
-        possible, doubts = summarized(self._dictionary.decode(bounded), n=F.count_if("in_doubt"))
+        possible, doubts = summarized(
+            self._dictionary.decode(bounded),
+            n=F.count_if("in_doubt"),
+            gave_up=F.count_if(F.col("freq") <= GAVE_UP),
+        )
+        if doubts.gave_up:
+            return None
         settled = possible.where("NOT in_doubt").drop("in_doubt")
         if not doubts.n:
             return settled
@@ -134,8 +149,8 @@ def _lay_out(census: Census, dictionary: ItemDictionary, n_groups: int | None) -
         f"if(few_itemsets, least(cores, {spare}), 1) AS spare_slices",
         f"int(greatest(ceil(load / {full_slice}), spare_slices, 1)) AS n_slices",
         f"greatest(least({n_groups or 'int(cores / n_slices)'}, {dictionary.size}), 1) AS n_groups",
-        f"if(few_itemsets, {SLICE_MARGIN}, 1.0) * min_count / n_slices AS share",
-        "if(n_slices > 1, bigint(ceil(share)), NULL) AS sliced_count",
+        "if(n_slices > 1, min_count / n_slices, 0) AS share",
+        f"if(share > 0, ceil(if(few_itemsets, {SLICE_MARGIN}, 1.0) * share), NULL) AS sliced_count",
         "coalesce(sliced_count, min_count) AS slice_count",
         "load * n_groups AS copied_load",
     )

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlore.functions.sets import set_text
+from cartlore.operators.baskets import receipts_for_mining
+from cartlore.operators.mining import mine_itemsets
 from cartlore.operators.rule_book import usable_rules
 from cartlore.plans.materialize import fresh_folder
-from cartlore.sources.tables import read_spread
+from cartlore.sources.tables import read_spread, read_table
 
 # Where the queries that compare two periods, or learn from one to predict the other, part them.
 CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -33,6 +35,18 @@ def itemset_and_size() -> tuple[Column, Column]:
     return text_of("items", "itemset"), F.array_size("items").alias("n_items")
 
 
+def read_minable_baskets(
+    spark: SparkSession, data_dir: str, min_support: float, *columns: str
+) -> DataFrame:
+    """``[*columns, items]`` of the ``baskets`` table, with only the items that may be frequent."""
+    return receipts_for_mining(read_table(spark, data_dir, "baskets"), min_support, *columns)
+
+
+def mine_receipts(spark: SparkSession, data_dir: str, min_support: float) -> DataFrame:
+    """The frequent itemsets of the ``baskets`` table."""
+    return mine_itemsets(read_minable_baskets(spark, data_dir, min_support), min_support)
+
+
 def read_supplied_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the ``rule_book`` table that are rules."""
     return usable_rules(read_spread(spark, data_dir, "rule_book"))

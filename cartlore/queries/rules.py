@@ -19,7 +19,13 @@ from cartlore.operators.rules import (
     generate_rules,
     with_interest_measures,
 )
-from cartlore.queries.common import CUTOFF, output_folder, read_supplied_rules, text_of
+from cartlore.queries.common import (
+    CUTOFF,
+    mine_receipts,
+    output_folder,
+    read_supplied_rules,
+    text_of,
+)
 from cartlore.sources.tables import read_baskets, read_profiles
 from cartlore.sources.text import read_line_baskets
 from cartlore.sources.warehouse import user_day_baskets
@@ -32,7 +38,7 @@ def confident_rules(
     spark: SparkSession, data_dir: str, min_support: float = 0.02, min_confidence: float = 0.8
 ) -> DataFrame:
     """The rules with a high confidence, at a support low enough to reach niche items."""
-    itemsets = mine_itemsets(read_baskets(spark, data_dir), min_support)
+    itemsets = mine_receipts(spark, data_dir, min_support)
     return generate_rules(itemsets, min_confidence).withColumn("antecedent", text_of("antecedent"))
 
 
@@ -40,7 +46,7 @@ def rule_interest_measures(
     spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
 ) -> DataFrame:
     """Lift, leverage and conviction, which tell an association from a popular consequent."""
-    itemsets = mine_itemsets(read_baskets(spark, data_dir), min_support)
+    itemsets = mine_receipts(spark, data_dir, min_support)
     return with_interest_measures(generate_rules(itemsets), itemsets).select(
         text_of("antecedent"), "consequent", "confidence", "lift", "leverage", "conviction"
     )
@@ -61,7 +67,7 @@ def render_model_text(
     min_support: float = DEFAULT_MIN_SUPPORT,
 ) -> DataFrame:
     """Itemsets and rules as readable lines."""
-    itemsets = mine_itemsets(read_baskets(spark, data_dir), min_support)
+    itemsets = mine_receipts(spark, data_dir, min_support)
     lines = export_model_text(itemsets, generate_rules(itemsets), output_folder(spark, output))
     return lines.select("kind", "label", "freq", "confidence", "line")
 

@@ -1,15 +1,24 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from cartlore import mine_itemsets
+from cartlore.operators.baskets import receipts_for_mining
 from cartlore.operators.counting import census_of
 from cartlore.operators.dictionary import ItemDictionary
 from cartlore.operators.mining import STRATEGIES
 from cartlore.operators.shards import ShardGrid, conditional_prefixes
 from cartlore.plans.limits import BROADCAST_VALUES, INLINE_ITEMS, MIN_SLICE_COUNT, SLICE_VALUES
 from tests.support import plain
-from tests.support.frames import basket_frame, counts_of, frame, random_sets, rows_of
+from tests.support.frames import (
+    basket_frame,
+    counts_of,
+    frame,
+    random_sets,
+    rows_of,
+    shuffled_columns,
+)
 
 ODD_BASKETS = [None, [], [None], [3, 3, None, 0], [2**40, 0, -1], [2**40, 0, -1]]
 PLANS = {
@@ -107,6 +116,34 @@ def test_a_basket_that_is_a_third_of_the_table_is_shared_among_the_slices(spark,
     assert max(weights) < 500
 
 
+def test_a_long_bundle_close_to_the_threshold_is_not_searched_through(spark):
+    items = "if(id % 100 < 8, sequence(0L, 39L), array(pmod(xxhash64(id), 40))) AS items"
+    found = mine_itemsets(spark.range(600_000).selectExpr(items), 0.092)
+    assert sorted(counts_of(found)) == list(zip(range(40)))
+
+
+def test_a_long_bundle_one_basket_short_is_not_searched_through(spark, limits):
+    limits({SLICE_VALUES: 30_000})
+    noise = "transform(sequence(1, 6), n -> 100 + pmod(xxhash64(id, n), 30))"
+    items = f"if(id < 1999, sequence(0L, 39L), array(id % 40)) || {noise} AS items"
+    found = mine_itemsets(spark.range(20_000).selectExpr(items), 0.1)
+    assert sorted(counts_of(found)) == list(zip([*range(40), *range(100, 130)]))
+
+
+def test_weights_must_be_whole_numbers(spark):
+    baskets = frame(spark, "items array<long>, weight double", [([1], 2.0), ([2], 0.9)])
+    assert counts_of(mine_itemsets(baskets.where("weight > 1"), 0.5)) == {(1,): 2}
+    with pytest.raises(PySparkException, match="whole number, not 0.9"):
+        mine_itemsets(baskets, 0.5)
+
+
+def test_redelivered_receipts_are_removed_without_shuffling_their_lists(spark):
+    rows = [(1, [7, 8, 9])] * 3 + [(2, [7, 7, None]), (3, None), (4, [5, 7])]
+    baskets = receipts_for_mining(frame(spark, "basket_id long, item_ids array<long>", rows), 0.5)
+    assert shuffled_columns(baskets) == {"basket_id", "ranks"}
+    assert list(rows_of(mine_itemsets(baskets, 0.5))) == [((7,), 3, 4)]
+
+
 def test_each_group_gets_a_basket_up_to_its_last_rank(spark):
     encoded = frame(spark, "ranks array<int>", [([0, 1, 3, 4],), ([],)])
     assert sorted(rows_of(conditional_prefixes(encoded, 3))) == [(0, (0, 1, 3)), (1, (0, 1, 3, 4))]

@@ -50,6 +50,17 @@ def test_the_groups_of_a_slice_find_each_itemset_once(dense_bits, rows, share, n
     assert sorted((tuple(sorted(ranks)), freq) for ranks, freq in found) == sorted(expected.items())
 
 
+@pytest.mark.parametrize(("n_bundles", "gives_up"), [(101, True), (200, False)])
+def test_a_slice_gives_up_only_on_countless_doubtful_sets(n_bundles, gives_up):
+    constants = {"group": 0, "n_groups": 1, "slice_count": 100, "share": 100.0, "weight": 1}
+    columns = {name: [value] * n_bundles for name, value in constants.items()}
+    with patch.object(growth, "DOUBTS_ALLOWED", 500):
+        miner = growth.shard_miner([], None, may_give_up=True)
+        found = run(miner, prefix=lists_of([list(range(12))] * n_bundles), **columns)
+    assert (found[-1] == ([], growth.GAVE_UP)) == gives_up
+    assert len(found) <= 501 if gives_up else len(found) == 2**12 - 1
+
+
 @many_examples
 @given(weighted_sets, st.lists(item_sets, unique_by=tuple))
 def test_given_itemsets_are_counted(rows, wanted):
