@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT, check_share
+from cartlore.operators.lattice import next_candidates
 from cartlore.operators.mining import mine_itemsets
 from cartlore.operators.summaries import compare_itemsets
-from cartlore.operators.support import count_support
+from cartlore.operators.support import count_occurring, count_support
 from cartlore.plans.limits import MIN_SLICE_COUNT
 from cartlore.plans.materialize import checkpoint
+from cartlore.plans.sizing import measured
 from cartlore.sources.versioned import AppendTable, KeyedTable, within_range_of
 
 
@@ -69,9 +71,10 @@ class ItemsetStore:
         old_count, new_count = self._threshold(version), self._threshold(version + 1)
         entry_count = new_count - old_count + 1
         stored = self._itemsets.read(before=version)
-        # In a very small delivery every subset of a long basket would count as common.
-        if version == 0 or entry_count < MIN_SLICE_COUNT.of(fresh):
-            current = mine_itemsets(past.unionByName(fresh), self._min_support, cache_input=False)
+        if version == 0:
+            current = mine_itemsets(fresh, self._min_support, cache_input=False)
+        elif entry_count < MIN_SLICE_COUNT.of(fresh):
+            current = _grow_from(stored, fresh, past, entry_count, new_count)
         else:
             common = mine_itemsets(fresh, 0, min_count=entry_count, cache_input=False)
             newcomers = common.join(stored, "items", "left_anti")
@@ -84,6 +87,25 @@ class ItemsetStore:
         return max(1, math.ceil(self._min_support * (n_baskets or 0)))
 
 
+def _grow_from(
+    stored: DataFrame, fresh: DataFrame, past: DataFrame, entry_count: int, min_count: int
+) -> DataFrame:
+    """Merge a delivery so small that every subset of a long basket would count as common in it.
+
+    Only itemsets whose subsets are all frequent are tried, until none of them is.
+    """
+    counted = checkpoint(_add_counts(stored, fresh))
+    singles = fresh.select(F.explode("items").alias("item")).dropna().select(F.array("item"))
+    while True:
+        frequent = counted.where(F.col("freq") >= min_count)
+        untried = next_candidates(frequent).union(singles).subtract(counted.select("items"))
+        in_fresh = count_occurring(fresh, measured(untried))
+        newcomers = measured(in_fresh.where(F.col("freq") >= entry_count))
+        if not newcomers.n_rows:
+            return frequent
+        counted = checkpoint(counted.unionByName(_add_counts(newcomers.rows, past)))
+
+
 def _add_counts(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
     counted = count_support(baskets, itemsets.select("items", F.col("freq").alias("known")))
     return counted.select("items", (F.col("known") + F.col("freq")).alias("freq"))

@@ -1,4 +1,4 @@
-"""The largest inner products of a batch of vectors with one broadcast block of item vectors."""
+"""Solving for factor vectors, and their largest inner products with a block of item vectors."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from cartlore.kernels.lists import flatten, owners, whole
+from cartlore.kernels.lists import flatten, owners, to_lists, whole
 
 # The most scores that are held at a time.
 STEP_SCORES = 1 << 22
@@ -19,6 +19,24 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flatten(vectors)[1].to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def factor_solver(gram: list[float], rank: int, boost: float, ridge: float) -> Callable:
+    """The function from summed normal equations to the vectors that solve them.
+
+    A row has the upper triangle of the summed outer products of its partners' vectors, their sum,
+    and their number. ``gram`` is the same triangle over all possible partners.
+    """
+
+    def solve(equations: pa.Array) -> pa.Array:
+        products, sums, counts = np.split(_matrix(equations), [len(gram), -1], axis=1)
+        (rows, columns), left = np.triu_indices(rank), np.empty((len(sums), rank, rank))
+        left[:, rows, columns] = left[:, columns, rows] = gram + boost * products
+        left += ridge * counts[:, :, None] * np.eye(rank)
+        vectors = np.linalg.solve(left, (1 + boost) * sums[:, :, None])
+        return to_lists(vectors[:, :, 0].astype(np.float32))
+
+    return solve
+
+
 def product_ranker(block: Broadcast, k: int) -> Callable:
     """The task function from ``[key, vector, excluded]`` to the k best ``[key, item, score]``."""
 

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlore.functions.sets import members
+from cartlore.models.item_vectors import learn_item_vectors
+from cartlore.models.neighbours import norm
 from cartlore.operators.counting import item_counts
-from cartlore.operators.pairs import co_occurrences
 from cartlore.plans.materialize import cached, checkpoint
 from cartlore.plans.sizing import lookup
 
-# How many of an item's most frequent companions are looked for in a profile.
-N_COMPANIONS = 20
+# The length of item vectors, and the fewest baskets from which one can be learned.
+DIMENSIONS, MIN_VECTOR_BASKETS = 32, 5
 # An item's past rate is pulled towards the overall rate as if by so many offers.
 PRIOR_OFFERS = 10
 # A training offer sees its item's rate only from the other folds, never from its own outcome.
@@ -89,8 +90,8 @@ def _with_features(
         F.col("held"),
         F.signum("n_bought"),
         F.col("n_bought") / (F.col("n_visits") + 1),
-        F.col("top_affinity"),
-        F.col("total_affinity"),
+        F.asinh("affinity"),
+        F.col("cosine"),
     ]
     vector = array_to_vector(F.array(*(F.zeroifnull(value).cast("double") for value in features)))
     return (
@@ -102,17 +103,15 @@ def _with_features(
 
 
 def _affinity(asked: DataFrame, holdings: DataFrame, baskets: DataFrame) -> DataFrame:
-    """How strongly, in log lift, the offered item goes with its companions in the profile."""
-    expected = F.col("item_freq") / max(baskets.count(), 1) * F.col("other_freq")
-    # Adding a few baskets to both sides keeps chance meetings of rare items from looking strong.
-    affinity = F.log((F.col("freq") + 5) / (expected + 5)).alias("affinity")
-    companions = co_occurrences(baskets, min_count=3, top=N_COMPANIONS)
-    return (
-        asked.join(companions.select("item", "other", affinity), "item")
-        .join(holdings.withColumnRenamed("item", "other"), ["user_id", "other"], "left_semi")
-        .groupBy("user_id", "item")
-        .agg(F.max("affinity").alias("top_affinity"), F.sum("affinity").alias("total_affinity"))
-    )
+    """The offered item's vector against the sum of the vectors of the user's whole profile."""
+    vectors = lookup(learn_item_vectors(baskets, 0, MIN_VECTOR_BASKETS, DIMENSIONS))
+    sums = ", ".join(f"sum(vector[{axis}])" for axis in range(DIMENSIONS))
+    taste = F.expr(f"array({sums}) AS taste")
+    tastes = holdings.join(vectors, "item").groupBy("user_id").agg(taste)
+    product = F.expr(" + ".join(f"vector[{axis}] * taste[{axis}]" for axis in range(DIMENSIONS)))
+    measures = {"affinity": product, "cosine": F.try_divide(product, norm("taste"))}
+    compared = asked.join(vectors, "item").join(lookup(tastes), "user_id")
+    return compared.withColumns(measures).drop("vector", "taste")
 
 
 def _with_item_rate(offers: DataFrame, overall_rate: float) -> DataFrame:

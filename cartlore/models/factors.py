@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlore.kernels.vectors import factor_solver
 from cartlore.models.neighbours import best_items
 from cartlore.operators.serving import most_popular_unheld
-from cartlore.plans.limits import task_slots
-from cartlore.plans.materialize import union_all
-from cartlore.plans.ordering import with_position
+from cartlore.plans.materialize import summarized, union_all
+from cartlore.plans.sizing import broadcast_if_small
+
+# How much more a purchase counts than its absence, and the penalty on a vector per purchase.
+BOOST, RIDGE = 2.0, 0.1
 
 
 def purchase_histories(baskets: DataFrame) -> DataFrame:
@@ -23,35 +27,19 @@ def recommend_by_factors(
 ) -> DataFrame:
     """``[user_id, place, item, score]``: the best ``k`` items outside each user's history.
 
-    The factors come from alternating least squares on implicit feedback. ``histories`` is read
-    several times.
+    The factors come from alternating least squares on implicit feedback (Hu et al., ICDM 2008).
+    ``histories`` is read several times.
     """
     if histories.isEmpty():
         return histories.selectExpr("user_id", "1 AS place", "item", "0D AS score")
-    users, items = _numbered(histories, "user_id"), _numbered(histories, "item")
-    ratings = (
-        histories.join(users.withColumnRenamed("id", "user_no"), "user_id")
-        .join(items.withColumnRenamed("id", "item_no"), "item")
-        .select("user_no", "item_no", F.lit(1.0).alias("rating"))
-    )
-    n_blocks = task_slots(histories)
-    model = ALS(
-        userCol="user_no",
-        itemCol="item_no",
-        rank=rank,
-        maxIter=n_iterations,
-        implicitPrefs=True,
-        alpha=2.0,
-        regParam=0.1,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        seed=seed,
-    ).fit(ratings)
-    vector = F.col("features").alias("vector")
-    queries = model.userFactors.join(users, "id").select(F.col("user_id").alias("key"), vector)
-    targets = model.itemFactors.join(items, "id").select("item", vector)
-    held = histories.withColumnRenamed("user_id", "key")
-    return best_items(queries, targets, held, k, rank).withColumnRenamed("key", "user_id")
+    noise = f"transform(sequence(1, {rank}), axis -> xxhash64(user_id, axis, {seed}) / pow(2, 64))"
+    start = histories.select("user_id").distinct().withColumn("vector", F.expr(noise))
+    users = _Factors(start, rank)
+    for _ in range(n_iterations):
+        items = users.best_partners(histories)
+        users = items.best_partners(histories)
+    queries, held = (df.withColumnRenamed("user_id", "key") for df in (users.rows, histories))
+    return best_items(queries, items.rows, held, k, rank).withColumnRenamed("key", "user_id")
 
 
 def held_out_hits(
@@ -66,7 +54,29 @@ def held_out_hits(
     return dict.fromkeys(lists, 0) | dict(hits.collect())
 
 
-def _numbered(histories: DataFrame, column: str) -> DataFrame:
-    """The values of a column with the dense 32-bit ``id`` that MLlib needs."""
-    numbered = with_position(histories.select(column).distinct(), [column], "id")
-    return numbered.withColumn("id", F.col("id").cast("int"))
+class _Factors:
+    """Stored ``rows`` of a user or item and its ``vector``, with the sum of their products."""
+
+    def __init__(self, rows: DataFrame, rank: int):
+        self._key, self._rank = rows.columns[0], rank
+        pairs = combinations_with_replacement(range(rank), 2)
+        self._products = [f"sum(double(vector[{a}]) * vector[{b}])" for a, b in pairs]
+        self.rows, self._all = summarized(rows, n=F.count("*"), gram=_array_of(self._products))
+
+    def best_partners(self, histories: DataFrame) -> _Factors:
+        """The factors of the other side that fit these best.
+
+        The normal equations are plain sums, which Spark adds up before it shuffles. No task holds
+        all users of a common item, or all items of a shared account.
+        """
+        rank, (side,) = self._rank, histories.drop(self._key).columns
+        vectors = broadcast_if_small(self.rows, self._all.n * (rank + 1))
+        sums = [*self._products, *(f"sum(vector[{axis}])" for axis in range(rank)), "count(*)"]
+        solve = F.arrow_udf(factor_solver(self._all.gram, rank, BOOST, RIDGE), "array<float>")
+        partners = histories.join(vectors, self._key).groupBy(side)
+        equations = partners.agg(_array_of(sums).alias("sums"))
+        return _Factors(equations.select(side, solve("sums").alias("vector")), rank)
+
+
+def _array_of(expressions: list[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})")

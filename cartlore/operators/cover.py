@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -13,9 +16,6 @@ from cartlore.operators.mining import mine_census
 from cartlore.operators.support import count_support
 from cartlore.plans.materialize import checkpoint, summarized
 
-# How many of the best candidates one pass looks through for patterns that share no item.
-SHORTLIST = 2_000
-
 
 def greedy_cover(baskets: DataFrame, n_steps: int) -> DataFrame:
     """``[step, item, n_new, n_covered]``: at each step, the item in most uncovered baskets."""
@@ -57,8 +57,7 @@ def compressing_patterns(baskets: DataFrame, min_support: float, n_patterns: int
     counted, chosen = itemsets.select("items", "freq", F.col("freq").alias("overall")), []
     while True:
         candidates = checkpoint(counted.withColumn("n_saved", n_saved).where(F.col("n_saved") > 0))
-        shortlist = candidates.orderBy(F.desc("n_saved"), "items").take(SHORTLIST)
-        taken = _disjoint_leaders(shortlist)[: n_patterns - len(chosen)]
+        taken = list(islice(_disjoint_leaders(candidates), n_patterns - len(chosen)))
         chosen += taken
         if not taken or len(chosen) == n_patterns:
             break
@@ -71,14 +70,13 @@ def compressing_patterns(baskets: DataFrame, min_support: float, n_patterns: int
     return _listing(baskets.sparkSession, rows, schema)
 
 
-def _disjoint_leaders(shortlist: list[Row]) -> list[Row]:
+def _disjoint_leaders(candidates: DataFrame) -> Iterator[Row]:
     """The best candidates with no item in common, whose counts cannot affect each other."""
-    taken, used = [], set()
-    for row in shortlist:
-        if 2 * row.n_saved >= shortlist[0].n_saved and used.isdisjoint(row["items"]):
-            taken.append(row)
-            used.update(row["items"])
-    return taken
+    item_type = candidates.schema["items"].dataType.elementType
+    while leader := candidates.orderBy(F.desc("n_saved"), "items").first():
+        yield leader
+        is_disjoint = ~F.arrays_overlap("items", array_literal(leader["items"], item_type))
+        candidates = candidates.where(is_disjoint & (2 * F.col("n_saved") >= leader.n_saved))
 
 
 def _if_held(pattern: list, item_type: DataType) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlore.operators.containment import containment_join
 from cartlore.operators.counting import census_of
 from cartlore.operators.dictionary import ItemDictionary
-from cartlore.plans.materialize import with_row_id
+from cartlore.plans.materialize import checkpoint_spread, with_row_id
 
 # Sketches with 2 ** 14 buckets count distinct users with a standard error below 1%.
 SKETCH_BITS = 14
@@ -36,10 +36,16 @@ def size_quantiles(sets: DataFrame, percents: Sequence[int], by: Sequence[str])
 
 
 def with_reach(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
-    """Add ``est_users``: about how many different ``user_id`` hold each itemset in a basket."""
+    """Add ``est_users``: about how many different ``user_id`` hold each mined itemset in a basket.
+
+    Baskets with the same frequent items share one sketch, and only sketches meet the itemsets.
+    """
     known = baskets.select("user_id", "items").dropna(subset=["user_id"])
+    contents = ItemDictionary.of_itemsets(itemsets).restrict(known).groupBy("items")
+    sketches = contents.agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
     numbered = with_row_id(itemsets, "itemset_no")
     patterns = numbered.select("itemset_no", F.col("items").alias("itemset"))
-    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).alias("est_users")
-    reach = containment_join(known, patterns, "itemset").groupBy("itemset_no").agg(users)
+    matches = containment_join(checkpoint_spread(sketches), patterns, "itemset")
+    users = F.hll_sketch_estimate(F.hll_union_agg("users")).alias("est_users")
+    reach = matches.groupBy("itemset_no").agg(users)
     return numbered.join(reach, "itemset_no", "left").drop("itemset_no").fillna(0, ["est_users"])

@@ -63,7 +63,11 @@ def visit_fragments(scans: DataFrame, max_pause: timedelta) -> DataFrame:
 
 
 def merge_visits(fragments: DataFrame, max_pause: timedelta) -> DataFrame:
-    """Join a user's fragments, or whole visits, that lie at most ``max_pause`` apart."""
+    """Join a user's fragments, or whole visits, that lie at most ``max_pause`` apart.
+
+    Repeated items are removed before the shuffle, so even a visit that never ends gathers no more
+    than its set.
+    """
     in_order = Window.partitionBy("user_id").orderBy("started_at", "ended_at")
     reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("started_at") - F.unix_micros(reach)
@@ -77,10 +81,11 @@ def merge_visits(fragments: DataFrame, max_pause: timedelta) -> DataFrame:
     )
     return (
         fragments.join(visits, span)
+        .select(*span, "_visit", "n_scans", F.posexplode("items").alias("_place", "_item"))
         .groupBy("user_id", F.col("_visit").alias("started_at"))
         .agg(
             F.max("ended_at").alias("ended_at"),
-            F.sum("n_scans").alias("n_scans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+            F.sum(F.when(F.col("_place") == 0, F.col("n_scans"))).alias("n_scans"),
+            collect_item_set("_item").alias("items"),
         )
     )

@@ -55,7 +55,7 @@ def test_a_save_is_redone_if_unfinished_or_for_other_settings_or_input(spark, tm
     assert len(models) == 4
 
 
-@pytest.mark.parametrize("trusted_count", [1, 1_000], ids=["merged", "mined afresh"])
+@pytest.mark.parametrize("trusted_count", [1, 1_000], ids=["large", "small"])
 def test_stored_itemsets_equal_those_of_all_deliveries(spark, tmp_path, limits, trusted_count):
     limits({MIN_SLICE_COUNT: trusted_count})
     early, late = random_sets(1, 100), [[10 - item for item in s] for s in random_sets(2, 70)]
@@ -74,6 +74,17 @@ def test_stored_itemsets_equal_those_of_all_deliveries(spark, tmp_path, limits,
         ItemsetStore(spark, str(tmp_path), 0.2).deliver(baskets)
 
 
+def test_ten_baskets_are_merged_without_mining_even_if_one_is_long(spark, tmp_path):
+    early, late = [[1, 2, 3]] * 9 + [[4]] * 91, [[1, 2, 3]] + [[5]] * 8
+    baskets = basket_frame(spark, [*early, *late, list(range(1, 500))])
+    store = ItemsetStore(spark, str(tmp_path), 0.099)
+    store.deliver(baskets.where("basket_id < 100"))
+    with patch("cartlore.jobs.itemset_store.mine_itemsets", side_effect=AssertionError("mined")):
+        store.deliver(baskets)
+    assert counts_of(store.read()) == plain.itemsets([*early, *late, [1, 2, 3, 4, 5]], 0.099)
+    assert (1, 2, 3) in counts_of(store.read())
+
+
 def test_a_repeated_or_outdated_feed_leaves_profiles_as_they_are(spark, tmp_path):
     store = ProfileStore(spark, str(tmp_path))
     store.start_from(profile_frame(spark, [[1, 2], [5]]))

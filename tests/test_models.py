@@ -1,7 +1,10 @@
 """The learned models, measured on data that they have not seen or against exact counts."""
 
+import logging
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -22,7 +25,8 @@ def data_dir(sample_data):
     return str(sample_data / "sf0.01")
 
 
-def test_acceptance_is_predicted_without_a_look_at_the_future(spark, data_dir):
+def test_acceptance_is_predicted_without_a_look_at_the_future(spark, data_dir, caplog):
+    caplog.set_level(logging.INFO, "cartlore")
     offers, profiles = read_table(spark, data_dir, "offer_log"), read_profiles(spark, data_dir)
     predicted = dict(rows_of(learned.offer_acceptance_model(spark, data_dir)).keys())
     is_past = F.col("offered_at") < CUTOFF
@@ -34,6 +38,9 @@ def test_acceptance_is_predicted_without_a_look_at_the_future(spark, data_dir):
     area_under_roc = (known.p.rank()[known.accepted].mean() - (n_yes + 1) / 2) / n_no
     assert area_under_roc >= 0.58
     assert known.p.mean() == pytest.approx(known.accepted.mean(), abs=0.05)
+    (report,) = caplog.records[-1].args
+    assert report.n_offers == len(known)
+    assert report.area_under_roc == pytest.approx(area_under_roc, abs=0.001)
 
     blind = offers.withColumn("accepted", F.when(is_past, F.col("accepted")))
     past = read_baskets(spark, data_dir, "user_id", "bought_at").where(F.col("bought_at") < CUTOFF)
@@ -41,7 +48,8 @@ def test_acceptance_is_predicted_without_a_look_at_the_future(spark, data_dir):
     assert dict(again.keys()) == pytest.approx(predicted)
 
 
-def test_factors_give_personal_lists_that_rival_the_popular_items(spark, data_dir):
+def test_factors_give_personal_lists_that_rival_the_popular_items(spark, data_dir, caplog):
+    caplog.set_level(logging.INFO, "cartlore")
     early, late = defaultdict(set), defaultdict(set)
     baskets = read_baskets(spark, data_dir, "user_id", "bought_at").dropna()
     for _, user, bought_at, items in rows_of(baskets.where("size(items) > 0")):
@@ -61,6 +69,16 @@ def test_factors_give_personal_lists_that_rival_the_popular_items(spark, data_di
     assert all(len(set(items) - early[user]) == 10 for user, items in lists.items())
     assert hits(lists) >= 0.8 * hits(baseline)
     assert sum(lists[user] != baseline[user] for user in early) > len(early) / 2
+    assert str({"model": hits(lists), "baseline": hits(baseline)}) in caplog.text
+
+
+def test_factors_learn_nothing_from_later_baskets(spark, tmp_path):
+    just_before = CUTOFF - timedelta(microseconds=1)
+    rows = [(1, just_before, [5]), (1, CUTOFF, [6]), (2, CUTOFF, [5]), (3, None, [7])]
+    receipts = frame(spark, "user_id long, bought_at timestamp, item_ids array<long>", rows)
+    receipts.write.parquet(str(tmp_path / "baskets.parquet"))
+    with patch.object(learned, "recommend_by_factors", side_effect=lambda seen, _: seen):
+        assert rows_of(learned.latent_factor_recommendations(spark, str(tmp_path))) == {(1, 5): 1}
 
 
 def test_neighbouring_items_are_bought_together(spark, data_dir):
