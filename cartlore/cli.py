@@ -13,15 +13,16 @@ from pyspark.sql import SparkSession
 
 from cartlore.jobs.settings import DEFAULT_SETTINGS, RunSettings
 from cartlore.jobs.table_run import run_tables
-from cartlore.jobs.text_run import TextRun
+from cartlore.jobs.text_run import NoSavedRulesError, TextRun
 from cartlore.operators.mining import STRATEGIES
 from cartlore.operators.rule_book import usable_rules
 from cartlore.queries.catalog import all_queries, parameters_of, parse_parameters
+from cartlore.queries.common import read_minable_baskets
 from cartlore.session import build_session
 from cartlore.sources.filesystem import refuse_existing
 from cartlore.sources.screening import MalformedInputError
 from cartlore.sources.sinks import write_table
-from cartlore.sources.tables import read_baskets, read_profiles
+from cartlore.sources.tables import read_profiles
 
 log = logging.getLogger("cartlore")
 
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args, settings)
-    except (AnalysisException, FileExistsError, MalformedInputError) as error:
+    except (AnalysisException, FileExistsError, MalformedInputError, NoSavedRulesError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -112,22 +113,23 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -
 
 def _mine(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
     """Mine basket text, write Freq and save the ranked rules."""
-    run = TextRun(spark, args.input, args.output, args.temp, settings)
-    run.write_itemsets()
-    run.save_rules()
+    TextRun(spark, args.input, args.output, args.temp, settings).mine()
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
     """Write Rec for profile text from saved or supplied rules."""
     run = TextRun(spark, args.input, args.output, args.temp, settings)
-    rules = usable_rules(spark.read.parquet(args.rules or run.rules_path))
-    run.write_recommendations(rules.where(rules.confidence >= settings.min_confidence))
+    if args.rules is None:
+        run.recommend()
+    else:
+        rules = usable_rules(spark.read.parquet(args.rules))
+        run.write_recommendations(rules.where(rules.confidence >= settings.min_confidence))
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
     """Mine a basket table and write itemsets, rules and recommendations as tables."""
-    baskets, profiles = read_baskets(spark, args.data), read_profiles(spark, args.data)
-    run_tables(baskets, profiles, args.output, settings)
+    baskets = read_minable_baskets(spark, args.data, settings.min_support)
+    run_tables(baskets, read_profiles(spark, args.data), args.output, settings)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, _: RunSettings) -> None:

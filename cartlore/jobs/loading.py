@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlore.functions.sets import item_set, set_text, size_band
 from cartlore.jobs.text_run import BASKET_INPUT
+from cartlore.operators.balancing import deal_into_batches
 from cartlore.operators.baskets import assemble_scans, gather_sets
 from cartlore.operators.counting import census_of, fold_equal, item_counts, weighted
 from cartlore.operators.dictionary import ItemDictionary
@@ -24,13 +25,16 @@ from cartlore.sources.sinks import write_ordered_text, write_table
 from cartlore.sources.tables import as_tallies
 from cartlore.sources.text import parsed_lines
 
+# Where a loaded line came from.
+PLACE = ("idx", "file_name", "byte_offset", "line_no")
+
 
 def load_basket_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Write the valid lines as the table ``baskets``, with how many tokens were ``n_repeats``."""
     n_repeats = (F.col("n_tokens") - F.size("items")).alias("n_repeats")
     with screened(lines, f"{output}/quarantine", strict) as parsed:
-        valid = parsed.indexed().where("items IS NOT NULL")
-        baskets = valid.select("idx", *parsed.place, _ascending(), n_repeats)
+        valid = parsed.located().where("items IS NOT NULL")
+        baskets = valid.select(*PLACE, _ascending(), n_repeats)
         return write_table(baskets, f"{output}/baskets")
 
 
@@ -38,10 +42,24 @@ def load_profile_lines(lines: DataFrame, output: str) -> DataFrame:
     """Write every line as a row of ``profiles``; an invalid one has null ``items`` and ``band``."""
     band = size_band(F.array_size("items")).alias("band")
     with parsed_lines(lines) as parsed:
-        profiles = parsed.indexed().select("idx", *parsed.place, _ascending(), band)
+        profiles = parsed.located().select(*PLACE, _ascending(), band)
         return write_table(profiles, f"{output}/profiles")
 
 
+def split_profile_lines(
+    lines: DataFrame, output: str, n_batches: int = 12, strict: bool = False
+) -> DataFrame:
+    """Write the valid lines to ``batches/batch_no=N``, each an even share of every size band.
+
+    A batch can be scored alone, and ``idx`` restores the order of the input.
+    """
+    with screened(lines, f"{output}/quarantine", strict) as parsed:
+        valid = parsed.indexed().where("items IS NOT NULL").select("idx", _ascending())
+        dealt = deal_into_batches(valid, ["idx"], n_batches)
+    dealt.write.partitionBy("batch_no").parquet(f"{output}/batches")
+    return dealt
+
+
 def check_lines(inputs: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Write the invalid lines of the named inputs, with place and cause, to ``quarantine``."""
     reports = []

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlore.operators.changes import apply_decisions, as_decisions, latest_decisions
+from cartlore.operators.changes import (
+    DECISION_KEY,
+    DECISION_SCHEMA,
+    apply_decisions,
+    as_decisions,
+    latest_decisions,
+)
 from cartlore.plans.materialize import checkpoint
 from cartlore.sources.versioned import KeyedTable
 
-DECISION_SCHEMA = "user_id long, item_id long, changed_at timestamp, change_id long, held boolean"
-DECISION_KEY = ["user_id", "item_id"]
-
 
 class ProfileStore:
     """Profiles by ``user_id`` below ``folder``.

@@ -3,59 +3,36 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from cartlore.jobs.model_store import ModelStore, fingerprint
 from cartlore.jobs.settings import DEFAULT_SETTINGS, RunSettings
-from cartlore.sources.screening import screened
-from cartlore.sources.sinks import write_table
 from cartlore.sources.versioned import AppendTable
 
 log = logging.getLogger(__name__)
 
-MANIFEST_SCHEMA = (
-    "version long, model string, min_support double, min_confidence double, fingerprint string, "
-    "n_baskets long, n_invalid long, n_rules long"
-)
 RECOMMENDATION_SCHEMA = "user_id long, rec long, confidence double"
 
 
-def fingerprint(df: DataFrame) -> str:
-    """A short text that changes with the rows of ``df`` but not with their order."""
-    digest = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
-    n_rows, total = df.agg(F.count("*"), digest).first()
-    return f"{n_rows}x{int(total or 0) % 2**64:016x}"
-
-
 class ResumableRun:
     """Mines basket lines and recommends to profiles, keeping each finished stage in ``folder``.
 
-    A model is listed in the manifest only after all of it has been written, and is used again
-    only for the same thresholds and the same lines.
+    A saved model is used again only for the same thresholds and the same lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS):
         self._spark, self._folder, self._settings = spark, folder, settings
-        self._manifest = AppendTable(spark, f"{folder}/manifest", MANIFEST_SCHEMA)
+        self._store = ModelStore(spark, folder, settings)
 
     def train(self, lines: DataFrame) -> str:
         """Return the folder with the ``itemsets`` and ``rules`` of the lines, mining if need be."""
-        identity = {
-            "min_support": float(self._settings.min_support),
-            "min_confidence": float(self._settings.min_confidence),
-            "fingerprint": fingerprint(lines.select("line")),
-        }
-        saves = self._manifest.read()
-        for name, value in identity.items():
-            saves = saves.where(F.col(name) == value)
-        saved = saves.orderBy(F.desc("version")).first()
-        if saved is not None and self._is_usable(saved):
-            log.info("reusing %d rules mined from %d baskets", saved.n_rules, saved.n_baskets)
-            return f"{self._folder}/{saved.model}"
-        return self._mine(lines, identity)
+        source = fingerprint(lines.select("line"))
+        if saved := self._store.find(source):
+            log.info("reusing the rules mined from %d baskets", saved.n_baskets)
+            return saved.folder
+        mined = self._store.mine(lines, f"{self._folder}/quarantine")
+        return self._store.save(source, mined, self._settings.rules(mined.itemsets)).folder
 
     def finish(self, lines: DataFrame, profiles: DataFrame) -> DataFrame:
         """Return ``[user_id, rec, confidence]``, doing only the stages that are still missing."""
@@ -64,27 +41,6 @@ class ResumableRun:
         table = AppendTable(self._spark, path, RECOMMENDATION_SCHEMA)
         if table.next_version() == 0:
             rules = self._spark.read.parquet(f"{model}/rules")
-            table.append(self._settings.recommend(profiles, rules), 0)
+            with self._settings.recommending(profiles, rules) as recommendations:
+                table.append(recommendations, 0)
         return table.read()
-
-    def _is_usable(self, saved: Row) -> bool:
-        if self._settings.strict and saved.n_invalid:
-            return False
-        try:
-            rules = self._spark.read.parquet(f"{self._folder}/{saved.model}/rules")
-        except AnalysisException:
-            return False
-        return rules.count() == saved.n_rules
-
-    def _mine(self, lines: DataFrame, identity: dict) -> str:
-        model, version = f"model-{uuid.uuid4().hex}", self._manifest.next_version()
-        path = f"{self._folder}/{model}"
-        with screened(lines, f"{self._folder}/quarantine", self._settings.strict) as baskets:
-            itemsets = self._settings.mine(baskets.sets, cache_input=False)
-        write_table(itemsets, f"{path}/itemsets")
-        rules = write_table(self._settings.rules(itemsets), f"{path}/rules")
-        facts = {"version": version, "model": model, **identity}
-        facts |= {"n_baskets": baskets.n_valid, "n_invalid": baskets.n_invalid}
-        entry = rules.agg(F.count("*").alias("n_rules"))
-        self._manifest.append(entry.withColumns({k: F.lit(v) for k, v in facts.items()}), version)
-        return path

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,8 +14,9 @@ from cartlore.functions.thresholds import (
     check_positive,
     check_share,
 )
+from cartlore.operators.balancing import rebalance
 from cartlore.operators.mining import mine_itemsets
-from cartlore.operators.recommend import rebalance, recommend
+from cartlore.operators.recommend import Recommender
 from cartlore.operators.rules import generate_rules
 
 
@@ -26,7 +29,7 @@ class RunSettings:
         strategy: the miner; see ``mine_itemsets``.
         n_groups: into how many groups the search is split.
         n_profile_partitions: over how many tasks the profiles are evened out before they are
-            scored. By default they are scored where they lie.
+            scored. By default text is evened out over all cores, and tables are scored in place.
     """
 
     min_support: float = DEFAULT_MIN_SUPPORT
@@ -56,11 +59,13 @@ class RunSettings:
         """The rules of the itemsets."""
         return generate_rules(itemsets, self.min_confidence)
 
-    def recommend(self, profiles: DataFrame, rules: DataFrame) -> DataFrame:
-        """The best item for each profile."""
+    @contextmanager
+    def recommending(self, profiles: DataFrame, rules: DataFrame) -> Iterator[DataFrame]:
+        """The best item for each profile, to be stored before the block releases the rules."""
         if self.n_profile_partitions:
             profiles = rebalance(profiles, self.n_profile_partitions)
-        return recommend(profiles, rules)
+        with Recommender(rules) as recommender:
+            yield recommender.best(profiles)
 
 
 DEFAULT_SETTINGS = RunSettings()

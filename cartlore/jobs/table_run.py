@@ -36,8 +36,8 @@ def run_tables(
     refuse_existing(baskets.sparkSession, *paths)
     itemsets = write_table(settings.mine(baskets), paths[0])
     rules = write_table(settings.rules(itemsets), paths[1])
-    recommendations = write_table(settings.recommend(profiles, rules), paths[2])
-    return PublishedTables(itemsets, rules, recommendations)
+    with settings.recommending(profiles, rules) as recommendations:
+        return PublishedTables(itemsets, rules, write_table(recommendations, paths[2]))
 
 
 def export_model_text(itemsets: DataFrame, rules: DataFrame, output: str) -> DataFrame:

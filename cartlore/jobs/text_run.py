@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import logging
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlore.jobs.model_store import Mined, ModelStore, SavedModel, file_fingerprint
 from cartlore.jobs.settings import DEFAULT_SETTINGS, RunSettings
 from cartlore.operators.recommend import NO_RECOMMENDATION
 from cartlore.operators.rendering import plain_itemset_lines
-from cartlore.operators.rules import rank_rules
+from cartlore.operators.rules import rank_rules, serving_rules
+from cartlore.plans.limits import tasks_for
 from cartlore.plans.materialize import checkpoint
 from cartlore.plans.ordering import with_position
-from cartlore.sources.filesystem import refuse_existing
-from cartlore.sources.screening import screened
-from cartlore.sources.sinks import write_ordered_text, write_table
-from cartlore.sources.text import ParsedLines, read_text_lines
+from cartlore.sources.filesystem import create_marker, exists, refuse_existing, stored_bytes
+from cartlore.sources.screening import refuse_invalid, screened
+from cartlore.sources.sinks import write_ordered_text
+from cartlore.sources.text import parsed_lines, read_text_lines
 
 log = logging.getLogger(__name__)
 
@@ -28,23 +29,21 @@ BASKET_INPUT = "D.dat"
 PROFILE_INPUT = "U.dat"
 ITEMSET_OUTPUT = "Freq"
 RECOMMENDATION_OUTPUT = "Rec"
+# About how many bytes an item takes in a line.
+ITEM_BYTES = 6
 
 
-@dataclass(frozen=True)
-class Mined:
-    """The frequent itemsets of a run, with the two counts that it reports."""
-
-    itemsets: DataFrame
-    n_baskets: int
-    n_itemsets: int
+class NoSavedRulesError(LookupError):
+    """No rules have been saved for these baskets and settings."""
 
 
 @dataclass
 class TextRun:
     """One run over an input folder with ``D.dat`` and ``U.dat``, each a file or a folder of files.
 
-    ``run`` does everything; the other methods each make one output. The baskets are mined once,
-    when first needed. Saved rules and quarantined lines go below ``temp_folder``.
+    ``run`` does everything, and ``mine`` and ``recommend`` are its two halves. What was mined is
+    saved below ``temp_folder``, beside the quarantined lines, and is used again only for the same
+    basket files and thresholds. A run that stopped can thus be finished without mining again.
     """
 
     spark: SparkSession
@@ -54,26 +53,43 @@ class TextRun:
     settings: RunSettings = DEFAULT_SETTINGS
 
     def run(self) -> DataFrame:
-        """Write ``Freq`` and ``Rec``, and return the recommendations as ``[idx, rec]``."""
-        outputs = (f"{self.output_folder}/{n}" for n in (ITEMSET_OUTPUT, RECOMMENDATION_OUTPUT))
-        refuse_existing(self.spark, *outputs)
-        # Listing the profiles now makes a missing input fail before the mining, not after it.
-        self._lines(PROFILE_INPUT)
-        self.write_itemsets()
-        return self.write_recommendations(self.settings.rules(self.mined.itemsets))
+        """Write ``Freq`` and ``Rec``, and return the recommendations as ``[idx, rec]``.
 
-    @property
-    def rules_path(self) -> str:
-        """Where the rules are saved."""
-        return f"{self.temp_folder}/rules"
+        A taken output, missing profiles or, if strict, an invalid one stop it before the mining.
+        """
+        refuse_existing(self.spark, self._output(RECOMMENDATION_OUTPUT))
+        profiles = self._lines(PROFILE_INPUT)
+        itemsets_are_due = self._itemsets_are_due()
+        if self.settings.strict:
+            self._refuse_invalid(profiles)
+        if self._saved is None:
+            self._store.save(self._source, self.mined, self.settings.rules(self.mined.itemsets))
+        if itemsets_are_due:
+            self.write_itemsets()
+        return self._recommend_from(self.mined)
+
+    def mine(self) -> None:
+        """Save the ranked rules and write ``Freq``."""
+        itemsets_are_due = self._itemsets_are_due()
+        self.save_rules()
+        if itemsets_are_due:
+            self.write_itemsets()
+
+    def recommend(self) -> DataFrame:
+        """Write ``Rec`` from what an earlier run mined from the same baskets."""
+        if self._saved is None:
+            raise NoSavedRulesError(
+                f"{self.temp_folder} has no rules for this {BASKET_INPUT} at these thresholds"
+            )
+        return self._recommend_from(self._saved)
 
     @cached_property
     def mined(self) -> Mined:
-        """The frequent itemsets of the valid basket lines."""
-        with self._screened(BASKET_INPUT) as baskets:
-            itemsets = self.settings.mine(baskets.sets, cache_input=False)
-        mined = Mined(itemsets, baskets.n_valid, itemsets.count())
-        log.info("%d baskets hold %d frequent itemsets", mined.n_baskets, mined.n_itemsets)
+        """The frequent itemsets of the valid basket lines: as saved, or else mined now."""
+        mined = self._saved
+        if mined is None:
+            mined = self._store.mine(self._lines(BASKET_INPUT), self._quarantine(BASKET_INPUT))
+        log.info("%d baskets hold %d frequent itemsets", mined.n_baskets, mined.itemsets.count())
         return mined
 
     def write_itemsets(self) -> DataFrame:
@@ -81,32 +97,78 @@ class TextRun:
 
         Returns ``[line_no, line, freq]``, numbered from 0.
         """
-        path = f"{self.output_folder}/{ITEMSET_OUTPUT}"
-        refuse_existing(self.spark, path)
+        refuse_existing(self.spark, self._output(ITEMSET_OUTPUT))
         lines = with_position(plain_itemset_lines(self.mined.itemsets), ["line"], "line_no")
-        lines.select("line").write.text(path)
+        lines.select("line").write.text(self._output(ITEMSET_OUTPUT))
+        create_marker(self.spark, self._itemset_marker)
         return lines.select("line_no", "line", "freq")
 
     def save_rules(self) -> DataFrame:
-        """Save the rules, with their ``rule_rank``, as the Parquet table ``rules``."""
-        refuse_existing(self.spark, self.rules_path)
+        """Save the itemsets, and the rules with their ``rule_rank``; return the latter."""
+        if self._saved is not None and "rule_rank" in self._saved.rules.columns:
+            return self._saved.rules
         rules = checkpoint(self.settings.rules(self.mined.itemsets))
-        return write_table(rank_rules(rules), self.rules_path)
+        return self._store.save(self._source, self.mined, rank_rules(rules)).rules
 
     def write_recommendations(self, rules: DataFrame) -> DataFrame:
-        """Write ``Rec``: line for line the best item for ``U.dat``, or 0 if there is none."""
-        path = f"{self.output_folder}/{RECOMMENDATION_OUTPUT}"
+        """Write ``Rec``: line for line the best item for ``U.dat``, or 0 if there is none.
+
+        Long lines tend to cluster in such files, so the profiles are always evened out first.
+        """
+        path, lines = self._output(RECOMMENDATION_OUTPUT), self._lines(PROFILE_INPUT)
         refuse_existing(self.spark, path)
+        n_bytes = stored_bytes(self.spark, f"{self.input_folder}/{PROFILE_INPUT}")
+        n_partitions = self.settings.n_profile_partitions or tasks_for(lines, n_bytes // ITEM_BYTES)
+        settings = replace(self.settings, n_profile_partitions=n_partitions)
         rec = F.coalesce("rec", F.lit(NO_RECOMMENDATION)).alias("rec")
-        with self._screened(PROFILE_INPUT) as profiles:
-            scored = self.settings.recommend(profiles.indexed().select("idx", "items"), rules)
+        with (
+            screened(lines, self._quarantine(PROFILE_INPUT), settings.strict) as profiles,
+            settings.recommending(profiles.indexed().select("idx", "items"), rules) as scored,
+        ):
             recommendations = checkpoint(scored.select("idx", rec))
         write_ordered_text(recommendations, "rec", "idx", path)
         return recommendations
 
+    def _recommend_from(self, mined: Mined) -> DataFrame:
+        rules = serving_rules(mined.itemsets, self.settings.min_confidence)
+        return self.write_recommendations(rules)
+
+    def _refuse_invalid(self, profile_lines: DataFrame) -> None:
+        """Fail on an invalid profile. A fault in the baskets comes first, and is named instead."""
+        with parsed_lines(profile_lines) as profiles:
+            if profiles.n_invalid:
+                with parsed_lines(self._lines(BASKET_INPUT)) as baskets:
+                    refuse_invalid(baskets)
+                refuse_invalid(profiles)
+
+    def _itemsets_are_due(self) -> bool:
+        """Whether ``Freq`` is yet to be written. One that is not of these baskets is an error."""
+        if exists(self.spark, self._itemset_marker):
+            return False
+        refuse_existing(self.spark, self._output(ITEMSET_OUTPUT))
+        return True
+
+    @property
+    def _itemset_marker(self) -> str:
+        return f"{self._output(ITEMSET_OUTPUT)}/_MINED_{self._source}_{self.settings.min_support}"
+
+    @cached_property
+    def _store(self) -> ModelStore:
+        return ModelStore(self.spark, self.temp_folder, self.settings)
+
+    @property
+    def _saved(self) -> SavedModel | None:
+        return self._store.find(self._source)
+
+    @cached_property
+    def _source(self) -> str:
+        return file_fingerprint(self.spark, f"{self.input_folder}/{BASKET_INPUT}")
+
     def _lines(self, name: str) -> DataFrame:
         return read_text_lines(self.spark, f"{self.input_folder}/{name}")
 
-    def _screened(self, name: str) -> AbstractContextManager[ParsedLines]:
-        quarantine = f"{self.temp_folder}/quarantine/{name}"
-        return screened(self._lines(name), quarantine, self.settings.strict)
+    def _output(self, name: str) -> str:
+        return f"{self.output_folder}/{name}"
+
+    def _quarantine(self, name: str) -> str:
+        return f"{self.temp_folder}/quarantine/{name}"

@@ -9,7 +9,7 @@ from cartlore.kernels.vectors import product_ranker
 from cartlore.plans.limits import BROADCAST_VALUES
 from cartlore.plans.materialize import checkpoint
 from cartlore.plans.ordering import top_per_group
-from cartlore.plans.tasks import broadcast_table, task_schema
+from cartlore.plans.tasks import broadcast_table, releasing, task_schema
 
 FIRST_BLOCK_ITEMS = 2_048
 
@@ -37,16 +37,18 @@ def best_items(
         block = remaining.orderBy(F.desc("norm"), F.desc("item")).limit(block_size)
         shared = broadcast_table(block)
         if not len(shared.value):
+            shared.destroy()
             break
         skipped = excluded.join(F.broadcast(block.select("item")), "item", "left_semi")
         lists = skipped.groupBy("key").agg(F.collect_set("item").alias("excluded"))
         scores = queries.join(lists, "key", "left").mapInArrow(product_ranker(shared, k), schema)
         if best is not None:
             scores = scores.unionByName(best.drop("place"))
-        best = checkpoint(top_per_group(scores, ["key"], [F.desc("score"), "item"], k))
-        if len(shared.value) < block_size:
-            break
-        bound, last = (shared.value[name][-1].as_py() for name in ("norm", "item"))
+        with releasing(shared):
+            best = checkpoint(top_per_group(scores, ["key"], [F.desc("score"), "item"], k))
+            if len(shared.value) < block_size:
+                break
+            bound, last = (shared.value[name][-1].as_py() for name in ("norm", "item"))
         kth = best.where(F.col("place") == k).select("key", "score")
         unsettled = F.col("score").isNull() | (F.col("score") < norm("vector") * bound)
         queries = checkpoint(queries.join(kth, "key", "left").where(unsettled).drop("score"))

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlore.functions.sets import collect_item_set, members
+
+DECISION_SCHEMA = "user_id long, item_id long, changed_at timestamp, change_id long, held boolean"
+DECISION_KEY = ["user_id", "item_id"]
+
 
 def as_decisions(changes: DataFrame) -> DataFrame:
     """``[user_id, item_id, changed_at, change_id, held]`` of the complete adds and removes."""
@@ -19,23 +24,29 @@ def as_decisions(changes: DataFrame) -> DataFrame:
 def latest_decisions(decisions: DataFrame) -> DataFrame:
     """Per user and item, the decision with the latest time, then the largest ``change_id``."""
     latest = F.max(F.struct("changed_at", "change_id", "held")).alias("latest")
-    keys = ["user_id", "item_id"]
-    return decisions.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+    return decisions.groupBy(*DECISION_KEY).agg(latest).select(*DECISION_KEY, "latest.*")
+
+
+def as_holdings(profiles: DataFrame) -> DataFrame:
+    """``[user_id, item_id]``, a row for each item of each profile."""
+    # Spark estimates exploded rows by their input, and must not broadcast them on that basis.
+    return profiles.select("user_id", members("items").alias("item_id")).hint("merge")
 
 
 def apply_decisions(profiles: DataFrame, latest: DataFrame) -> DataFrame:
-    """``[user_id, items, n_added, n_removed]`` of users with a decision; new ones start empty."""
-    item, held = F.col("item_id"), F.col("held")
-    edits = latest.groupBy("user_id").agg(
-        F.collect_list(F.when(held, item)).alias("adds"),
-        F.collect_list(F.when(~held, item)).alias("removes"),
-    )
-    before = F.coalesce("items", F.array())
-    kept = F.array_except(before, "removes")
-    after = F.array_union(kept, "adds")
-    return edits.join(profiles.select("user_id", "items"), "user_id", "left").select(
-        "user_id",
-        F.sort_array(after).alias("items"),
-        (F.size(after) - F.size(kept)).alias("n_added"),
-        (F.size(before) - F.size(kept)).alias("n_removed"),
+    """``[user_id, items, n_added, n_removed]`` of users with a decision; new ones start empty.
+
+    Decisions meet the profiles item by item, so only a user's final set is ever gathered.
+    """
+    touched = profiles.join(latest.select("user_id").distinct(), "user_id", "left_semi")
+    before = as_holdings(touched).withColumn("was_held", F.lit(True))
+    was_held, is_held = F.col("was_held").isNotNull(), F.coalesce("held", "was_held")
+    return (
+        before.join(latest, DECISION_KEY, "full")
+        .groupBy("user_id")
+        .agg(
+            collect_item_set(F.when(is_held, F.col("item_id"))).alias("items"),
+            F.count_if(is_held & ~was_held).cast("int").alias("n_added"),
+            F.count_if(was_held & ~is_held).cast("int").alias("n_removed"),
+        )
     )

@@ -12,13 +12,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.functions.sets import distinct_items, size_band
+from cartlore.functions.sets import distinct_items
 from cartlore.functions.thresholds import check_positive
 from cartlore.kernels.matching import rule_matcher
-from cartlore.operators.containment import containment_join
+from cartlore.operators.containment import containment_join, containment_join_of_entries
+from cartlore.plans.limits import SEARCHED_SET_ITEMS
 from cartlore.plans.materialize import union_all, with_row_id
 from cartlore.plans.ordering import top_per_group
-from cartlore.plans.sizing import measured
+from cartlore.plans.sizing import measured, split_outsized
 from cartlore.plans.tasks import task_schema
 
 # What text output shows for a profile without a recommendation. Tables use null, as 0 is an item.
@@ -32,17 +33,12 @@ def match_rules(profiles: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -
 
 
 def recommend(profiles: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per profile, its ``items`` replaced by the best ``rec`` and its ``confidence``."""
-    return Recommender(rules, by).best(profiles)
-
-
-def rebalance(profiles: DataFrame, n_partitions: int) -> DataFrame:
-    """Give every partition an even share of each size band, for inputs whose long profiles cluster.
+    """One row per profile, its ``items`` replaced by the best ``rec`` and its ``confidence``.
 
-    Rows are placed by a hash of their other columns, so a repeated task places them the same way.
+    The result is lazy, so the rules stay broadcast for as long as it is referred to. Jobs and
+    loops use a ``Recommender`` and close it.
     """
-    identity = profiles.drop("items").columns
-    return profiles.repartition(n_partitions, size_band(F.size("items")), *identity)
+    return Recommender(rules, by).best(profiles)
 
 
 class Recommender:
@@ -53,6 +49,8 @@ class Recommender:
     block, and still more by the containment join; an aggregation then picks the winners.
     Repeats and nulls among a profile's ``items`` do not matter.
 
+    ``close``, or the end of a ``with`` block, frees the broadcasts. Store the results before that.
+
     Args:
         by: a profile competes only among the rules with the same values in these columns.
         tie_break: non-null rule columns that order otherwise equal rules, ascending. They are
@@ -65,6 +63,17 @@ class Recommender:
         ascending = [(name, "ascending") for name in ("consequent", *tie_break)]
         self._blocks = self._rules.broadcast_blocks([("confidence", "descending"), *ascending])
 
+    def __enter__(self) -> Recommender:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Destroy the broadcast rules on all executors."""
+        while self._blocks:
+            self._blocks.pop().destroy()
+
     def best(self, profiles: DataFrame) -> DataFrame:
         """Replace each profile's ``items`` by ``rec`` and ``confidence``, null if no rule fits."""
         return self._score(profiles, 1, keep_unserved=True).drop("place")
@@ -77,6 +86,26 @@ class Recommender:
         check_positive("k", k)
         return self._score(profiles, k or max(self._rules.n_rows, 1), keep_unserved=False)
 
+    def best_for_holdings(self, holdings: DataFrame) -> DataFrame:
+        """``[user_id, n_items, rec]`` for profiles given as different rows ``[user_id, item]``.
+
+        A null item adds nothing but gives its user a row. The items of an outsized profile are
+        never gathered; they meet the rules in a join. ``holdings`` is read more than once.
+        """
+        n_items, limit = F.expr("int(count(item)) AS n_items"), SEARCHED_SET_ITEMS.of(holdings)
+        ordinary, outsized = split_outsized(holdings, "user_id", F.count("item"), limit)
+        profiles = ordinary.groupBy("user_id").agg(n_items, F.collect_list("item").alias("items"))
+        scored = self.best(profiles).select("user_id", "n_items", "rec")
+        if outsized is None:
+            return scored
+        entries = outsized.dropna().withColumn("position", F.lit(1))
+        matches = containment_join_of_entries(
+            entries, "user_id", self._rules.rows, "antecedent", probe="consequent"
+        )
+        winners = matches.where("probe_at = 0").groupBy("user_id").agg(self._preferred())
+        served = outsized.groupBy("user_id").agg(n_items).join(winners, "user_id", "left")
+        return scored.union(served.select("user_id", "n_items", "_rule.consequent"))
+
     def _score(self, profiles: DataFrame, k: int, keep_unserved: bool) -> DataFrame:
         if len(self._blocks) == 1:
             scored = self._try_block(profiles, self._blocks[0], k, keep_unserved)
@@ -105,9 +134,11 @@ class Recommender:
             rules = restated.agg(self._preferred()).select(*self._by, "antecedent", "_rule.*")
             sets = profiles.withColumn("items", distinct_items("items"))
             matches = match_rules(sets, rules, self._by)
-        contest = ["_profile"] if k == 1 else ["_profile", "consequent"]
-        best = matches.groupBy(*contest).agg(self._preferred())
-        placed = top_per_group(best, ["_profile"], ["_rule"], k)
+        if k == 1:
+            placed = matches.groupBy("_profile").agg(self._preferred(), F.lit(1).alias("place"))
+        else:
+            offers = matches.groupBy("_profile", "consequent").agg(self._preferred())
+            placed = top_per_group(offers, ["_profile"], ["_rule"], k)
         return placed.select("_profile", "place", "_rule.*").drop("_doubt")
 
     def _preferred(self) -> Column:

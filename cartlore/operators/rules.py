@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.thresholds import DEFAULT_MIN_CONFIDENCE, check_share
+from cartlore.kernels.rules import rule_finder
 from cartlore.operators.lattice import leave_one_out, single_items
 from cartlore.operators.recommend import Recommender
+from cartlore.plans.materialize import checkpoint, checkpoint_spread
 from cartlore.plans.ordering import with_rank
-from cartlore.plans.sizing import lookup
+from cartlore.plans.sizing import lookup, measured
+from cartlore.plans.tasks import broadcast_table, releasing, task_schema
 
 
 def rule_candidates(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,6 +42,23 @@ def generate_rules(
     )
 
 
+def serving_rules(itemsets: DataFrame, min_confidence: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
+    """``[antecedent, consequent, confidence]``: fewer rules that recommend just as all of them do.
+
+    A rule is left out unless each item of its antecedent raises its confidence. Itemsets that fit
+    a broadcast look their subsets up where they lie, and the other rules are never made.
+    """
+    check_share("min_confidence", min_confidence)
+    counts = measured(itemsets.select("items", "freq"))
+    rules = generate_rules(counts.rows, min_confidence).drop("freq", "antecedent_freq")
+    if not counts.fits_broadcast:
+        return _drop_outdone(checkpoint(rules))
+    shared = broadcast_table(counts.rows)
+    with releasing(shared):
+        finder = rule_finder(shared, min_confidence)
+        return checkpoint(counts.rows.mapInArrow(finder, task_schema(rules)))
+
+
 def rank_rules(rules: DataFrame) -> DataFrame:
     """Add ``rule_rank``, from 1 in the order recommendation prefers; equal rules share a rank."""
     order = [F.desc("confidence"), "consequent"]
@@ -72,18 +92,31 @@ def drop_dominated(rules: DataFrame) -> DataFrame:
     """Drop each rule that is no more confident than one needing only part of its antecedent.
 
     The shorter rule applies wherever the longer does, so no recommendation changes. A rule stays
-    if, with its antecedent as the profile, it wins among the rules for its consequent.
+    if, with its antecedent as the profile, it wins among the rules for its consequent. Most lose
+    to a rule with just one item less, and are dropped by an equi-join before that contest.
     """
-    size = F.size("antecedent")
+    rules, size = checkpoint_spread(_drop_outdone(checkpoint(rules))), F.size("antecedent")
     rivals = rules.withColumns({"_target": F.col("consequent"), "_winner_size": size})
     contests = rules.select(
         F.struct(*rules.columns).alias("_entrant"),
         F.col("consequent").alias("_target"),
         F.col("antecedent").alias("items"),
     )
-    decided = Recommender(rivals, by=["_target"], tie_break=["_winner_size"]).best(contests)
     won = F.col("_winner_size") == F.size("_entrant.antecedent")
-    return decided.where(won).select("_entrant.*")
+    with Recommender(rivals, by=["_target"], tie_break=["_winner_size"]) as referee:
+        return checkpoint(referee.best(contests).where(won).select("_entrant.*"))
+
+
+def _drop_outdone(rules: DataFrame) -> DataFrame:
+    """Drop each rule that is no more confident than with one item less in its antecedent."""
+    rivals = rules.selectExpr("sort_array(antecedent) AS rest", "consequent", "confidence AS rival")
+    outdone = (
+        leave_one_out(rules.withColumn("items", F.sort_array("antecedent")))
+        .join(rivals, ["rest", "consequent"])
+        .where("rival >= confidence")
+    )
+    kept = rules.join(outdone, ["antecedent", "consequent", "confidence"], "left_anti")
+    return kept.select(*rules.columns)
 
 
 def compare_rules(old: DataFrame, new: DataFrame) -> DataFrame:

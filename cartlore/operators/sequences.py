@@ -14,7 +14,7 @@ from cartlore.operators.timeline import with_next_event
 from cartlore.plans.limits import HISTORY_ITEMS
 from cartlore.plans.materialize import checkpoint, checkpoint_spread, summarized, union_all
 from cartlore.plans.sizing import lookup, measured, split_outsized
-from cartlore.plans.tasks import broadcast_table, task_schema
+from cartlore.plans.tasks import broadcast_table, releasing, task_schema
 
 
 def mine_sequences(visits: DataFrame, min_support: float, min_count: int = 1) -> DataFrame:
@@ -44,11 +44,12 @@ def mine_sequences(visits: DataFrame, min_support: float, min_count: int = 1) ->
         if histories is not None and not level.fits_broadcast:
             histories, tracker = None, _Tracker(visits, singles)
         partial = [] if tracker is None else [tracker.extend(levels)]
-        if histories is not None:
-            counter = follower_counter(broadcast_table(level.rows))
+        shared = [] if histories is None else [broadcast_table(level.rows)]
+        for counter in map(follower_counter, shared):
             partial.append(histories.mapInArrow(counter, task_schema(level.rows)))
         totals = union_all(partial).groupBy("sequence").agg(F.sum("n_users").alias("n_users"))
-        level = measured(totals.where(is_frequent))
+        with releasing(*shared):
+            level = measured(totals.where(is_frequent))
         levels.append(level.rows)
     return union_all(levels)
 

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from cartlore.functions.sets import collect_item_set
 from cartlore.functions.thresholds import check_positive
-from cartlore.operators.recommend import Recommender, recommend
+from cartlore.operators.balancing import rebalance
+from cartlore.operators.dictionary import ItemDictionary
+from cartlore.operators.recommend import Recommender
+from cartlore.operators.rules import serving_rules
+from cartlore.plans.limits import partition_count
 from cartlore.plans.materialize import checkpoint, union_all
 from cartlore.plans.ordering import top_per_group, with_position
 from cartlore.plans.sizing import lookup, measured
@@ -42,6 +46,16 @@ def most_popular_unheld(holdings: DataFrame, counts: DataFrame, k: int = 1) -> D
     return lacking.join(ranks, "rank").select("user_id", "place", "item")
 
 
+def complete_sets(stored: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """The best item for each of many long sets, such as the very baskets that were mined.
+
+    Only the items that a rule can mention are shuffled, to even the sets out, and scored.
+    """
+    profiles = ItemDictionary.of_itemsets(itemsets).restrict(stored)
+    with Recommender(serving_rules(itemsets)) as recommender:
+        return checkpoint(recommender.best(rebalance(profiles, max(1, partition_count(stored)))))
+
+
 def recommend_available(profiles: DataFrame, rules: DataFrame, available: DataFrame) -> DataFrame:
     """``[user_id, rec, origin]``, recommending only the ``available`` rows of ``[item, freq]``.
 
@@ -49,7 +63,8 @@ def recommend_available(profiles: DataFrame, rules: DataFrame, available: DataFr
     already holds everything available.
     """
     offered = rules.join(available.select(F.col("item").alias("consequent")), "consequent", "semi")
-    scored = checkpoint(recommend(profiles.withColumn("held", F.col("items")), offered))
+    with Recommender(offered) as recommender:
+        scored = checkpoint(recommender.best(profiles.withColumn("held", F.col("items"))))
     holdings = scored.select("user_id", "rec", F.explode_outer("held").alias("item"))
     unserved = holdings.where(F.col("rec").isNull()).drop("rec")
     origin = (
@@ -65,12 +80,13 @@ def recommend_available(profiles: DataFrame, rules: DataFrame, available: DataFr
 def recommend_in_sequence(profiles: DataFrame, rules: DataFrame, n_steps: int) -> DataFrame:
     """``[user_id, step, rec, confidence]``: each step assumes the earlier items were taken."""
     check_positive("n_steps", n_steps)
-    recommender, steps = Recommender(rules), []
-    for step in range(1, n_steps + 1):
-        carried = profiles.select("user_id", "items", F.col("items").alias("held"))
-        served = checkpoint(recommender.top(carried, 1))
-        steps.append(served.select("user_id", F.lit(step).alias("step"), "rec", "confidence"))
-        profiles = served.selectExpr("user_id", "array_append(held, rec) AS items")
+    steps = []
+    with Recommender(rules) as recommender:
+        for step in range(1, n_steps + 1):
+            carried = profiles.select("user_id", "items", F.col("items").alias("held"))
+            served = checkpoint(recommender.top(carried, 1))
+            steps.append(served.select("user_id", F.lit(step).alias("step"), "rec", "confidence"))
+            profiles = served.selectExpr("user_id", "array_append(held, rec) AS items")
     return union_all(steps)
 
 
@@ -80,13 +96,13 @@ def implied_items(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     Each pass adds the consequents of all applying rules at once, and only the profiles that grew
     take part in the next. ``depth`` is the pass, from 1, that added the item.
     """
-    recommender, found = Recommender(rules), []
-    growing = profiles.select("user_id", "items")
-    for depth in count(1):
-        new = collect_item_set("rec").alias("new")
-        gains = recommender.top(growing).groupBy("user_id").agg(new)
-        grown = measured(growing.join(gains, "user_id"))
-        found.append(grown.rows.selectExpr("user_id", "explode(new) AS item", f"{depth} AS depth"))
-        if not grown.n_rows:
-            return union_all(found)
-        growing = grown.rows.select("user_id", F.concat("items", "new").alias("items"))
+    growing, found = profiles.select("user_id", "items"), []
+    new = collect_item_set("rec").alias("new")
+    with Recommender(rules) as recommender:
+        for depth in count(1):
+            gains = recommender.top(growing).groupBy("user_id").agg(new)
+            grown = measured(growing.join(gains, "user_id").withColumn("depth", F.lit(depth)))
+            found.append(grown.rows.selectExpr("user_id", "explode(new) AS item", "depth"))
+            if not grown.n_rows:
+                return union_all(found)
+            growing = grown.rows.select("user_id", F.concat("items", "new").alias("items"))

@@ -12,7 +12,7 @@ from cartlore.operators.containment import containment_join
 from cartlore.operators.counting import weighted
 from cartlore.plans.materialize import checkpoint, union_all
 from cartlore.plans.sizing import Measured, measured
-from cartlore.plans.tasks import task_schema
+from cartlore.plans.tasks import releasing, task_schema
 
 
 def count_support(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -37,7 +37,8 @@ def count_occurring(baskets: DataFrame, itemsets: Measured, by: Sequence[str] =
         return _count_by_join(baskets, itemsets, by)
     schema = task_schema(itemsets.rows, freq="long")
     partial = (baskets.mapInArrow(support_counter(block, list(by)), schema) for block in blocks)
-    return _add_up(union_all(partial), "freq", by)
+    with releasing(*blocks):
+        return checkpoint(_add_up(union_all(partial), "freq", by))
 
 
 def _count_by_join(baskets: DataFrame, itemsets: Measured, by: Sequence[str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -17,6 +18,16 @@ def broadcast_table(df: DataFrame, order: Sequence[tuple[str, str]] = ()) -> Bro
     return df.sparkSession.sparkContext.broadcast(table.sort_by(list(order)) if order else table)
 
 
+@contextmanager
+def releasing(*broadcasts: Broadcast) -> Iterator[None]:
+    """Destroy broadcasts at the end of a block, which must store whatever it makes from them."""
+    try:
+        yield
+    finally:
+        for broadcast in broadcasts:
+            broadcast.destroy()
+
+
 def task_schema(*frames: DataFrame, **types: str) -> str:
     """The columns of the given frames, then the named ones, as a schema that allows nulls."""
     columns = [column for df in frames for column in df.dtypes] + list(types.items())

@@ -15,22 +15,23 @@ from cartlore.jobs.resumable_run import ResumableRun
 from cartlore.jobs.settings import RunSettings
 from cartlore.jobs.table_run import run_tables
 from cartlore.operators import evaluation, serving
+from cartlore.operators.allocation import allocate_offers
 from cartlore.operators.baskets import gather_for_mining, history_profiles, home_stores
 from cartlore.operators.counting import census_of
 from cartlore.operators.cover import greedy_cover
 from cartlore.operators.mining import mine_census, mine_itemsets
-from cartlore.operators.recommend import (
-    NO_RECOMMENDATION,
-    Recommender,
-    match_rules,
-    rebalance,
-    recommend,
-)
+from cartlore.operators.recommend import NO_RECOMMENDATION, Recommender, match_rules, recommend
 from cartlore.operators.rule_book import audiences
-from cartlore.operators.rules import generate_rules
-from cartlore.plans.limits import partition_count
+from cartlore.operators.rules import generate_rules, serving_rules
 from cartlore.plans.materialize import checkpoint, checkpoint_spread, summarized
-from cartlore.queries.common import CUTOFF, MIN_SCOPE_COUNT, output_folder, read_supplied_rules
+from cartlore.queries.common import (
+    CUTOFF,
+    MIN_SCOPE_COUNT,
+    mine_receipts,
+    output_folder,
+    read_minable_baskets,
+    read_supplied_rules,
+)
 from cartlore.sources import warehouse
 from cartlore.sources.tables import read_baskets, read_profiles, read_table
 from cartlore.sources.text import read_stored_lines
@@ -47,7 +48,8 @@ def mine_and_recommend_tables(
 ) -> DataFrame:
     """Each user's best item not yet held, by the rules mined from the receipts."""
     settings = RunSettings(min_support, min_confidence)
-    baskets, profiles = read_baskets(spark, data_dir), read_profiles(spark, data_dir)
+    baskets = read_minable_baskets(spark, data_dir, min_support)
+    profiles = read_profiles(spark, data_dir)
     return run_tables(baskets, profiles, output_folder(spark, output), settings).recommendations
 
 
@@ -139,12 +141,22 @@ def document_word_recommendations(
 ) -> DataFrame:
     """The word that each document most surprisingly lacks: the whole run on long, dense baskets.
 
-    Documents range from one word to thousands, so they are evened out by size ``band`` first.
+    Documents are cut down to the words that a rule can mention, and then evened out by size.
     """
     documents = checkpoint(warehouse.word_baskets(spark, data_dir))
-    rules = generate_rules(mine_itemsets(documents, min_support, cache_input=False))
-    profiles = rebalance(documents, partition_count(documents))
-    return recommend(profiles.withColumn("band", size_band(F.size("items"))), rules)
+    itemsets = mine_itemsets(documents, min_support, cache_input=False)
+    return serving.complete_sets(documents.withColumn("band", size_band(F.size("items"))), itemsets)
+
+
+def allocate_limited_offers(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    profiles_per_offer: int = 20,
+) -> DataFrame:
+    """At most one offer per user, strongest matches first, while each item's quota lasts."""
+    rules = serving_rules(mine_receipts(spark, data_dir, min_support))
+    return allocate_offers(read_profiles(spark, data_dir), rules, profiles_per_offer)
 
 
 def greedy_item_cover(spark: SparkSession, data_dir: str, n_steps: int = 20) -> DataFrame:
@@ -188,7 +200,8 @@ def threshold_sweep(
     confidences: Sequence[float] = (0.0, 0.5, 0.8),
 ) -> DataFrame:
     """The size of the model and the profiles it serves, over a grid of thresholds."""
-    baskets, profiles = read_baskets(spark, data_dir), read_profiles(spark, data_dir)
+    baskets = read_minable_baskets(spark, data_dir, min(supports))
+    profiles = read_profiles(spark, data_dir)
     return evaluation.sweep_thresholds(baskets, profiles, supports, confidences)
 
 
@@ -214,7 +227,7 @@ def leave_one_out_accuracy(
 
 
 def _mined_rules(spark: SparkSession, data_dir: str, min_support: float) -> DataFrame:
-    return generate_rules(mine_itemsets(read_baskets(spark, data_dir), min_support))
+    return generate_rules(mine_receipts(spark, data_dir, min_support))
 
 
 def _recommend_to_urgent_customers(

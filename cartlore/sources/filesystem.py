@@ -13,11 +13,16 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def refuse_existing(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if one of a job's outputs is already there."""
     for path in paths:
-        system, location = _resolve(spark, path)
-        if system.exists(location):
+        if exists(spark, path):
             raise FileExistsError(f"{path} already exists and will not be overwritten")
 
 

@@ -18,12 +18,13 @@ log = logging.getLogger(__name__)
 class MalformedInputError(ValueError):
     """A strict run met an invalid line."""
 
-    @classmethod
-    def at_first_fault(cls, parsed: ParsedLines) -> MalformedInputError:
-        """The error that counts the invalid lines and names the first."""
+
+def refuse_invalid(parsed: ParsedLines) -> None:
+    """Fail if there are invalid lines, with their number and the place of the first."""
+    if parsed.n_invalid:
         first = parsed.invalid().drop("line").orderBy("file_name", "line_no").first()
-        place = f"{first.file_name} line {first.line_no}"
-        return cls(f"{parsed.n_invalid} invalid line(s), the first at {place}: {first.reason}")
+        fault = f"{first.file_name} line {first.line_no}: {first.reason}"
+        raise MalformedInputError(f"{parsed.n_invalid} invalid line(s), the first at {fault}")
 
 
 @contextmanager
@@ -34,8 +35,8 @@ def screened(lines: DataFrame, quarantine: str, strict: bool = False) -> Iterato
     ``quarantine``, so that earlier runs keep theirs. A ``strict`` run fails on them instead.
     """
     with parsed_lines(lines) as parsed:
-        if parsed.n_invalid and strict:
-            raise MalformedInputError.at_first_fault(parsed)
+        if strict:
+            refuse_invalid(parsed)
         if parsed.n_invalid:
             run = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
             parsed.invalid().write.parquet(f"{quarantine}/run={run}")

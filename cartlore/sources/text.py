@@ -3,6 +3,9 @@
 Lines come from text files or from a table that stores them. Either way a line has a ``file_name``
 and lies in a ``block`` of bounded size within that file. Within its block, a line read from a
 file has a consecutive ``seq`` and a stored line its ``byte_offset``.
+
+Spark drops a byte order mark from the start of a file. It shows in the size of the file, unless
+that is compressed, and is put back: it counts towards offsets, and makes its line invalid.
 """
 
 from __future__ import annotations
@@ -14,15 +17,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlore.functions.parsing import line_fault, line_tokens
+from cartlore.functions.sets import set_text
+from cartlore.kernels.lines import add_block_offsets
 from cartlore.plans.materialize import cached, summarized
 from cartlore.plans.ordering import with_total_before
 from cartlore.plans.sizing import broadcast_if_small, values_in_row
+from cartlore.plans.tasks import task_schema
 from cartlore.sources.filesystem import enclosing_folder
 from cartlore.sources.tables import read_spread
 
 # The span of a stored file whose lines are numbered by one task.
 BLOCK_BYTES = 8 << 20
 _BLOCK = ["file_name", "block"]
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# The names of the files that Spark decompresses.
+COMPRESSED_NAME = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,13 +41,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def as_lines(text: DataFrame, folder: str) -> DataFrame:
-    """``[file_name, block, line]`` of a text scan below ``folder``; a block is an input split."""
+    """The lines of a text scan below ``folder``, with their sizes; a block is an input split."""
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     up_to_folder = rf"\A.*?\Q{folder.rstrip('/')}/\E"
+    is_plain = ~F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
     return text.select(
         F.regexp_replace(path, up_to_folder, "").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
+        (F.octet_length("value") + 1).alias("n_bytes"),
+        F.when(is_plain, F.col("_metadata.file_size")).alias("file_bytes"),
     )
 
 
@@ -89,15 +101,14 @@ class ParsedLines:
 
     def __init__(self, rows: DataFrame):
         self.rows, self._is_stored = rows, "byte_offset" in rows.columns
-        blocks = rows.groupBy(*_BLOCK).agg(
-            F.min("byte_offset" if self._is_stored else "seq").alias("_first"),
-            F.count("*").alias("_n_lines"),
-            F.count("line").alias("_n_invalid"),
-        )
-        sums = {"lines": "_n_lines", "invalid": "_n_invalid", "values": values_in_row(blocks)}
+        blocks = _stored_blocks(rows) if self._is_stored else _file_blocks(rows)
+        sums = {"lines": "_n_lines", "invalid": "_n_invalid", "marks": "_n_marks"}
+        sums["values"] = values_in_row(blocks)
         self._blocks, n = summarized(blocks, **{name: F.sum(each) for name, each in sums.items()})
         self._block_values, self.n_invalid = n.values or 0, n.invalid or 0
         self.n_valid = (n.lines or 0) - self.n_invalid
+        if n.marks:
+            self.rows = self._with_marks()
 
     @property
     def sets(self) -> DataFrame:
@@ -111,26 +122,85 @@ class ParsedLines:
 
     def indexed(self) -> DataFrame:
         """All rows with their place and ``idx``, which counts from 0 over the files by name."""
-        return self._numbered(with_total_before(self._blocks, _BLOCK, "_n_lines", "idx"), "idx")
+        return self._indexed(self.rows)
+
+    def located(self) -> DataFrame:
+        """As ``indexed``, with the ``byte_offset`` at which each line starts in its file."""
+        if self._is_stored:
+            return self.indexed()
+        rows = self.rows.mapInArrow(add_block_offsets, task_schema(self.rows, _offset="long"))
+        return self._indexed(rows).withColumn("byte_offset", F.expr("_block_offset + _offset"))
 
     def invalid(self) -> DataFrame:
         """``[*place, reason, token_no, line]`` of the invalid lines."""
-        invalid = self._numbered(self._blocks).where("line IS NOT NULL")
+        invalid = self._numbered(self.rows, self._blocks).where("line IS NOT NULL")
         return invalid.select(*self.place, F.inline(F.array(line_fault("line"))), "line")
 
-    def _numbered(self, blocks: DataFrame, *counters: str) -> DataFrame:
+    def _with_marks(self) -> DataFrame:
+        """The rows with their byte order marks put back. A valid line's text is made anew."""
+        # One number per file at most, and Spark lists all files in memory anyway.
+        firsts = self._blocks.where("_n_marks > 0").select("_first").collect()
+        is_marked = F.expr(f"seq IN ({', '.join(str(seq) for (seq,) in firsts)})")
+        restored = {
+            "line": F.concat(F.lit(BYTE_ORDER_MARK), F.coalesce("line", set_text("items"))),
+            "items": None,
+            "n_bytes": F.col("n_bytes") + len(BYTE_ORDER_MARK.encode()),
+        }
+        return self.rows.withColumns(
+            {name: F.when(is_marked, new).otherwise(F.col(name)) for name, new in restored.items()}
+        )
+
+    def _indexed(self, rows: DataFrame) -> DataFrame:
+        blocks = with_total_before(self._blocks, _BLOCK, "_n_lines", "idx")
+        return self._numbered(rows, blocks, "idx")
+
+    def _numbered(self, rows: DataFrame, blocks: DataFrame, *counters: str) -> DataFrame:
         """Count ``line_no``, and further ``counters`` of the blocks, on through their lines."""
         so_far = F.sum("_n_lines").over(Window.partitionBy("file_name").orderBy("block"))
         first_line = (so_far - F.col("_n_lines") + 1).alias("line_no")
-        starts = blocks.select(*_BLOCK, "_first", first_line, *counters)
+        starts = blocks.select(*_BLOCK, "_first", "_block_offset", first_line, *counters)
         if self._is_stored:
             in_block = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("byte_offset")) - 1
         else:
             in_block = F.col("seq") - F.col("_first")
-        rows = self.rows.join(broadcast_if_small(starts, self._block_values), _BLOCK)
+        rows = rows.join(broadcast_if_small(starts, self._block_values), _BLOCK)
         return rows.withColumns({name: F.col(name) + in_block for name in ("line_no", *counters)})
 
 
+def _stored_blocks(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_BLOCK).agg(
+        F.min("byte_offset").alias("_first"),
+        F.min("byte_offset").alias("_block_offset"),
+        F.count("*").alias("_n_lines"),
+        F.count("line").alias("_n_invalid"),
+        F.lit(0).alias("_n_marks"),
+    )
+
+
+def _file_blocks(rows: DataFrame) -> DataFrame:
+    blocks = rows.groupBy(*_BLOCK, "file_bytes").agg(
+        F.min("seq").alias("_first"),
+        F.count("*").alias("_n_lines"),
+        F.count("line").alias("n_invalid"),
+        F.min_by(F.isnull("line").cast("int"), "seq").alias("starts_valid"),
+        F.sum("n_bytes").alias("n_bytes"),
+    )
+    in_file, mark_bytes = Window.partitionBy("file_name"), len(BYTE_ORDER_MARK.encode())
+    # The last line is counted with a line feed, which it may lack.
+    unread = F.col("file_bytes") - F.sum("n_bytes").over(in_file)
+    in_this_file = F.zeroifnull(unread.between(mark_bytes - 1, mark_bytes).cast("int"))
+    in_this_block = in_this_file * (F.col("block") == 0).cast("int")
+    earlier = F.sum("n_bytes").over(in_file.orderBy("block")) - F.col("n_bytes")
+    return blocks.select(
+        *_BLOCK,
+        "_first",
+        (earlier + mark_bytes * (in_this_file - in_this_block)).alias("_block_offset"),
+        "_n_lines",
+        (F.col("n_invalid") + in_this_block * F.col("starts_valid")).alias("_n_invalid"),
+        in_this_block.alias("_n_marks"),
+    )
+
+
 @contextmanager
 def parsed_lines(lines: DataFrame) -> Iterator[ParsedLines]:
     """Parse lines once and hold them for the length of a block.

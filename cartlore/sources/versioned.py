@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from cartlore.plans.materialize import checkpoint
 from cartlore.sources.filesystem import create_marker, names_descending
 
+# So many folders of an append-only table that span equally few versions are copied into one.
+MERGE_FOLDERS = 8
+
 
 def within_range_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """Bound ``column`` by its extremes in ``wanted``, as constants that let a scan skip files."""
@@ -28,8 +31,9 @@ def within_range_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFr
 
 
 class Commit(NamedTuple):
-    """A finished version; a snapshot holds the whole table, any other only its changes."""
+    """A finished version: the whole table if a snapshot, else the changes from ``first`` on."""
 
+    first: int
     version: int
     is_snapshot: bool
     folder: str
@@ -50,30 +54,54 @@ class VersionedTable:
         """The versions, newest first."""
         for name in names_descending(self._spark, f"{self._path}/commits"):
             version, kind, _ = name.split("-")
+            first = kind.removeprefix("since") if kind.startswith("since") else version
             if before is None or int(version) < before:
-                yield Commit(int(version), kind == "snapshot", f"{self._path}/data/{name}")
+                folder = f"{self._path}/data/{name}"
+                yield Commit(int(first), int(version), kind == "snapshot", folder)
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._spark.read.schema(self._stored_schema).parquet(*(c.folder for c in commits))
         return rows if commits else rows.limit(0)
 
-    def _commit(self, rows: DataFrame, version: int, is_snapshot: bool = False) -> None:
-        name = f"{version:012d}-{'snapshot' if is_snapshot else 'change'}-{uuid.uuid4().hex}"
+    def _commit(self, rows: DataFrame, version: int, kind: str = "change") -> None:
+        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
         rows.to(self._stored_schema).write.parquet(f"{self._path}/data/{name}")
         create_marker(self._spark, f"{self._path}/commits/{name}")
 
 
 class AppendTable(VersionedTable):
-    """A table to which each version adds rows."""
+    """A table to which each version adds rows.
+
+    Recent folders are merged in tiers. Over n versions a row is copied about log n times, and a
+    reader opens about log n folders.
+    """
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows``, unless that version has been written before."""
-        if version >= self.next_version():
-            self._commit(rows, version)
+        if version < self.next_version():
+            return
+        self._commit(rows, version)
+        tier = []
+        for commit in self._covering():
+            if tier and commit.version - commit.first > version - tier[-1].first:
+                break
+            tier.append(commit)
+        if len(tier) >= MERGE_FOLDERS:
+            self._commit(self._load(tier), version, f"since{tier[-1].first}")
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the versions from ``since`` up to but excluding ``before``."""
-        return self._load([commit for commit in self._commits(before) if commit.version >= since])
+        return self._load(self._covering(since, before))
+
+    def _covering(self, since: int = 0, before: int | None = None) -> list[Commit]:
+        """The fewest commits that hold each of those versions once, newest first."""
+        chosen = []
+        for commit in self._commits(before):
+            if commit.version < since or (chosen and chosen[-1].first == since):
+                break
+            if commit.first >= since and (not chosen or commit.version < chosen[-1].first):
+                chosen.append(commit)
+        return chosen
 
 
 class KeyedTable(VersionedTable):
@@ -122,7 +150,7 @@ class KeyedTable(VersionedTable):
     def publish(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
         if version >= self.next_version():
-            self._commit(self._stamp(rows, version), version, is_snapshot=True)
+            self._commit(self._stamp(rows, version), version, "snapshot")
 
     def upsert(self, rows: DataFrame, version: int, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``, and delete those rows of ``replacing`` not among them."""

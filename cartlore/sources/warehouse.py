@@ -21,6 +21,15 @@ def brand_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return gather_sets(lines, ["l_orderkey"], "brand")
 
 
+def brand_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """``[basket_id, item, amount]``: order, brand and cents of each line with a credible price."""
+    brands = read_table(spark, folder, "part").select("p_partkey", "p_brand").dropna()
+    lines = read_table(spark, folder, "lineitem").withColumnRenamed("l_extendedprice", "price")
+    priced = lines.where("price > 0 AND price < 1e9").join(brands, F.expr("l_partkey = p_partkey"))
+    cents = "bigint(round(double(price) * 100)) AS amount"
+    return priced.selectExpr("l_orderkey AS basket_id", "p_brand AS item", cents)
+
+
 def nation_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """``[l_orderkey, items]``: the nations that supply each order, as their key plus 1."""
     suppliers = read_table(spark, folder, "supplier")

@@ -1,11 +1,16 @@
 """The command line, and through it the run on text files."""
 
+from unittest.mock import patch
+
 import pytest
 
 from cartlore.cli import main
+from cartlore.jobs.settings import RunSettings
+from cartlore.jobs.text_run import TextRun
 from cartlore.queries import recommendations
 from cartlore.queries.catalog import parse_parameters
 from tests.support import plain
+from tests.support.failures import Crash
 from tests.support.frames import at, rows_of, text_lines
 
 # Made up for the tests; one line of each input is malformed on purpose.
@@ -15,6 +20,10 @@ ITEMSETS = ["10", "10 9", "3", "3 10", "3 9", "9"]
 RECOMMENDED = ["10", "9", "3", "0", "0", "0", "9"]
 
 
+def no_mining():
+    return patch.object(RunSettings, "mine", side_effect=AssertionError("mined"))
+
+
 @pytest.fixture
 def command(spark, tmp_path):
     """Run a text command on the example, with its three folders below ``tmp_path``."""
@@ -41,7 +50,7 @@ def test_the_two_halves_give_the_same_as_a_whole_run(spark, command, tmp_path):
     assert command("recommend", "--n-profile-partitions", "3") == 0
     assert text_lines(tmp_path / "out" / "Rec") == RECOMMENDED
     baskets = [list(map(int, line.split())) for line in BASKETS if "," not in line]
-    saved = spark.read.parquet(str(tmp_path / "temp" / "rules"))
+    saved = spark.read.parquet(str(tmp_path / "temp" / "model-*" / "rules"))
     rules = rows_of(saved, "antecedent", "consequent", "confidence")
     assert sorted(rules) == sorted(plain.rules(plain.itemsets(baskets, 0.4)))
 
@@ -52,6 +61,37 @@ def test_a_strict_run_names_the_first_bad_line_and_writes_nothing(command, tmp_p
     assert not (tmp_path / "out").exists()
 
 
+def test_a_strict_run_finds_a_bad_profile_before_it_mines_and_can_be_repeated(command, tmp_path):
+    (tmp_path / "in" / "D.dat").write_text("\n".join(line for line in BASKETS if "," not in line))
+    with no_mining():
+        assert command("run", "--strict") == 1
+    (tmp_path / "in" / "U.dat" / "2").write_text("9 10\n")
+    assert command("run", "--strict") == 0
+    assert text_lines(tmp_path / "out" / "Rec") == RECOMMENDED[:3]
+
+
+@pytest.mark.parametrize("finish", ["run", "recommend"])
+def test_a_run_stopped_after_the_itemsets_is_finished_without_mining(command, tmp_path, finish):
+    with patch.object(TextRun, "write_recommendations", side_effect=Crash), pytest.raises(Crash):
+        command("run")
+    with no_mining():
+        assert command(finish) == 0
+    assert text_lines(tmp_path / "out" / "Freq") == ITEMSETS
+    assert text_lines(tmp_path / "out" / "Rec") == RECOMMENDED
+
+
+def test_what_was_mined_from_other_baskets_or_thresholds_is_refused(command, tmp_path, caplog):
+    assert command("mine") == 0
+    assert command("recommend", "--min-support", "0.5") == 1
+    (tmp_path / "in" / "D.dat").write_text("9 77\n")
+    with no_mining():
+        assert [command(name) for name in ("mine", "run", "recommend")] == [1, 1, 1]
+    assert "no rules for this D.dat" in caplog.text
+    folders = [str(tmp_path / name) for name in ("in", "new", "temp")]
+    assert [main([name, *folders]) for name in ("mine", "recommend")] == [0, 0]
+    assert text_lines(tmp_path / "new" / "Rec") == ["77", "0", "77", "0", "77", "0", "9"]
+
+
 def test_without_baskets_every_profile_gets_zero(command, tmp_path):
     (tmp_path / "in" / "D.dat").write_text("")
     assert command("run") == 0

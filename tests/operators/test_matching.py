@@ -1,12 +1,13 @@
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartlore import Recommender, count_support, match_rules, recommend
+from cartlore.operators.balancing import rebalance
 from cartlore.operators.next_item import StepRecommender
-from cartlore.operators.recommend import rebalance
 from cartlore.plans.limits import (
     BROADCAST_BLOCKS,
     BROADCAST_VALUES,
@@ -14,6 +15,7 @@ from cartlore.plans.limits import (
     SHUFFLED_SET_ITEMS,
 )
 from tests.support import plain
+from tests.support.failures import no_broadcast_left
 from tests.support.frames import (
     at,
     frame,
@@ -102,10 +104,39 @@ def test_broadcast_rules_score_profiles_without_a_shuffle(spark):
     assert "Exchange" not in plan_of(scored)
 
 
-def test_rebalancing_spreads_the_long_profiles(spark):
-    profiles = rebalance(profile_frame(spark, [[1]] * 300 + [list(range(600))] * 100), 4)
-    loads = profiles.groupBy(F.spark_partition_id()).agg(F.expr("count_if(size(items) > 1)"))
-    assert max(n_long for _, n_long in loads.collect()) < 40
+@pytest.mark.parametrize("columns", [["user_id", "items"], ["items"]], ids=["ids", "no ids"])
+def test_rebalancing_gives_each_partition_an_even_share_of_each_band(spark, columns):
+    sizes = {1: 301, 30: 7, 60: 20, 600: 43}
+    lists = [list(range(size)) for size, n_profiles in sizes.items() for _ in range(n_profiles)]
+    profiles = rebalance(profile_frame(spark, lists).select(*columns), 16)
+    loads = rows_of(profiles.select(F.size("items"), F.spark_partition_id()))
+    for size, n_profiles in sizes.items():
+        shares = [loads[size, partition] for partition in range(16)]
+        assert sum(shares) == n_profiles
+        assert max(shares) - min(shares) <= 1
+
+
+def test_a_closed_recommender_and_a_finished_count_leave_no_broadcast(spark, limits):
+    limits(PLANS["several broadcasts"])
+    profiles = profile_frame(spark, PROFILES)
+    with no_broadcast_left():
+        with Recommender(rule_frame(spark, RULES)) as recommender:
+            assert recommender.best(profiles).count() == len(PROFILES)
+        counted = count_support(profiles, profiles)
+    assert min(rows_of(counted, "freq")) == (1,)
+
+
+def test_the_items_of_a_user_with_a_third_of_all_rows_are_never_gathered(spark, limits):
+    limits({SEARCHED_SET_ITEMS: 20})
+    profiles = [*PROFILES, [0, 1, 4, *range(100, 250)]]
+    rows = [(user, item) for user, held in enumerate(profiles) for item in held or [None]]
+    recommender = Recommender(rule_frame(spark, RULES))
+    with patch.object(recommender, "best", wraps=recommender.best) as gathered:
+        found = recommender.best_for_holdings(frame(spark, "user_id long, item long", rows))
+    assert max(rows_of(gathered.call_args.args[0], "n_items")) <= (20,)
+    assert rows_of(found) == Counter(
+        (user, len(held), plain.best_item(held, RULES)[0]) for user, held in enumerate(profiles)
+    )
 
 
 @pytest.mark.parametrize("plan", PLANS)

@@ -5,8 +5,14 @@ import pytest
 from cartlore import generate_rules
 from cartlore.operators.rendering import render_itemsets, render_rules
 from cartlore.operators.rule_book import review_rules
-from cartlore.operators.rules import drop_dominated, rank_rules, with_interest_measures
+from cartlore.operators.rules import (
+    drop_dominated,
+    rank_rules,
+    serving_rules,
+    with_interest_measures,
+)
 from cartlore.operators.summaries import count_border, keep_closed, keep_maximal
+from cartlore.plans.limits import BROADCAST_VALUES
 from tests.support import plain
 from tests.support.frames import (
     basket_frame,
@@ -45,6 +51,20 @@ def test_dropping_dominated_rules_changes_no_recommendation(spark):
     assert all(plain.best_item(held, kept) == plain.best_item(held, RULES) for held in BASKETS)
 
 
+@pytest.mark.parametrize("lowered", [{}, {BROADCAST_VALUES: 1}], ids=["in place", "joined"])
+def test_only_rules_to_which_each_item_adds_are_served(spark, limits, lowered):
+    limits(lowered)
+    served = list(rows_of(serving_rules(itemset_frame(spark, COUNTS), 0.2)).elements())
+    confidences = {rule[:2]: rule[2] for rule in RULES}
+    strong = [rule for rule in RULES if rule[2] >= 0.2]
+    assert sorted(served) == sorted(
+        (items, item, confidence)
+        for items, item, confidence in strong
+        if all(confidence > confidences.get((plain.without(items, x), item), 0) for x in items)
+    )
+    assert all(plain.ranked_items(b, served) == plain.ranked_items(b, strong) for b in BASKETS)
+
+
 def test_interest_measures_hold_for_counts_whose_products_exceed_64_bits(spark):
     unit = 10**12
     itemsets = itemset_frame(spark, {(1,): 2 * unit, (2,): 4 * unit, (1, 2): 2 * unit}, 8 * unit)

@@ -1,6 +1,9 @@
-"""Failures at the worst moments: just before a commit, or with cached rows still needed."""
+"""Failures just before a commit or with cached rows still needed, and leaks of broadcasts."""
 
-from unittest.mock import patch
+from contextlib import contextmanager
+from unittest.mock import create_autospec, patch
+
+from pyspark import Broadcast, SparkContext
 
 from cartlore.sources import versioned
 
@@ -28,3 +31,18 @@ def lose_cached_rows(spark):
     assert cached
     for rdd_id in cached:
         context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+
+
+@contextmanager
+def no_broadcast_left():
+    """Fail unless the block broadcasts something, and destroys all that it broadcasts."""
+    with (
+        patch.object(SparkContext, "broadcast", _spy(SparkContext.broadcast)) as made,
+        patch.object(Broadcast, "destroy", _spy(Broadcast.destroy)) as destroyed,
+    ):
+        yield
+    assert made.call_count == destroyed.call_count > 0
+
+
+def _spy(method):
+    return create_autospec(method, side_effect=method)

@@ -3,6 +3,7 @@
 import gzip
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -72,6 +73,22 @@ def test_lines_keep_file_order_across_splits_and_lost_executors(spark, tmp_path,
     assert found == Counter((idx, name, (idx,)) for idx, name in expected)
 
 
+@pytest.mark.parametrize("mark", ["", "\N{BYTE ORDER MARK}"], ids=["plain", "marked"])
+def test_byte_offsets_are_true_across_splits_and_count_a_mark(spark, tmp_path, small_splits, mark):
+    lines = [f"{mark}1 2", *["7 8\r", "", "\N{EURO SIGN} 5", "9 " * 400] * 8]
+    (tmp_path / "ended").write_bytes("".join(f"{line}\n" for line in lines).encode())
+    (tmp_path / "open").write_bytes("\n".join(lines[:-1]).encode())
+    offsets = list(accumulate((len(line.encode()) + 1 for line in lines), initial=0))
+    with parsed_lines(read_text_lines(spark, str(tmp_path))) as parsed:
+        found = rows_of(parsed.located().selectExpr("file_name", "byte_offset", "items IS NULL"))
+        assert parsed.n_invalid == parsed.invalid().count() == sum(row[2] for row in found)
+    assert found == Counter(
+        (name, offset, not line[:1].isdigit())
+        for name, own in {"ended": lines, "open": lines[:-1]}.items()
+        for offset, line in zip(offsets, own)
+    )
+
+
 def test_stored_lines_are_numbered_by_offset_whatever_their_row_order(spark):
     rows = [(name, 7 * n, "1" if n % 9 else "x") for name in ("a", "b") for n in range(50)]
     shuffled = random.Random(1).sample(rows, len(rows))

@@ -1,5 +1,7 @@
 """Tables that change in all-or-nothing versions."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ def test_only_a_committed_version_is_seen_and_only_once(spark, tmp_path):
     assert list(rows_of(table.read(since=1))) == [(1, 4)]
 
 
+def test_the_folders_that_a_reader_opens_hardly_grow_with_the_versions(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id long")
+    for version in range(26):
+        table.append(spark.range(version, version + 1, 1, 1), version)
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 4
+    for since, before in (0, 26), (3, 20), (15, 16):
+        assert rows_of(table.read(since, before)) == Counter(zip(range(since, before)))
+
+
 @pytest.mark.parametrize("snapshot_every", [2, 16])
 def test_rows_are_inserted_updated_and_deleted_by_key(spark, tmp_path, snapshot_every):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=snapshot_every)
