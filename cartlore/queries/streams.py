@@ -12,12 +12,13 @@ from cartlore.sources.tables import as_profiles, read_profiles, spread, stream_t
 from cartlore.sources.text import line_baskets
 from cartlore.streaming.activity import OfferConversions, VisitBaskets
 from cartlore.streaming.items import DailyFrequentItems
-from cartlore.streaming.patterns import HeavyPairs, RuleMonitor, WindowItemsets
+from cartlore.streaming.patterns import HeavyPairs, RuleMonitor
 from cartlore.streaming.recommendations import (
     NextItemSuggestions,
     ProfileScoring,
     RecommendationRefresh,
 )
+from cartlore.streaming.weekly import WeeklyRetraining, WindowItemsets
 
 
 def stream_recommend_profiles(
@@ -81,6 +82,15 @@ def stream_window_itemsets(
     return job.catch_up().select("window_start", text_of("items", "itemset"), "freq", "n_baskets")
 
 
+def stream_retrain_and_recommend(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """An item for each arriving basket, by the rules mined from the week before its own."""
+    receipts = stream_table(spark, data_dir, "baskets")
+    job = WeeklyRetraining(receipts, output_folder(spark, output), min_count=MIN_SCOPE_COUNT)
+    return job.catch_up()
+
+
 def stream_rule_confidence(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from cartlore.queries.sql_parts import (
     CHANGED_PROFILES,
     RECEIPTS,
+    RULES,
     SUPPLIED_RULES,
     USERS,
     as_set,
@@ -111,3 +112,17 @@ STREAM_RULE_CONFIDENCE = query(
            antecedent_freq >= 20 AND freq / antecedent_freq < confidence / 2 AS alert
     FROM contained JOIN dated ON owner = basket_id GROUP BY rule_id, week_start, confidence""",
 )
+
+STREAM_RETRAIN_AND_RECOMMEND = query(
+    RECEIPTS,
+    f"""
+    arrived AS (
+        SELECT basket_id, items, date_trunc('week', {utc("received_at")})::DATE AS week_start
+        FROM receipts)""",
+    itemsets("arrived", floor=10, scope="week_start + 7"),
+    RULES,
+    matches("arrived", "basket_id", scope="week_start"),
+    """
+    SELECT basket_id, week_start, rec, confidence
+    FROM arrived LEFT JOIN winners ON owner = basket_id""",
+)

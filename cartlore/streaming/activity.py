@@ -25,10 +25,9 @@ class VisitBaskets(FeedJob):
         scans: DataFrame,
         folder: str,
         max_pause: timedelta = timedelta(minutes=30),
-        horizon: str | None = None,
     ):
         readable = scans.select("scan_id", "received_at", "user_id", "item_id", "scanned_at")
-        super().__init__(readable.dropna(), "scan_id", folder, horizon)
+        super().__init__(readable.dropna(), "scan_id", folder)
         self._max_pause = max_pause
         self._visits = self.keyed_table(
             "visits",

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cartlore.functions.calendar import utc_midnight, utc_week_start
 from cartlore.functions.sets import distinct_items
 from cartlore.sources.versioned import within_range_of
 from cartlore.streaming.job import StreamJob
@@ -12,40 +14,45 @@ from cartlore.streaming.job import StreamJob
 class FeedJob(StreamJob):
     """A job that sees each ``key`` of a feed once, and keeps those rows in the table ``received``.
 
-    By default a micro-batch is checked against that table. This tolerates any delay, keeps no
-    state in executors, and folds a flood of copies before it is shuffled. With a ``horizon`` such
-    as "30 days" a watermark does the work instead, which suits small and frequent micro-batches
-    but ignores rows whose ``received_at`` lags the feed by more.
+    A micro-batch is checked against that table. This tolerates any delay, keeps no state in
+    executors, and folds a flood of copies before it is shuffled.
     """
 
-    def __init__(self, feed: DataFrame, key: str, folder: str, horizon: str | None):
+    stores_batches = False
+
+    def __init__(self, feed: DataFrame, key: str, folder: str):
         super().__init__(feed.sparkSession, folder)
-        self._feed, self._key, self._horizon = feed, key, horizon
-        self.stores_batches = horizon is not None
+        self._feed, self._key = feed, key
         self.received = self.append_table("received", feed.schema.toDDL())
 
     def source(self) -> DataFrame:
-        if self._horizon is None:
-            return self._feed
-        watermarked = self._feed.withWatermark("received_at", self._horizon)
-        return watermarked.dropDuplicates([self._key, "received_at"])
+        return self._feed
 
     def admit(self, batch: DataFrame, version: int) -> DataFrame:
-        fresh = batch if self._horizon else batch.distinct()
-        if version > 0 and not self._horizon:
+        fresh = batch.distinct()
+        if version > 0:
             earlier = within_range_of(self.received.read(before=version), batch, self._key)
             fresh = fresh.join(earlier, self._key, "left_anti")
         self.received.append(fresh, version)
         return self.received.read(version, version + 1)
 
+    def received_in(self, weeks: DataFrame, instant: str) -> DataFrame:
+        """The rows so far whose ``instant`` lies in one of ``weeks``, with that ``week_start``."""
+        day = F.unix_date("week_start")
+        first, last = weeks.agg(F.min(day), F.max(day)).first()
+        # Constant bounds let the scan skip the files of all other weeks.
+        span = (None, None) if first is None else (utc_midnight(first), utc_midnight(last + 7))
+        nearby = self.received.read().where(F.col(instant).between(*span))
+        weekly = nearby.withColumn("week_start", utc_week_start(instant))
+        return weekly.join(weeks, "week_start", "left_semi")
+
 
 class ReceiptJob(FeedJob):
     """A job on a feed of till receipts, of which those without a time are left out."""
 
-    def __init__(self, receipts: DataFrame, folder: str, horizon: str | None):
+    def __init__(self, receipts: DataFrame, folder: str):
         timed = receipts.where("bought_at IS NOT NULL")
-        feed = timed.select("basket_id", "bought_at", "received_at", "item_ids")
-        super().__init__(feed, "basket_id", folder, horizon)
+        super().__init__(timed.select("basket_id", "bought_at", "item_ids"), "basket_id", folder)
 
     def admit(self, batch: DataFrame, version: int) -> DataFrame:
         return dated_baskets(super().admit(batch, version))
@@ -54,3 +61,8 @@ class ReceiptJob(FeedJob):
 def dated_baskets(receipts: DataFrame) -> DataFrame:
     """``[bought_at, items]`` of receipts."""
     return receipts.select("bought_at", distinct_items("item_ids").alias("items"))
+
+
+def by_week(baskets: DataFrame) -> DataFrame:
+    """``[week_start, items]`` of dated baskets."""
+    return baskets.select(utc_week_start("bought_at").alias("week_start"), "items")

@@ -69,9 +69,8 @@ class DailyFrequentItems(ReceiptJob):
         receipts: DataFrame,
         folder: str,
         min_support: float = DEFAULT_MIN_SUPPORT,
-        horizon: str | None = None,
     ):
-        super().__init__(receipts, folder, horizon)
+        super().__init__(receipts, folder)
         check_share("min_support", min_support)
         self._min_support = min_support
         counts, key = "basket_date date, item_id long, freq long", ["basket_date", "item_id"]

@@ -55,9 +55,15 @@ class StreamJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Take in all input that has arrived, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        try:
+            self.start(availableNow=True).awaitTermination()
+        finally:
+            self.release()
         return self.result()
 
+    def release(self) -> None:
+        """Free what the job holds on the executors, once its stream has stopped."""
+
     def append_table(self, name: str, schema: str) -> AppendTable:
         """A table of this job to which each micro-batch adds rows."""
         return AppendTable(self.spark, f"{self.folder}/{name}", schema)
@@ -68,12 +74,19 @@ class StreamJob(ABC):
         """A table of this job in which each micro-batch changes rows; one row if it has no key."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, sort_by)
 
+    def counter(self, name: str) -> KeyedTable:
+        """A table of this job that holds a single ``total``."""
+        return self.keyed_table(name, "total long")
+
+    def total_before(self, name: str, version: int) -> int:
+        """What a stored counter showed before a micro-batch."""
+        earlier = self.counter(name).read(before=version).first()
+        return earlier.total if earlier else 0
+
     def running_total(self, name: str, amount: int, version: int) -> int:
         """Add a micro-batch's ``amount`` to a stored counter, and return the new total."""
-        counter = self.keyed_table(name, "total long")
-        earlier = counter.read(before=version).first()
-        total = amount + (earlier.total if earlier else 0)
-        counter.publish(self.spark.sql(f"SELECT {total}L AS total"), version)
+        total = amount + self.total_before(name, version)
+        self.counter(name).publish(self.spark.sql(f"SELECT {total}L AS total"), version)
         return total
 
     def _take(self, batch: DataFrame, version: int) -> None:

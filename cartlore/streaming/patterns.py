@@ -1,4 +1,4 @@
-"""Keeping itemsets, heavy pairs and rule counts current on a stream of baskets."""
+"""Keeping heavy pairs and rule counts current on a stream of baskets."""
 
 from __future__ import annotations
 
@@ -7,79 +7,23 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.functions.calendar import utc_midnight, utc_week_start
-from cartlore.functions.thresholds import DEFAULT_MIN_SUPPORT, check_positive, check_share
-from cartlore.operators.counting import census_of, fold_equal
-from cartlore.operators.dictionary import ItemDictionary
+from cartlore.operators.counting import fold_equal, weighted
 from cartlore.operators.mining import mine_itemsets
 from cartlore.operators.rule_book import count_rule_hits
 from cartlore.operators.support import count_support
-from cartlore.plans.materialize import checkpoint_spread
-from cartlore.plans.sizing import lookup
-from cartlore.streaming.feed import ReceiptJob, dated_baskets
+from cartlore.streaming.feed import ReceiptJob, by_week
 from cartlore.streaming.job import StreamJob
 
 
-class WindowItemsets(ReceiptJob):
-    """Frequent itemsets of windows of ``n_weeks`` that start every Monday, UTC.
-
-    A micro-batch has the windows that it touches mined again, together, and replaces their rows.
-    """
-
-    def __init__(
-        self,
-        receipts: DataFrame,
-        folder: str,
-        min_support: float = DEFAULT_MIN_SUPPORT,
-        min_count: int = 10,
-        n_weeks: int = 4,
-        horizon: str | None = None,
-    ):
-        super().__init__(receipts, folder, horizon)
-        check_share("min_support", min_support)
-        check_positive("n_weeks", n_weeks)
-        self._min_support, self._min_count, self._n_weeks = min_support, min_count, n_weeks
-        self._itemsets = self.keyed_table(
-            "itemsets",
-            "window_start date, items array<long>, freq long, n_baskets long",
-            ["window_start", "items"],
-        )
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        windows = lookup(self._in_windows(_by_week(batch).select("week_start")).distinct())
-        day = F.unix_date("window_start")
-        first, last = windows.agg(F.min(day), F.max(day)).first()
-        # Constant bounds let the scan skip the files of all other weeks.
-        span = utc_midnight(first), utc_midnight(last + 7 * self._n_weeks)
-        in_reach = self.received.read().where(F.col("bought_at").between(*span))
-        weekly = _by_week(dated_baskets(in_reach))
-        # Each week is made compact once, before it is copied into its windows.
-        with census_of(weekly, self._min_support, by=["week_start"], cache_input=False) as weeks:
-            compact = fold_equal(ItemDictionary.of_unions(weeks).restrict(weeks.baskets))
-        itemsets = mine_itemsets(
-            self._in_windows(checkpoint_spread(compact)).join(windows, "window_start", "left_semi"),
-            self._min_support,
-            min_count=self._min_count,
-            by=["window_start"],
-            cache_input=False,
-        )
-        self._itemsets.upsert(itemsets, version, replacing=self._itemsets.read(version, windows))
-
-    def result(self) -> DataFrame:
-        """``[window_start, items, freq, n_baskets]``."""
-        return self._itemsets.read()
-
-    def _in_windows(self, weekly: DataFrame) -> DataFrame:
-        starts = F.array(*(F.date_sub("week_start", 7 * back) for back in range(self._n_weeks)))
-        return weekly.withColumn("window_start", F.explode(starts)).drop("week_start")
-
-
 class HeavyPairs(StreamJob):
     """The item pairs with ``min_support`` in a stream of ``[items]``, kept in a small summary.
 
     This is lossy counting (Manku and Motwani, "Approximate frequency counts over data streams",
     2002). A pair outside the summary is in at most ``error`` of the baskets so far. One inside is
     counted exactly from its entry, and ``missed`` bounds how often it occurred before.
+
+    A count may be forgotten only once per ``1 / error`` baskets. Fewer than that wait as the
+    ``open_bucket``, which takes a number per item where their pairs would take its square.
     """
 
     def __init__(self, baskets: DataFrame, folder: str, min_support: float, error: float):
@@ -88,36 +32,51 @@ class HeavyPairs(StreamJob):
             raise ValueError(f"need 0 < error < min_support <= 1, not {error} and {min_support}")
         self._baskets, self._min_support, self._error = baskets, min_support, error
         self.summary = self.keyed_table(
-            "summary", "items array<long>, freq long, missed long, n_baskets long", ["items"]
+            "summary", "items array<long>, freq long, missed long", ["items"]
+        )
+        self.open_bucket = self.keyed_table(
+            "open_bucket", "items array<long>, weight long", ["items"]
         )
 
     def source(self) -> DataFrame:
         return self._baskets.select("items")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        n_new = batch.count()
-        n_after = self.running_total("n_baskets", n_new, version)
-        n_before = n_after - n_new
-        old_slack, new_slack = (math.floor(self._error * n) for n in (n_before, n_after))
-        entry_count = new_slack - old_slack + 1
-        common = mine_itemsets(batch, 0, min_count=entry_count, max_size=2, cache_input=False)
-        pairs = common.where(F.size("items") == 2).select("items", "freq")
-        pairs = pairs.withColumn("missed", F.lit(old_slack).cast("long"))
-        if n_before:
-            tracked = self.summary.read(version).withColumnRenamed("freq", "earlier")
-            recounted = count_support(batch, tracked).select(
-                "items", (F.col("earlier") + F.col("freq")).alias("freq"), "missed"
-            )
-            surviving = recounted.where(F.col("freq") + F.col("missed") > new_slack)
-            pairs = pairs.join(tracked, "items", "left_anti").unionByName(surviving)
-        self.summary.publish(pairs.withColumn("n_baskets", F.lit(n_after)), version)
+        n_new, n_before = batch.count(), self.total_before("n_baskets", version)
+        old_slack, new_slack = self._slack(n_before), self._slack(n_before + n_new)
+        bucket = self.open_bucket.read(version).unionByName(weighted(batch))
+        if new_slack > old_slack:
+            self.summary.publish(self._counted(bucket, version, old_slack, new_slack + 1), version)
+            bucket = bucket.limit(0)
+        self.open_bucket.publish(fold_equal(bucket), version)
+        self.running_total("n_baskets", n_new, version)
 
     def result(self) -> DataFrame:
         """``[item_a, item_b, est_freq, n_baskets]``; the estimate is never too high."""
-        at_most = F.col("freq") + F.col("missed")
-        heavy = self.summary.read().where(at_most >= self._min_support * F.col("n_baskets"))
-        columns = heavy.select(F.get("items", 0), F.get("items", 1), "freq", "n_baskets")
-        return columns.toDF("item_a", "item_b", "est_freq", "n_baskets")
+        version = self.counter("n_baskets").next_version()
+        n_baskets = self.total_before("n_baskets", version)
+        slack, min_count = self._slack(n_baskets), max(1, math.ceil(self._min_support * n_baskets))
+        heavy = self._counted(self.open_bucket.read(version), version, slack, min_count)
+        return heavy.selectExpr(
+            "items[0] AS item_a", "items[1] AS item_b", "freq AS est_freq"
+        ).withColumn("n_baskets", F.lit(n_baskets).cast("long"))
+
+    def _slack(self, n_baskets: int) -> int:
+        return math.floor(self._error * n_baskets)
+
+    def _counted(self, bucket: DataFrame, version: int, slack: int, min_count: int) -> DataFrame:
+        """The pairs that may reach ``min_count`` in the summary before a version plus a bucket."""
+        tracked = pairs = self.summary.read(version)
+        if not bucket.isEmpty():
+            entry_count = min_count - slack
+            common = mine_itemsets(bucket, 0, min_count=entry_count, max_size=2, cache_input=False)
+            pairs = common.where("size(items) = 2").select("items", "freq")
+            pairs = pairs.withColumn("missed", F.lit(slack).cast("long"))
+            if slack:
+                recounted = count_support(bucket, tracked.withColumnRenamed("freq", "earlier"))
+                updated = recounted.selectExpr("items", "earlier + freq AS freq", "missed")
+                pairs = pairs.join(tracked, "items", "left_anti").unionByName(updated)
+        return pairs.where(F.col("freq") + F.col("missed") >= min_count)
 
 
 class RuleMonitor(ReceiptJob):
@@ -134,9 +93,8 @@ class RuleMonitor(ReceiptJob):
         folder: str,
         min_baskets: int = 20,
         tolerance: float = 0.5,
-        horizon: str | None = None,
     ):
-        super().__init__(receipts, folder, horizon)
+        super().__init__(receipts, folder)
         self._rules, self._min_baskets, self._tolerance = rules, min_baskets, tolerance
         self._counts = self.keyed_table(
             "rule_counts",
@@ -145,7 +103,7 @@ class RuleMonitor(ReceiptJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self._counts.add(count_rule_hits(_by_week(batch), self._rules, per=["week_start"]), version)
+        self._counts.add(count_rule_hits(by_week(batch), self._rules, per=["week_start"]), version)
 
     def result(self) -> DataFrame:
         """``[rule_id, week_start, antecedent_freq, freq, alert]``."""
@@ -155,7 +113,3 @@ class RuleMonitor(ReceiptJob):
         )
         stated = self._counts.read().join(self._rules.select("rule_id", "confidence"), "rule_id")
         return stated.withColumn("alert", alert).drop("confidence")
-
-
-def _by_week(baskets: DataFrame) -> DataFrame:
-    return baskets.select(utc_week_start("bought_at").alias("week_start"), "items")

@@ -5,20 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.operators.changes import apply_decisions, as_decisions, latest_decisions
+from cartlore.operators.changes import (
+    DECISION_KEY,
+    DECISION_SCHEMA,
+    as_decisions,
+    as_holdings,
+    latest_decisions,
+)
 from cartlore.operators.next_item import SCAN_COLUMNS, StepRecommender
 from cartlore.operators.recommend import Recommender
+from cartlore.plans.materialize import checkpoint
 from cartlore.streaming.job import StreamJob
 
 
-class ProfileScoring(StreamJob):
-    """Appends the best item for each ``[user_id, items]`` of a stream."""
+class FixedRulesJob(StreamJob):
+    """A job that broadcasts its rules once per run of its stream, and releases them after it."""
 
     stores_batches = False
 
+    def __init__(self, rules: DataFrame, folder: str):
+        super().__init__(rules.sparkSession, folder)
+        self._rules, self._recommender = rules, None
+
+    def recommender(self) -> Recommender:
+        """The rules, ready to score."""
+        self._recommender = self._recommender or Recommender(self._rules)
+        return self._recommender
+
+    def release(self) -> None:
+        if self._recommender:
+            self._recommender.close()
+        self._recommender = None
+
+
+class ProfileScoring(FixedRulesJob):
+    """Appends the best item for each ``[user_id, items]`` of a stream."""
+
     def __init__(self, profiles: DataFrame, rules: DataFrame, folder: str):
-        super().__init__(profiles.sparkSession, folder)
-        self._profiles, self._recommender = profiles, Recommender(rules)
+        super().__init__(rules, folder)
+        self._profiles = profiles
         self._scored = self.append_table(
             "recommendations", "user_id long, rec long, confidence double"
         )
@@ -27,42 +52,46 @@ class ProfileScoring(StreamJob):
         return self._profiles.select("user_id", "items")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self._scored.append(self._recommender.best(batch), version)
+        self._scored.append(self.recommender().best(batch), version)
 
     def result(self) -> DataFrame:
         """``[user_id, rec, confidence]``."""
         return self._scored.read()
 
 
-class RecommendationRefresh(StreamJob):
+class RecommendationRefresh(FixedRulesJob):
     """Applies a stream of changes to the starting ``profiles`` and rescores whom they touch.
 
-    Spark's state holds the latest decision per user and item, so an older change that arrives
-    late is seen to be outdated.
+    The table ``decisions`` has a row per user and item with the latest word on it, so an older
+    change that arrives late is seen to be outdated. A micro-batch writes only the rows that it
+    changes, and the executors keep no state.
     """
 
     def __init__(self, changes: DataFrame, profiles: DataFrame, rules: DataFrame, folder: str):
-        super().__init__(changes.sparkSession, folder)
-        self._changes, self._starting, self._recommender = changes, profiles, Recommender(rules)
+        super().__init__(rules, folder)
+        self._changes, self._starting = changes, profiles
+        self._decisions = self.keyed_table("decisions", DECISION_SCHEMA, DECISION_KEY)
         self._current = self.keyed_table(
-            "recommendations", "user_id long, held array<long>, rec long", ["user_id"]
+            "recommendations", "user_id long, n_items int, rec long", ["user_id"]
         )
 
     def source(self) -> DataFrame:
-        return latest_decisions(as_decisions(self._changes))
+        return as_decisions(self._changes)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        users = batch.select("user_id").distinct()
-        stored = self._current.read(version, users).select("user_id", F.col("held").alias("items"))
-        first_timers = users.join(stored, "user_id", "left_anti")
-        starting = self._starting.select("user_id", "items").join(first_timers, "user_id")
-        updated = apply_decisions(stored.unionByName(starting), batch)
-        profiles = updated.select("user_id", "items", F.col("items").alias("held"))
-        self._current.upsert(self._recommender.best(profiles), version)
+        users = checkpoint(batch.select("user_id").distinct())
+        stored = self._decisions.read(version, users)
+        latest = checkpoint(latest_decisions(batch.unionByName(stored)))
+        news = latest.join(stored, [*DECISION_KEY, "change_id"], "left_anti")
+        self._decisions.upsert(news, version)
+        starting = as_holdings(self._starting.join(users, "user_id", "left_semi"))
+        item = F.when(F.coalesce("held", F.lit(True)), F.col("item_id")).alias("item")
+        holdings = checkpoint(latest.join(starting, DECISION_KEY, "full").select("user_id", item))
+        self._current.upsert(self.recommender().best_for_holdings(holdings), version)
 
     def result(self) -> DataFrame:
         """``[user_id, n_items, rec]`` of the users with at least one change."""
-        return self._current.read().select("user_id", F.size("held").alias("n_items"), "rec")
+        return self._current.read()
 
 
 class NextItemSuggestions(StreamJob):

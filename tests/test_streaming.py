@@ -4,7 +4,9 @@ import random
 import shutil
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,9 +14,11 @@ from pyspark.errors import StreamingQueryException
 from cartlore.queries import streams, streams_sql
 from cartlore.streaming.items import BasketFileIngest, DailyFrequentItems
 from cartlore.streaming.patterns import HeavyPairs
+from cartlore.streaming.weekly import WindowItemsets
+from tests.support import plain
 from tests.support.duck import assert_matches_sql
-from tests.support.failures import crash_at_commit
-from tests.support.frames import at, basket_frame, frame, random_sets, rows_of
+from tests.support.failures import crash_at_commit, no_broadcast_left
+from tests.support.frames import at, basket_frame, counts_of, frame, random_sets, rows_of
 
 N_DELIVERIES = 3
 # Each query with the tables that it streams and the last table that a micro-batch commits.
@@ -26,6 +30,7 @@ STREAMS = {
     "stream_offer_conversions": (["offer_log", "basket_scans"], "outcomes"),
     "stream_daily_frequent_items": (["baskets"], "frequent_items"),
     "stream_window_itemsets": (["baskets"], "itemsets"),
+    "stream_retrain_and_recommend": (["baskets"], "recommendations"),
     "stream_rule_confidence": (["baskets"], "rule_counts"),
 }
 
@@ -95,12 +100,49 @@ def test_heavy_pairs_stay_within_the_error_when_tastes_change(spark, tmp_path):
     assert job.summary.read().count() < len(true) / 5
 
 
-def test_a_horizon_drops_copies_and_whatever_lags_beyond_it(spark, tmp_path):
-    schema = "basket_id long, bought_at timestamp, received_at timestamp, item_ids array<long>"
-    inbox, day = str(tmp_path / "inbox"), 24 * 60
-    first, recent, stale = ((n, at(0), at(d * day), [7]) for n, d in enumerate((9, 8, 1)))
-    for delivery in ([first], [first, recent, stale]):
-        frame(spark, schema, delivery).write.mode("append").parquet(inbox)
-        receipts = spark.readStream.schema(schema).parquet(inbox)
-        days = DailyFrequentItems(receipts, str(tmp_path / "state"), horizon="3 days").catch_up()
-    assert list(rows_of(days)) == [(at(0).date(), 7, 2, 2, 0)]
+def test_many_small_batches_with_long_baskets_leave_a_small_summary(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(6):
+        baskets = [[1, 2]] * 69 + [list(range(1_000 * number, 1_000 * (number + 1)))]
+        pq.write_table(pa.table({"items": baskets}), inbox / f"{number}.parquet")
+    reader = spark.readStream.schema("items array<long>").option("maxFilesPerTrigger", 1)
+    job = HeavyPairs(reader.parquet(str(inbox)), str(tmp_path / "state"), 0.02, 0.005)
+    with crash_at_commit("n_baskets"), pytest.raises(StreamingQueryException, match="Crash"):
+        job.catch_up()
+    assert list(rows_of(job.catch_up())) == [(1, 2, 6 * 69 + 1, 420)]
+    for version in range(1, 7):
+        assert job.summary.read(version).count() <= 1
+        assert sum(weight for _, weight in rows_of(job.open_bucket.read(version))) < 200
+
+
+def deliver_receipts(spark, inbox, rows):
+    schema = "basket_id long, bought_at timestamp, item_ids array<long>"
+    frame(spark, schema, rows).coalesce(1).write.mode("append").parquet(str(inbox))
+    return spark.readStream.schema(schema).parquet(str(inbox))
+
+
+def test_copies_are_dropped_and_late_rows_count_however_late(spark, tmp_path):
+    first, next_year, late = (0, at(0), [7]), (1, at(600_000), [7]), (2, at(1), [7])
+    for delivery in ([first, next_year], [first, late]):
+        receipts = deliver_receipts(spark, tmp_path / "inbox", delivery)
+        days = DailyFrequentItems(receipts, str(tmp_path / "state")).catch_up()
+    assert min(rows_of(days)) == (at(0).date(), 7, 2, 2, 0)
+
+
+def test_a_week_is_read_again_only_when_a_rare_item_turns_frequent(spark, tmp_path):
+    baskets, n_weeks_read = [], []
+    for delivery in ([[1, 2]] * 9 + [[1, 3]], [[1, 2]], [[3]] * 4 + [[1, 3]] * 5):
+        rows = [(number, at(number), items) for number, items in enumerate(delivery, len(baskets))]
+        receipts = deliver_receipts(spark, tmp_path / "inbox", rows)
+        job = WindowItemsets(receipts, str(tmp_path / "state"), 0.3, min_count=1, n_weeks=1)
+        baskets += delivery
+        with patch.object(job, "received_in", wraps=job.received_in) as reading:
+            assert counts_of(job.catch_up()) == plain.itemsets(baskets, 0.3)
+        n_weeks_read.append(reading.call_args.args[0].count())
+    assert n_weeks_read == [0, 0, 1]
+
+
+def test_a_stream_releases_its_rules_when_it_stops(spark, sample_data):
+    with no_broadcast_left():
+        streams.stream_recommend_profiles(spark, str(sample_data / "sf0.001"))
