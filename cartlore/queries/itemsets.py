@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,24 +22,27 @@ from cartlore.operators.profiling import with_reach
 from cartlore.operators.sequences import mine_sequences
 from cartlore.operators.shards import conditional_prefixes
 from cartlore.operators.support import count_support
+from cartlore.operators.utility import mine_by_revenue
 from cartlore.plans.materialize import checkpoint_spread
 from cartlore.queries.common import (
     CUTOFF,
     MIN_SCOPE_COUNT,
     itemset_and_size,
+    mine_receipts,
     output_folder,
+    read_minable_baskets,
     text_of,
 )
 from cartlore.sources.tables import as_tallies, read_baskets, read_spread, read_table
 from cartlore.sources.text import line_baskets, read_line_baskets
-from cartlore.sources.warehouse import brand_baskets, user_day_baskets, word_baskets
+from cartlore.sources.warehouse import brand_baskets, brand_payments, user_day_baskets, word_baskets
 
 
 def frequent_itemsets(
     spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
 ) -> DataFrame:
     """All frequent itemsets of the receipts, with their count and support."""
-    itemsets = mine_itemsets(read_baskets(spark, data_dir), min_support)
+    itemsets = mine_receipts(spark, data_dir, min_support)
     return itemsets.select(*itemset_and_size(), "freq", F.expr("freq / n_baskets AS support"))
 
 
@@ -46,7 +50,7 @@ def itemset_counts_by_size(
     spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
 ) -> DataFrame:
     """How many itemsets and rules of each size a support gives, and the count that it demands."""
-    with census_of(read_baskets(spark, data_dir), min_support) as census:
+    with census_of(read_minable_baskets(spark, data_dir, min_support), min_support) as census:
         itemsets = mine_census(census)
     sizes = itemsets.groupBy(F.size("items").alias("n_items")).agg(F.count("*").alias("n_itemsets"))
     with_rules = sizes.withColumn("n_rules", F.expr("if(n_items > 1, n_items * n_itemsets, 0)"))
@@ -135,6 +139,19 @@ def order_brand_itemsets(
     return _listed(mine_itemsets(brand_baskets(spark, data_dir), min_support))
 
 
+def high_revenue_itemsets(
+    spark: SparkSession, data_dir: str, min_share: Fraction = Fraction(1, 1000)
+) -> DataFrame:
+    """The sets of brands for which the orders that hold them pay a large share of all revenue."""
+    found = mine_by_revenue(brand_payments(spark, data_dir), min_share)
+    return found.selectExpr(
+        "array_join(items, '|') AS itemset",
+        "size(items) AS n_items",
+        "freq",
+        "revenue AS revenue_cents",
+    )
+
+
 def user_day_event_itemsets(
     spark: SparkSession, data_dir: str, min_support: float = 0.01
 ) -> DataFrame:
@@ -154,7 +171,7 @@ def top_patterns_per_item(
 
 def closed_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.02) -> DataFrame:
     """The itemsets at a low support from which the counts of all the others follow."""
-    return _listed(summaries.keep_closed(mine_itemsets(read_baskets(spark, data_dir), min_support)))
+    return _listed(summaries.keep_closed(mine_receipts(spark, data_dir, min_support)))
 
 
 def maximal_itemsets(
@@ -201,7 +218,7 @@ def approx_itemset_reach(
     spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
 ) -> DataFrame:
     """About how many different users stand behind each frequent itemset."""
-    baskets = checkpoint_spread(read_baskets(spark, data_dir, "user_id").drop("basket_id"))
+    baskets = checkpoint_spread(read_minable_baskets(spark, data_dir, min_support, "user_id"))
     reached = with_reach(baskets, mine_itemsets(baskets, min_support, cache_input=False))
     return reached.select(text_of("items", "itemset"), "freq", "est_users")
 
@@ -241,7 +258,7 @@ def group_prefixes(
     spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT, n_groups: int = 4
 ) -> DataFrame:
     """The weighted rank prefixes from which each group of items can be mined on its own."""
-    with census_of(read_baskets(spark, data_dir), min_support) as census:
+    with census_of(read_minable_baskets(spark, data_dir, min_support), min_support) as census:
         encoded = ItemDictionary.of_frequent(census).encode(census.baskets)
         compact = checkpoint_spread(fold_equal(encoded))
     prefixes = fold_equal(conditional_prefixes(compact, n_groups))

@@ -232,3 +232,21 @@ PURCHASE_SEQUENCES = query(
     SELECT {text("steps")} AS item_sequence, len(steps)::INT AS n_steps, count(*) AS n_users
     FROM followed WHERE len(steps) > 1 GROUP BY steps""",
 )
+
+HIGH_REVENUE_ITEMSETS = query(
+    """
+    paid AS MATERIALIZED (
+        SELECT l_orderkey, p_brand, sum(round(l_extendedprice::DOUBLE * 100)::BIGINT) AS cents
+        FROM lineitem JOIN part ON l_partkey = p_partkey
+        WHERE p_brand IS NOT NULL AND l_extendedprice > 0 AND l_extendedprice < 1e9 GROUP BY ALL),
+    subsets AS (
+        SELECT l_orderkey, [p_brand] AS items, cents FROM paid
+        UNION ALL
+        SELECT s.l_orderkey, list_append(s.items, p.p_brand), s.cents + p.cents
+        FROM subsets s JOIN paid p ON p.l_orderkey = s.l_orderkey AND p.p_brand > s.items[-1])""",
+    """
+    SELECT array_to_string(items, '|') AS itemset, len(items)::INT AS n_items, count(*) AS freq,
+           sum(cents)::BIGINT AS revenue_cents
+    FROM subsets GROUP BY items
+    HAVING sum(cents) > 0 AND 1000 * sum(cents) >= (SELECT sum(cents) FROM paid)""",
+)

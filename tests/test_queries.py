@@ -18,8 +18,9 @@ BATCH_SQL = {
     for module in (inputs_sql, itemsets_sql, recommendations_sql, rules_sql)
     if hasattr(module, name.upper())
 }
-# Estimates and learned models, which are tested against exact counts or held-out data.
+# Estimates, choices and learned models, which are tested against plain Python or held-out data.
 WITHOUT_SQL = {
+    "allocate_limited_offers",
     "approx_itemset_reach",
     "approx_set_size_quantiles",
     "compressing_pattern_set",
