@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType
 
 from cartlore.plans.limits import BROADCAST_BLOCKS, BROADCAST_VALUES
 from cartlore.plans.materialize import summarized
@@ -82,11 +82,13 @@ def split_outsized(
 
 
 def values_in_row(df: DataFrame) -> Column:
-    """The size of a row: 1, plus the elements of its lists, plus its text."""
+    """The size of a row: 1, plus the elements of its lists, plus its text and bytes."""
     terms = ["1L"]
     for field in df.schema:
         if isinstance(field.dataType, ArrayType):
             terms.append(f"coalesce(array_size(`{field.name}`), 0)")
         if field.dataType.simpleString() in ("string", "array<string>"):
             terms.append(f"octet_length(concat_ws('', `{field.name}`)) div {BYTES_PER_VALUE}")
+        if isinstance(field.dataType, BinaryType):
+            terms.append(f"coalesce(length(`{field.name}`), 0) div {BYTES_PER_VALUE}")
     return F.expr(" + ".join(terms))

@@ -36,6 +36,7 @@ def test_lists_and_text_count_towards_the_size_of_a_table(spark):
     table = frame(spark, "items array<long>, note string", [([1, 2, 3], "x" * 80), (None, None)])
     size = measured(table)
     assert (size.n_rows, size.n_values) == (2, 15)
+    assert measured(table.selectExpr("binary(note)")).n_values == 12
 
 
 def test_a_table_is_broadcast_only_within_the_limits(spark, limits):
