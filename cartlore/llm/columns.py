@@ -1,13 +1,14 @@
-"""Column expressions that several corpus operators share."""
+"""Expressions that several corpus operators share."""
 
 import json
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.llm.kernels.text import steps
+from cartlore.plans.ordering import top_per_group
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -33,3 +34,12 @@ def constant(value: list | dict, kind: str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` reads it in a loop."""
     return F.transform(F.array(value), body)[0]
+
+
+def first_row_per_group(rows: DataFrame, group: str, order: Column) -> DataFrame:
+    """The fields of the struct ``row`` that comes first in each group; a hash breaks ties.
+
+    Each task sends on one row per group, so a hot group does not gather.
+    """
+    tie_break = F.xxhash64(F.col("row").cast("string"))
+    return top_per_group(rows, [group], [order, tie_break], 1).select("row.*")

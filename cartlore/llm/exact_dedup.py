@@ -18,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.llm.columns import stepwise
+from cartlore.llm.columns import first_row_per_group, stepwise
 from cartlore.llm.kernels.bloom import SLICE_WORDS, may_repeat, merge, sketch
 from cartlore.plans.materialize import checkpoint
-from cartlore.plans.ordering import top_per_group
 from cartlore.plans.sizing import lookup
 
 ROWS_PER_WORD = 4
@@ -34,7 +33,8 @@ def exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> D
 
     Texts are equal if they are identical with A-Z in lower case, and null equals empty. Of equal
     texts the largest ``doc_id`` is kept; a null id only where there is no other. Repeated rows
-    all count towards ``group_size`` and get the same answer. Other columns are ignored.
+    all count towards ``group_size`` and get the same answer. Other columns are ignored, and no
+    rows give no rows.
     """
     rows = checkpoint(docs.select("doc_id", text_digest("text").alias("digest")))
     suspect = _suspicion(rows, rows.count(), max_filter_bytes)
@@ -57,9 +57,8 @@ def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     """
     rows = docs.select(F.struct("*").alias("row"), text_digest("text").alias("digest"))
     suspect = _suspicion(rows, docs.count(), max_filter_bytes)
-    order = [F.desc("row.doc_id"), F.col("row").cast("string")]
-    chosen = top_per_group(rows.where(suspect), ["digest"], order, 1)
-    return rows.where(~suspect).select("row.*").union(chosen.select("row.*"))
+    chosen = first_row_per_group(rows.where(suspect), "digest", F.desc("row.doc_id"))
+    return rows.where(~suspect).select("row.*").union(chosen)
 
 
 def text_digest(text: Column | str) -> Column:

@@ -7,8 +7,9 @@
    one of its buckets: usually one tile, instead of one row per band or per partner.
 4. Tiles verify their texts on the whole n-gram sets, so no link is below the threshold.
 
-No bucket is capped. A group of n near copies takes n² comparisons, as its link counts demand,
-but they are matrix products spread over many tasks.
+No bucket is capped. To count the links in a group of n near copies takes n² comparisons, as
+matrix products spread over many tasks. Where only classes are wanted, such a crowd is first joined
+up block by block in linear time, and texts that are then connected are not compared.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.llm.columns import stepwise, whole_text
+from cartlore.llm.columns import first_row_per_group, stepwise, whole_text
 from cartlore.llm.kernels.shingles import sign, verify
 from cartlore.llm.links import compare_in_tiles, with_classes
-from cartlore.plans.materialize import checkpoint
-from cartlore.plans.ordering import top_per_group
-from cartlore.plans.sizing import lookup
+from cartlore.operators.components import connected_components
+from cartlore.plans.materialize import checkpoint, union_all
+from cartlore.plans.sizing import Measured, lookup, measured
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,8 @@ class JaccardJoin:
     links only with its copies; null, empty and blank texts are copies of each other.
 
     A pair at the threshold is found with a probability of at least ``recall``, and a more similar
-    one more surely. A block holds about ``block_texts`` texts or ``block_bytes`` at most.
+    one more surely. A block holds about ``block_texts`` texts or ``block_bytes`` at most, and a
+    home with more than ``crowd_blocks`` of them is a crowd.
     """
 
     threshold: float = 0.8
@@ -45,6 +47,7 @@ class JaccardJoin:
     max_hashes: int = 160
     block_texts: int = 512
     block_bytes: int = 2 << 20
+    crowd_blocks: int = 8
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.n_words >= 1):
@@ -64,21 +67,36 @@ class JaccardJoin:
 
         ``n_links`` counts the other rows linked directly, repeated rows included. ``class_id`` is
         the smallest id that links lead to, and that document is ``kept``; a null id only where
-        the class has no other.
+        the class has no other. No rows give no rows.
         """
-        kept = F.col("doc_id").eqNullSafe(F.col("class_id"))
-        return self._classified(docs).select("doc_id", "class_id", "n_links", kept.alias("kept"))
+        kept = F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")
+        classified = self._classified(docs, counts_links=True)
+        return classified.select("doc_id", "class_id", "n_links", kept)
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """One row of each class, with all its columns: the one with the smallest ``doc_id``."""
-        linked = self._classified(docs).where("n_links > 0").select("key", "component").distinct()
+        linked = self._classified(docs, counts_links=False).select("key", "component").dropna()
         rows = docs.select(F.struct("*").alias("row"), _row_key())
-        rows = rows.join(lookup(linked), "key", "left")
-        order = [F.asc_nulls_last("row.doc_id"), F.col("row").cast("string")]
-        chosen = top_per_group(rows.where("component IS NOT NULL"), ["component"], order, 1)
-        return rows.where("component IS NULL").select("row.*").union(chosen.select("row.*"))
-
-    def _classified(self, docs: DataFrame) -> DataFrame:
+        rows = rows.join(lookup(linked.distinct()), "key", "left")
+        is_linked, smallest = F.col("component").isNotNull(), F.asc_nulls_last("row.doc_id")
+        chosen = first_row_per_group(rows.where(is_linked), "component", smallest)
+        return rows.where(~is_linked).select("row.*").union(chosen)
+
+    def _classified(self, docs: DataFrame, counts_links: bool) -> DataFrame:
+        rows, nodes = self._signed(docs)
+        shared = _in_shared_buckets(nodes)
+        homes = shared.groupBy("node", "n_bytes").agg(F.min("home").alias("home"))
+        placed, tallies = self._in_blocks(homes), []
+        if not counts_links and (crowds := self._crowd_routes(placed)).n_rows:
+            tallies.append(checkpoint(self._verified(docs, nodes, crowds.rows)))
+            joined = connected_components(tallies[0].select("node", "relative"))
+            home = F.nvl2("component", F.xxhash64("component", F.lit(0)), "home")
+            placed = self._in_blocks(homes.join(joined, "node", "left").withColumn("home", home))
+        tallies.append(self._verified(docs, nodes, _routes(shared, placed)))
+        return with_classes(rows, "doc_id", nodes, union_all(tallies))
+
+    def _signed(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``[key, doc_id, node]`` of the rows, and the nodes with the key of one of their rows."""
         signature = stepwise(
             partial(sign, self.n_words, *self.banding()), "node binary, bands array<long>"
         )
@@ -91,44 +109,71 @@ class JaccardJoin:
             F.min(F.struct("n_bytes", "key", "bands")).alias("shortest"),
         )
         nodes = checkpoint(folded.select("node", "copies", "first_id", "shortest.*"))
-        wanted = nodes.select("node", "copies", "key").join(self._routes(nodes), "node")
+        return rows.select("key", "doc_id", "node"), nodes
+
+    def _in_blocks(self, homes: DataFrame) -> DataFrame:
+        """Add each node's ``block``, a ``part`` among the ``n_blocks`` of its home."""
+        share = F.greatest(F.col("n_bytes"), F.lit(self.block_bytes // self.block_texts))
+        n_blocks = F.ceil(F.sum(share) / self.block_bytes).alias("n_blocks")
+        large = homes.groupBy("home").agg(n_blocks).where("n_blocks > 1")
+        sized = homes.join(lookup(large), "home", "left").fillna(1, ["n_blocks"])
+        parted = sized.withColumn("part", F.pmod(F.xxhash64("home", "node"), "n_blocks"))
+        return parted.withColumn("block", F.xxhash64("home", "part"))
+
+    def _crowd_routes(self, placed: DataFrame) -> Measured:
+        """``[node, block, partners]`` that take each block of a crowd to its two neighbours."""
+        ring = (F.expr(f"xxhash64(home, pmod(part + {step}, n_blocks))") for step in (-1, 0, 1))
+        partners = F.array_distinct(F.array(*ring)).alias("partners")
+        crowded = placed.where(F.col("n_blocks") > self.crowd_blocks)
+        return measured(crowded.select("node", "block", partners))
+
+    def _verified(self, docs: DataFrame, nodes: DataFrame, routes: DataFrame) -> DataFrame:
+        wanted = nodes.select("node", "copies", "key").join(routes, "node")
         texts = docs.select(_row_key(), whole_text().alias("text")).join(lookup(wanted), "key")
         members = texts.distinct().select(
             "node", "copies", "text", "block", F.explode("partners").alias("partner")
         )
-        tallies = compare_in_tiles(members, partial(verify, self.n_words, self.threshold))
-        return with_classes(rows.select("key", "doc_id", "node"), "doc_id", nodes, tallies)
-
-    def _routes(self, nodes: DataFrame) -> DataFrame:
-        """``[node, block, partners]``: the blocks in which each node has a candidate."""
-        entries = nodes.select("node", "n_bytes", F.explode("bands").alias("bucket"))
-        buckets = entries.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.min(F.xxhash64("node")).alias("home")
-        )
-        shared = checkpoint(entries.join(lookup(buckets.where("size > 1").drop("size")), "bucket"))
-        placed = shared.select("bucket", "node").join(lookup(self._blocks(shared)), "node")
-        parts = placed.groupBy("bucket", "block").agg(F.collect_list("node").alias("nodes"))
-        parts = checkpoint(parts)
-        meetings = parts.join(parts.select("bucket", F.col("block").alias("partner")), "bucket")
-        sides = (
-            meetings.where("block != partner OR size(nodes) > 1")
-            .groupBy("block", "partner")
-            .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
-        )
-        routes = sides.select(F.explode("nodes").alias("node"), "block", "partner")
-        return routes.groupBy("node", "block").agg(F.collect_list("partner").alias("partners"))
-
-    def _blocks(self, shared: DataFrame) -> DataFrame:
-        """``[node, block]``. The choice affects how often a text is shipped, not what it meets."""
-        homes = shared.groupBy("node", "n_bytes").agg(F.min("home").alias("home"))
-        share = F.greatest(F.col("n_bytes"), F.lit(self.block_bytes // self.block_texts))
-        n_blocks = F.ceil(F.sum(share) / self.block_bytes).alias("n_blocks")
-        crowded = homes.groupBy("home").agg(n_blocks).where("n_blocks > 1")
-        part = F.pmod(F.xxhash64("home", "node"), F.coalesce("n_blocks", F.lit(1)))
-        block = F.xxhash64("home", part).alias("block")
-        return homes.join(lookup(crowded), "home", "left").select("node", block)
+        return compare_in_tiles(members, partial(verify, self.n_words, self.threshold))
 
 
 def _row_key() -> Column:
     """What finds a row again, also where ids are null or repeated."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+
+
+def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``[bucket, node, n_bytes, home]`` for the buckets that hold more than one node."""
+    entries = nodes.select("node", "n_bytes", F.explode("bands").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min(F.xxhash64("node")).alias("home")
+    )
+    return checkpoint(entries.join(lookup(buckets.where("size > 1").drop("size")), "bucket"))
+
+
+def _routes(shared: DataFrame, placed: DataFrame) -> DataFrame:
+    """``[node, block, partners]``: the blocks in which each node has a candidate."""
+    blocks = placed.drop("n_bytes", "n_blocks", "part")
+    parts = checkpoint(
+        shared.select("bucket", "node")
+        .join(lookup(blocks), "node")
+        .groupBy("bucket", *blocks.drop("node").columns)
+        .agg(F.collect_list("node").alias("nodes"))
+    )
+    sides = (
+        _meetings(parts)
+        .where("block != partner OR size(nodes) > 1")
+        .groupBy("block", "partner")
+        .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
+    )
+    routes = sides.select(F.explode("nodes").alias("node"), "block", "partner")
+    return routes.groupBy("node", "block").agg(F.collect_list("partner").alias("partners"))
+
+
+def _meetings(parts: DataFrame) -> DataFrame:
+    """Each block's part of a bucket with every ``partner`` there that is not of its component."""
+    partners = parts.selectExpr("bucket", "home AS far_home", "block AS partner")
+    if "component" not in parts.columns:
+        return parts.join(partners, "bucket")
+    visits = parts.join(partners.drop("partner").distinct(), "bucket")
+    open_visits = visits.where("component IS NULL OR home != far_home")
+    return open_visits.join(partners, ["bucket", "far_home"])

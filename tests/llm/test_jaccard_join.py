@@ -1,12 +1,15 @@
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from cartlore.llm import jaccard_join
 from cartlore.llm.jaccard_join import JaccardJoin
 from cartlore.llm.kernels import shingles
+from cartlore.llm.links import compare_in_tiles
 from tests.llm.corpus import CLASHING, LONG_TEXT, ODD_ROWS, doc_frame, linked_classes, prose
 from tests.support.frames import rows_of
 
@@ -52,12 +55,20 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, block_texts):
 
 
 def test_one_row_of_each_class_stays(spark):
-    kept = JaccardJoin().drop_near_copies(doc_frame(spark, ROWS))
+    kept = JaccardJoin(block_texts=7, crowd_blocks=2).drop_near_copies(doc_frame(spark, ROWS))
     assert kept.columns == ["doc_id", "text", *CLASHING]
     expected = {row for row, (*_, is_kept) in zip(ROWS, expected_classes(ROWS)) if is_kept}
     assert rows_of(kept, "doc_id", "text") == Counter(expected)
 
 
+def test_a_crowd_of_near_copies_is_dropped_without_comparing_all_its_pairs(spark):
+    crowd = [(n, f"{prose('crowd', 200)} {n}") for n in range(900)]
+    with patch.object(jaccard_join, "compare_in_tiles", wraps=compare_in_tiles) as comparing:
+        kept = JaccardJoin(block_texts=20).drop_near_copies(doc_frame(spark, crowd))
+    assert list(rows_of(kept, "doc_id")) == [(0,)]
+    assert sum(call.args[0].count() for call in comparing.call_args_list) <= 4 * len(crowd)
+
+
 @pytest.mark.parametrize("recall", [0.9, 0.999])
 def test_the_bands_reach_the_recall_at_the_threshold(recall):
     join, n_pairs = JaccardJoin(recall=recall), 3_000
