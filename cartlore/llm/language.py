@@ -66,13 +66,14 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a model to ``[doc_id, text, lang]``, skipping rows with a null or without a letter.
 
-    It learns from a sample of at most ``max_texts`` texts and ``max_bytes``. Answers are rejected
-    below the confidence at which held-back passages are right ``precision`` of the time.
+    It learns from a sample of at most ``max_texts`` texts and ``max_bytes``, drawn evenly from all
+    languages. Answers are rejected below the confidence at which held-back passages are right
+    ``precision`` of the time.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
-    sample = labelled_sample(docs, labels, max_texts, max_bytes).where(F.col("text").rlike(LETTER))
-    sample = sample.withColumn("lot", F.xxhash64("text")).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("lot", "ascending")])
+    sample = labelled_sample(docs, labels, max_texts, max_bytes, balanced=True)
+    sample = sample.where(F.col("text").rlike(LETTER)).withColumn("lot", F.xxhash64("text"))
+    sample = sample.toArrow().sort_by([("label", "ascending"), ("lot", "ascending")])
     texts, (languages, label) = whole(sample["text"]), numbered(whole(sample["label"]))
     classifier = SubwordClassifier(
         embeddings=np.zeros((n_dimensions, 1 << BUCKET_BITS), np.float32),

@@ -19,7 +19,7 @@ from cartlore.llm.columns import constant, let, whole_text
 from cartlore.llm.pii.boosting import BoostedTrees, fit_trees
 from cartlore.llm.pii.patterns import CERTAIN, KINDS, PROPOSED, TELLTALE, feature_bits, is_valid
 from cartlore.llm.pii.spans import located, replaced, running
-from cartlore.llm.training import calibrated_threshold
+from cartlore.llm.training import calibrated_threshold, drawn_by_hash
 from cartlore.plans.materialize import checkpoint
 
 # One annotated text in so many is held back for calibration.
@@ -82,7 +82,7 @@ def train_personal_data_model(
     and never if none of them is right.
     """
     sample = annotated.select(whole_text().alias("text"), "spans")
-    sample = sample.orderBy(F.xxhash64("text")).limit(max_texts).repartition("text")
+    sample = drawn_by_hash(sample, "text", max_texts).repartition("text")
     held_back = F.pmod(F.xxhash64("text"), F.lit(HELD_BACK)) == 0
     proposals = sample.select(
         "spans", held_back.alias("held_back"), F.inline(_proposals(F.col("text")))

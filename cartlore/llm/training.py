@@ -8,18 +8,34 @@ from pyspark.sql import functions as F
 
 from cartlore.llm.columns import constant, whole_text
 from cartlore.plans.materialize import checkpoint
+from cartlore.plans.sizing import lookup
+
+
+def drawn_by_hash(rows: DataFrame, key: str, n_rows: int, stratum: str | None = None) -> DataFrame:
+    """The ``n_rows`` with the lowest hashes of ``key``, as evenly as possible from each stratum.
+
+    Rows that stand no chance are dropped where they lie, so that few meet to be ranked.
+    """
+    if stratum:
+        counted = rows.join(lookup(rows.groupBy(stratum).count()), stratum)
+    else:
+        counted = rows.withColumn("count", F.lit(rows.count()))
+    expected_rank = (F.xxhash64(key) / 2.0**64 + 0.5) * F.col("count")
+    contenders = counted.where(expected_rank <= 2 * n_rows + 100)
+    return contenders.orderBy(expected_rank, *rows.columns).limit(n_rows).select(*rows.columns)
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int
+    docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int, balanced: bool = False
 ) -> DataFrame:
     """``[text, label]`` of whole documents with a row ``[doc_id, label]`` in ``labels``.
 
     The sample is drawn by hash, so it does not depend on the partitioning. It has at most
     ``max_texts`` texts and ``max_bytes`` in all. Copies count once; null ids and labels do not.
+    A ``balanced`` sample has rare labels as often as common ones, as far as their texts last.
     """
     known = labels.select("doc_id", "label").dropna()
-    drawn = known.orderBy(F.xxhash64("doc_id"), "label").limit(max_texts).distinct()
+    drawn = drawn_by_hash(known, "doc_id", max_texts, "label" if balanced else None).distinct()
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     texts = checkpoint(texts.select("text", "label").distinct())
     lot = F.xxhash64("text", "label")

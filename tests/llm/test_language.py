@@ -9,7 +9,7 @@ from tests.support.frames import frame
 
 def trained(spark, rows):
     docs = frame(spark, "doc_id long, text string, lang string", rows)
-    return train_language_model(with_clashing_columns(docs), n_steps=300)
+    return train_language_model(with_clashing_columns(docs), max_texts=100, n_steps=300)
 
 
 def identified(spark, model, texts):
@@ -19,9 +19,9 @@ def identified(spark, model, texts):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    langs = ["ka"] * 200 + ["ul"] * 60 + ["zh"] * 6
+    langs = ["ka"] * 2_000 + ["ul"] * 60 + ["zh"] * 6
     rows = [(n, prose(n, 60, lang), lang) for n, lang in enumerate(langs)]
-    odd = [(900, None, "xx"), (901, "12 34", "yy"), (902, "no label", None), (None, "no id", "zz")]
+    odd = [(-1, None, "xx"), (-2, "12 34", "yy"), (-3, "no label", None), (None, "no id", "zz")]
     return trained(spark, rows + odd + rows[:5])
 
 
