@@ -16,13 +16,16 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlore.operators.mining import mine_itemsets
 from cartlore.plans.limits import INLINE_ITEMS
-from cartlore.plans.materialize import checkpoint
+from cartlore.plans.materialize import checkpoint, summarized
 from cartlore.plans.sizing import lookup, measured
 
 ALLOW, BLOCK = "allow", "block"
 # What follows the first "://": the host, the path and the query.
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+# FP-growth cannot stop at a size: it lists all subsets of a frequent set of up to so many tokens.
+MAX_GROWN_TOKENS = 16
 
 
 def host_of(url: Column | str) -> Column:
@@ -79,13 +82,18 @@ def apply_listed_rules(pages: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def mine_url_rules(
-    labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9, min_count: int = 5
+    labelled: DataFrame,
+    min_support: float = 0.005,
+    min_confidence: float = 0.9,
+    min_count: int = 5,
+    max_tokens: int = 4,
 ) -> DataFrame:
     """``[tokens, verdict, confidence, n_urls]`` from all rows ``[url, verdict]``.
 
     A rule needs the share ``min_support`` of the different labelled URLs, and ``min_count`` of
     them. It must reach ``min_confidence``, and be more confident than with any one token less,
-    or than none at all. Rows with a null are skipped, and repeated ones count once.
+    or than none at all. It has up to ``max_tokens``, where tokens that always occur together
+    count as one. Rows with a null are skipped, and repeated ones count once.
     """
     urls = labelled.select("url", "verdict").dropna().distinct()
     urls = measured(urls.select(F.xxhash64("url", "verdict").alias("id"), "verdict", "url"))
@@ -97,8 +105,9 @@ def mine_url_rules(
         .groupBy("id", "verdict")
         .agg(F.array_append(F.collect_list("token"), F.col("verdict")).alias("items"))
     )
+    itemsets = _frequent_itemsets(baskets, needed, max_tokens + 1)
     shares = urls.rows.groupBy("verdict").agg((F.count("*") / urls.n_rows).alias("confidence"))
-    rules = _class_rules(_frequent_itemsets(baskets, needed), shares, min_confidence)
+    rules = _class_rules(itemsets, shares, min_confidence)
     tokens = F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens")
     spelled = rules.withColumn("token", F.explode("items")).join(bundles, "token")
     return spelled.groupBy(*rules.columns).agg(tokens).select("tokens", *rules.columns[1:])
@@ -171,12 +180,17 @@ def _token_bundles(uses: DataFrame, min_count: int) -> DataFrame:
     return named.select("token", "tokens")
 
 
-def _frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
-    stored = measured(baskets.select("items"))
-    if stored.n_rows < min_count:
-        return stored.rows.withColumn("freq", F.lit(0).cast("long")).limit(0)
-    model = FPGrowth(minSupport=(min_count - 0.5) / stored.n_rows).fit(stored.rows)
-    return checkpoint(model.freqItemsets.withColumn("items", F.sort_array("items")))
+def _frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
+    """``[items, freq]``. If very long sets could be frequent, from a miner that stops at a size."""
+    n_long = F.count_if(F.size("items") > MAX_GROWN_TOKENS)
+    baskets, n = summarized(baskets.select("items"), baskets=F.count("*"), long=n_long)
+    if n.baskets < min_count:
+        return baskets.withColumn("freq", F.lit(0).cast("long")).limit(0)
+    if n.long >= min_count:
+        return mine_itemsets(baskets, 0, min_count=min_count, max_size=max_size, cache_input=False)
+    grown = FPGrowth(minSupport=(min_count - 0.5) / n.baskets).fit(baskets).freqItemsets
+    short = grown.where(F.size("items") <= max_size)
+    return checkpoint(short.withColumn("items", F.sort_array("items")))
 
 
 def _class_rules(itemsets: DataFrame, shares: DataFrame, min_confidence: float) -> DataFrame:

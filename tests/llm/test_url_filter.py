@@ -95,6 +95,14 @@ def test_a_long_common_url_gives_one_rule_and_not_one_per_subset(spark):
     assert sorted(rows_of(rules.selectExpr("size(tokens)", "verdict"))) == [(1, ALLOW), (65, BLOCK)]
 
 
+def test_many_long_urls_that_differ_a_little_are_not_searched_through(spark):
+    words = [a + b for a in "abcde" for b in "abcdefgh"]
+    rows = [(f"http://spam.org/?{'&'.join(set(words) - {word})}", BLOCK) for word in words]
+    rows += [(f"http://ham.org/{n}", ALLOW) for n in range(20)]
+    rules = mine_url_rules(frame(spark, "url string, verdict string", rows), max_tokens=2)
+    assert rows_of(rules.selectExpr("size(tokens)", "verdict")) == {(1, ALLOW): 1, (1, BLOCK): 41}
+
+
 @pytest.mark.parametrize("urls", [[], ["http://a.org/"]], ids=["no pages", "no labels"])
 def test_without_anything_to_learn_from_all_is_allowed(spark, listed, urls):
     judged = filter_urls(page_frame(spark, urls), listed.limit(0))
