@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cartlore.llm.columns import stepwise
 from cartlore.llm.kernels.grid import join_intervals, moments, project, reach_of
 from cartlore.llm.links import TALLIES, compare_in_tiles, with_classes
+from cartlore.plans.limits import shuffle_partitions
 from cartlore.plans.materialize import checkpoint, union_all
 from cartlore.plans.ordering import with_position
 from cartlore.plans.sizing import lookup, measured
@@ -113,4 +114,6 @@ def close_blocks(points: DataFrame, n_axes: int, reach: float) -> DataFrame:
             parts = F.sequence(F.col(side) * FAN_OUT, (F.col(side) + 1) * FAN_OUT - 1)
             pairs = pairs.withColumn(side, F.explode(parts)).join(side_boxes, side)
         pairs = pairs.where(within_reach).select("block", "partner")
+        if boxes is not blocks.rows:
+            pairs = pairs.repartition(shuffle_partitions(pairs), "block", "partner")
     return pairs

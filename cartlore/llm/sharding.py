@@ -22,17 +22,15 @@ from cartlore.plans.sizing import lookup
 
 # The bytes that a row takes beside its text.
 ROW_OVERHEAD = 16
-# The most shards. The tree is part of the plan.
-MAX_SHARDS = 1 << 17
+# The most shards. The tree is part of the plan, with two numbers per shard.
+MAX_SHARDS = 1 << 18
 # A point's key along a dimension is its coordinate, followed by a hash that breaks ties.
 COORDINATE_BITS, TIE_BITS = 20, 42
-BINS = 1 << 14
+# The bins that the histograms of one level share, and the fewest and most of one node.
+LEVEL_BINS, MIN_BINS, MAX_BINS = 1 << 19, 1 << 5, 1 << 14
 # Equal texts stay together up to this share of a shard, or the size of the largest document.
 MAX_GROUP_SHARE = 0.02
 
-# For each node, the axis and the key from which points move so many shards to the right.
-Level = list[dict[str, int]]
-
 
 def shard_documents(
     docs: DataFrame,
@@ -81,12 +79,14 @@ def shard_documents(
     keys = F.transform("point", lambda coordinate: F.shiftleft(coordinate, TIE_BITS) + tie)
     points = points.withColumn("keys", keys).drop("point", "tie")
     points = checkpoint(points.coalesce(tasks_for(rows, corpus.n_rows)))
-    tree = _grow_tree(points, axes, n_shards)
-    return _with_slots(points.withColumn("shard", _descend(tree)), n_shards)
+    return _with_slots(points.withColumn("shard", _grow_tree(points, axes, n_shards)), n_shards)
 
 
 def write_shards(docs: DataFrame, placed: DataFrame, folder: str) -> None:
-    """Write the documents as Parquet under ``folder/shard=N``, in the order of their slots."""
+    """Write the documents as Parquet under ``folder/shard=N``, in the order of their slots.
+
+    Rows with the same id and text count as copies, and one of them fills all their slots.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
     key = F.struct("doc_id", F.crc32(text).alias("text_crc32")).alias("key")
     rows = docs.drop("shard", "slot").select(key, F.struct("*").alias("row"))
@@ -123,35 +123,36 @@ def _with_copies_together(rows: DataFrame, heaviest: float) -> DataFrame:
     return light.unionByName(heavy).drop("n", "weight", "shared")
 
 
-def _grow_tree(points: DataFrame, axes: range, n_shards: int) -> list[Level]:
-    """The splits of each level. A node is known by its first shard."""
-    levels, n_leaves = [], {0: n_shards}
+def _grow_tree(points: DataFrame, axes: range, n_shards: int) -> Column:
+    """The shard of a point. A node is known by its first shard, and its split by its middle one."""
+    splits, n_leaves, depth = [{"axis": 0, "cut": 0}] * n_shards, {0: n_shards}, 0
     lows = F.array(*(F.min(F.col("keys")[axis]) for axis in axes))
     highs = F.array(*(F.max(F.col("keys")[axis]) for axis in axes))
     while halves := {node: count // 2 for node, count in n_leaves.items() if count > 1}:
-        placed, searches = points.withColumn("shard", _descend(levels)), {}
+        placed, searches = points.withColumn("shard", _descend(splits, depth)), {}
         extents = placed.groupBy("shard").agg(F.sum("size"), lows, highs)
         for node, weight, low, high in extents.collect():
             if node in halves:
                 axis = max(axes, key=lambda n: (high[n] >> TIE_BITS) - (low[n] >> TIE_BITS))
                 wanted = weight * halves[node] // n_leaves[node]
                 searches[node] = dict(axis=axis, wanted=wanted, low=low[axis], high=high[axis])
-        levels.append([{"axis": 0, "cut": 0, "step": 0}] * n_shards)
         for node, cut in _weighted_cuts(placed, searches, n_shards).items():
-            levels[-1][node] = {"axis": searches[node]["axis"], "cut": cut, "step": halves[node]}
+            splits[node + halves[node]] = {"axis": searches[node]["axis"], "cut": cut}
         n_leaves |= halves | {node + half: n_leaves[node] - half for node, half in halves.items()}
-    return levels
+        depth += 1
+    return _descend(splits, depth)
 
 
-def _descend(levels: list[Level]) -> Column:
-    """The node that a point's ``keys`` lead to."""
+def _descend(splits: list[dict[str, int]], depth: int) -> Column:
+    """The node at that depth to which a point's ``keys`` lead."""
+    tree = constant(splits, "array<struct<axis: int, cut: long>>")
 
-    def child(node: Column, level: Column) -> Column:
-        split = level[node]
-        return node + (F.col("keys")[split["axis"]] >= split["cut"]).cast("int") * split["step"]
+    def child(shards: Column, _: Column) -> Column:
+        middle = F.shiftright(shards[0] + shards[1], 1)
+        is_left = F.col("keys")[tree[middle]["axis"]] < tree[middle]["cut"]
+        return F.when(is_left, F.array(shards[0], middle)).otherwise(F.array(middle, shards[1]))
 
-    tree = constant(levels, "array<array<struct<axis: int, cut: long, step: int>>>")
-    return F.aggregate(tree, F.lit(0), child)
+    return F.aggregate(F.array_repeat(F.lit(0), depth), F.lit([0, len(splits)]), child)[0]
 
 
 def _weighted_cuts(points: DataFrame, searches: dict[int, dict], n_shards: int) -> dict[int, int]:
@@ -165,7 +166,9 @@ def _weighted_cuts(points: DataFrame, searches: dict[int, dict], n_shards: int)
         search = constant(by_node, "array<struct<axis: int, wanted: long, low: long, high: long>>")
         search = search[F.col("shard")]
         key = F.get("keys", search["axis"])
-        number = F.width_bucket(key - search["low"], F.lit(0), search["high"] - search["low"], BINS)
+        n_bins = min(max(LEVEL_BINS // len(searches), MIN_BINS), MAX_BINS)
+        width = search["high"] - search["low"]
+        number = F.width_bucket(key - search["low"], F.lit(0), width, n_bins)
         bins = points.groupBy("shard", number, key > search["high"]).agg(
             F.min(key).alias("low"), F.max(key).alias("high"), F.sum("size").alias("weight")
         )
