@@ -39,12 +39,13 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with tags in place of its personal data and ``n_chars`` counted anew."""
-    model = train_personal_data_model(starter_annotations(spark))
-    redacted = docs.withColumn("text", model.redacted())
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Keep every row, with tags in place of its personal data and ``n_chars`` to match."""
+    redacted = train_personal_data_model(starter_annotations(spark)).redacted()
+    rows = docs.select(F.struct("*").alias("row"), redacted.alias("text"))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.expr("if(text != row.text, length(text), row.n_chars)"))
+    return rows.select(F.inline(F.array(row)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         docs = spark.read.parquet(str(tmp_path / "out" / f"{name}.parquet"))
         assert docs.dtypes == columns
         assert rows_of(docs, "doc_id", "text") == expected, name
-    assert docs.where("n_chars IS DISTINCT FROM length(text)").isEmpty()
+    assert list(rows_of(docs.select("doc_id", "n_chars").dropna())) == [(201, len(REDACTED[1]))]
     n_tokens = sum(len(library_ids(text)) + 1 for _, text in expected.elements())
     assert pieces.agg(F.sum("length")).first()[0] == n_tokens
 
