@@ -50,10 +50,12 @@ def co_occurrences(
         .agg(F.count("*").alias("freq"), F.sum("width").alias("load"))
         .where(F.col("freq") >= min_count)
     )
-    common, rare_load = _split_items(items)
+    common, rare_load, is_graded = _split_items(items)
     pairs = _among_common(baskets, common, wanted)
     if rare_load:
-        pairs = pairs.unionByName(_around_rare(baskets, common, rare_load, wanted))
+        # A cell judges a pair by the share of its own item, which must be the rarer one for that.
+        in_cells = wanted if is_graded else wanted._replace(min_share=0.0)
+        pairs = pairs.unionByName(_around_rare(baskets, common, rare_load, in_cells))
     if top:
         pairs = top_per_group(pairs, ["item"], [F.desc("freq"), "other"], top)
     counts = items.drop("load")
@@ -64,17 +66,19 @@ def co_occurrences(
     )
 
 
-def _split_items(items: DataFrame) -> tuple[ItemDictionary, int]:
-    """The common items, ranked in their own order, and the total width of the others' baskets.
+def _split_items(items: DataFrame) -> tuple[ItemDictionary, int, bool]:
+    """The common items in their own order, the width of the others' baskets, and a flag.
 
-    Every common item is in more baskets than any other, and no other would overfill a cell.
+    An item is common if it is in many baskets, or in so long ones that it would overfill a cell.
+    The flag says whether every common item is in more baskets than any other.
     """
-    overfull = F.when(F.col("load") > SLICE_VALUES.of(items), F.col("freq"))
-    n_purchases, rarest_overfull = items.agg(F.sum("freq"), F.min(overfull)).first()
-    floor = (n_purchases or 0) // COMMON_ITEMS.of(items) + 1
-    is_common = F.col("freq") >= min(floor, rarest_overfull or floor)
+    floor = (items.agg(F.sum("freq")).first()[0] or 0) // COMMON_ITEMS.of(items) + 1
+    is_common = (F.col("freq") >= floor) | (F.col("load") > SLICE_VALUES.of(items))
     common = ItemDictionary(items.where(is_common).withColumn("freq", F.lit(0)))
-    return common, items.where(~is_common).agg(F.sum("load")).first()[0] or 0
+    rare_load, n_seldom = items.agg(
+        F.sum(F.when(~is_common, F.col("load"))), F.count_if(is_common & (F.col("freq") < floor))
+    ).first()
+    return common, rare_load or 0, not n_seldom
 
 
 def _among_common(baskets: DataFrame, common: ItemDictionary, wanted: _Wanted) -> DataFrame:

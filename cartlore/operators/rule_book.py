@@ -83,16 +83,18 @@ def rule_usage(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     """``[rule_id, n_applies, n_wins]``: the profiles a rule fits, and those it decides."""
     sets = profiles.select("items")
     n_applies = F.col("antecedent_freq") - F.col("freq")
-    winners = Recommender(rules, tie_break=["rule_id"]).top(sets, 1)
+    with Recommender(rules, tie_break=["rule_id"]) as recommender:
+        wins = checkpoint(recommender.top(sets, 1).groupBy("rule_id").count())
     return (
         count_rule_support(sets, rules)
-        .join(winners.groupBy("rule_id").count(), "rule_id", "left")
+        .join(wins, "rule_id", "left")
         .select("rule_id", n_applies.alias("n_applies"), F.zeroifnull("count").alias("n_wins"))
     )
 
 
 def audiences(profiles: DataFrame, rules: DataFrame, k: int) -> DataFrame:
     """For each recommendable ``rec``, its ``k`` most confident users and its ``audience_size``."""
-    members = checkpoint(Recommender(rules).top(profiles.select("user_id", "items")).drop("place"))
+    with Recommender(rules) as recommender:
+        members = checkpoint(recommender.top(profiles.select("user_id", "items")).drop("place"))
     sizes = members.groupBy("rec").agg(F.count("*").alias("audience_size"))
     return top_per_group(members, ["rec"], [F.desc("confidence"), "user_id"], k).join(sizes, "rec")

@@ -32,6 +32,13 @@ def test_the_most_frequent_companions_of_each_item(spark, limits, plan):
     assert rows_of(found, "item", "place", "other", "freq") == Counter(expected)
 
 
+def test_a_rare_item_in_huge_baskets_keeps_its_pairs_with_commoner_ones(spark, limits):
+    limits({COMMON_ITEMS: 1, SLICE_VALUES: 150})
+    baskets = [[1, 2, *range(100, 150)], [1, *range(200, 300)], *[[2]] * 9]
+    found = co_occurrences(basket_frame(spark, baskets), min_share=0.5)
+    assert list(rows_of(found.where("item + other = 3"), "item", "other", "freq")) == [(1, 2, 1)]
+
+
 @pytest.mark.parametrize("plan", PLANS)
 def test_strong_links_form_groups(spark, limits, plan):
     limits(PLANS[plan])
