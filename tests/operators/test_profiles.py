@@ -8,6 +8,7 @@ import pytest
 
 from cartlore.operators import serving
 from cartlore.operators.baskets import gather_for_mining
+from cartlore.operators.changes import apply_decisions, latest_decisions
 from cartlore.operators.profiling import size_quantiles, with_reach
 from cartlore.operators.timeline import merge_visits, visit_fragments, with_next_event
 from tests.support import plain
@@ -15,6 +16,7 @@ from tests.support.frames import (
     at,
     frame,
     itemset_frame,
+    plan_of,
     profile_frame,
     random_sets,
     rows_of,
@@ -102,3 +104,16 @@ def test_only_a_longer_pause_ends_a_visit(spark):
         (1, at(90.01), at(90.01), 1, (6,)),
         (2, at(75), at(75), 1, (7,)),
     ]
+
+
+def test_a_shared_account_gathers_no_more_than_its_final_sets(spark):
+    pause = timedelta(minutes=30)
+    rows = [(1 if n % 3 == 0 else n + 9, n % 2, at(n), n, n % 2 == 0) for n in range(900)]
+    schema = "user_id long, item_id long, scanned_at timestamp, change_id long, held boolean"
+    events = frame(spark, schema, rows)
+    visits = merge_visits(visit_fragments(events, pause), pause)
+    decisions = latest_decisions(events.withColumnRenamed("scanned_at", "changed_at"))
+    profiles = apply_decisions(profile_frame(spark, [[], [1, 7]]), decisions)
+    assert "collect_list" not in plan_of(visits) + plan_of(profiles)
+    assert min(rows_of(visits)) == (1, at(0), at(897), 300, (0, 1))
+    assert min(rows_of(profiles)) == (1, (0, 7), 1, 1)

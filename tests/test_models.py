@@ -11,13 +11,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cartlore.models import neighbours
+from cartlore.models import factors, neighbours
 from cartlore.models.acceptance import predict_acceptance
 from cartlore.models.segments import segment_profiles
 from cartlore.queries import learned
 from cartlore.queries.common import CUTOFF
 from cartlore.sources.tables import read_baskets, read_profiles, read_table
-from tests.support.frames import frame, profile_frame, rows_of
+from tests.support.frames import frame, plan_of, profile_frame, rows_of
 
 
 @pytest.fixture
@@ -81,6 +81,15 @@ def test_factors_learn_nothing_from_later_baskets(spark, tmp_path):
         assert rows_of(learned.latent_factor_recommendations(spark, str(tmp_path))) == {(1, 5): 1}
 
 
+def test_the_equations_of_a_hot_user_or_item_are_summed_before_the_shuffle(spark):
+    pairs = [pair for n in range(1, 100) for pair in ((0, n), (n, 0), (n, n))]
+    with patch.object(factors, "summarized", wraps=factors.summarized) as steps:
+        factors.recommend_by_factors(frame(spark, "user_id long, item long", pairs), 1, 2, 1)
+    plans = [plan_of(step.args[0]) for step in steps.call_args_list[1:]]
+    assert len(plans) == 2
+    assert all("partial_sum" in plan and "collect_" not in plan for plan in plans)
+
+
 def test_neighbouring_items_are_bought_together(spark, data_dir):
     baskets, holders = rows_of(read_baskets(spark, data_dir)), defaultdict(set)
     for basket, items in baskets:
