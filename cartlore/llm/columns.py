@@ -4,25 +4,40 @@ import json
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlore.llm.kernels.text import steps
 from cartlore.plans.ordering import top_per_group
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+Kernel = Callable[[pa.Array], pa.Array]
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text with null as empty, and with U+FFFD for any bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def stepwise(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it has a limit of its own.
+
+    By default a batch of texts has 64 MB, of which each task keeps several copies off the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def stepwise(kernel: Kernel, returns: str) -> Callable[[Column], Column]:
     """A column function that hands ``kernel`` texts or lists in steps of bounded size."""
 
     def in_steps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, steps(batch))
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(in_steps, returns)
 
 

@@ -15,7 +15,7 @@ from tokenizers import Regex, normalizers
 from cartlore.kernels.lists import runs_within, spans, starts_of
 
 # About the most bytes of text, or list elements, that are worked on at a time.
-STEP_SIZE = 2 << 20
+STEP_SIZE = 1 << 20
 
 OTHER, MARK, LETTER, NUMBER, SPACE = range(5)
 CLASS_PATTERNS = {MARK: r"\p{M}+", LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\s+"}

@@ -70,6 +70,7 @@ class Packer:
             pieces = self._pack(docs, max(next_id, run * IDS_PER_RUN))
             next_id = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
+        pa.default_memory_pool().release_unused()
 
     def _slices(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
         """The rows by run and part, whatever the batches that they arrive in."""

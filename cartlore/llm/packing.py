@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.llm.bpe import BytePairTokenizer
-from cartlore.llm.columns import whole_text
+from cartlore.llm.columns import use_small_batches, whole_text
 from cartlore.llm.kernels.tokens import Encoder
 from cartlore.llm.kernels.windows import Packer
 from cartlore.plans.materialize import summarized
@@ -74,6 +74,7 @@ def pack_documents(
         truncation_penalty,
         run_bytes,
     )
+    use_small_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     by_run = rows.withColumn("run", _run_of(rows, run_bytes)).repartition("run")
     return by_run.sortWithinPartitions("run", "doc_id", "text").mapInArrow(packer, PIECES)

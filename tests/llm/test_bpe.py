@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartlore.llm.bpe import BytePairTokenizer
+from cartlore.llm.columns import BATCH_BYTES
 from cartlore.llm.kernels import merges, tokens
 from cartlore.llm.kernels.tokens import Encoder
 from tests.llm.corpus import ODD_ROWS, doc_frame, library_ids, library_tokenizer, own_tokenizer
@@ -88,3 +89,12 @@ def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(spark):
 def test_another_kind_of_vocabulary_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairTokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+
+
+def test_python_gets_long_texts_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        yield pa.record_batch({"n_bytes": [batch.nbytes for batch in batches]})
+
+    own_tokenizer().encode("text")
+    texts = spark.range(0, 200, 1, 1).selectExpr("repeat(id, 50000) AS text")
+    assert max(rows_of(texts.mapInArrow(sizes, "n_bytes long"))) < (2 * BATCH_BYTES,)
