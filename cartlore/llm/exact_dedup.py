@@ -4,8 +4,9 @@ In the first pass each task sketches its hashes, and the sketches are merged sli
 a filter of those that may repeat. In the second, only rows that hit this filter are shuffled and
 compared by SHA-256. All others are certainly unique and pass straight through.
 
-The filter takes two bytes per row, up to ``max_filter_bytes``. A fuller filter sends more unique
-rows through the shuffle, but never changes the result.
+Only the words that show a repeat leave the executors. They are folded into two bytes per repeated
+text, up to ``max_filter_bytes``. A fuller filter sends more unique rows through the shuffle, but
+never changes the result.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.llm.columns import first_row_per_group, stepwise
-from cartlore.llm.kernels.bloom import SLICE_WORDS, may_repeat, merge, sketch
+from cartlore.llm.kernels.bloom import may_repeat, merge, sketch
 from cartlore.plans.materialize import checkpoint
-from cartlore.plans.sizing import lookup
+from cartlore.plans.sizing import lookup, measured
 
-ROWS_PER_WORD = 4
-MAX_FILTER_BYTES = 128 << 20
-SLICES = "slice long, words binary"
+# How roomy the filter is while it is spread over the executors, and how full once it is folded.
+WORDS_PER_ROW, REPEATS_PER_WORD = 4, 4
+MAX_FILTER_BYTES = 256 << 20
 
 
 def exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -72,15 +73,14 @@ def text_digest(text: Column | str) -> Column:
 
 def _suspicion(rows: DataFrame, n_rows: int, max_filter_bytes: int) -> Column:
     """The first pass: a condition that holds for every ``digest`` that repeats, and few others."""
-    n_words = max(1, min(n_rows // ROWS_PER_WORD, max_filter_bytes // 8))
-    hashes = F.xxhash64("digest")
-    sketches = rows.select(hashes).mapInArrow(partial(sketch, n_words), SLICES)
-    again = np.zeros((-(-n_words // SLICE_WORDS), SLICE_WORDS), np.uint64)
-    for number, words in sketches.repartition("slice").mapInArrow(merge, SLICES).collect():
-        again[number] = np.frombuffer(words, np.uint64)
-    again = again.ravel()[:n_words]
+    n_words, hashes = WORDS_PER_ROW * n_rows + 1, F.xxhash64("digest")
+    sketches = rows.select(hashes).mapInArrow(partial(sketch, n_words), "slice long, words binary")
+    repeats = measured(sketches.groupBy("slice").applyInArrow(merge, "number long, again long"))
+    folded = np.zeros(min(repeats.n_rows // REPEATS_PER_WORD + 1, max_filter_bytes // 8), np.uint64)
+    words = repeats.rows.groupBy(F.col("number") % len(folded)).agg(F.bit_or("again")).toArrow()
+    folded[words[0].to_numpy()] = words[1].to_numpy().view(np.uint64)
 
     def hits_filter(hashes: pa.Array) -> pa.Array:
-        return may_repeat(again, hashes)
+        return may_repeat(folded, n_words, hashes)
 
     return F.arrow_udf(hits_filter, "boolean")(hashes)

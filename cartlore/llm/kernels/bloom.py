@@ -1,7 +1,8 @@
 """A Bloom filter that tells which hashes may have been added more than once.
 
-A hash sets a few bits of one 64-bit word. Beside the bits ``seen``, each word keeps those that
-were set ``again``. All bits of a repeated hash are among the latter, so none is ever missed.
+A hash sets one bit in each byte of one 64-bit word. Beside the bits ``seen``, each word keeps
+those that were set ``again``. All bits of a repeated hash are among the latter, so none is ever
+missed. Only the words in use are stored, and no task holds more than some slices of the filter.
 """
 
 from __future__ import annotations
@@ -11,56 +12,53 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from cartlore.llm.kernels.text import cut_bytes, scrambled
+from cartlore.kernels.lists import gathered, places
+from cartlore.llm.kernels.text import cut_bytes, raw_bytes, scrambled
 
-BITS_PER_HASH = 6
-# The words in one slice of the filter, which one task merges.
-SLICE_WORDS = 1 << 13
-WORD = np.dtype([("place", "<u2"), ("seen", "<u8"), ("again", "<u8")])
+BITS_PER_HASH = 8
+# The words in one slice of the filter, and the most hashes that are sketched at a time.
+SLICE_WORDS, STEP_HASHES = 1 << 17, 1 << 20
+WORD = np.dtype([("number", "<i8"), ("seen", "<u8"), ("again", "<u8")])
 
 
 def probes(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of each hash and the bits that it sets there."""
-    hashes = hashes.view(np.uint64)
-    dice = scrambled(hashes)
-    bits = [np.uint64(1) << (dice >> 6 * roll & 63) for roll in range(BITS_PER_HASH)]
-    return (hashes % n_words).astype(np.int64), np.bitwise_or.reduce(bits)
+    dice = scrambled(hashes.view(np.uint64)).view(np.uint8)
+    return hashes % n_words, (1 << dice % 8).view(np.uint64)
 
 
 def sketch(n_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The filter of one task's hashes as rows ``[slice, words]``, without its empty words."""
-    seen, again = np.zeros(n_words, np.uint64), np.zeros(n_words, np.uint64)
-    for batch in batches:
-        hashes, counts = np.unique(batch[0].to_numpy(), return_counts=True)
-        words, bits = probes(hashes, n_words)
-        np.bitwise_or.at(again, words[counts > 1], bits[counts > 1])
-        while len(words):
-            now, first = np.unique(words, return_index=True)
-            again[now] |= seen[now] & bits[first]
-            seen[now] |= bits[first]
-            words, bits = np.delete(words, first), np.delete(bits, first)
-    used = np.flatnonzero(seen)
-    records = np.rec.fromarrays([used % SLICE_WORDS, seen[used], again[used]], dtype=WORD)
-    slices, starts = np.unique(used // SLICE_WORDS, return_index=True)
-    packed = cut_bytes(records.view(np.uint8), np.append(starts, len(used)) * WORD.itemsize)
-    yield pa.record_batch({"slice": slices, "words": packed.cast(pa.binary())})
-
-
-def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice among the rows of ``sketch``, the bits set twice within or across tasks."""
-    merged = {}
+    """The filter of one task's hashes as rows ``[slice, words]``."""
+    for hashes in gathered(batches, len, STEP_HASHES):
+        words = np.zeros(len(hashes), WORD)
+        words["number"], words["seen"] = probes(hashes[0].to_numpy(), n_words)
+        words = _united(words)
+        slices, starts = np.unique(words["number"] // SLICE_WORDS, return_index=True)
+        packed = cut_bytes(words.view(np.uint8), np.append(starts, len(words)) * WORD.itemsize)
+        yield pa.record_batch({"slice": slices, "words": packed.cast(pa.binary())})
+
+
+def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``[number, again]`` of the words of one slice that have enough bits for a repeated hash."""
+    words = np.zeros(0, WORD)
     for batch in batches:
-        for number, packed in zip(batch["slice"].tolist(), batch["words"].tolist()):
-            if number not in merged:
-                merged[number] = np.zeros((2, SLICE_WORDS), np.uint64)
-            (seen, again), words = merged[number], np.frombuffer(packed, WORD)
-            again[words["place"]] |= words["again"] | (seen[words["place"]] & words["seen"])
-            seen[words["place"]] |= words["seen"]
-    for number, (_, again) in merged.items():
-        yield pa.record_batch({"slice": [number], "words": [again.tobytes()]})
-
-
-def may_repeat(again: np.ndarray, hashes: pa.Array) -> pa.Array:
-    """Whether all bits of each hash were set twice."""
-    words, bits = probes(hashes.to_numpy(), len(again))
-    return pa.array(again[words] & bits == bits)
+        words = _united(np.concatenate([words, raw_bytes(batch["words"])[0].view(WORD)]))
+    words = words[np.bitwise_count(words["again"]) >= BITS_PER_HASH]
+    yield pa.record_batch({"number": words["number"], "again": words["again"].astype(np.int64)})
+
+
+def may_repeat(folded: np.ndarray, n_words: int, hashes: pa.Array) -> pa.Array:
+    """Whether each hash's bits were set again, by the filter ``folded`` onto fewer words."""
+    words, bits = probes(hashes.to_numpy(), n_words)
+    return pa.array(folded[words % len(folded)] & bits == bits)
+
+
+def _united(words: np.ndarray) -> np.ndarray:
+    """Words with the same number as one, ascending; they are merged two at a time."""
+    words = words[np.argsort(words["number"])]
+    while len(second := np.flatnonzero(places(words["number"]) % 2)):
+        seen, again = words["seen"], words["again"]
+        again[second - 1] |= again[second] | (seen[second - 1] & seen[second])
+        seen[second - 1] |= seen[second]
+        words = np.delete(words, second)
+    return words

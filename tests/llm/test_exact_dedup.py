@@ -44,19 +44,17 @@ def test_one_row_of_each_group_stays_and_a_hot_group_shrinks_before_the_shuffle(
 
 
 def test_the_filter_catches_all_repeats_and_lets_most_other_rows_pass():
-    hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 4 * 3 * bloom.SLICE_WORDS)
-    in_batch, in_task, across_tasks = np.split(hashes[:300], 3)
+    hashes, n_words = np.random.default_rng(1).integers(-(2**63), 2**63, 100_000), 400_001
+    in_batch, in_task, across_tasks = np.split(hashes[:3_000], 3)
     tasks = [[np.append(hashes[:50_000], in_batch), in_task], [hashes[50_000:], across_tasks], []]
-    sketches = [
-        sketch
-        for task in tasks
-        for sketch in bloom.sketch(len(hashes) // 4, (pa.record_batch({"h": h}) for h in task))
-    ]
-    merged = pa.Table.from_batches(bloom.merge(sketches)).sort_by("slice")
-    again = np.frombuffer(b"".join(merged["words"].to_pylist()), np.uint64)
-    suspect = np.array(bloom.may_repeat(again, pa.array(hashes)).tolist())
-    assert suspect[:300].all()
-    assert suspect[300:].mean() < 0.01
+    batches = ([pa.record_batch({"hash": part}) for part in task] for task in tasks)
+    (repeats,) = bloom.merge(sketch for task in batches for sketch in bloom.sketch(n_words, task))
+    assert len(repeats) <= 3_000
+    folded, (numbers, again) = np.zeros(750, np.uint64), map(np.array, repeats.columns)
+    np.bitwise_or.at(folded, numbers % len(folded), again.view(np.uint64))
+    suspect = np.array(bloom.may_repeat(folded, n_words, pa.array(hashes)).tolist())
+    assert suspect[:3_000].all()
+    assert suspect[3_000:].mean() < 0.01
 
 
 def test_no_documents_give_no_rows(spark):
