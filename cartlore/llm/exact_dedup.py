@@ -11,17 +11,18 @@ never changes the result.
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.llm.columns import first_row_per_group, stepwise
-from cartlore.llm.kernels.bloom import may_repeat, merge, sketch
-from cartlore.plans.materialize import checkpoint
+from cartlore.llm.columns import Kernel, first_row_per_group, stepwise, use_small_batches
+from cartlore.llm.kernels.bloom import digests_of, may_repeat, merge, sketch
+from cartlore.plans.materialize import summarized
 from cartlore.plans.sizing import lookup, measured
 
 # How roomy the filter is while it is spread over the executors, and how full once it is folded.
@@ -37,8 +38,10 @@ def exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> D
     all count towards ``group_size`` and get the same answer. Other columns are ignored, and no
     rows give no rows.
     """
-    rows = checkpoint(docs.select("doc_id", text_digest("text").alias("digest")))
-    suspect = _suspicion(rows, rows.count(), max_filter_bytes)
+    digest = stepwise(digests_of, "binary")(_raw_text()).alias("digest")
+    rows, n = summarized(docs.select("doc_id", digest), rows=F.count("*"))
+    is_suspect = _first_pass(rows.select("digest"), n.rows, max_filter_bytes)
+    suspect = stepwise(is_suspect, "boolean")("digest")
     unique = rows.where(~suspect).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
     )
@@ -56,31 +59,36 @@ def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 
     It is the one with the largest ``doc_id``; if several rows have that id, one of them.
     """
-    rows = docs.select(F.struct("*").alias("row"), text_digest("text").alias("digest"))
-    suspect = _suspicion(rows, docs.count(), max_filter_bytes)
-    chosen = first_row_per_group(rows.where(suspect), "digest", F.desc("row.doc_id"))
-    return rows.where(~suspect).select("row.*").union(chosen)
+    is_suspect = _first_pass(docs.select(_raw_text()), docs.count(), max_filter_bytes, digests_of)
 
+    def digests_of_suspects(texts: pa.Array) -> pa.Array:
+        digests = digests_of(texts)
+        return pc.if_else(is_suspect(digests), digests, None)
 
-def text_digest(text: Column | str) -> Column:
-    """The SHA-256 of a text's UTF-8 bytes with A-Z in lower case; null counts as empty."""
+    # A generator keeps the filters from being pushed down, which would hash each text twice.
+    digest = F.explode(F.array(stepwise(digests_of_suspects, "binary")(_raw_text())))
+    rows = docs.select(F.struct("*").alias("row"), digest.alias("digest"))
+    chosen = first_row_per_group(rows.where("digest IS NOT NULL"), "digest", F.desc("row.doc_id"))
+    return rows.where("digest IS NULL").select("row.*").union(chosen)
 
-    def digests(texts: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(raw.lower()).digest() for raw in texts.tolist()])
 
-    return stepwise(digests, "binary")(F.coalesce(text, F.lit("")).cast("binary"))
+def _raw_text() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
 
 
-def _suspicion(rows: DataFrame, n_rows: int, max_filter_bytes: int) -> Column:
-    """The first pass: a condition that holds for every ``digest`` that repeats, and few others."""
-    n_words, hashes = WORDS_PER_ROW * n_rows + 1, F.xxhash64("digest")
-    sketches = rows.select(hashes).mapInArrow(partial(sketch, n_words), "slice long, words binary")
+def _first_pass(
+    column: DataFrame, n_rows: int, max_filter_bytes: int, to_digests: Kernel = lambda same: same
+) -> Kernel:
+    """A test that all repeated digests of a table's only column pass, and few others."""
+    n_words = WORDS_PER_ROW * n_rows + 1
+
+    def sketch_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return sketch(n_words, (pa.record_batch({"digest": to_digests(b[0])}) for b in batches))
+
+    use_small_batches(column.sparkSession)
+    sketches = column.mapInArrow(sketch_task, "slice long, words binary")
     repeats = measured(sketches.groupBy("slice").applyInArrow(merge, "number long, again long"))
     folded = np.zeros(min(repeats.n_rows // REPEATS_PER_WORD + 1, max_filter_bytes // 8), np.uint64)
     words = repeats.rows.groupBy(F.col("number") % len(folded)).agg(F.bit_or("again")).toArrow()
     folded[words[0].to_numpy()] = words[1].to_numpy().view(np.uint64)
-
-    def hits_filter(hashes: pa.Array) -> pa.Array:
-        return may_repeat(folded, n_words, hashes)
-
-    return F.arrow_udf(hits_filter, "boolean")(hashes)
+    return partial(may_repeat, folded, n_words)

@@ -7,13 +7,14 @@ missed. Only the words in use are stored, and no task holds more than some slice
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from cartlore.kernels.lists import gathered, places
-from cartlore.llm.kernels.text import cut_bytes, raw_bytes, scrambled
+from cartlore.kernels.lists import gathered, places, whole
+from cartlore.llm.kernels.text import cut_bytes, raw_bytes
 
 BITS_PER_HASH = 8
 # The words in one slice of the filter, and the most hashes that are sketched at a time.
@@ -21,17 +22,23 @@ SLICE_WORDS, STEP_HASHES = 1 << 17, 1 << 20
 WORD = np.dtype([("number", "<i8"), ("seen", "<u8"), ("again", "<u8")])
 
 
-def probes(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of each hash and the bits that it sets there."""
-    dice = scrambled(hashes.view(np.uint64)).view(np.uint8)
-    return hashes % n_words, (1 << dice % 8).view(np.uint64)
+def digests_of(texts: pa.Array) -> pa.Array:
+    """The SHA-256 of each text's bytes, with A-Z in lower case."""
+    return pa.array([hashlib.sha256(raw.lower()).digest() for raw in texts.tolist()], pa.binary())
+
+
+def probes(digests: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of each digest and the bits that it sets there, from eight of its bytes each."""
+    data = raw_bytes(digests)[0].reshape(len(digests), -1)
+    numbers, dice = data[:, :8].flatten().view("<i8"), data[:, 8:16].flatten()
+    return numbers % n_words, (1 << dice % 8).view("<u8")
 
 
 def sketch(n_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The filter of one task's hashes as rows ``[slice, words]``."""
-    for hashes in gathered(batches, len, STEP_HASHES):
-        words = np.zeros(len(hashes), WORD)
-        words["number"], words["seen"] = probes(hashes[0].to_numpy(), n_words)
+    for digests in gathered(batches, len, STEP_HASHES):
+        words = np.zeros(len(digests), WORD)
+        words["number"], words["seen"] = probes(whole(digests[0]), n_words)
         words = _united(words)
         slices, starts = np.unique(words["number"] // SLICE_WORDS, return_index=True)
         packed = cut_bytes(words.view(np.uint8), np.append(starts, len(words)) * WORD.itemsize)
@@ -47,9 +54,9 @@ def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"number": words["number"], "again": words["again"].astype(np.int64)})
 
 
-def may_repeat(folded: np.ndarray, n_words: int, hashes: pa.Array) -> pa.Array:
+def may_repeat(folded: np.ndarray, n_words: int, digests: pa.Array) -> pa.Array:
     """Whether each hash's bits were set again, by the filter ``folded`` onto fewer words."""
-    words, bits = probes(hashes.to_numpy(), n_words)
+    words, bits = probes(digests, n_words)
     return pa.array(folded[words % len(folded)] & bits == bits)
 
 

@@ -39,12 +39,14 @@ def test_one_row_of_each_group_stays_and_a_hot_group_shrinks_before_the_shuffle(
     kept = drop_exact_copies(doc_frame(spark, ROWS))
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert "Partial" in plan_of(kept)
+    assert plan_of(kept).count(") ArrowEvalPython") == 2
     expected = {digest: ([keep_id], keep_id) for digest, (_, keep_id) in groups_of(ROWS).items()}
     assert groups_of(rows_of(kept, "doc_id", "text").elements()) == expected
 
 
 def test_the_filter_catches_all_repeats_and_lets_most_other_rows_pass():
-    hashes, n_words = np.random.default_rng(1).integers(-(2**63), 2**63, 100_000), 400_001
+    hashes = np.array([hashlib.sha256(b"%d" % n).digest() for n in range(100_000)], object)
+    n_words = 4 * len(hashes) + 1
     in_batch, in_task, across_tasks = np.split(hashes[:3_000], 3)
     tasks = [[np.append(hashes[:50_000], in_batch), in_task], [hashes[50_000:], across_tasks], []]
     batches = ([pa.record_batch({"hash": part}) for part in task] for task in tasks)
