@@ -40,6 +40,8 @@ MIN_SLICE_COUNT = Limit("spark.cartlore.minSliceCount", 64)
 SEARCHED_SET_ITEMS = Limit("spark.cartlore.searchedSetItems", 8_192)
 # The longest set that is shuffled whole beside each of its items.
 SHUFFLED_SET_ITEMS = Limit("spark.cartlore.shuffledSetItems", 128)
+# The largest table of receipts that is shuffled whole rather than scanned for its rare items first.
+SHUFFLED_TABLE_BYTES = Limit("spark.cartlore.shuffledTableBytes", 64 << 20)
 # The most purchases of one user that are gathered into one row.
 HISTORY_ITEMS = Limit("spark.cartlore.historyItems", 1_000_000)
 

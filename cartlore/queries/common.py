@@ -11,8 +11,10 @@ from cartlore.functions.sets import set_text
 from cartlore.operators.baskets import receipts_for_mining
 from cartlore.operators.mining import mine_itemsets
 from cartlore.operators.rule_book import usable_rules
+from cartlore.plans.limits import SHUFFLED_TABLE_BYTES
 from cartlore.plans.materialize import fresh_folder
-from cartlore.sources.tables import read_spread, read_table
+from cartlore.sources.filesystem import stored_bytes
+from cartlore.sources.tables import as_baskets, read_spread, read_table
 
 # Where the queries that compare two periods, or learn from one to predict the other, part them.
 CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -38,8 +40,11 @@ def itemset_and_size() -> tuple[Column, Column]:
 def read_minable_baskets(
     spark: SparkSession, data_dir: str, min_support: float, *columns: str
 ) -> DataFrame:
-    """``[*columns, items]`` of the ``baskets`` table, with only the items that may be frequent."""
-    return receipts_for_mining(read_table(spark, data_dir, "baskets"), min_support, *columns)
+    """``[*columns, items]`` of the ``baskets`` table; if it is large, without its rare items."""
+    receipts = read_table(spark, data_dir, "baskets")
+    if stored_bytes(spark, f"{data_dir}/baskets.parquet") <= SHUFFLED_TABLE_BYTES.of(receipts):
+        return as_baskets(receipts, *columns).drop("basket_id")
+    return receipts_for_mining(receipts, min_support, *columns)
 
 
 def mine_receipts(spark: SparkSession, data_dir: str, min_support: float) -> DataFrame:

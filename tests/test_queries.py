@@ -4,12 +4,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from cartlore.plans.limits import SHUFFLED_TABLE_BYTES
 from cartlore.queries import inputs_sql, itemsets_sql, recommendations_sql, rules_sql, streams_sql
 from cartlore.queries.catalog import all_queries
+from cartlore.queries.common import read_minable_baskets
 from cartlore.queries.recommendations import document_word_recommendations
 from tests.support import plain
 from tests.support.duck import assert_matches_sql
-from tests.support.frames import frame, rows_of
+from tests.support.frames import frame, rows_of, shuffled_columns
 from tests.support.rough import write_rough_copy
 
 BATCH_SQL = {
@@ -56,6 +58,14 @@ def test_query_matches_its_sql(comparisons, request, name, tables):
     comparisons[request.node].result()
 
 
+@pytest.mark.parametrize("name", ["frequent_itemsets", "threshold_sweep"])
+def test_dropping_rare_items_first_changes_no_result(spark, sample_data, limits, name):
+    limits({SHUFFLED_TABLE_BYTES: 0})
+    folder = str(sample_data / "sf0.001")
+    assert "item_ids" not in shuffled_columns(read_minable_baskets(spark, folder, 0.092))
+    assert_matches_sql(all_queries()[name](spark, folder), BATCH_SQL[name], folder)
+
+
 def test_no_query_goes_unchecked():
     streams = {name for name in all_queries() if hasattr(streams_sql, name.upper())}
     assert set(all_queries()) == {*BATCH_SQL, *streams, *WITHOUT_SQL}
