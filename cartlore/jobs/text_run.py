@@ -17,7 +17,13 @@ from cartlore.operators.rules import rank_rules, serving_rules
 from cartlore.plans.limits import tasks_for
 from cartlore.plans.materialize import checkpoint
 from cartlore.plans.ordering import with_position
-from cartlore.sources.filesystem import create_marker, exists, refuse_existing, stored_bytes
+from cartlore.sources.filesystem import (
+    create_marker,
+    exists,
+    publishing,
+    refuse_existing,
+    stored_bytes,
+)
 from cartlore.sources.screening import refuse_invalid, screened
 from cartlore.sources.sinks import write_ordered_text
 from cartlore.sources.text import parsed_lines, read_text_lines
@@ -97,10 +103,10 @@ class TextRun:
 
         Returns ``[line_no, line, freq]``, numbered from 0.
         """
-        refuse_existing(self.spark, self._output(ITEMSET_OUTPUT))
-        lines = with_position(plain_itemset_lines(self.mined.itemsets), ["line"], "line_no")
-        lines.select("line").write.text(self._output(ITEMSET_OUTPUT))
-        create_marker(self.spark, self._itemset_marker)
+        with publishing(self.spark, self._output(ITEMSET_OUTPUT)) as draft:
+            lines = with_position(plain_itemset_lines(self.mined.itemsets), ["line"], "line_no")
+            lines.select("line").write.text(draft)
+            create_marker(self.spark, f"{draft}/{self._itemset_marker}")
         return lines.select("line_no", "line", "freq")
 
     def save_rules(self) -> DataFrame:
@@ -143,14 +149,14 @@ class TextRun:
 
     def _itemsets_are_due(self) -> bool:
         """Whether ``Freq`` is yet to be written. One that is not of these baskets is an error."""
-        if exists(self.spark, self._itemset_marker):
+        if exists(self.spark, f"{self._output(ITEMSET_OUTPUT)}/{self._itemset_marker}"):
             return False
         refuse_existing(self.spark, self._output(ITEMSET_OUTPUT))
         return True
 
     @property
     def _itemset_marker(self) -> str:
-        return f"{self._output(ITEMSET_OUTPUT)}/_MINED_{self._source}_{self.settings.min_support}"
+        return f"_MINED_{self._source}_{self.settings.min_support}"
 
     @cached_property
     def _store(self) -> ModelStore:

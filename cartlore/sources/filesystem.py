@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,22 @@ def refuse_existing(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"{path} already exists and will not be overwritten")
 
 
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden folder to write to, which becomes ``path`` once the block has succeeded.
+
+    A failure thus leaves no half-written output in the way of the next attempt.
+    """
+    refuse_existing(spark, path)
+    system, location = _resolve(spark, path)
+    folder = system.makeQualified(location).getParent().toString()
+    draft = f"{folder}/_{location.getName()}-{uuid.uuid4().hex}"
+    yield draft
+    refuse_existing(spark, path)
+    if not system.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"{draft} could not be renamed to {path}")
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, location = _resolve(spark, path)

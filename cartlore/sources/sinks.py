@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlore.sources.filesystem import publishing
+
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored, so that later steps do not compute it anew."""
@@ -15,4 +17,5 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def write_ordered_text(df: DataFrame, line: Column | str, order: str, path: str) -> None:
     """Write one line per row, so that the folder's files in name order follow ``order``."""
     text = F.col(line) if isinstance(line, str) else line
-    df.orderBy(order).select(text.cast("string")).write.text(path)
+    with publishing(df.sparkSession, path) as draft:
+        df.orderBy(order).select(text.cast("string")).write.text(draft)

@@ -3,6 +3,7 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartlore.cli import main
 from cartlore.jobs.settings import RunSettings
@@ -80,6 +81,24 @@ def test_a_run_stopped_after_the_itemsets_is_finished_without_mining(command, tm
     assert text_lines(tmp_path / "out" / "Rec") == RECOMMENDED
 
 
+@pytest.mark.parametrize("output", ["Freq", "Rec"])
+def test_a_run_stopped_while_writing_leaves_nothing_in_the_way(command, tmp_path, output):
+    write = DataFrameWriter.text
+
+    def write_and_crash(writer, path):
+        write(writer, path)
+        if output in path.removeprefix(f"file:{tmp_path}"):
+            raise Crash(path)
+
+    with patch.object(DataFrameWriter, "text", write_and_crash), pytest.raises(Crash):
+        command("run")
+    assert not (tmp_path / "out" / output).exists()
+    with no_mining():
+        assert command("run") == 0
+    assert text_lines(tmp_path / "out" / "Freq") == ITEMSETS
+    assert text_lines(tmp_path / "out" / "Rec") == RECOMMENDED
+
+
 def test_what_was_mined_from_other_baskets_or_thresholds_is_refused(command, tmp_path, caplog):
     assert command("mine") == 0
     assert command("recommend", "--min-support", "0.5") == 1
