@@ -7,9 +7,10 @@
    one of its buckets: usually one tile, instead of one row per band or per partner.
 4. Tiles verify their texts on the whole n-gram sets, so no link is below the threshold.
 
-No bucket is capped. To count the links in a group of n near copies takes n² comparisons, as
-matrix products spread over many tasks. Where only classes are wanted, such a crowd is first joined
-up block by block in linear time, and texts that are then connected are not compared.
+No bucket is capped. A crowd of near copies is first joined up in linear time, and the texts that
+this connects are not compared. Where links are counted, these are the texts so close to the
+crowd's common shingles that any two must be linked; all others still meet every candidate. Where
+only classes are wanted, it is enough that each block of the crowd meets its neighbours.
 """
 
 from __future__ import annotations
@@ -18,15 +19,16 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.llm.columns import first_row_per_group, stepwise, whole_text
-from cartlore.llm.kernels.shingles import sign, verify
+from cartlore.llm.kernels.shingles import near_centre, sign, verify
 from cartlore.llm.links import compare_in_tiles, with_classes
 from cartlore.operators.components import connected_components
 from cartlore.plans.materialize import checkpoint, union_all
-from cartlore.plans.sizing import Measured, lookup, measured
+from cartlore.plans.sizing import lookup, measured
 
 
 @dataclass(frozen=True)
@@ -87,9 +89,14 @@ class JaccardJoin:
         shared = _in_shared_buckets(nodes)
         homes = shared.groupBy("node", "n_bytes").agg(F.min("home").alias("home"))
         placed, tallies = self._in_blocks(homes), []
-        if not counts_links and (crowds := self._crowd_routes(placed)).n_rows:
-            tallies.append(checkpoint(self._verified(docs, nodes, crowds.rows)))
-            joined = connected_components(tallies[0].select("node", "relative"))
+        crowds = measured(placed.where(F.col("n_blocks") > self.crowd_blocks))
+        if crowds.n_rows:
+            if counts_links:
+                tallies.append(self._cliques(docs, nodes, crowds.rows.select("node", "block")))
+                joined = tallies[0].selectExpr("node", "relative AS component")
+            else:
+                tallies.append(checkpoint(self._verified(docs, nodes, _ring_routes(crowds.rows))))
+                joined = connected_components(tallies[0].select("node", "relative"))
             home = F.nvl2("component", F.xxhash64("component", F.lit(0)), "home")
             placed = self._in_blocks(homes.join(joined, "node", "left").withColumn("home", home))
         tallies.append(self._verified(docs, nodes, _routes(shared, placed)))
@@ -120,17 +127,24 @@ class JaccardJoin:
         parted = sized.withColumn("part", F.pmod(F.xxhash64("home", "node"), "n_blocks"))
         return parted.withColumn("block", F.xxhash64("home", "part"))
 
-    def _crowd_routes(self, placed: DataFrame) -> Measured:
-        """``[node, block, partners]`` that take each block of a crowd to its two neighbours."""
-        ring = (F.expr(f"xxhash64(home, pmod(part + {step}, n_blocks))") for step in (-1, 0, 1))
-        partners = F.array_distinct(F.array(*ring)).alias("partners")
-        crowded = placed.where(F.col("n_blocks") > self.crowd_blocks)
-        return measured(crowded.select("node", "block", partners))
+    def _cliques(self, docs: DataFrame, nodes: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The tallies of the links among those ``[node, block]`` that lie near the same centre."""
+        find = partial(near_centre, self.n_words, self.threshold)
+
+        def members_of(block: pa.Table) -> pa.Table:
+            return find(block)
+
+        by_block = _with_texts(docs, nodes, blocks).groupBy("block")
+        members = by_block.applyInArrow(members_of, "node binary, copies long, centre binary")
+        members = checkpoint(members)
+        cliques = members.groupBy("centre").agg(
+            F.min("node").alias("relative"), F.sum("copies").alias("size")
+        )
+        tallies = members.join(lookup(cliques), "centre").where("size > copies")
+        return tallies.selectExpr("node", "relative", "size - copies AS n_links")
 
     def _verified(self, docs: DataFrame, nodes: DataFrame, routes: DataFrame) -> DataFrame:
-        wanted = nodes.select("node", "copies", "key").join(routes, "node")
-        texts = docs.select(_row_key(), whole_text().alias("text")).join(lookup(wanted), "key")
-        members = texts.distinct().select(
+        members = _with_texts(docs, nodes, routes).select(
             "node", "copies", "text", "block", F.explode("partners").alias("partner")
         )
         return compare_in_tiles(members, partial(verify, self.n_words, self.threshold))
@@ -141,6 +155,13 @@ def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
+def _with_texts(docs: DataFrame, nodes: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add to one row per ``node`` its ``text`` and its number of ``copies``."""
+    wanted = nodes.select("node", "copies", "key").join(chosen, "node")
+    texts = docs.select(_row_key(), whole_text().alias("text")).join(lookup(wanted), "key")
+    return texts.distinct()
+
+
 def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
     """``[bucket, node, n_bytes, home]`` for the buckets that hold more than one node."""
     entries = nodes.select("node", "n_bytes", F.explode("bands").alias("bucket"))
@@ -150,6 +171,12 @@ def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
     return checkpoint(entries.join(lookup(buckets.where("size > 1").drop("size")), "bucket"))
 
 
+def _ring_routes(crowds: DataFrame) -> DataFrame:
+    """``[node, block, partners]`` that take each block of a crowd to its two neighbours."""
+    ring = (F.expr(f"xxhash64(home, pmod(part + {step}, n_blocks))") for step in (-1, 0, 1))
+    return crowds.select("node", "block", F.array_distinct(F.array(*ring)).alias("partners"))
+
+
 def _routes(shared: DataFrame, placed: DataFrame) -> DataFrame:
     """``[node, block, partners]``: the blocks in which each node has a candidate."""
     blocks = placed.drop("n_bytes", "n_blocks", "part")

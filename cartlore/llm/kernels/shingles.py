@@ -46,9 +46,7 @@ def sign(n_words: int, n_bands: int, n_rows: int, texts: pa.Array) -> pa.StructA
 
 def verify(n_words: int, threshold: float, tile: pa.Table, left: slice, right: slice) -> pa.Table:
     """Tally the links between two ranges of a tile's texts by their whole shingle sets."""
-    counts, hashes = shingles_of(whole(tile["text"]), n_words)
-    cells = np.sort(np.unique(hashes, return_inverse=True)[1] * len(tile) + owners(counts))
-    shingle, text = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(tile))
+    _, shingle, text = _shingle_sets(whole(tile["text"]), n_words)
     sizes = np.bincount(text)
     common = _overlaps(shingle, text, left, right)
     linked = common / (sizes[left, None] + sizes[right] - common) >= threshold
@@ -58,6 +56,31 @@ def verify(n_words: int, threshold: float, tile: pa.Table, left: slice, right: s
     return tally.summary()
 
 
+def near_centre(n_words: int, threshold: float, block: pa.Table) -> pa.Table:
+    """``[node, copies, centre]`` of texts that are linked with all others of the same ``centre``.
+
+    The centre is a digest of the c shingles that most of the block's texts hold. Two texts that
+    together lack m of them and hold e others are at least (c - m) / (c + e) similar. So it is
+    enough that each would reach the threshold with twice its own m and e.
+    """
+    hashes, shingle, text = _shingle_sets(whole(block["text"]), n_words)
+    is_central = 2 * np.bincount(shingle) > len(block)
+    size, held = is_central.sum(), np.bincount(text, is_central[shingle])
+    lacking, extra = size - held, np.bincount(text) - held
+    is_near = (size - 2 * lacking) / (size + 2 * extra) >= threshold
+    near = block.select(["node", "copies"]).filter(is_near)
+    centre = hashlib.sha256(hashes[is_central]).digest()[:16]
+    return near.append_column("centre", pa.repeat(centre, len(near)))
+
+
+def _shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different hashes, ascending, and the different pairs of a hash's and a text's number."""
+    counts, hashes = shingles_of(texts, n_words)
+    hashes, numbers = np.unique(hashes, return_inverse=True)
+    cells = np.sort(numbers * len(texts) + owners(counts))
+    return hashes, *np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))
+
+
 def _overlaps(shingle: np.ndarray, text: np.ndarray, left: slice, right: slice) -> np.ndarray:
     """The shingles that each left text shares with each other, right one. ``shingle`` ascends."""
     is_shared = np.bincount(shingle) > 1

@@ -54,6 +54,12 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, block_texts):
     assert rows_of(found, *columns) == Counter(expected_classes(ROWS))
 
 
+def test_a_crowd_with_near_and_far_members_has_the_links_of_all_pairs(spark):
+    found = JaccardJoin(block_texts=7, crowd_blocks=1).classes(doc_frame(spark, ROWS))
+    columns = "doc_id", "n_links", "class_id", "kept"
+    assert rows_of(found, *columns) == Counter(expected_classes(ROWS))
+
+
 def test_one_row_of_each_class_stays(spark):
     kept = JaccardJoin(block_texts=7, crowd_blocks=2).drop_near_copies(doc_frame(spark, ROWS))
     assert kept.columns == ["doc_id", "text", *CLASHING]
@@ -69,6 +75,29 @@ def test_a_crowd_of_near_copies_is_dropped_without_comparing_all_its_pairs(spark
     assert sum(call.args[0].count() for call in comparing.call_args_list) <= 4 * len(crowd)
 
 
+def test_the_links_of_a_tight_crowd_are_counted_without_comparing_its_pairs(spark):
+    crowd = [(n, edited(prose("crowd", 200), n % 800, 1)) for n in range(900)]
+    with patch.object(jaccard_join, "compare_in_tiles", wraps=compare_in_tiles) as comparing:
+        found = JaccardJoin(block_texts=20).classes(doc_frame(spark, crowd))
+    assert rows_of(found, "class_id", "n_links") == {(0, 899): 900}
+    assert sum(call.args[0].count() for call in comparing.call_args_list) <= 4 * len(crowd)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_any_two_texts_near_one_centre_are_linked(threshold):
+    texts = [edited(numbers(0, 300), n, n % 12) + " more" * (n % 3) for n in range(120)]
+    block = pa.table({"text": texts, "node": range(120), "copies": [1] * 120})
+    near = block.take(shingles.near_centre(5, threshold, block)["node"])
+    assert 10 < len(near) < len(block)
+    tally = shingles.verify(5, threshold, near, slice(0, len(near)), slice(0, len(near)))
+    assert tally["n_links"].to_pylist() == [len(near) - 1] * len(near)
+
+
+def test_unrelated_texts_have_no_centre():
+    block = pa.table({"text": ["", "one", "another"], "node": range(3), "copies": [1] * 3})
+    assert not len(shingles.near_centre(5, 0.8, block))
+
+
 @pytest.mark.parametrize("recall", [0.9, 0.999])
 def test_the_bands_reach_the_recall_at_the_threshold(recall):
     join, n_pairs = JaccardJoin(recall=recall), 3_000
