@@ -8,31 +8,56 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartlore.kernels.lists import flatten, owners
-from cartlore.llm.kernels.text import OTHER, SPACE, as_lists, split_words, sums_by_list, word_hashes
+from cartlore.kernels.lists import flatten, numbered, owners
+from cartlore.llm.kernels.text import (
+    OTHER,
+    SPACE,
+    as_lists,
+    bounds_of,
+    split_words,
+    sums_by_list,
+    word_hashes,
+)
 
 # The beginnings of a word of these lengths are terms too, which its inflections share.
 STEM_LENGTHS = (4, 5, 6, 8)
 TERM_BITS = 31
 
 
-def terms_of(vocabulary: pa.Array | None, texts: pa.Array) -> pa.ListArray:
-    """The different terms of each text: their hashes, or their places in a vocabulary of hashes.
+def terms_of(vocabulary: np.ndarray | None, texts: pa.Array) -> pa.ListArray:
+    """The different terms of each text: their hashes, or their places in a sorted vocabulary.
 
     Words and stems have even hashes. That one recurs is a term too, with the next odd number.
     """
     words = split_words(texts, [SPACE, OTHER])
-    n_terms, terms = flatten(_terms_of_words(vocabulary, words.distinct).take(words.sequence))
+    n_terms, terms = flatten(_terms_of_words(words.distinct).take(words.sequence))
     found = np.sort(np.repeat(owners(words.lengths), n_terms) << TERM_BITS | terms.to_numpy())
     found += np.diff(found, prepend=-1) == 0
     found = found[np.diff(found, prepend=-1) > 0]
     text, term = found >> TERM_BITS, (found & (1 << TERM_BITS) - 1).astype(np.int32)
     if vocabulary is not None:
-        term = pc.index_in(term, vocabulary).fill_null(-1).to_numpy()
+        term = _places_in(vocabulary, term)
     return as_lists(term[term >= 0], np.bincount(text[term >= 0], minlength=len(texts)))
 
 
-def _terms_of_words(vocabulary: pa.Array | None, words: pa.Array) -> pa.ListArray:
+def only_terms(examples: pa.ListArray, wanted: np.ndarray) -> pa.ListArray:
+    """Each text with those of its terms that are true in ``wanted``."""
+    lengths, term = flatten(examples)
+    kept = wanted[term.to_numpy()]
+    n_kept = np.diff(np.searchsorted(np.flatnonzero(kept), bounds_of(lengths)))
+    return as_lists(term.filter(kept), n_kept)
+
+
+def _places_in(vocabulary: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The place of each term, or -1. Each different one is looked up once, in ascending order."""
+    distinct, number = numbered(pa.array(terms))
+    place = np.searchsorted(vocabulary, distinct.to_numpy()).astype(np.int32)
+    known = place < len(vocabulary)
+    known[known.copy()] = vocabulary[place[known]] == distinct.to_numpy()[known]
+    return np.where(known, place, -1)[number]
+
+
+def _terms_of_words(words: pa.Array) -> pa.ListArray:
     lengths = pc.utf8_length(words).to_numpy()
     exists = lengths[:, None] > (0, *STEM_LENGTHS)
     hashes = np.zeros(exists.shape, np.uint64)
@@ -41,9 +66,6 @@ def _terms_of_words(vocabulary: pa.Array | None, words: pa.Array) -> pa.ListArra
         stems = pc.utf8_slice_codeunits(words.filter(exists[:, column]), 0, length)
         hashes[exists[:, column], column] = word_hashes(stems)
     terms = (hashes >> 64 - TERM_BITS).astype(np.int32) & ~1
-    if vocabulary is not None:
-        known = pc.is_in(terms[exists], pc.bit_wise_and(vocabulary, np.int32(~1)))
-        exists[exists.copy()] = known.to_numpy(zero_copy_only=False)
     return as_lists(terms[exists], exists.sum(axis=1))
 
 
@@ -51,52 +73,79 @@ def _terms_of_words(vocabulary: pa.Array | None, words: pa.Array) -> pa.ListArra
 class FactorizationMachine:
     """Log odds as a bias, a weight per term, and the dot product of the factors of each pair.
 
-    The first ``n_telling`` terms of the vocabulary have the value 1 where present. The others are
-    context, and together have unit length in a text, so that long texts do not drown in it.
+    A term that is present has its ``strength``, from 0 to 1, as its value. No value is less than
+    that which gives all terms of the text unit length, so each counts and long texts do not drown.
+    ``factors`` has a column per term.
     """
 
-    vocabulary: pa.Array
-    n_telling: int
+    vocabulary: np.ndarray
+    strengths: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The probability of the label 1 for each text."""
-        return pa.array(self._forward(terms_of(self.vocabulary, texts))[0])
+        return pa.array(self.predict(terms_of(self.vocabulary, texts)))
+
+    def predict(self, examples: pa.ListArray) -> np.ndarray:
+        """The probability of the label 1 for each list of places in the vocabulary."""
+        return self._forward(examples)[0]
 
     def fit(
         self, examples: pa.ListArray, labels: np.ndarray, n_steps: int, penalty: float
     ) -> None:
-        """Lower the log loss plus ``penalty / 2`` times the squared parameters, by AdaGrad."""
+        """Lower the log loss plus ``penalty / 2`` times the squared parameters, by AdaGrad.
+
+        A term's penalty is shared among its texts, so a step touches only the terms of its batch.
+        """
         random, rate, batch_size = np.random.default_rng(0), 0.5, min(len(labels), 256)
-        decay = penalty * batch_size / len(labels)
-        bias_energy, weight_energy, factor_energy = 1.0, 0.01, 1.0
+        n_texts = np.zeros(len(self.weights))
+        np.add.at(n_texts, examples.flatten().to_numpy(), 1.0)
+        slots, bias_energy = np.zeros(len(self.weights), np.intp), 1.0
+        weight_energy, factor_energy = np.full_like(self.weights, 0.01), np.ones_like(self.factors)
         for _ in range(n_steps):
             batch = random.choice(len(labels), batch_size, replace=False)
-            predicted, text, term, value, pulled = self._forward(examples.take(batch))
+            predicted, lengths, term, value, pulled = self._forward(examples.take(batch))
             errors = predicted - labels[batch]
-            blame = errors[text] * value
-            on_weights = np.bincount(term, blame, len(self.weights)) + decay * self.weights
-            on_factors = decay * self.factors + np.column_stack(
-                [np.bincount(term, blame * pull, len(self.weights)) for pull in pulled.T]
-            )
+            blame = errors.repeat(lengths) * value
+            is_seen = np.zeros(len(slots), bool)
+            is_seen[term] = True
+            seen = np.flatnonzero(is_seen)
+            slots[seen] = np.arange(len(seen))
+            slot = slots.take(term)
+            decay = penalty * np.bincount(slot) / n_texts[seen]
             bias_energy += errors.sum() ** 2
-            weight_energy += on_weights**2
-            factor_energy += on_factors**2
             self.bias -= rate * errors.sum() / bias_energy**0.5
-            self.weights -= rate * on_weights / weight_energy**0.5
-            self.factors -= rate / 5 * on_factors / factor_energy**0.5
+            _descend(self.weights, weight_energy, seen, np.bincount(slot, blame), decay, rate)
+            for factor, energy, pull in zip(self.factors, factor_energy, pulled):
+                _descend(factor, energy, seen, np.bincount(slot, blame * pull), decay, rate / 5)
 
-    def _forward(self, examples: pa.ListArray) -> tuple[np.ndarray, ...]:
-        """Probabilities; then for each present term its text, number, value and others' factors."""
+    def _forward(self, examples: pa.ListArray) -> tuple:
+        """Each text's probability and length; each present term's place, value, others' factors."""
         lengths, term = flatten(examples)
-        text, term = owners(lengths), term.to_numpy()
-        is_context = term >= self.n_telling
-        n_context = np.bincount(text[is_context], minlength=len(lengths)).clip(1)
-        value = np.where(is_context, (n_context**-0.5)[text], 1.0)
-        own = self.factors[term] * value[:, None]
-        others = sums_by_list(own, lengths)[text] - own
-        effects = self.weights[term] * value + np.einsum("ij,ij->i", own, others) / 2
-        log_odds = self.bias + sums_by_list(effects, lengths)
-        return (1 + np.tanh(log_odds / 2)) / 2, text, term, value, others
+        term = term.to_numpy().astype(np.intp)
+        least = (lengths.clip(1) ** -0.5).astype(np.float32)
+        value = np.maximum(self.strengths.take(term), least.repeat(lengths))
+        effects, others = self.weights.take(term) * value, []
+        for factor in self.factors:
+            own = factor.take(term) * value
+            others.append(sums_by_list(own, lengths).repeat(lengths) - own)
+            effects += own * others[-1] / 2
+        log_odds = self.bias + sums_by_list(effects, lengths).astype(float)
+        return (1 + np.tanh(log_odds / 2)) / 2, lengths, term, value, others
+
+
+def _descend(
+    parameters: np.ndarray,
+    energy: np.ndarray,
+    seen: np.ndarray,
+    on_loss: np.ndarray,
+    decay: np.ndarray,
+    rate: float,
+) -> None:
+    """One step of AdaGrad for the parameters at the places ``seen``."""
+    before = parameters.take(seen)
+    gradient = (on_loss + decay * before).astype(np.float32)
+    energy[seen] = spent = energy.take(seen) + gradient**2
+    parameters[seen] = before - rate * gradient / np.sqrt(spent)

@@ -4,8 +4,9 @@ Besides a weight, each term has a few factors, whose dot product with those of a
 the effect of the two together. So the model can learn that an insult is toxic beside the mention
 of a group and harmless beside that of a printer, which no sum of weights can express.
 
-Spark counts the terms of a bounded sample of labelled texts and picks the vocabulary. The fitted
-model travels with the tasks, which score whole texts where they lie, without a shuffle.
+Every term of a bounded sample of labelled texts gets a weight and factors. The evidence for a term,
+alone or beside any other, decides how firmly they are held near zero. The fitted model travels
+with the tasks, which score whole texts where they lie, without a shuffle.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 
 from cartlore.kernels.lists import whole
 from cartlore.llm.columns import stepwise, whole_text
-from cartlore.llm.kernels.factorization import FactorizationMachine, terms_of
+from cartlore.llm.kernels.evidence import joint_evidence, own_evidence
+from cartlore.llm.kernels.factorization import FactorizationMachine, only_terms, terms_of
 from cartlore.llm.training import labelled_sample
-from cartlore.plans.materialize import checkpoint
 
 # The G statistic from which a term tells the labels apart; chance reaches it once in 50,000.
 MIN_EVIDENCE = 18.2
@@ -49,58 +50,58 @@ def train_toxicity(
     labels: DataFrame,
     max_texts: int = 20_000,
     max_bytes: int = 256 << 20,
-    n_telling: int = 20_000,
-    n_context: int = 200,
     n_factors: int = 4,
     n_steps: int = 600,
     penalty: float = 0.1,
 ) -> ToxicityModel:
     """Fit a model to the documents with a row ``[doc_id, toxic]`` of 0 or 1 in ``labels``.
 
-    It learns from a sample of at most ``max_texts`` texts and ``max_bytes``. Its vocabulary has
-    up to ``n_telling`` terms that go with toxic texts by themselves, and the ``n_context`` most
-    common others, which may matter in pairs. Without any labelled text, all scores are 0.1.
+    It learns from a sample of at most ``max_texts`` texts and ``max_bytes``, and from all terms
+    in them. Without any labelled text, all scores are 0.1.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     sample = labelled_sample(docs, labels, max_texts, max_bytes)
-    n_texts, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    telling, context = _vocabulary(sample, n_texts, n_toxic, n_telling, n_context)
-    vocabulary = pa.array(telling + context, pa.int32())
+    hashes = stepwise(partial(terms_of, None), "array<int>")("text")
+    distinct = sample.select(F.explode(hashes).alias("term")).distinct()
+    vocabulary = np.sort(distinct.toArrow()["term"].to_numpy())
+    terms = stepwise(partial(terms_of, vocabulary), "array<int>")("text").alias("terms")
+    examples = sample.select(terms, "label", F.xxhash64("text", "label").alias("lot"))
+    examples = examples.toArrow().sort_by("lot")
+    terms, toxic = whole(examples["terms"]), examples["label"].to_numpy()
+    return ToxicityModel(_fitted(vocabulary, terms, toxic, n_factors, n_steps, penalty))
+
+
+def _fitted(
+    vocabulary: np.ndarray,
+    examples: pa.ListArray,
+    labels: np.ndarray,
+    n_factors: int,
+    n_steps: int,
+    penalty: float,
+) -> FactorizationMachine:
+    """Fit the plainly toxic terms, find what explains the remaining errors, then fit all terms.
+
+    Gradients alone do not find a pair among the hundreds of other terms in each of its texts.
+    """
+    n_terms, n_toxic = len(vocabulary), labels.sum()
     machine = FactorizationMachine(
         vocabulary,
-        len(telling),
-        bias=math.log((n_toxic + 0.1) / (n_texts - n_toxic + 0.9)),
-        weights=np.zeros(len(vocabulary)),
-        factors=np.random.default_rng(0).normal(0, 0.01, (len(vocabulary), n_factors)),
-    )
-    if 0 < n_toxic < n_texts:
-        terms = stepwise(partial(terms_of, vocabulary), "array<int>")("text").alias("terms")
-        examples = sample.select(terms, "label", F.xxhash64("text", "label").alias("lot"))
-        examples = examples.toArrow().sort_by("lot")
-        machine.fit(whole(examples["terms"]), examples["label"].to_numpy(), n_steps, penalty)
-    return ToxicityModel(machine)
-
-
-def _vocabulary(
-    sample: DataFrame, n_texts: int, n_toxic: int, n_telling: int, n_context: int
-) -> tuple[list[int], list[int]]:
-    """The hashes of the telling terms and of the context terms."""
-    terms = stepwise(partial(terms_of, None), "array<int>")("text")
-    counts = (
-        sample.select(F.explode(terms).alias("term"), "label")
-        .groupBy("term")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+        strengths=np.ones(n_terms, np.float32),
+        bias=math.log((n_toxic + 0.1) / (len(labels) - n_toxic + 0.9)),
+        weights=np.zeros(n_terms, np.float32),
+        factors=np.zeros((n_factors, n_terms), np.float32),
     )
-    n, toxic = F.col("n"), F.col("toxic")
-    apart = _log_likelihood(toxic, n) + _log_likelihood(n_toxic - toxic, n_texts - n)
-    evidence = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_texts)))
-    counts = checkpoint(counts.where(n > 1).withColumn("evidence", evidence))
-    tells = (F.col("evidence") >= MIN_EVIDENCE) & (toxic * n_texts > n * n_toxic)
-    telling = counts.where(tells).orderBy(F.desc("evidence"), "term").limit(n_telling)
-    context = counts.where(~tells).orderBy(F.desc("n"), "term").limit(n_context)
-    return [row.term for row in telling.collect()], [row.term for row in context.collect()]
-
-
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    """Of so many hits in so many trials, at their own rate."""
-    return sum(F.when(k > 0, k * F.log(k / trials)).otherwise(0) for k in (hits, trials - hits))
+    if 0 < n_toxic < len(labels):
+        alone = own_evidence(examples, labels, n_terms)
+        plain = only_terms(examples, alone >= MIN_EVIDENCE)
+        machine.fit(plain, labels, n_steps, penalty)
+        joint = joint_evidence(examples, labels, machine.predict(plain), n_terms, MIN_EVIDENCE)
+        machine.strengths[:] = _strengths(np.maximum(alone, joint))
+        machine.factors[:] = np.random.default_rng(0).normal(0, 0.01, machine.factors.shape)
+        machine.fit(examples, labels, n_steps, penalty)
+    return machine
+
+
+def _strengths(evidence: np.ndarray) -> np.ndarray:
+    """Full strength for the terms that tell the labels apart."""
+    return evidence >= MIN_EVIDENCE

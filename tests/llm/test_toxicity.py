@@ -55,6 +55,18 @@ def test_pairs_are_learned_whose_words_say_nothing_alone(spark):
     assert held_out_accuracy(spark, texts, labels)[1] >= 0.95
 
 
+def test_pairs_of_uncommon_words_are_learned_in_texts_of_full_length(spark):
+    rng, texts, labels = random.Random(1), [], []
+    for _ in range(2400):
+        is_insult, is_group = rng.random() < 0.5, rng.random() < 0.5
+        pair = map(rng.choice, (INSULTS if is_insult else PRAISE, GROUPS if is_group else THINGS))
+        # Hundreds of these words are in more texts than any word of a pair.
+        filler = (f"w{word}" for word in rng.sample(range(600), 250))
+        texts.append(" ".join([*pair, *filler]))
+        labels.append(int(is_insult == is_group))
+    assert held_out_accuracy(spark, texts, labels)[1] >= 0.95
+
+
 def test_odd_rows_are_scored_where_they_lie_and_keep_their_columns(spark, insult_model):
     kept = insult_model[0].drop_toxic(doc_frame(spark, [*ODD_ROWS, (1, "vile, dim")]), 0.3)
     assert kept.columns == ["doc_id", "text", *CLASHING]
