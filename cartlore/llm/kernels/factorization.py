@@ -22,6 +22,9 @@ from cartlore.llm.kernels.text import (
 # The beginnings of a word of these lengths are terms too, which its inflections share.
 STEM_LENGTHS = (4, 5, 6, 8)
 TERM_BITS = 31
+# What the values of a text's terms add up to if none has any strength. If it grew with the text,
+# their factors would stand in for the weight of an insult, which is then missed among new words.
+BACKGROUND_TOTAL = 2
 
 
 def terms_of(vocabulary: np.ndarray | None, texts: pa.Array) -> pa.ListArray:
@@ -74,7 +77,7 @@ class FactorizationMachine:
     """Log odds as a bias, a weight per term, and the dot product of the factors of each pair.
 
     A term that is present has its ``strength``, from 0 to 1, as its value. No value is less than
-    that which gives all terms of the text unit length, so each counts and long texts do not drown.
+    an even share of ``BACKGROUND_TOTAL``, so every term counts and long texts do not drown.
     ``factors`` has a column per term.
     """
 
@@ -125,7 +128,7 @@ class FactorizationMachine:
         """Each text's probability and length; each present term's place, value, others' factors."""
         lengths, term = flatten(examples)
         term = term.to_numpy().astype(np.intp)
-        least = (lengths.clip(1) ** -0.5).astype(np.float32)
+        least = (BACKGROUND_TOTAL / lengths.clip(BACKGROUND_TOTAL)).astype(np.float32)
         value = np.maximum(self.strengths.take(term), least.repeat(lengths))
         effects, others = self.weights.take(term) * value, []
         for factor in self.factors:

@@ -26,8 +26,10 @@ from cartlore.llm.kernels.evidence import joint_evidence, own_evidence
 from cartlore.llm.kernels.factorization import FactorizationMachine, only_terms, terms_of
 from cartlore.llm.training import labelled_sample
 
-# The G statistic from which a term tells the labels apart; chance reaches it once in 50,000.
-MIN_EVIDENCE = 18.2
+# The G statistic from which a term is plainly toxic; chance reaches it once in 50,000.
+PLAIN_EVIDENCE = 18.2
+# Below this one, which chance reaches once in 200, a term's effect is shrunk steeply.
+WEAK_EVIDENCE = 8
 
 
 @dataclass(frozen=True)
@@ -93,9 +95,9 @@ def _fitted(
     )
     if 0 < n_toxic < len(labels):
         alone = own_evidence(examples, labels, n_terms)
-        plain = only_terms(examples, alone >= MIN_EVIDENCE)
+        plain = only_terms(examples, alone >= PLAIN_EVIDENCE)
         machine.fit(plain, labels, n_steps, penalty)
-        joint = joint_evidence(examples, labels, machine.predict(plain), n_terms, MIN_EVIDENCE)
+        joint = joint_evidence(examples, labels, machine.predict(plain), n_terms, PLAIN_EVIDENCE)
         machine.strengths[:] = _strengths(np.maximum(alone, joint))
         machine.factors[:] = np.random.default_rng(0).normal(0, 0.01, machine.factors.shape)
         machine.fit(examples, labels, n_steps, penalty)
@@ -103,5 +105,5 @@ def _fitted(
 
 
 def _strengths(evidence: np.ndarray) -> np.ndarray:
-    """Full strength for the terms that tell the labels apart."""
-    return evidence >= MIN_EVIDENCE
+    """From 0 up to 1 for plain evidence; very low for the weak kind that chance gives to many."""
+    return (evidence / PLAIN_EVIDENCE).clip(0, 1) * (evidence / WEAK_EVIDENCE).clip(0, 1) ** 6

@@ -67,6 +67,16 @@ def test_pairs_of_uncommon_words_are_learned_in_texts_of_full_length(spark):
     assert held_out_accuracy(spark, texts, labels)[1] >= 0.95
 
 
+def test_an_insult_seen_in_only_three_texts_is_learned(spark):
+    insults = [*INSULTS * 15, *["blorf"] * 3]
+    texts = [f"{prose(n, 80)} {word}" for n, word in enumerate(insults + [""] * 352)]
+    labels = label_frame(spark, [(n, int(n < len(insults))) for n in range(len(texts))])
+    model = train_toxicity(doc_frame(spark, enumerate(texts)), labels)
+    unseen = [prose(n, 80) for n in range(1000, 1020)]
+    assert max(scores_of(spark, model, unseen)) < 0.3
+    assert min(scores_of(spark, model, [f"{text} blorf" for text in unseen])) >= 0.3
+
+
 def test_odd_rows_are_scored_where_they_lie_and_keep_their_columns(spark, insult_model):
     kept = insult_model[0].drop_toxic(doc_frame(spark, [*ODD_ROWS, (1, "vile, dim")]), 0.3)
     assert kept.columns == ["doc_id", "text", *CLASHING]
