@@ -16,9 +16,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.operators.mining import mine_itemsets
+from cartlore.operators.lattice import leave_one_out, next_candidates
+from cartlore.operators.support import count_occurring
 from cartlore.plans.limits import INLINE_ITEMS
-from cartlore.plans.materialize import checkpoint, summarized
+from cartlore.plans.materialize import checkpoint, summarized, union_all
 from cartlore.plans.sizing import lookup, measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -86,14 +87,15 @@ def mine_url_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.9,
     min_count: int = 5,
-    max_tokens: int = 4,
+    max_tokens: int | None = None,
 ) -> DataFrame:
     """``[tokens, verdict, confidence, n_urls]`` from all rows ``[url, verdict]``.
 
     A rule needs the share ``min_support`` of the different labelled URLs, and ``min_count`` of
     them. It must reach ``min_confidence``, and be more confident than with any one token less,
-    or than none at all. It has up to ``max_tokens``, where tokens that always occur together
-    count as one. Rows with a null are skipped, and repeated ones count once.
+    or than none at all. It may have any length unless ``max_tokens`` is given, for which tokens
+    that always occur together count as one. Rows with a null are skipped, and repeated ones
+    count once.
     """
     urls = labelled.select("url", "verdict").dropna().distinct()
     urls = measured(urls.select(F.xxhash64("url", "verdict").alias("id"), "verdict", "url"))
@@ -105,7 +107,7 @@ def mine_url_rules(
         .groupBy("id", "verdict")
         .agg(F.array_append(F.collect_list("token"), F.col("verdict")).alias("items"))
     )
-    itemsets = _frequent_itemsets(baskets, needed, max_tokens + 1)
+    itemsets = _frequent_itemsets(baskets, needed, max_tokens)
     shares = urls.rows.groupBy("verdict").agg((F.count("*") / urls.n_rows).alias("confidence"))
     rules = _class_rules(itemsets, shares, min_confidence)
     tokens = F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens")
@@ -180,28 +182,64 @@ def _token_bundles(uses: DataFrame, min_count: int) -> DataFrame:
     return named.select("token", "tokens")
 
 
-def _frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
-    """``[items, freq]``. If very long sets could be frequent, from a miner that stops at a size."""
+def _frequent_itemsets(baskets: DataFrame, min_count: int, max_tokens: int | None) -> DataFrame:
+    """``[items, freq]``. If very long sets could be frequent, only those that rules depend on."""
     n_long = F.count_if(F.size("items") > MAX_GROWN_TOKENS)
-    baskets, n = summarized(baskets.select("items"), baskets=F.count("*"), long=n_long)
+    baskets = baskets.select(F.sort_array("items").alias("items"))
+    baskets, n = summarized(baskets, baskets=F.count("*"), long=n_long)
     if n.baskets < min_count:
         return baskets.withColumn("freq", F.lit(0).cast("long")).limit(0)
     if n.long >= min_count:
-        return mine_itemsets(baskets, 0, min_count=min_count, max_size=max_size, cache_input=False)
+        return _improving_itemsets(baskets, min_count, max_tokens)
     grown = FPGrowth(minSupport=(min_count - 0.5) / n.baskets).fit(baskets).freqItemsets
-    short = grown.where(F.size("items") <= max_size)
-    return checkpoint(short.withColumn("items", F.sort_array("items")))
+    if max_tokens is not None:
+        grown = grown.where(F.size("items") <= max_tokens + 1)
+    return checkpoint(grown.withColumn("items", F.sort_array("items")))
 
 
-def _class_rules(itemsets: DataFrame, shares: DataFrame, min_confidence: float) -> DataFrame:
-    """``[items, verdict, confidence, n_urls]``, given the ``shares`` of the verdicts overall."""
+def _improving_itemsets(baskets: DataFrame, min_count: int, max_tokens: int | None) -> DataFrame:
+    """``[items, freq]`` of rules, with and without their verdict, grown while confidence can rise.
+
+    A token raises a rule's confidence only by excluding a URL of the other verdict. If it excludes
+    none, it excludes none in any longer rule either, so no rule is lost by stopping there.
+    """
+    tokens = baskets.select(F.explode("items").alias("token")).distinct()
+    verdict = F.explode(F.array(F.lit(ALLOW), F.lit(BLOCK))).alias("verdict")
+    tokens = tokens.where(~F.col("token").isin(ALLOW, BLOCK))
+    candidates = measured(tokens.select(verdict, F.array("token").alias("items")))
+    labelled = F.sort_array(F.array_append("items", F.col("verdict")))
+    found, growing = [], None
+    while candidates.n_rows:
+        wanted = candidates.rows.select(F.explode(F.array("items", labelled)).alias("items"))
+        counts = count_occurring(baskets, measured(wanted.distinct()))
+        found.append(checkpoint(counts.where(F.col("freq") >= min_count)))
+        if len(found) == max_tokens:
+            break
+        rules = _counted_rules(found[-1]).where("freq > n_urls")
+        rules = rules.selectExpr("verdict", "items", "freq - n_urls AS n_wrong")
+        if growing is not None:
+            shorter = growing.withColumnRenamed("items", "rest")
+            stalled = leave_one_out(rules).join(shorter, shorter.columns, "left_semi")
+            rules = rules.join(stalled, ["verdict", "items"], "left_anti")
+        growing = checkpoint(rules)
+        candidates = measured(next_candidates(growing, ["verdict"]))
+    return union_all(found)
+
+
+def _counted_rules(itemsets: DataFrame) -> DataFrame:
+    """``[items, verdict, n_urls, freq]``: the URLs with the items and verdict, and with any."""
     verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
     with_verdict = itemsets.select(
         F.array_except("items", verdicts).alias("items"),
         F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
         F.col("freq").alias("n_urls"),
     )
-    rules = with_verdict.join(itemsets, "items").selectExpr(
+    return with_verdict.join(itemsets, "items")
+
+
+def _class_rules(itemsets: DataFrame, shares: DataFrame, min_confidence: float) -> DataFrame:
+    """``[items, verdict, confidence, n_urls]``, given the ``shares`` of the verdicts overall."""
+    rules = _counted_rules(itemsets).selectExpr(
         "items", "verdict", "n_urls / freq AS confidence", "n_urls"
     )
     rivals = rules.selectExpr("items AS shorter", "verdict", "confidence AS rival").union(

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from cartlore.llm import url_filter
 from cartlore.llm.queries import LISTED_URL_RULES
 from cartlore.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_url_rules
 from cartlore.plans.limits import BROADCAST_VALUES, INLINE_ITEMS
@@ -103,6 +104,27 @@ def test_many_long_urls_that_differ_a_little_are_not_searched_through(spark):
     assert rows_of(rules.selectExpr("size(tokens)", "verdict")) == {(1, ALLOW): 1, (1, BLOCK): 41}
 
 
+@pytest.mark.parametrize("grown_tokens", [16, 0], ids=["FP-growth", "by size"])
+def test_a_rule_may_need_five_tokens(spark, monkeypatch, listed, grown_tokens):
+    monkeypatch.setattr(url_filter, "MAX_GROWN_TOKENS", grown_tokens)
+    paths = ["/".join(words) for size in range(6) for words in combinations("abcde", size)]
+    verdicts = {f"http://x.org/{path}/": BLOCK if path == paths[-1] else ALLOW for path in paths}
+    rows = [(f"{url}{n}", verdict) for url, verdict in verdicts.items() for n in range(5)]
+    rules = checkpoint(mine_url_rules(frame(spark, "url string, verdict string", rows)))
+    assert rows_of(rules) == {(tuple(f"path:{word}" for word in "abcde"), BLOCK, 1.0, 5): 1}
+    judged = filter_urls(page_frame(spark, verdicts), listed, rules)
+    assert rows_of(judged, "url", "verdict") == Counter(verdicts.items())
+
+
+def test_long_rules_stop_growing_once_no_token_excludes_a_counterexample(spark):
+    words = [a + b for a in "abcde" for b in "abcdefgh"]
+    rows = [(f"http://spam.org/?{'&'.join(set(words) - {word})}", BLOCK) for word in words]
+    rows += [(f"http://spam.org/?{'&'.join(words)}", ALLOW)]
+    rows += [(f"http://ham.org/{n}", ALLOW) for n in range(20)]
+    rules = mine_url_rules(frame(spark, "url string, verdict string", rows))
+    assert rows_of(rules.selectExpr("size(tokens)", "verdict")) == {(1, ALLOW): 1, (1, BLOCK): 41}
+
+
 @pytest.mark.parametrize("urls", [[], ["http://a.org/"]], ids=["no pages", "no labels"])
 def test_without_anything_to_learn_from_all_is_allowed(spark, listed, urls):
     judged = filter_urls(page_frame(spark, urls), listed.limit(0))
