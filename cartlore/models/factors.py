@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from cartlore.kernels.vectors import factor_solver
 from cartlore.models.neighbours import best_items
 from cartlore.operators.serving import most_popular_unheld
-from cartlore.plans.materialize import summarized, union_all
-from cartlore.plans.sizing import broadcast_if_small
+from cartlore.plans.limits import BROADCAST_VALUES, shuffle_partitions
+from cartlore.plans.materialize import checkpoint, summarized, union_all
+from cartlore.plans.sizing import split_outsized
 
 # How much more a purchase counts than its absence, and the penalty on a vector per purchase.
 BOOST, RIDGE = 2.0, 0.1
@@ -32,12 +34,14 @@ def recommend_by_factors(
     """
     if histories.isEmpty():
         return histories.selectExpr("user_id", "1 AS place", "item", "0D AS score")
-    noise = f"transform(sequence(1, {rank}), axis -> xxhash64(user_id, axis, {seed}) / pow(2, 64))"
-    start = histories.select("user_id").distinct().withColumn("vector", F.expr(noise))
+    # From a lambda over the join key, Spark would infer a filter that it cannot evaluate.
+    noise = [f"xxhash64(user_id, {axis}, {seed}) / pow(2, 64)" for axis in range(1, rank + 1)]
+    start = histories.select("user_id").distinct().withColumn("vector", _array_of(noise))
     users = _Factors(start, rank)
+    of_items, of_users = (_Purchases(histories, side, rank) for side in ("item", "user_id"))
     for _ in range(n_iterations):
-        items = users.best_partners(histories)
-        users = items.best_partners(histories)
+        items = users.best_partners(of_items)
+        users = items.best_partners(of_users)
     queries, held = (df.withColumnRenamed("user_id", "key") for df in (users.rows, histories))
     return best_items(queries, items.rows, held, k, rank).withColumnRenamed("key", "user_id")
 
@@ -54,6 +58,20 @@ def held_out_hits(
     return dict.fromkeys(lists, 0) | dict(hits.collect())
 
 
+class _Purchases:
+    """The ``rows`` of ``[user_id, item]``, to be added up for each value of one ``side``."""
+
+    def __init__(self, rows: DataFrame, side: str, rank: int):
+        self.rows, self.side, self._rank = rows, side, rank
+
+    @cached_property
+    def ordinary_and_hot(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows, parted by whether a value's vectors outweigh its sums from all tasks."""
+        limit = self._rank * shuffle_partitions(self.rows)
+        ordinary, hot = split_outsized(self.rows, self.side, F.count("*"), limit)
+        return (ordinary, None) if hot is None else (checkpoint(ordinary), checkpoint(hot))
+
+
 class _Factors:
     """Stored ``rows`` of a user or item and its ``vector``, with the sum of their products."""
 
@@ -63,20 +81,32 @@ class _Factors:
         self._products = [f"sum(double(vector[{a}]) * vector[{b}])" for a, b in pairs]
         self.rows, self._all = summarized(rows, n=F.count("*"), gram=_array_of(self._products))
 
-    def best_partners(self, histories: DataFrame) -> _Factors:
+    def best_partners(self, purchases: _Purchases) -> _Factors:
         """The factors of the other side that fit these best.
 
         The normal equations are plain sums, which Spark adds up before it shuffles. No task holds
         all users of a common item, or all items of a shared account.
         """
-        rank, (side,) = self._rank, histories.drop(self._key).columns
-        vectors = broadcast_if_small(self.rows, self._all.n * (rank + 1))
+        rank, side = self._rank, purchases.side
         sums = [*self._products, *(f"sum(vector[{axis}])" for axis in range(rank)), "count(*)"]
         solve = F.arrow_udf(factor_solver(self._all.gram, rank, BOOST, RIDGE), "array<float>")
-        partners = histories.join(vectors, self._key).groupBy(side)
-        equations = partners.agg(_array_of(sums).alias("sums"))
+        equations = union_all(
+            part.groupBy(side).agg(_array_of(sums).alias("sums")) for part in self._met(purchases)
+        )
         return _Factors(equations.select(side, solve("sums").alias("vector")), rank)
 
+    def _met(self, purchases: _Purchases) -> list[DataFrame]:
+        """The purchases with their ``vector``, in parts that share no value of the other side.
+
+        A shuffled join scatters a value's few purchases over as many tasks, whose sums would each
+        be several times the size of a vector. Those purchases are brought together first.
+        """
+        if self._all.n * (self._rank + 1) <= BROADCAST_VALUES.of(self.rows):
+            return [purchases.rows.join(F.broadcast(self.rows), self._key)]
+        vectors, (ordinary, hot) = self.rows.hint("merge"), purchases.ordinary_and_hot
+        together = ordinary.join(vectors, self._key).repartition(purchases.side)
+        return [together] if hot is None else [together, hot.join(vectors, self._key)]
+
 
 def _array_of(expressions: list[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")

@@ -2,8 +2,11 @@
 
 import logging
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 from cartlore.models import factors, neighbours
 from cartlore.models.acceptance import predict_acceptance
 from cartlore.models.segments import segment_profiles
+from cartlore.plans.limits import BROADCAST_VALUES
+from cartlore.plans.materialize import checkpoint
 from cartlore.queries import learned
 from cartlore.queries.common import CUTOFF
 from cartlore.sources.tables import read_baskets, read_profiles, read_table
@@ -90,6 +95,47 @@ def test_the_equations_of_a_hot_user_or_item_are_summed_before_the_shuffle(spark
     assert all("partial_sum" in plan and "collect_" not in plan for plan in plans)
 
 
+def test_factors_too_many_to_broadcast_give_the_same_recommendations(spark, limits):
+    rng = random.Random(2)
+    pairs = {(user, rng.randrange(40)) for user in range(60) for _ in range(5)}
+    pairs |= {pair for n in range(35) for pair in ((0, n), (n, 0))}
+    histories = checkpoint(frame(spark, "user_id long, item long", sorted(pairs)))
+
+    def scores():
+        found = factors.recommend_by_factors(histories, 3, rank=2, n_iterations=2)
+        return {row[:3]: row[3] for row in rows_of(found)}
+
+    expected = scores()
+    limits({BROADCAST_VALUES: 100})
+    assert scores() == pytest.approx(expected, rel=1e-4)
+
+
+FIRST_QUERY = """
+import sys
+from cartlore.models.factors import purchase_histories, recommend_by_factors
+from cartlore.plans.limits import BROADCAST_VALUES
+from cartlore.plans.materialize import checkpoint
+from tests.support.frames import start_session
+
+spark = start_session(f"{sys.argv[1]}/shared")
+spark.conf.set(BROADCAST_VALUES.setting, 20)
+spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+histories = checkpoint(purchase_histories(spark.read.parquet(f"{sys.argv[1]}/baskets")))
+recommend_by_factors(histories, 1, rank=2, n_iterations=1).write.parquet(f"{sys.argv[1]}/best")
+"""
+
+
+def test_shuffled_factors_are_learned_by_the_first_query_of_a_process(spark, tmp_path):
+    # Only the first columns that a process names can be mistaken for the argument of a lambda.
+    rows = [(user, user, [user % 2]) for user in range(20)]
+    baskets = frame(spark, "basket_id long, user_id long, items array<long>", rows)
+    baskets.write.parquet(str(tmp_path / "baskets"))
+    command = [sys.executable, "-c", FIRST_QUERY, str(tmp_path)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    found = rows_of(spark.read.parquet(str(tmp_path / "best")), "user_id", "item")
+    assert found == Counter((user, 1 - user % 2) for user in range(20))
+
+
 def test_neighbouring_items_are_bought_together(spark, data_dir):
     baskets, holders = rows_of(read_baskets(spark, data_dir)), defaultdict(set)
     for basket, items in baskets:
