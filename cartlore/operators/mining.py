@@ -69,7 +69,7 @@ def mine_census(
 ) -> DataFrame:
     """As ``mine_itemsets``, for a caller that needs the census for other work too."""
     if strategy == "sharded":
-        found = _mine_sharded(census, max_size, n_groups)
+        found = mine_among(census, ItemDictionary.of_frequent(census), max_size, n_groups)
     elif strategy == "join":
         found = mine_by_joins(census, max_size)
     else:
@@ -77,8 +77,16 @@ def mine_census(
     return checkpoint(census.scopes.attach(found.select(*census.by, "items", "freq"), "n_baskets"))
 
 
-def _mine_sharded(census: Census, max_size: int | None, n_groups: int | None) -> DataFrame:
-    dictionary = ItemDictionary.of_frequent(census)
+def mine_among(
+    census: Census,
+    dictionary: ItemDictionary,
+    max_size: int | None = None,
+    n_groups: int | None = None,
+) -> DataFrame:
+    """``[*by, items, freq]`` of the frequent itemsets that are made of a dictionary's items.
+
+    They are mined in shards, or one size after another where the slices give up.
+    """
     grid = ShardGrid(census, dictionary, n_groups)
     if (found := grid.mine(max_size)) is not None:
         return found

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from cartlore.functions.thresholds import check_positive, check_share
 from cartlore.operators.counting import Census, census_of, fold_equal, weighted
 from cartlore.operators.dictionary import ItemDictionary
-from cartlore.operators.mining import mine_census, mine_itemsets
-from cartlore.operators.shards import ShardGrid
+from cartlore.operators.mining import mine_among, mine_census, mine_itemsets
 from cartlore.plans.materialize import checkpoint, checkpoint_spread
 from cartlore.plans.ordering import with_rank
 from cartlore.plans.sizing import lookup, measured
@@ -108,7 +107,7 @@ def _popular_combinations(census: Census, k: int) -> DataFrame:
     """The exact counts of the pairs and triples of the most popular items."""
     n_items = math.ceil((6 * SEED_SURPLUS * k) ** (1 / 3))
     popular = ItemDictionary(census.items.orderBy(F.desc("freq"), "item").limit(n_items))
-    return checkpoint(_combinations(ShardGrid(census, popular).mine(max_size=3)))
+    return checkpoint(_combinations(mine_among(census, popular, max_size=3)))
 
 
 def _kth_count(itemsets: DataFrame, k: int) -> int | None:

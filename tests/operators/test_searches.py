@@ -6,7 +6,7 @@ import pytest
 from cartlore.operators.cover import compressing_patterns, greedy_cover
 from cartlore.operators.searches import mine_around_anchors, mine_sample, mine_top_k, sample_size
 from cartlore.operators.sequences import mine_sequences
-from cartlore.plans.limits import BROADCAST_VALUES, HISTORY_ITEMS
+from cartlore.plans.limits import BROADCAST_VALUES, HISTORY_ITEMS, SLICE_VALUES
 from tests.support import plain
 from tests.support.frames import at, basket_frame, frame, random_sets, rows_of
 
@@ -26,6 +26,15 @@ def test_the_top_k_itemsets_keep_their_ties(spark, baskets, k):
     assert found == Counter(row for row in placed if row[2] <= k)
 
 
+def test_the_top_k_itemsets_are_found_in_baskets_that_fill_several_slices(spark, limits):
+    limits({SLICE_VALUES: 200})
+    baskets, k = random_sets(1, 200, n_items=30), 25
+    counts = {s: n for s, n in plain.itemsets(baskets, min_count=2).items() if len(s) > 1}
+    cut = sorted(counts.values())[-k]
+    found = rows_of(mine_top_k(basket_frame(spark, baskets), k), "items", "freq")
+    assert found == Counter(row for row in counts.items() if row[1] >= cut)
+
+
 def test_each_anchor_is_mined_among_its_own_baskets(spark):
     baskets, expected = random_sets(2, 200), []
     for (anchor,) in plain.itemsets(baskets, 0.25, max_size=1):
