@@ -2,22 +2,28 @@
 
 A pattern is filed under its pivot, the member that the fewest sets hold. A set meets only the
 patterns filed under its own items, and meets each at most once.
+
+Most of what sets hold are a few common items, under which few patterns are filed. Where a list is
+too long to broadcast, those patterns still are, and a set is shuffled only to its rare items.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.functions.sets import members
 from cartlore.plans.limits import SEARCHED_SET_ITEMS, SHUFFLED_SET_ITEMS, shuffle_partitions
-from cartlore.plans.materialize import summarized, with_row_id
+from cartlore.plans.materialize import checkpoint, summarized, union_all, with_row_id
 from cartlore.plans.sizing import measured
 
 # How many members of a pattern are tested one by one before a set difference tests the rest.
 DIRECT_TESTS = 4
+# An item is common if so many sets hold it, and it makes up one in so many of all their members.
+MIN_COMMON_HOLDERS, MAX_COMMON_ITEMS = 64, 1 << 18
 
 
 def containment_join(
@@ -38,26 +44,8 @@ def containment_join(
     Narrow sets are tested as arrays. Wide ones are never copied or searched: their matches are
     confirmed by a second join, item by item.
     """
-    held = sets.withColumn("_width", F.size("items")).withColumn("_item", members("items"))
-    index = _PivotIndex(patterns, pattern, probe, by, held)
-    narrow = (SEARCHED_SET_ITEMS if index.is_broadcast else SHUFFLED_SET_ITEMS).of(sets)
-    output = [*sets.drop("items").columns, *patterns.drop(*by).columns, "completed_at", "probe_at"]
-
-    entries = sets.withColumn("_set", F.xxhash64(*sets.columns)).selectExpr(
-        "*", f"explode(if(size(items) <= {narrow}, items, NULL)) AS _item"
-    )
-    matches = index.match_arrays(entries).select(*output)
-    if index.widest_set <= narrow:
-        return matches
-
-    wide = with_row_id(sets.where(F.size("items") > narrow), "_set")
-    entries = (
-        wide.select("_set", *by, F.posexplode("items").alias("_position", "_item"))
-        .withColumn("_position", F.col("_position") + 1)
-        .repartition("_set", "_item")
-    )
-    described = index.match_entries(entries).join(wide.drop("items"), "_set")
-    return matches.unionByName(described.select(*output))
+    index = _PivotIndex(patterns, pattern, probe, by, _held_items(sets))
+    return union_all(index.match_sets(sets, shelf) for shelf in index.shelves())
 
 
 def containment_join_of_entries(
@@ -69,7 +57,19 @@ def containment_join_of_entries(
     """
     entries = entries.select(key, "item", "position").toDF("_set", "_item", "_position")
     index = _PivotIndex(patterns, pattern, probe, (), entries.withColumn("_width", F.lit(1)))
-    return index.match_entries(entries).withColumnRenamed("_set", key)
+    return index.match_entries(entries, index.whole).withColumnRenamed("_set", key)
+
+
+def _held_items(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("_width", F.size("items")).withColumn("_item", members("items"))
+
+
+class _Shelf(NamedTuple):
+    """``filed`` patterns that meet the sets in one join. No ``skipped`` item is a pivot of them."""
+
+    filed: DataFrame
+    is_broadcast: bool
+    skipped: DataFrame | None = None
 
 
 class _PivotIndex:
@@ -86,16 +86,51 @@ class _PivotIndex:
         self._by, self._keys = list(by), [*by, "_item"]
         self._probe = F.col(probe) if probe else F.lit(None).cast(held.schema["_item"].dataType)
         numbered = measured(patterns.withColumn("_pattern", F.monotonically_increasing_id()))
-        self._patterns, self.is_broadcast = numbered.rows, numbered.fits_broadcast
+        self._patterns = numbered.rows
         counted = held.groupBy(*self._keys).agg(
             F.count("*").alias("_holders"), F.max("_width").alias("_width")
         )
         holders, seen = summarized(counted, n_held=F.sum("_holders"), widest=F.max("_width"))
         self._holders = holders.drop("_width")
-        self._n_held, self.widest_set = seen.n_held or 0, seen.widest or 0
-        self._filed = self._file(pattern)
+        self._n_held, self._widest_set = seen.n_held or 0, seen.widest or 0
+        self.whole = _Shelf(self._file(pattern), numbered.fits_broadcast)
+
+    def shelves(self) -> Sequence[_Shelf]:
+        """All patterns, in two parts if they are too many to broadcast."""
+        return [self.whole] if self.whole.is_broadcast else self.common_and_rare()
+
+    def common_and_rare(self) -> tuple[_Shelf, _Shelf]:
+        """The patterns made of common items alone, and those with a rare pivot."""
+        floor = max(MIN_COMMON_HOLDERS, self._n_held / MAX_COMMON_ITEMS)
+        items = F.broadcast(self._holders.where(F.col("_holders") >= floor).select(*self._keys))
+        filed = checkpoint(self.whole.filed)
+        common = measured(filed.join(items, self._keys, "left_semi"))
+        rare = filed.join(items, self._keys, "left_anti")
+        return _Shelf(common.rows, common.fits_broadcast), _Shelf(rare, False, skipped=items)
+
+    def match_sets(self, sets: DataFrame, shelf: _Shelf) -> DataFrame:
+        """The rows of the containment join for the patterns of one shelf."""
+        narrow = (SEARCHED_SET_ITEMS if shelf.is_broadcast else SHUFFLED_SET_ITEMS).of(sets)
+        shown = self._patterns.drop("_pattern", *self._by).columns
+        output = [*sets.drop("items").columns, *shown, "completed_at", "probe_at"]
+
+        entries = sets.withColumn("_set", F.xxhash64(*sets.columns)).selectExpr(
+            "*", f"explode(if(size(items) <= {narrow}, items, NULL)) AS _item"
+        )
+        matches = self.match_arrays(entries, shelf).select(*output)
+        if self._widest_set <= narrow:
+            return matches
+
+        wide = with_row_id(sets.where(F.size("items") > narrow), "_set")
+        entries = (
+            wide.select("_set", *self._by, F.posexplode("items").alias("_position", "_item"))
+            .withColumn("_position", F.col("_position") + 1)
+            .repartition("_set", "_item")
+        )
+        described = self.match_entries(entries, shelf).join(wide.drop("items"), "_set")
+        return matches.unionByName(described.select(*output))
 
-    def match_arrays(self, entries: DataFrame) -> DataFrame:
+    def match_arrays(self, entries: DataFrame, shelf: _Shelf) -> DataFrame:
         """The matches of entries that carry their set's ``items``, tested in generated code."""
         tests = [
             f"(size(_members) <= {index} OR array_contains(items, get(_members, {index})))"
@@ -104,13 +139,13 @@ class _PivotIndex:
         rest = f"(size(_members) <= {DIRECT_TESTS} OR size(array_except(_members, items)) = 0)"
         last = "array_max(transform(_members, member -> int(array_position(items, member))))"
         probe_at = F.coalesce(F.array_position("items", self._probe).cast("int"), F.lit(0))
-        confirmed = self._meet(entries).where(" AND ".join([*tests, rest]))
+        confirmed = self._meet(entries, shelf).where(" AND ".join([*tests, rest]))
         return confirmed.withColumns({"completed_at": F.expr(last), "probe_at": probe_at})
 
-    def match_entries(self, entries: DataFrame) -> DataFrame:
+    def match_entries(self, entries: DataFrame, shelf: _Shelf) -> DataFrame:
         """The matches for which every member, looked up among the set's entries, is found."""
         wanted = F.concat("_members", F.array(self._probe))
-        lookups = self._meet(entries).select(
+        lookups = self._meet(entries, shelf).select(
             "_set",
             "_pattern",
             F.size("_members").alias("_size"),
@@ -144,12 +179,14 @@ class _PivotIndex:
             .withColumn("_item", F.get("_members", 0))
         )
 
-    def _meet(self, entries: DataFrame) -> DataFrame:
+    def _meet(self, entries: DataFrame, shelf: _Shelf) -> DataFrame:
         """Join entries with the patterns filed under their item: broadcast, or else salted."""
-        if self.is_broadcast:
-            return entries.join(F.broadcast(self._filed), self._keys)
+        if shelf.is_broadcast:
+            return entries.join(F.broadcast(shelf.filed), self._keys)
+        if shelf.skipped is not None:
+            entries = entries.join(shelf.skipped, self._keys, "left_anti")
         left = self._salted(entries, F.expr("pmod(hash(_set), _salts)"))
-        right = self._salted(self._filed, F.expr("explode(sequence(0, _salts - 1))"))
+        right = self._salted(shelf.filed, F.expr("explode(sequence(0, _salts - 1))"))
         # Spark estimates exploded rows by their input, and must not broadcast them on that basis.
         return left.join(right.hint("merge"), [*self._keys, "_salt"])
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlore import Recommender, count_support, match_rules, recommend
 from cartlore.operators.balancing import rebalance
 from cartlore.operators.next_item import StepRecommender
+from cartlore.operators.rule_book import count_rule_hits
 from cartlore.plans.limits import (
     BROADCAST_BLOCKS,
     BROADCAST_VALUES,
@@ -24,6 +25,7 @@ from tests.support.frames import (
     random_rules,
     random_sets,
     rows_of,
+    rows_shuffled_with,
     rule_frame,
 )
 
@@ -35,6 +37,12 @@ PLANS = {
     "broadcast join": {BROADCAST_BLOCKS: 0},
     "salted join with wide sets": {BROADCAST_VALUES: 1, SHUFFLED_SET_ITEMS: 5},
 }
+# Each set holds nine of ten common items and one rare item. Most rules need a rare item.
+LONG_TAIL_SETS = [[*(item for item in range(10) if item != n % 10), 100 + n] for n in range(100)]
+LONG_TAIL_RULES = [
+    *(([n, n + 1], n + 2, 0.5) for n in range(8)),
+    *(([n % 7, 100 + n], n % 3 + 8, n % 5 / 4) for n in range(120)),
+]
 
 
 def test_a_small_example(spark):
@@ -99,6 +107,19 @@ def test_all_applying_rules_are_found_by_an_equi_join(spark, limits, lowered):
     )
 
 
+def test_a_basket_is_shuffled_only_to_its_rare_items(spark, limits):
+    limits({BROADCAST_VALUES: 100})
+    baskets = profile_frame(spark, LONG_TAIL_SETS).withColumn("week", F.expr("user_id % 2"))
+    hits = count_rule_hits(baskets, rule_frame(spark, LONG_TAIL_RULES), ["week"])
+    assert 0 < rows_shuffled_with(hits, "items") <= len(LONG_TAIL_SETS)
+    assert rows_of(hits, "rule_id", "week", "antecedent_freq", "freq") == Counter(
+        (number, week, len(holders), sum(consequent in held for held in holders))
+        for number, (antecedent, consequent, _) in enumerate(LONG_TAIL_RULES)
+        for week in range(2)
+        if (holders := [held for held in LONG_TAIL_SETS[week::2] if {*antecedent} <= {*held}])
+    )
+
+
 def test_broadcast_rules_score_profiles_without_a_shuffle(spark):
     scored = recommend(profile_frame(spark, PROFILES), rule_frame(spark, RULES))
     assert "Exchange" not in plan_of(scored)

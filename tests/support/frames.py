@@ -93,6 +93,22 @@ def shuffled_columns(df):
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
+def rows_shuffled_with(df, column):
+    """Run ``df``, and count the rows that carried ``column`` through its shuffles."""
+
+    def count(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        carries = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(count(node.children().apply(n)) for n in range(node.children().size()))
+
+    df.collect()
+    return count(df._jdf.queryExecution().executedPlan())
+
+
 def text_lines(folder):
     """The lines of a written text folder, with its files in name order."""
     parts = sorted(folder.glob("part-*"))
