@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartlore.functions.sets import members
 from cartlore.plans.limits import SEARCHED_SET_ITEMS, SHUFFLED_SET_ITEMS, shuffle_partitions
 from cartlore.plans.materialize import checkpoint, summarized, union_all, with_row_id
-from cartlore.plans.sizing import measured
+from cartlore.plans.sizing import Measured, measured
 
 # How many members of a pattern are tested one by one before a set difference tests the rest.
 DIRECT_TESTS = 4
@@ -48,6 +48,24 @@ def containment_join(
     return union_all(index.match_sets(sets, shelf) for shelf in index.shelves())
 
 
+def join_rare_patterns(
+    sets: DataFrame,
+    patterns: DataFrame,
+    pattern: str,
+    *,
+    probe: str | None = None,
+    by: Sequence[str] = (),
+) -> tuple[DataFrame, Measured]:
+    """The containment join of the patterns with a rare member, and the patterns that it left out.
+
+    The first meet few sets each. The others consist of common items, and suit bitmaps better.
+    Patterns that are empty, or have a member that no set holds, are in neither part.
+    """
+    index = _PivotIndex(patterns, pattern, probe, by, _held_items(sets))
+    common, rare = index.common_and_rare()
+    return index.match_sets(sets, rare), measured(common.filed.select(*patterns.columns))
+
+
 def containment_join_of_entries(
     entries: DataFrame, key: str, patterns: DataFrame, pattern: str, *, probe: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ preferred by higher confidence, then smaller consequent.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,16 @@ from pyspark.sql import functions as F
 from cartlore.functions.sets import distinct_items
 from cartlore.functions.thresholds import check_positive
 from cartlore.kernels.matching import rule_matcher
-from cartlore.operators.containment import containment_join, containment_join_of_entries
+from cartlore.operators.containment import (
+    containment_join,
+    containment_join_of_entries,
+    join_rare_patterns,
+)
 from cartlore.plans.limits import SEARCHED_SET_ITEMS
-from cartlore.plans.materialize import union_all, with_row_id
+from cartlore.plans.materialize import checkpoint, union_all, with_row_id
 from cartlore.plans.ordering import top_per_group
 from cartlore.plans.sizing import measured, split_outsized
-from cartlore.plans.tasks import task_schema
+from cartlore.plans.tasks import releasing, task_schema
 
 # What text output shows for a profile without a recommendation. Tables use null, as 0 is an item.
 NO_RECOMMENDATION = 0
@@ -44,9 +49,10 @@ def recommend(profiles: DataFrame, rules: DataFrame, by: Sequence[str] = ()) ->
 class Recommender:
     """Rules made ready to score any number of profile tables.
 
-    The measured size of the rules decides how. Those that fit a broadcast are tried in order of
-    preference where the profiles lie, without a shuffle. Several times as many are tried block by
-    block, and still more by the containment join; an aggregation then picks the winners.
+    The measured size of the rules decides how. Those that fit a Python worker are tried in order of
+    preference where the profiles lie, without a shuffle. Of a longer list only the rules on common
+    items are tried there, block by block. Those that need a rare item meet its few holders in the
+    containment join; an aggregation then picks the winners.
     Repeats and nulls among a profile's ``items`` do not matter.
 
     ``close``, or the end of a ``with`` block, frees the broadcasts. Store the results before that.
@@ -61,7 +67,8 @@ class Recommender:
         self._by, self._shown = list(by), ["consequent", "confidence", *tie_break]
         self._rules = measured(rules.select(*by, "antecedent", *self._shown))
         ascending = [(name, "ascending") for name in ("consequent", *tie_break)]
-        self._blocks = self._rules.broadcast_blocks([("confidence", "descending"), *ascending])
+        self._order = [("confidence", "descending"), *ascending]
+        self._blocks = self._rules.broadcast_blocks(self._order) if self._rules.fits_workers else []
 
     def __enter__(self) -> Recommender:
         return self
@@ -129,11 +136,7 @@ class Recommender:
         if self._blocks:
             matches = union_all(self._try_block(profiles, block, k) for block in self._blocks)
         else:
-            # However often a rule is restated, only its best copy has to meet the profiles.
-            restated = self._rules.rows.groupBy(*self._by, "antecedent", "consequent")
-            rules = restated.agg(self._preferred()).select(*self._by, "antecedent", "_rule.*")
-            sets = profiles.withColumn("items", distinct_items("items"))
-            matches = match_rules(sets, rules, self._by)
+            matches = self._match_by_rarity(profiles, k)
         if k == 1:
             placed = matches.groupBy("_profile").agg(self._preferred(), F.lit(1).alias("place"))
         else:
@@ -141,6 +144,27 @@ class Recommender:
             placed = top_per_group(offers, ["_profile"], ["_rule"], k)
         return placed.select("_profile", "place", "_rule.*").drop("_doubt")
 
+    def _match_by_rarity(self, profiles: DataFrame, k: int) -> DataFrame:
+        """``[_profile, *shown]`` of applying rules, among them those of the best ``k`` items."""
+        sets = profiles.withColumn("items", distinct_items("items"))
+        joined, common = join_rare_patterns(
+            sets, self._different_rules, "antecedent", probe="consequent", by=self._by
+        )
+        matches = [joined.where("probe_at = 0")]
+        if blocks := common.broadcast_blocks(self._order):
+            with releasing(*blocks):
+                matches += [checkpoint(self._try_block(profiles, block, k)) for block in blocks]
+        else:
+            matches.append(match_rules(sets, common.rows, self._by))
+        return union_all(part.select("_profile", *self._shown) for part in matches)
+
+    @cached_property
+    def _different_rules(self) -> DataFrame:
+        """However often a rule is restated, only its best copy has to meet the profiles."""
+        restated = self._rules.rows.groupBy(*self._by, "antecedent", "consequent")
+        best = restated.agg(self._preferred()).select(*self._by, "antecedent", "_rule.*")
+        return checkpoint(best.drop("_doubt"))
+
     def _preferred(self) -> Column:
         """Aggregate rules into the struct ``_rule`` of the one that is preferred."""
         doubt = (-F.col("confidence")).alias("_doubt")

@@ -28,6 +28,8 @@ class Limit:
 BROADCAST_VALUES = Limit("spark.cartlore.broadcastValues", 4_000_000)
 # The most broadcasts of that size into which rules or itemsets are cut before they are joined.
 BROADCAST_BLOCKS = Limit("spark.cartlore.broadcastBlocks", 16)
+# The most values in a list of rules or itemsets of which every Python worker gets a whole copy.
+WORKER_VALUES = Limit("spark.cartlore.workerValues", 1_000_000)
 # The most items in a dictionary that is written into the plan as a literal.
 INLINE_ITEMS = Limit("spark.cartlore.inlineItems", 10_000)
 # An item that makes up more than one in so many purchases has its pairs counted in place.

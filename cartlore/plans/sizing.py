@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from cartlore.plans.limits import BROADCAST_BLOCKS, BROADCAST_VALUES
+from cartlore.plans.limits import BROADCAST_BLOCKS, BROADCAST_VALUES, WORKER_VALUES
 from cartlore.plans.materialize import summarized
 from cartlore.plans.tasks import broadcast_table
 
@@ -31,6 +31,11 @@ class Measured:
         """Whether the rows may be sent to every executor."""
         return self.n_values <= BROADCAST_VALUES.of(self.rows)
 
+    @property
+    def fits_workers(self) -> bool:
+        """Whether each of an executor's Python workers may unpack and index all the rows."""
+        return self.n_values <= WORKER_VALUES.of(self.rows)
+
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast if they are small enough."""
         return broadcast_if_small(self.rows, self.n_values)

@@ -9,11 +9,13 @@ from cartlore import Recommender, count_support, match_rules, recommend
 from cartlore.operators.balancing import rebalance
 from cartlore.operators.next_item import StepRecommender
 from cartlore.operators.rule_book import count_rule_hits
+from cartlore.plans import sizing
 from cartlore.plans.limits import (
     BROADCAST_BLOCKS,
     BROADCAST_VALUES,
     SEARCHED_SET_ITEMS,
     SHUFFLED_SET_ITEMS,
+    WORKER_VALUES,
 )
 from tests.support import plain
 from tests.support.failures import no_broadcast_left
@@ -147,6 +149,23 @@ def test_a_closed_recommender_and_a_finished_count_leave_no_broadcast(spark, lim
     assert min(rows_of(counted, "freq")) == (1,)
 
 
+def test_of_many_rules_python_workers_get_only_those_on_common_items(spark, limits):
+    limits({WORKER_VALUES: 100})
+    profiles = profile_frame(spark, [[*held, None, *held] for held in LONG_TAIL_SETS])
+    with (
+        no_broadcast_left(),
+        patch.object(sizing, "broadcast_table", wraps=sizing.broadcast_table) as sent,
+        Recommender(rule_frame(spark, LONG_TAIL_RULES)) as recommender,
+    ):
+        found = rows_of(recommender.top(profiles, 2))
+    assert [call.args[0].count() for call in sent.call_args_list] == [8]
+    assert found == Counter(
+        (user, place, *offer)
+        for user, held in enumerate(LONG_TAIL_SETS)
+        for place, offer in enumerate(plain.ranked_items(held, LONG_TAIL_RULES)[:2], 1)
+    )
+
+
 def test_the_items_of_a_user_with_a_third_of_all_rows_are_never_gathered(spark, limits):
     limits({SEARCHED_SET_ITEMS: 20})
     profiles = [*PROFILES, [0, 1, 4, *range(100, 250)]]
