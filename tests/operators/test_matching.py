@@ -122,6 +122,19 @@ def test_a_basket_is_shuffled_only_to_its_rare_items(spark, limits):
     )
 
 
+def test_a_wide_profile_is_searched_in_place_for_the_rules_on_common_items(spark, limits):
+    limits({BROADCAST_VALUES: 100, SHUFFLED_SET_ITEMS: 5})
+    matches = match_rules(profile_frame(spark, LONG_TAIL_SETS), rule_frame(spark, LONG_TAIL_RULES))
+    # A profile meets one rule by its rare item: three lookups, and a partial count of each.
+    assert 0 < rows_shuffled_with(matches, "_size") <= 6 * len(LONG_TAIL_SETS)
+    assert rows_of(matches, "user_id", "rule_id") == Counter(
+        (user, number)
+        for user, held in enumerate(LONG_TAIL_SETS)
+        for number, rule in enumerate(LONG_TAIL_RULES)
+        if plain.applies(rule, held)
+    )
+
+
 def test_broadcast_rules_score_profiles_without_a_shuffle(spark):
     scored = recommend(profile_frame(spark, PROFILES), rule_frame(spark, RULES))
     assert "Exchange" not in plan_of(scored)
