@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlore.functions.sets import distinct_items
 from cartlore.kernels.patterns import support_counter
-from cartlore.operators.containment import containment_join
+from cartlore.operators.containment import containment_join, join_rare_patterns
 from cartlore.operators.counting import weighted
 from cartlore.plans.materialize import checkpoint, union_all
 from cartlore.plans.sizing import Measured, measured
@@ -21,8 +22,9 @@ def count_support(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = (
     Every basket holds the empty set. Equal itemsets are counted once. ``itemsets`` is read twice.
     """
     keys = [*by, "items"]
-    counts = count_occurring(baskets, measured(itemsets.select(*keys).distinct()), by)
-    return itemsets.join(counts, keys, "left").fillna(0, ["freq"])
+    different = measured(itemsets.select(*keys).distinct())
+    count = count_occurring if different.fits_workers else _count_by_rarity
+    return itemsets.join(count(baskets, different, by), keys, "left").fillna(0, ["freq"])
 
 
 def count_occurring(baskets: DataFrame, itemsets: Measured, by: Sequence[str] = ()) -> DataFrame:
@@ -41,6 +43,16 @@ def count_occurring(baskets: DataFrame, itemsets: Measured, by: Sequence[str] =
         return checkpoint(_add_up(union_all(partial), "freq", by))
 
 
+def _count_by_rarity(baskets: DataFrame, itemsets: Measured, by: Sequence[str]) -> DataFrame:
+    """Join the itemsets that need a rare item with its few baskets; broadcast only the others."""
+    sets = checkpoint(weighted(baskets, by).withColumn("items", distinct_items("items")))
+    patterns = itemsets.rows.withColumnRenamed("items", "itemset")
+    joined, common = join_rare_patterns(sets, patterns, "itemset", by=by)
+    rare = joined.select(*by, F.col("itemset").alias("items"), "weight")
+    others = measured(itemsets.rows.where("size(items) = 0").union(common.rows))
+    return checkpoint(_add_up(rare, "weight", by).unionByName(count_occurring(sets, others, by)))
+
+
 def _count_by_join(baskets: DataFrame, itemsets: Measured, by: Sequence[str]) -> DataFrame:
     patterns = itemsets.rows.withColumnRenamed("items", "itemset")
     matches = containment_join(baskets, patterns, "itemset", by=by).select(*by, "itemset", "weight")

@@ -204,6 +204,20 @@ def test_every_plan_counts_given_itemsets(spark, limits, plan):
     )
 
 
+def test_of_many_itemsets_python_workers_get_only_those_of_common_items(spark, limits):
+    limits({WORKER_VALUES: 100})
+    wanted = [[], *(antecedent for antecedent, _, _ in LONG_TAIL_RULES)]
+    untidy = profile_frame(spark, [[*held, None, *held] for held in LONG_TAIL_SETS])
+    baskets = untidy.withColumnRenamed("user_id", "weight")
+    with patch.object(sizing, "broadcast_table", wraps=sizing.broadcast_table) as sent:
+        counted = count_support(baskets, profile_frame(spark, wanted))
+    assert [call.args[0].count() for call in sent.call_args_list] == [9]
+    assert rows_of(counted, "user_id", "freq") == Counter(
+        (number, sum(weight for weight, held in enumerate(LONG_TAIL_SETS) if {*items} <= {*held}))
+        for number, items in enumerate(wanted)
+    )
+
+
 @pytest.mark.parametrize("longest_gathered", [1_000, 8], ids=["gathered", "some outsized"])
 def test_each_step_gets_the_best_item_for_the_basket_so_far(spark, limits, longest_gathered):
     limits({SEARCHED_SET_ITEMS: longest_gathered})
