@@ -41,8 +41,9 @@ def containment_join(
     the pattern's ``probe`` column, 0 if the set lacks that item. Empty patterns match nothing.
     ``sets`` is read more than once.
 
-    Narrow sets are tested as arrays. Wide ones are never copied or searched: their matches are
-    confirmed by a second join, item by item.
+    Where patterns are not broadcast, a narrow set is copied to those that it meets. A wide set is
+    shuffled once, and they come to it. An outsized one is never copied or searched: its matches
+    are confirmed by a second join, item by item.
     """
     index = _PivotIndex(patterns, pattern, probe, by, _held_items(sets))
     return union_all(index.match_sets(sets, shelf) for shelf in index.shelves())
@@ -128,46 +129,55 @@ class _PivotIndex:
 
     def match_sets(self, sets: DataFrame, shelf: _Shelf) -> DataFrame:
         """The rows of the containment join for the patterns of one shelf."""
-        narrow = (SEARCHED_SET_ITEMS if shelf.is_broadcast else SHUFFLED_SET_ITEMS).of(sets)
+        searched = SEARCHED_SET_ITEMS.of(sets)
+        narrow = searched if shelf.is_broadcast else min(searched, SHUFFLED_SET_ITEMS.of(sets))
         shown = self._patterns.drop("_pattern", *self._by).columns
         output = [*sets.drop("items").columns, *shown, "completed_at", "probe_at"]
 
         entries = sets.withColumn("_set", F.xxhash64(*sets.columns)).selectExpr(
             "*", f"explode(if(size(items) <= {narrow}, items, NULL)) AS _item"
         )
-        matches = self.match_arrays(entries, shelf).select(*output)
-        if self._widest_set <= narrow:
-            return matches
-
-        wide = with_row_id(sets.where(F.size("items") > narrow), "_set")
+        parts = [self._search(self._meet(entries, shelf))]
+        if min(self._widest_set, searched) > narrow:
+            wide = sets.where(F.size("items").between(narrow + 1, searched))
+            parts.append(self._match_wide(with_row_id(wide, "_set"), shelf))
+        if self._widest_set > searched:
+            outsized = sets.where(F.size("items") > searched)
+            parts.append(self._match_outsized(with_row_id(outsized, "_set"), shelf))
+        return union_all(part.select(*output) for part in parts)
+
+    def _match_wide(self, sets: DataFrame, shelf: _Shelf) -> DataFrame:
+        """Send only a set's number to its items, and bring the patterns filed there to the set."""
+        entries = sets.select("_set", *self._by, F.explode("items").alias("_item"))
+        candidates = self._meet(entries, shelf).drop(*self._keys)
+        return self._search(candidates.join(sets.hint("merge"), "_set"))
+
+    def _match_outsized(self, sets: DataFrame, shelf: _Shelf) -> DataFrame:
+        """Spread each numbered set over the tasks as entries, and match those."""
         entries = (
-            wide.select("_set", *self._by, F.posexplode("items").alias("_position", "_item"))
+            sets.select("_set", *self._by, F.posexplode("items").alias("_position", "_item"))
             .withColumn("_position", F.col("_position") + 1)
             .repartition("_set", "_item")
         )
-        described = self.match_entries(entries, shelf).join(wide.drop("items"), "_set")
-        return matches.unionByName(described.select(*output))
+        return self.match_entries(entries, shelf).join(sets.drop("items"), "_set")
 
-    def match_arrays(self, entries: DataFrame, shelf: _Shelf) -> DataFrame:
-        """The matches of entries that carry their set's ``items``, tested in generated code."""
+    def _search(self, candidates: DataFrame) -> DataFrame:
+        """The matches among patterns beside the ``items`` of a set, tested in generated code."""
         tests = [
-            f"(size(_members) <= {index} OR array_contains(items, get(_members, {index})))"
+            f"(_size <= {index} OR array_contains(items, get(_members, {index})))"
             for index in range(1, DIRECT_TESTS)
         ]
-        rest = f"(size(_members) <= {DIRECT_TESTS} OR size(array_except(_members, items)) = 0)"
+        rest = f"(_size <= {DIRECT_TESTS} OR size(array_except(_members, items)) = 0)"
         last = "array_max(transform(_members, member -> int(array_position(items, member))))"
         probe_at = F.coalesce(F.array_position("items", self._probe).cast("int"), F.lit(0))
-        confirmed = self._meet(entries, shelf).where(" AND ".join([*tests, rest]))
+        confirmed = candidates.where(" AND ".join([*tests, rest]))
         return confirmed.withColumns({"completed_at": F.expr(last), "probe_at": probe_at})
 
     def match_entries(self, entries: DataFrame, shelf: _Shelf) -> DataFrame:
         """The matches for which every member, looked up among the set's entries, is found."""
         wanted = F.concat("_members", F.array(self._probe))
         lookups = self._meet(entries, shelf).select(
-            "_set",
-            "_pattern",
-            F.size("_members").alias("_size"),
-            F.posexplode(wanted).alias("_member", "_item"),
+            "_set", "_pattern", "_size", F.posexplode(wanted).alias("_member", "_item")
         )
         return (
             lookups.join(entries.hint("merge"), ["_set", "_item"])
@@ -183,19 +193,22 @@ class _PivotIndex:
         )
 
     def _file(self, pattern: str) -> DataFrame:
-        """Add ``_members``, rarest first, and the pivot ``_item``; drop what no set can hold."""
+        """Add ``_members``, rarest first, their ``_size`` and the pivot ``_item``.
+
+        What no set can hold is dropped before the join. After it, Spark would make the size a join
+        key and shuffle the members once more.
+        """
+        size, member = F.size(pattern).alias("_size"), F.explode(pattern).alias("_item")
         rarest_first = F.expr("sort_array(collect_list(struct(_holders, _item)))._item AS _members")
         ordered = (
-            self._patterns.select("_pattern", *self._by, F.explode(pattern).alias("_item"))
+            self._patterns.select("_pattern", *self._by, size, member)
             .join(self._holders, self._keys)
-            .groupBy("_pattern")
+            .repartition("_pattern")
+            .groupBy("_pattern", "_size")
             .agg(rarest_first)
+            .where("size(_members) = _size")
         )
-        return (
-            self._patterns.join(ordered, "_pattern")
-            .where(F.size("_members") == F.size(pattern))
-            .withColumn("_item", F.get("_members", 0))
-        )
+        return self._patterns.join(ordered, "_pattern").withColumn("_item", F.get("_members", 0))
 
     def _meet(self, entries: DataFrame, shelf: _Shelf) -> DataFrame:
         """Join entries with the patterns filed under their item: broadcast, or else salted."""

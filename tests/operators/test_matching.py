@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlore import Recommender, count_support, match_rules, recommend
 from cartlore.operators.balancing import rebalance
+from cartlore.operators.containment import containment_join
 from cartlore.operators.next_item import StepRecommender
 from cartlore.operators.rule_book import count_rule_hits
 from cartlore.plans import sizing
@@ -125,7 +126,7 @@ def test_a_basket_is_shuffled_only_to_its_rare_items(spark, limits):
 def test_a_wide_profile_is_searched_in_place_for_the_rules_on_common_items(spark, limits):
     limits({BROADCAST_VALUES: 100, SHUFFLED_SET_ITEMS: 5})
     matches = match_rules(profile_frame(spark, LONG_TAIL_SETS), rule_frame(spark, LONG_TAIL_RULES))
-    # A profile meets one rule by its rare item: three lookups, and a partial count of each.
+    # A profile meets one rule by its rare item, and about seven by its common items.
     assert 0 < rows_shuffled_with(matches, "_size") <= 6 * len(LONG_TAIL_SETS)
     assert rows_of(matches, "user_id", "rule_id") == Counter(
         (user, number)
@@ -135,6 +136,41 @@ def test_a_wide_profile_is_searched_in_place_for_the_rules_on_common_items(spark
     )
 
 
+def test_a_wide_profile_is_shuffled_once_and_its_rules_come_to_it(spark, limits):
+    limits({BROADCAST_VALUES: 100, SHUFFLED_SET_ITEMS: 5})
+    profiles = [[*range(30), *range(100 + 3 * n, 103 + 3 * n)] for n in range(100)]
+    rules = [([*range(8), 100 + n], 101 + n, 0.5) for n in range(300)]
+    matches = match_rules(profile_frame(spark, profiles), rule_frame(spark, rules))
+    # Single items travel only as a profile's three rare ones, and as the pivot of each rule.
+    assert rows_shuffled_with(matches, "_item") <= 3 * len(profiles) + len(rules)
+    assert rows_shuffled_with(matches, "items") == len(profiles)
+    assert rows_of(matches, "user_id", "rule_id") == Counter((n, 3 * n + 2) for n in range(100))
+
+
+@pytest.mark.parametrize("broadcast", [1, 100, 10_000], ids=["salted", "by rarity", "broadcast"])
+def test_narrow_wide_and_outsized_sets_get_their_positions_alike(spark, limits, broadcast):
+    limits({BROADCAST_VALUES: broadcast, SHUFFLED_SET_ITEMS: 3, SEARCHED_SET_ITEMS: 7})
+    sets = [(n % 2, held[::-1]) for n, held in enumerate(random_sets(5, 150, 40, 14))] * 2
+    rules = [(n % 2, *rule[:2]) for n, rule in enumerate(random_rules(6, 120, 50))]
+    matches = containment_join(
+        frame(spark, "store long, items array<long>", sets).withColumn("held", F.col("items")),
+        frame(spark, "store long, needed array<long>, probed long", rules),
+        "needed",
+        probe="probed",
+        by=["store"],
+    )
+
+    def position(held, item):
+        return held.index(item) + 1 if item in held else 0
+
+    assert rows_of(matches, "store", "held", "needed", "completed_at", "probe_at") == Counter(
+        (store, (*held,), (*needed,), max(found), position(held, probed))
+        for store, held in sets
+        for scope, needed, probed in rules
+        if scope == store and all(found := [position(held, item) for item in needed])
+    )
+
+
 def test_broadcast_rules_score_profiles_without_a_shuffle(spark):
     scored = recommend(profile_frame(spark, PROFILES), rule_frame(spark, RULES))
     assert "Exchange" not in plan_of(scored)
