rule_usage_report: take both counts from one join

Symptom: With a long rule book, the report shuffled many times the size of the rules and profiles it read.
Evidence: Both tables were scanned twice, and every rule went through the containment join as two itemsets and was matched again for its wins; 200,000 rules and 100,000 profiles wrote 146 MB of shuffle.
Fix: Rules that need a rare item meet the profiles once, and those matches give both counts. Of a long book, only the rules on common items are tried in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 654 -> 523 s, shuffle 2.46 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 344 -> 168 MB; at 6 GB of input CPU 2079 -> 1250 s, shuffle 14.80 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.51 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 520 -> 285 MB; with hot keys, at 1 GB of input CPU 598 -> 468 s, shuffle 2.46 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 352 -> 168 MB.

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlore.functions.sets import item_set
-from cartlore.operators.containment import containment_join
+from cartlore.functions.sets import distinct_items, item_set
+from cartlore.operators.containment import containment_join, join_rare_patterns
 from cartlore.operators.recommend import Recommender
 from cartlore.operators.support import count_support
+from cartlore.plans.limits import WORKER_VALUES
 from cartlore.plans.materialize import checkpoint, with_row_id
 from cartlore.plans.ordering import top_per_group, with_position
+from cartlore.plans.sizing import measured
 
 
 def rule_fault() -> Column:
@@ -80,16 +82,21 @@ def count_rule_hits(baskets: DataFrame, rules: DataFrame, per: Sequence[str]) ->
 
 
 def rule_usage(profiles: DataFrame, rules: DataFrame) -> DataFrame:
-    """``[rule_id, n_applies, n_wins]``: the profiles a rule fits, and those it decides."""
-    sets = profiles.select("items")
-    n_applies = F.col("antecedent_freq") - F.col("freq")
-    with Recommender(rules, tie_break=["rule_id"]) as recommender:
-        wins = checkpoint(recommender.top(sets, 1).groupBy("rule_id").count())
-    return (
-        count_rule_support(sets, rules)
-        .join(wins, "rule_id", "left")
-        .select("rule_id", n_applies.alias("n_applies"), F.zeroifnull("count").alias("n_wins"))
-    )
+    """``[rule_id, n_applies, n_wins]``: the profiles a rule fits, and those it decides.
+
+    A short book is tried where the profiles lie. Of a longer one, the rules that need a rare item
+    meet the profiles in one join, from which both counts are taken.
+    """
+    sets, book = profiles.select("items"), measured(rules)
+    # Python workers count a rule as two itemsets: its antecedent without and with the consequent.
+    if 2 * book.n_values + book.n_rows <= WORKER_VALUES.of(rules):
+        applies = _count_applying(sets, book.rows)
+        with Recommender(book.rows, tie_break=["rule_id"]) as recommender:
+            wins = checkpoint(recommender.top(sets, 1).groupBy("rule_id").count())
+    else:
+        applies, wins = _usage_by_rarity(sets, book.rows)
+    n_wins = F.zeroifnull("count").alias("n_wins")
+    return applies.join(wins, "rule_id", "left").select("rule_id", "n_applies", n_wins)
 
 
 def audiences(profiles: DataFrame, rules: DataFrame, k: int) -> DataFrame:
@@ -98,3 +105,49 @@ def audiences(profiles: DataFrame, rules: DataFrame, k: int) -> DataFrame:
         members = checkpoint(recommender.top(profiles.select("user_id", "items")).drop("place"))
     sizes = members.groupBy("rec").agg(F.count("*").alias("audience_size"))
     return top_per_group(members, ["rec"], [F.desc("confidence"), "user_id"], k).join(sizes, "rec")
+
+
+def _count_applying(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    counts = count_rule_support(sets, rules)
+    return counts.selectExpr("rule_id", "antecedent_freq - freq AS n_applies")
+
+
+def _usage_by_rarity(sets: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``n_applies`` of every ``rule_id``, and the ``count`` of wins of those that have any."""
+    sets = with_row_id(sets.withColumn("items", distinct_items("items")), "set_no")
+    different = with_row_id(_best_copies(rules), "rule_no")
+    joined, common = join_rare_patterns(sets, different, "antecedent", probe="consequent")
+    offer = ["set_no", "confidence", "rec", "rule_id"]
+    applying = joined.where("probe_at = 0").withColumnRenamed("consequent", "rec")
+    matches = checkpoint(applying.select("rule_no", *offer))
+
+    with Recommender(common.rows, tie_break=["rule_id"]) as recommender:
+        offers = matches.select(*offer).union(recommender.top(sets, 1).select(*offer))
+        winners = top_per_group(offers, ["set_no"], [F.desc("confidence"), "rec", "rule_id"], 1)
+        wins = checkpoint(winners.groupBy("rule_id").count())
+
+    others = common.rows.unionByName(different.where("size(antecedent) = 0"))
+    in_place = _count_applying(sets, others.withColumn("rule_id", F.col("rule_no")))
+    counts = matches.groupBy("rule_no").agg(F.count("*").alias("n_applies")).union(in_place)
+    applies = (
+        _rule_numbers(rules, different)
+        .join(counts, "rule_no", "left")
+        .groupBy("rule_id", "confidence")
+        .agg(F.zeroifnull(F.max("n_applies")).alias("n_applies"))
+    )
+    return applies, wins
+
+
+def _best_copies(rules: DataFrame) -> DataFrame:
+    """Of the ``n_copies`` rules with the same antecedent and consequent, the one that can win."""
+    best = F.expr("min(struct(-confidence AS doubt, rule_id)) AS best")
+    copies = rules.groupBy("antecedent", "consequent").agg(best, F.count("*").alias("n_copies"))
+    return copies.selectExpr("* EXCEPT (best)", "best.rule_id", "-best.doubt AS confidence")
+
+
+def _rule_numbers(rules: DataFrame, different: DataFrame) -> DataFrame:
+    """``[rule_id, confidence, rule_no]``: every rule with the number of its best copy."""
+    same_sides = F.expr("own.antecedent <=> best.antecedent AND own.consequent <=> best.consequent")
+    restated = rules.alias("own").join(different.where("n_copies > 1").alias("best"), same_sides)
+    stated_once = different.where("n_copies = 1").select("rule_id", "confidence", "rule_no")
+    return stated_once.union(restated.select("own.rule_id", "own.confidence", "rule_no"))

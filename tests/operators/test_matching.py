@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlore import Recommender, count_support, match_rules, recommend
+from cartlore.operators import containment
 from cartlore.operators.balancing import rebalance
 from cartlore.operators.containment import containment_join
 from cartlore.operators.next_item import StepRecommender
-from cartlore.operators.rule_book import count_rule_hits
+from cartlore.operators.rule_book import count_rule_hits, rule_usage
 from cartlore.plans import sizing
 from cartlore.plans.limits import (
     BROADCAST_BLOCKS,
@@ -254,6 +255,63 @@ def test_of_many_itemsets_python_workers_get_only_those_of_common_items(spark, l
     )
 
 
+def usage_of(profiles, rules):
+    """``(rule_id, n_applies, n_wins)`` of rules that are numbered from 0."""
+    preferred = sorted(range(len(rules)), key=lambda n: (-rules[n][2], rules[n][1], n))
+    applying = [[n for n in preferred if plain.applies(rules[n], held)] for held in profiles]
+    return Counter(
+        (n, sum(n in found for found in applying), sum(found[:1] == [n] for found in applying))
+        for n in preferred
+    )
+
+
+def test_a_long_rule_book_meets_the_profiles_once_for_both_usage_counts(spark, limits):
+    limits({WORKER_VALUES: 100})
+    rules = [*LONG_TAIL_RULES, *(([1, 108], 8, n % 5 / 4) for n in range(30))]
+    with (
+        no_broadcast_left(),
+        patch.object(containment, "_PivotIndex", wraps=containment._PivotIndex) as joins,
+        patch.object(sizing, "broadcast_table", wraps=sizing.broadcast_table) as sent,
+    ):
+        usage = rule_usage(profile_frame(spark, LONG_TAIL_SETS), rule_frame(spark, rules))
+    assert rows_of(usage) == usage_of(LONG_TAIL_SETS, rules)
+    assert [call.args[0].count() for call in joins.call_args_list] == [len(LONG_TAIL_RULES) + 1]
+    # The eight rules on common items, then their two itemsets each.
+    assert [call.args[0].count() for call in sent.call_args_list] == [8, 16]
+
+
+def test_rule_usage_is_counted_without_any_broadcast_of_rules(spark, limits):
+    limits({WORKER_VALUES: 1, BROADCAST_VALUES: 1, SHUFFLED_SET_ITEMS: 5, SEARCHED_SET_ITEMS: 10})
+    profiles, rules = PROFILES + LONG_TAIL_SETS, RULES + LONG_TAIL_RULES
+    usage = rule_usage(profile_frame(spark, profiles), rule_frame(spark, rules))
+    assert rows_of(usage) == usage_of(profiles, rules)
+
+
+@pytest.mark.parametrize("worker_values", [1_000, 10], ids=["in place", "joined"])
+def test_rule_usage_copes_with_untidy_profiles_and_repeated_ids(spark, limits, worker_values):
+    limits({WORKER_VALUES: worker_values})
+    held = [(1, [1, None, 1]), (1, [1, None, 1]), (None, [1, 2]), (2, [4]), (3, None), (4, [])]
+    book = [
+        *[(10, [1], 2, 0.5), (11, [], 2, 1.0), (12, None, 2, 1.0)] * 2,
+        (13, [1], 2, 0.5),
+        (14, [1], 3, 0.0),
+        (14, [4], 3, 0.25),
+        (15, [99], 3, 1.0),
+    ]
+    usage = rule_usage(
+        frame(spark, "user_id long, items array<long>", held),
+        frame(spark, rule_frame(spark, []).schema.toDDL(), book),
+    )
+    expected = [(10, 2, 2), (11, 5, 0), (12, 0, 0), (13, 2, 0), (14, 1, 2), (14, 3, 2), (15, 0, 0)]
+    assert sorted(rows_of(usage).elements()) == expected
+
+
+def test_without_profiles_every_rule_of_a_long_book_is_unused(spark, limits):
+    limits({WORKER_VALUES: 100})
+    usage = rule_usage(profile_frame(spark, []), rule_frame(spark, RULES))
+    assert rows_of(usage) == usage_of([], RULES)
+
+
 @pytest.mark.parametrize("longest_gathered", [1_000, 8], ids=["gathered", "some outsized"])
 def test_each_step_gets_the_best_item_for_the_basket_so_far(spark, limits, longest_gathered):
     limits({SEARCHED_SET_ITEMS: longest_gathered})
