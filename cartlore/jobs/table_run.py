@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.jobs.settings import DEFAULT_SETTINGS, RunSettings
+from cartlore.operators.counting import census_of
 from cartlore.operators.mining import mine_itemsets
 from cartlore.operators.rendering import render_itemsets, render_rules
 from cartlore.operators.summaries import compare_itemsets
-from cartlore.plans.materialize import cached, checkpoint
+from cartlore.plans.materialize import checkpoint, summarized
 from cartlore.sources.filesystem import refuse_existing
 from cartlore.sources.sinks import write_ordered_text, write_table
 
@@ -58,16 +59,17 @@ def cross_check_miners(
 ) -> DataFrame:
     """Mine with the sharded strategy and a ``second`` one, and compare them by itemset size.
 
-    Itemsets that one side lacks or counts differently go to the table ``differences``.
+    Itemsets that one side lacks or counts differently go to the table ``differences``. The miners
+    start from one census of the items, and each encodes and searches the baskets on its own.
     """
-    with cached(baskets.select("items")) as baskets:
+    with census_of(baskets.select("items"), min_support) as census:
         results = [
-            mine_itemsets(baskets, min_support, strategy=strategy, cache_input=False)
+            mine_itemsets(census, min_support, strategy=strategy)
             for strategy in ("sharded", second)
         ]
-    compared = checkpoint(compare_itemsets(*results))
     agree = F.col("first_freq").eqNullSafe(F.col("second_freq"))
-    n_differences = write_table(compared.where(~agree), f"{output}/differences").count()
+    compared, (n_differences,) = summarized(compare_itemsets(*results), n=F.count_if(~agree))
+    write_table(compared.where(~agree), f"{output}/differences")
     log.log(logging.WARNING if n_differences else logging.INFO, "%d itemsets differ", n_differences)
     return compared.groupBy(F.size("items").alias("n_items")).agg(
         F.count("first_freq").alias("n_first"),

@@ -76,13 +76,15 @@ class Census:
     """Weighted ``baskets``, the counts of their items, and what counts as frequent among them.
 
     Without ``by`` the whole table is one scope. In ``counts``, the row with a null item describes
-    the baskets of its scope; ``totals`` adds up those rows.
+    the baskets of its scope; ``totals`` adds up those rows. ``has_weights`` says whether the
+    baskets came with weights of their own.
     """
 
     baskets: DataFrame
     by: list[str]
     counts: DataFrame
     totals: Row
+    has_weights: bool
     min_support: float = 0.0
     floor: int = 1
 
@@ -161,4 +163,5 @@ def census_of(
             n_rows=F.expr("coalesce(sum(if(item IS NULL, n_rows, 0)), 0)"),
             n_values=F.expr("coalesce(sum(if(item IS NULL, n_values, 0)), 0)"),
         )
-        yield Census(tallies, list(by), counts, totals).at(min_support, min_count)
+        census = Census(tallies, list(by), counts, totals, "weight" in baskets.columns)
+        yield census.at(min_support, min_count)

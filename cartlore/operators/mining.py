@@ -24,7 +24,7 @@ STRATEGIES = ("sharded", "join", "mllib")
 
 
 def mine_itemsets(
-    baskets: DataFrame,
+    baskets: DataFrame | Census,
     min_support: float = DEFAULT_MIN_SUPPORT,
     *,
     min_count: int = 1,
@@ -41,7 +41,8 @@ def mine_itemsets(
 
     Args:
         baskets: rows with the list ``items`` and, optionally, a whole ``weight``. Order, repeats
-            and nulls within a list do not matter, and a null list is an empty basket.
+            and nulls within a list do not matter, and a null list is an empty basket. To mine the
+            same baskets more than once, pass their ``Census``; its items are not counted again.
         max_size: the most items in an itemset; unlimited by default.
         by: columns whose values are mined apart, each with its own threshold.
         strategy: "sharded" mines bounded shards with bitmaps. "join" counts one size after
@@ -55,8 +56,14 @@ def mine_itemsets(
     check_positive("n_groups", n_groups)
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
-    if strategy == "mllib" and (by or "weight" in baskets.columns):
+    is_counted = isinstance(baskets, Census)
+    has_weights = baskets.has_weights if is_counted else "weight" in baskets.columns
+    if strategy == "mllib" and (by or has_weights):
         raise ValueError("the mllib strategy supports neither scopes nor weights")
+    if is_counted:
+        if list(by) != baskets.by:
+            raise ValueError(f"by must be that of the census, {baskets.by}, not {list(by)}")
+        return mine_census(baskets.at(min_support, min_count), max_size, strategy, n_groups)
     with census_of(baskets, min_support, min_count, by, cache_input) as census:
         return mine_census(census, max_size, strategy, n_groups)
 

@@ -2,8 +2,11 @@
 
 from unittest.mock import patch
 
+import pytest
+
 from cartlore import generate_rules
 from cartlore.jobs import loading, table_run
+from cartlore.operators import counting
 from tests.support.frames import (
     basket_frame,
     frame,
@@ -67,3 +70,25 @@ def test_a_cross_check_reports_where_miners_disagree(spark, tmp_path):
         summary = table_run.cross_check_miners(basket_frame(spark, [[1]]), 0.5, str(tmp_path))
     assert list(rows_of(summary)) == [(1, 3, 2, 1, 9)]
     assert stored(spark, tmp_path / "differences") == [((2,), 3, 9), ((3,), 2, None)]
+
+
+def test_a_cross_check_logs_how_many_itemsets_differ(spark, tmp_path, caplog):
+    faulty = [itemset_frame(spark, counts) for counts in ({(1,): 4, (2,): 3}, {(1,): 4, (3,): 3})]
+    with patch.object(table_run, "mine_itemsets", side_effect=faulty):
+        table_run.cross_check_miners(basket_frame(spark, [[1]]), 0.5, str(tmp_path))
+    assert "2 itemsets differ" in caplog.messages
+
+
+@pytest.mark.parametrize("second", ["join", "mllib"])
+def test_a_cross_check_counts_the_items_of_untidy_baskets_once(spark, tmp_path, second):
+    baskets = basket_frame(spark, [None, [], [None], [2, 1, 1, None], [2, 1, 1, None], [1, 3]])
+    with patch.object(counting, "summarized", wraps=counting.summarized) as counted:
+        summary = table_run.cross_check_miners(baskets, 0.3, str(tmp_path), second)
+    assert sorted(rows_of(summary)) == [(1, 2, 2, 2, 5), (2, 1, 1, 1, 2)]
+    assert stored(spark, tmp_path / "differences") == []
+    assert counted.call_count == 1
+
+
+def test_a_cross_check_of_no_baskets_has_no_rows(spark, tmp_path):
+    assert table_run.cross_check_miners(basket_frame(spark, []), 0.5, str(tmp_path)).isEmpty()
+    assert stored(spark, tmp_path / "differences") == []

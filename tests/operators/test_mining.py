@@ -106,6 +106,20 @@ def test_bad_options_are_rejected(spark, options):
         mine_itemsets(basket_frame(spark, [[1]]), **options)
 
 
+def test_a_census_is_mined_at_the_thresholds_of_each_call(spark):
+    baskets = random_sets(6, 60) + ODD_BASKETS
+    with census_of(basket_frame(spark, baskets), 0.5) as census:
+        assert counts_of(mine_itemsets(census, 0.1)) == plain.itemsets(baskets, 0.1)
+        assert counts_of(mine_itemsets(census, 0, min_count=12)) == plain.itemsets(baskets, 0, 12)
+
+
+@pytest.mark.parametrize("options", [{"strategy": "mllib"}, {"by": ["store"]}], ids=str)
+def test_options_that_do_not_suit_a_census_are_rejected(spark, options):
+    tallies = frame(spark, "store long, items array<long>, weight long", [(1, [1], 2)])
+    with census_of(tallies) as census, pytest.raises(ValueError):
+        mine_itemsets(census, **options)
+
+
 def test_a_basket_that_is_a_third_of_the_table_is_shared_among_the_slices(spark, limits):
     limits({SLICE_VALUES: 1_000})
     baskets = basket_frame(spark, random_sets(5, 2_000) + [[0, 1, 2]] * 1_000)
