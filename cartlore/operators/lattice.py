@@ -29,33 +29,46 @@ def leave_one_out(itemsets: DataFrame) -> DataFrame:
     )
 
 
-def sibling_unions(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def sibling_unions(
+    itemsets: DataFrame, by: Sequence[str] = (), broadcast: bool = False
+) -> DataFrame:
     """``[*by, items]``: the unions of frequent itemsets that differ only in their last item.
 
     An itemset has at most one such sibling per frequent item, a number that the support bounds
-    however many baskets there are. Siblings are numbered and fetched by number, so that the
-    single items, which all are siblings, do not meet under one join key.
+    however many baskets there are. Itemsets that were measured to be few may be ``broadcast``.
+    Otherwise siblings are numbered and fetched by number, so that the single items, which all are
+    siblings, do not meet under one join key.
     """
     family = [*by, "stem"]
     stem = F.expr("slice(items, 1, size(items) - 1) AS stem")
     endings = itemsets.select(*by, stem, F.element_at("items", -1).alias("high"))
-    number = F.row_number().over(Window.partitionBy(*family).orderBy("high"))
-    numbered = endings.withColumn("number", number)
-    return (
-        numbered.where("number > 1")
-        .repartition(task_slots(itemsets), *family, "number")
-        .withColumn("number", F.expr("explode(sequence(1, number - 1))"))
-        .join(numbered.withColumnRenamed("high", "low").hint("merge"), [*family, "number"])
-        .select(*by, F.concat("stem", F.array("low", "high")).alias("items"))
-    )
+    if broadcast:
+        spread = endings.repartition(task_slots(itemsets), *family, "high")
+        lower = F.broadcast(spread.withColumnRenamed("high", "low"))
+        siblings = spread.join(lower, family).where("low < high")
+    else:
+        number = F.row_number().over(Window.partitionBy(*family).orderBy("high"))
+        numbered = endings.withColumn("number", number)
+        siblings = (
+            numbered.where("number > 1")
+            .repartition(task_slots(itemsets), *family, "number")
+            .withColumn("number", F.expr("explode(sequence(1, number - 1))"))
+            .join(numbered.withColumnRenamed("high", "low").hint("merge"), [*family, "number"])
+        )
+    return siblings.select(*by, F.concat("stem", F.array("low", "high")).alias("items"))
 
 
-def next_candidates(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``[*by, items]`` of the sets all of whose subsets with one item fewer are in ``itemsets``."""
+def next_candidates(
+    itemsets: DataFrame, by: Sequence[str] = (), broadcast: bool = False
+) -> DataFrame:
+    """``[*by, items]`` of the sets all of whose subsets with one item fewer are in ``itemsets``.
+
+    Itemsets that were measured to be few may be ``broadcast``; then no subset is shuffled.
+    """
     known = itemsets.select(*by, F.col("items").alias("rest"))
     return (
-        leave_one_out(sibling_unions(itemsets, by))
-        .join(known, [*by, "rest"], "left_semi")
+        leave_one_out(sibling_unions(itemsets, by, broadcast))
+        .join(F.broadcast(known) if broadcast else known, [*by, "rest"], "left_semi")
         .groupBy(*by, "items")
         .count()
         .where("count = size(items)")

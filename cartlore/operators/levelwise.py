@@ -6,20 +6,21 @@ It takes a pass per size, but never considers an itemset that has an infrequent
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlore.operators.counting import Census
-from cartlore.operators.lattice import next_candidates
-from cartlore.plans.materialize import checkpoint, checkpoint_spread, union_all, with_row_id
+from cartlore.operators.lattice import next_candidates, sibling_unions, single_items
+from cartlore.plans.limits import SLICE_VALUES, task_slots
+from cartlore.plans.materialize import checkpoint_spread, union_all, with_row_id
 from cartlore.plans.sizing import Measured, lookup, measured
 
 
 def grow_by_size(
     census: Census,
-    known: DataFrame,
+    known: Measured,
     size: int,
     max_size: int | None,
     count: Callable[[Measured, int], DataFrame],
@@ -28,14 +29,14 @@ def grow_by_size(
 
     ``count`` takes candidates and their size, and returns ``[*by, items, freq]``.
     """
-    found, longest = [known], known.where(F.size("items") == size)
-    while size != max_size:
-        candidates, size = measured(next_candidates(longest, census.by)), size + 1
+    found = [known]
+    # A candidate needs as many frequent subsets as it has items.
+    while size != max_size and found[-1].n_rows > size:
+        candidates, size = measured(_candidates(found[-1], size, census.by)), size + 1
         if not candidates.n_rows:
             break
-        longest = checkpoint(census.keep_frequent(count(candidates, size)))
-        found.append(longest)
-    return union_all(found)
+        found.append(measured(census.keep_frequent(count(candidates, size))))
+    return union_all(level.rows for level in found)
 
 
 def mine_by_joins(census: Census, max_size: int | None = None) -> DataFrame:
@@ -45,7 +46,8 @@ def mine_by_joins(census: Census, max_size: int | None = None) -> DataFrame:
     finds all its baskets in a block.
     """
     by = census.by
-    blocks = _bit_blocks(census).withColumn("last", F.explode(F.map_keys("bits")))
+    singles = measured(census.frequent_items.withColumn("items", F.array("item")).drop("item"))
+    blocks = _bit_blocks(census, singles.rows).withColumn("last", F.explode(F.map_keys("bits")))
 
     def count(candidates: Measured, size: int) -> DataFrame:
         filed = candidates.for_join().withColumn("last", F.element_at("items", -1))
@@ -53,17 +55,27 @@ def mine_by_joins(census: Census, max_size: int | None = None) -> DataFrame:
         freq = F.expr(f"sum(weight * bit_count({holders})) AS freq")
         return blocks.join(filed, [*by, "last"]).groupBy(*by, "items").agg(freq)
 
-    singles = census.frequent_items.withColumn("items", F.array("item")).drop("item")
     return grow_by_size(census, singles, 1, max_size, count)
 
 
-def _bit_blocks(census: Census) -> DataFrame:
+def _candidates(frequent: Measured, size: int, by: Sequence[str]) -> DataFrame:
+    """The sets that are worth counting next, given the frequent ones of ``size`` items."""
+    longest = frequent.rows.where(F.size("items") == size)
+    # Beside a broadcast, a task keeps its unions; they must fit even if all itemsets are siblings.
+    most_per_task = frequent.n_rows * frequent.n_values / task_slots(longest)
+    broadcast = frequent.fits_broadcast and most_per_task <= SLICE_VALUES.of(longest)
+    # A pair has no other subsets than the two that it was made of.
+    propose = sibling_unions if size == 1 else next_candidates
+    return propose(longest, by, broadcast)
+
+
+def _bit_blocks(census: Census, singles: DataFrame) -> DataFrame:
     """``[*by, weight, bits]``: up to 64 baskets of one weight, as a map from item to 64 bits."""
     kind = [*census.by, "weight"]
     baskets = with_row_id(census.baskets.sortWithinPartitions(*kind), "basket")
     return checkpoint_spread(
         baskets.withColumn("item", F.explode("items"))
-        .join(lookup(census.frequent_items), [*census.by, "item"], "left_semi")
+        .join(lookup(single_items(singles)), [*census.by, "item"], "left_semi")
         .groupBy(*kind, F.expr("basket div 64 AS block"), "item")
         .agg(F.expr("bit_or(1L << int(basket % 64)) AS holders"))
         .groupBy(*kind, "block")

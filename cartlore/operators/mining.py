@@ -18,7 +18,7 @@ from cartlore.operators.shards import ShardGrid
 from cartlore.operators.support import count_occurring
 from cartlore.plans.limits import tasks_for
 from cartlore.plans.materialize import checkpoint, checkpoint_spread
-from cartlore.plans.sizing import Measured
+from cartlore.plans.sizing import Measured, measured
 
 STRATEGIES = ("sharded", "join", "mllib")
 
@@ -105,7 +105,7 @@ def mine_among(
     def count(candidates: Measured, _: int) -> DataFrame:
         return count_occurring(compact(), candidates, census.by)
 
-    return grow_by_size(census, checkpoint(grid.mine(max_size=2)), 2, max_size, count)
+    return grow_by_size(census, measured(grid.mine(max_size=2)), 2, max_size, count)
 
 
 def _mine_with_mllib(census: Census, max_size: int | None, n_groups: int | None) -> DataFrame:

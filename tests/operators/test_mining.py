@@ -1,12 +1,15 @@
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 
 from cartlore import mine_itemsets
+from cartlore.operators import levelwise
 from cartlore.operators.baskets import receipts_for_mining
 from cartlore.operators.counting import census_of
 from cartlore.operators.dictionary import ItemDictionary
+from cartlore.operators.lattice import next_candidates
 from cartlore.operators.mining import STRATEGIES
 from cartlore.operators.shards import ShardGrid, conditional_prefixes
 from cartlore.plans.limits import BROADCAST_VALUES, INLINE_ITEMS, MIN_SLICE_COUNT, SLICE_VALUES
@@ -15,6 +18,7 @@ from tests.support.frames import (
     basket_frame,
     counts_of,
     frame,
+    plan_of,
     random_sets,
     rows_of,
     shuffled_columns,
@@ -120,6 +124,28 @@ def test_options_that_do_not_suit_a_census_are_rejected(spark, options):
         mine_itemsets(census, **options)
 
 
+def test_few_itemsets_are_extended_without_sorting_or_shuffling_their_subsets(spark):
+    baskets = [[1, 2, 3, 4]] * 2 + ODD_BASKETS
+    with patch.object(levelwise, "measured", wraps=levelwise.measured) as stored:
+        found = mine_itemsets(basket_frame(spark, baskets), 0.25, strategy="join")
+    assert counts_of(found) == plain.itemsets(baskets, 0.25)
+    steps = [call.args[0] for call in stored.call_args_list]
+    candidates = [step for step in steps if "freq" not in step.columns]
+    # Sets of two, three and four items; one frequent set of four cannot lead to a fifth.
+    assert len(candidates) == 3
+    for step in candidates:
+        assert "Sort" not in plan_of(step)
+        assert "rest" not in shuffled_columns(step)
+
+
+@pytest.mark.parametrize("broadcast", [False, True], ids=["numbered", "broadcast"])
+def test_a_candidate_needs_all_its_subsets_in_its_own_scope(spark, broadcast):
+    pairs = [["", "A"], ["", "a"], ["A", "a"]]
+    rows = [*((store, pair) for store in (1, None) for pair in pairs), (2, pairs[0]), (2, pairs[1])]
+    itemsets = frame(spark, "store long, items array<string>", rows)
+    assert rows_of(next_candidates(itemsets, ["store"], broadcast)) == {(1, ("", "A", "a")): 1}
+
+
 def test_a_basket_that_is_a_third_of_the_table_is_shared_among_the_slices(spark, limits):
     limits({SLICE_VALUES: 1_000})
     baskets = basket_frame(spark, random_sets(5, 2_000) + [[0, 1, 2]] * 1_000)
