@@ -72,7 +72,10 @@ def _candidates(frequent: Measured, size: int, by: Sequence[str]) -> DataFrame:
 def _bit_blocks(census: Census, singles: DataFrame) -> DataFrame:
     """``[*by, weight, bits]``: up to 64 baskets of one weight, as a map from item to 64 bits."""
     kind = [*census.by, "weight"]
-    baskets = with_row_id(census.baskets.sortWithinPartitions(*kind), "basket")
+    # Behind a cache, Spark cannot see that baskets without weights or scopes are all of one kind.
+    kinds_differ = census.by or census.has_weights
+    ordered = census.baskets.sortWithinPartitions(*kind) if kinds_differ else census.baskets
+    baskets = with_row_id(ordered, "basket")
     return checkpoint_spread(
         baskets.withColumn("item", F.explode("items"))
         .join(lookup(single_items(singles)), [*census.by, "item"], "left_semi")

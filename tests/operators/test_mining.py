@@ -146,6 +146,13 @@ def test_a_candidate_needs_all_its_subsets_in_its_own_scope(spark, broadcast):
     assert rows_of(next_candidates(itemsets, ["store"], broadcast)) == {(1, ("", "A", "a")): 1}
 
 
+def test_baskets_without_weights_or_scopes_are_not_sorted_into_blocks(spark):
+    with patch.object(levelwise, "with_row_id", wraps=levelwise.with_row_id) as numbered:
+        found = mine_itemsets(basket_frame(spark, [[1], [1, None], None]), 0.5, strategy="join")
+    assert counts_of(found) == {(1,): 2}
+    assert "Sort" not in numbered.call_args.args[0]._jdf.queryExecution().analyzed().toString()
+
+
 def test_a_basket_that_is_a_third_of_the_table_is_shared_among_the_slices(spark, limits):
     limits({SLICE_VALUES: 1_000})
     baskets = basket_frame(spark, random_sets(5, 2_000) + [[0, 1, 2]] * 1_000)
